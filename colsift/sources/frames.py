@@ -1,0 +1,68 @@
+"""Small helpers for making, choosing from and combining DataFrames."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from colsift.functions.sqltext import quoted
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows of metadata as a DataFrame that needs no Python worker to be read."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def known_columns(df: DataFrame, columns: Iterable[str] | None) -> list[str]:
+    """``columns`` without repeats, or all columns for None; an unknown name is an error."""
+    if columns is None:
+        return df.columns
+    chosen = list(dict.fromkeys(columns))
+    if unknown := sorted(set(chosen) - set(df.columns)):
+        raise ValueError(f"unknown columns: {', '.join(unknown)}")
+    return chosen
+
+
+def select_columns(df: DataFrame, columns: Iterable[str] | None) -> DataFrame:
+    """Only ``columns`` of ``df``, in that order; the scan below reads no others."""
+    return df if columns is None else df.selectExpr(*map(quoted, known_columns(df, columns)))
+
+
+def columns_of_type(df: DataFrame, *dtypes: str) -> list[str]:
+    """The names of the columns that have one of ``dtypes``, in table order."""
+    return [name for name, dtype in df.dtypes if dtype in dtypes]
+
+
+def rewrite_columns(df: DataFrame, rewrites: Mapping[str, str]) -> DataFrame:
+    """``df`` with some columns replaced in place by SQL expressions, in one projection."""
+    return df.selectExpr(
+        *(
+            f"{rewrites[name]} AS {quoted(name)}" if name in rewrites else quoted(name)
+            for name in df.columns
+        )
+    )
+
+
+def aggregate(df: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
+    """Group ``df`` by the columns ``keys`` and compute named SQL aggregates."""
+    grouped = df.groupBy(*(F.expr(quoted(key)) for key in keys))
+    return grouped.agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in measures.items()))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames that have the same columns."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``df``; no job is run."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
