@@ -30,7 +30,7 @@ def smallest_integer_type(low: str, high: str) -> str:
 def smallest_unsigned_type(low: str, high: str) -> str:
     """The name of the smallest unsigned type that holds both bounds; null if there is none."""
     tests = (f"WHEN {high} < {2 ** bits} THEN 'uint{bits}'" for bits in INTEGER_BITS.values())
-    return f"CASE WHEN {low} < 0 THEN NULL {' '.join(tests)} END"
+    return f"CASE WHEN {low} IS NULL OR {low} < 0 THEN NULL {' '.join(tests)} END"
 
 
 def to_integer(value: str, integer_type: str) -> str:

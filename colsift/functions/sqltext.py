@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
@@ -36,6 +37,11 @@ def literals(values: Iterable[object]) -> str:
     return ", ".join(map(literal, values))
 
 
+def constant_array(values: Iterable[str | float | None], dtype: str) -> str:
+    """A constant array, spelled as a single literal: thousands of small ones are slow to plan."""
+    return f"from_json({literal(json.dumps(list(values)))}, 'array<{dtype}>')"
+
+
 def is_in(cell: str, values: Iterable[object]) -> str:
     """Set membership that also accepts an empty set; null for a null cell."""
     listed = literals(values)

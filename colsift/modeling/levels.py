@@ -126,7 +126,7 @@ def fit_levels(
 def level_counts(df: DataFrame, columns: Sequence[str], null_level: bool) -> DataFrame:
     """``column_name``, ``level`` and ``n_rows`` of each level, with the keys that order them."""
     cells = Cells(select_columns(df, columns), keep_missing=null_level)
-    return cells.named(cells.counts()).selectExpr(
+    return cells.named(cells.counts().where("cnt > 0")).selectExpr(
         "column_name",
         f"{CELL_LABEL} AS level",
         "cnt AS n_rows",

@@ -16,38 +16,27 @@ Columns of other types (arrays, maps, structs, binary) have no cells.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import batched, groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from colsift.functions.conversions import FLOATING_TYPES, INTEGER_BITS, without_nan
-from colsift.functions.sqltext import is_in, literals, quoted
-from colsift.sources.frames import aggregate, known_columns, union_all
+from colsift.functions.conversions import FLOATING_TYPES, without_nan
+from colsift.functions.sqltext import constant_array, is_in, quoted
+from colsift.sources.frames import aggregate, estimated_bytes, known_columns, union_all
 
 SLOT_TYPES = {"whole": "bigint", "real": "double", "text": "string"}
 IS_PRESENT = "(whole IS NOT NULL OR real IS NOT NULL OR text IS NOT NULL)"
 
-# Spark reads up to 100 columns in batches and fuses them with the operators above the scan.
+# The widest scan that Spark still reads in batches and the JVM still compiles to machine code.
 COLUMNS_PER_SCAN = 100
+# A smaller table is read in one scan per slot, as planning more would take longer than reading it.
+_SMALL_TABLE_BYTES = 4 * 2**20
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
-# Per column type: its slot, and how a value gets there.
-_SLOTS = {
-    **dict.fromkeys([*INTEGER_BITS, "boolean"], ("whole", "bigint({})")),
-    "bigint": ("whole", "{}"),
-    "date": ("whole", "bigint(unix_date({}))"),
-    "timestamp": ("whole", "unix_micros({})"),
-    "timestamp_ntz": ("whole", f"({{}} - {_EPOCH}) div {_MICROSECOND}"),
-    "float": ("real", "double({})"),
-    "double": ("real", "{}"),
-    "string": ("text", "{}"),
-    "decimal": ("text", "string({})"),
-    "void": ("text", "string({})"),
-}
-
 # A cell's value as text, given its column's ``dtype``. It agrees with :func:`label_of`.
 CELL_LABEL = f"""CASE dtype
     WHEN 'boolean' THEN string(boolean(whole))
@@ -57,6 +46,27 @@ CELL_LABEL = f"""CASE dtype
     ELSE coalesce(text, string(whole), string(real + 0.0D)) END"""
 
 
+class _Route(NamedTuple):
+    """The slot of a column type, and the SQL template that takes a value there."""
+
+    slot: str
+    template: str = "{}"
+
+
+_ROUTES = {
+    "bigint": _Route("whole"),
+    **dict.fromkeys(["boolean", "tinyint", "smallint", "int"], _Route("whole", "bigint({})")),
+    "date": _Route("whole", "bigint(unix_date({}))"),
+    "timestamp": _Route("whole", "unix_micros({})"),
+    "timestamp_ntz": _Route("whole", f"({{}} - {_EPOCH}) div {_MICROSECOND}"),
+    "double": _Route("real"),
+    "float": _Route("real", "double({})"),
+    "string": _Route("text"),
+    **dict.fromkeys(["decimal", "void"], _Route("text", "string({})")),
+}
+_NO_CELLS = _Route("text", "string(NULL)")
+
+
 def label_of(column: str, dtype: str) -> str:
     """SQL for a column's value as text, equal for equal values and null if missing."""
     cell = quoted(column)
@@ -68,15 +78,17 @@ def label_of(column: str, dtype: str) -> str:
 
 def has_cells(dtype: str) -> bool:
     """Whether the values of a column of this type can be counted."""
-    return _base_type(dtype) in _SLOTS
+    return _route(dtype) is not _NO_CELLS
 
 
 class Cells:
     """The cells of ``columns`` of ``df`` (by default all), optionally within groups ``by``.
 
-    Missing cells are left out unless ``keep_missing`` is set. A columnar source is read in groups
-    of ``columns_per_scan`` columns, each column once; pass None for a source such as CSV, where
-    every scan parses whole rows.
+    Missing cells are left out, which saves most of the work on a sparse table, and rows are
+    counted on the side. With ``keep_missing`` they stay, and the table is not read for a count.
+
+    A columnar source is read in groups of columns, each column once. Set ``row_wise`` for a source
+    such as CSV, where every scan parses whole rows.
     """
 
     def __init__(
@@ -86,26 +98,69 @@ class Cells:
         *,
         by: Sequence[str] = (),
         keep_missing: bool = False,
-        columns_per_scan: int | None = COLUMNS_PER_SCAN,
+        row_wise: bool = False,
     ) -> None:
         self.df = df
         self.by = known_columns(df, by)
-        self.keep_missing = keep_missing
+        self._keep_missing = keep_missing
+        self._row_wise = row_wise
+        self._keys = [quoted(name) for name in self.by]
         self._dtypes = dict(df.dtypes)
         chosen = [name for name in known_columns(df, columns) if name not in self.by]
         # A column's id is its place in this list, in which columns of one slot are neighbours.
-        self._names = sorted(chosen, key=self._slot_of)
-        self._scan_width = columns_per_scan or max(len(chosen), 1)
+        self._names = sorted(chosen, key=self._route_of)
 
     def rows(self) -> DataFrame:
-        """One row per cell: the ``by`` columns, ``column_id``, the slots and a ``cnt`` of 1."""
-        return self._combined((slot, cells, "1L") for slot, cells in self._slot_frames())
+        """One row per cell: the ``by`` columns, ``column_id``, the slots and a ``cnt`` of 1.
+
+        With ``keep_missing``, an ungrouped table also gets one missing cell per column with a
+        ``cnt`` of 0, so that its columns show up even if it has no rows.
+        """
+        return union_all(
+            self._in_slots(cells, slot) for slot, cells in self._by_slot(self._keep_missing)
+        )
 
     def counts(self) -> DataFrame:
         """As :meth:`rows`, with equal cells of a column merged and counted in ``cnt``."""
-        return self._combined(
-            (slot, aggregate(cells, [*self.by, "column_id", "_value"], cnt="count(1)"), "cnt")
-            for slot, cells in self._slot_frames()
+        keys = [*self.by, "column_id", "_value"]
+        return union_all(
+            self._in_slots(aggregate(cells, keys, cnt="sum(cnt)"), slot)
+            for slot, cells in self._by_slot(self._keep_missing)
+        )
+
+    def per_column(self, cells: DataFrame, /, **measures: str) -> DataFrame:
+        """Aggregate :meth:`rows` or :meth:`counts` to one :meth:`named` row per group and column.
+
+        Beside ``measures``, a row has ``n_rows``, ``n_present`` and ``n_missing``. A column without
+        values gets a row too, for which the measures see only missing cells.
+        """
+        if self._keep_missing:
+            return self.named(self._measured(cells, "sum(cnt)", measures))
+        blanks = aggregate(self.df, self.by, _size="count(1)").selectExpr(
+            *self._keys,
+            f"posexplode(array_repeat(_size, {len(self._names)})) AS (column_id, _n_rows)",
+        )
+        padded = cells.unionByName(blanks, allowMissingColumns=True)
+        return self.named(self._measured(padded, "max(_n_rows)", measures))
+
+    def stats(self, **measures: str) -> DataFrame:
+        """:meth:`per_column` straight from the cells: only partial results are shuffled."""
+        # Aggregated before the slots are united, a cell never leaves the loop that produced it.
+        return self.named(
+            union_all(
+                self._measured(self._in_slots(cells, slot), "sum(cnt)", measures)
+                for slot, cells in self._by_slot(keep_missing=True)
+            )
+        )
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``column_name``, ``dtype`` and ``position`` (from 1) for ``column_id``."""
+        positions = {name: position for position, name in enumerate(self._dtypes, start=1)}
+        return rows.selectExpr(
+            f"{constant_array(self._names, 'string')}[column_id] AS column_name",
+            f"{self.of_column(self._dtypes, 'string')} AS dtype",
+            f"{self.of_column(positions, 'int')} AS position",
+            "* EXCEPT (column_id)",
         )
 
     def column_ids(self) -> DataFrame:
@@ -113,91 +168,84 @@ class Cells:
         ids = self.df.sparkSession.range(len(self._names), numPartitions=1)
         return ids.selectExpr("int(id) AS column_id")
 
+    def of_column(self, facts: Mapping[str, object], dtype: str) -> str:
+        """SQL for what ``facts`` holds under the name of a cell's column, or null."""
+        return f"{constant_array(map(facts.get, self._names), dtype)}[column_id]"
+
     def is_one_of(self, columns: Iterable[str]) -> str:
         """SQL for whether a cell belongs to one of ``columns``."""
         wanted = set(columns)
         return is_in("column_id", (at for at, name in enumerate(self._names) if name in wanted))
 
-    def named(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with ``column_name``, ``dtype`` and ``position`` (from 1) for ``column_id``."""
-        positions = {name: position for position, name in enumerate(self._dtypes, start=1)}
-        facts = [
-            ("column_name", "string", self._names),
-            ("dtype", "string", map(self._dtypes.get, self._names)),
-            ("position", "int", map(positions.get, self._names)),
-        ]
-        lookups = (
-            f"cast(array({literals(values)}) AS array<{dtype}>)[column_id] AS {fact}"
-            for fact, dtype, values in facts
+    def _route_of(self, name: str) -> _Route:
+        return _route(self._dtypes[name])
+
+    def _by_slot(self, keep_missing: bool) -> Iterator[tuple[str, DataFrame]]:
+        """Per slot, its cells as the ``by`` columns, ``column_id``, ``_value`` and ``cnt``."""
+        neighbours = groupby(self._names, lambda name: self._route_of(name).slot)
+        slots = {slot: list(names) for slot, names in neighbours} or {"text": []}
+        first_id = 0
+        for slot, names in slots.items():
+            parts = []
+            if keep_missing and not self.by and not self.df.isStreaming:
+                parts.append(self._padding(slot, first_id, len(names)))
+            for scanned in self._scans(names):
+                parts.append(self._packed(slot, first_id, scanned))
+                first_id += len(scanned)
+            exploded = union_all(parts).selectExpr("*", "posexplode(_cells) AS (_offset, _cell)")
+            value = without_nan("_cell") if slot == "real" else "_cell"
+            cells = exploded.selectExpr(
+                *self._keys, "_first_id + _offset AS column_id", f"{value} AS _value", "cnt"
+            )
+            yield slot, cells if keep_missing else cells.where("_value IS NOT NULL")
+
+    def _scans(self, names: Sequence[str]) -> list[Sequence[str]]:
+        """The columns of one slot, cut into the groups that are read together."""
+        # A value that has to be converted takes about twice the code.
+        widths = {True: COLUMNS_PER_SCAN, False: COLUMNS_PER_SCAN // 2}
+        if (
+            len(names) <= widths[False]
+            or self._row_wise
+            or self.df.isStreaming
+            or estimated_bytes(self.df) < _SMALL_TABLE_BYTES
+        ):
+            return [names]
+        runs = groupby(names, lambda name: self._route_of(name).template == "{}")
+        return [scan for is_plain, run in runs for scan in batched(run, widths[is_plain])]
+
+    def _packed(self, slot: str, first_id: int, names: Sequence[str]) -> DataFrame:
+        values = ", ".join(self._route_of(name).template.format(quoted(name)) for name in names)
+        return self.df.selectExpr(
+            *self._keys,
+            f"{first_id} AS _first_id",
+            f"cast(array({values}) AS array<{SLOT_TYPES[slot]}>) AS _cells",
+            "1L AS cnt",
         )
-        return rows.selectExpr(*lookups, "* EXCEPT (column_id)")
 
-    def per_column(self, cells: DataFrame, /, **measures: str) -> DataFrame:
-        """Aggregate :meth:`rows` or :meth:`counts` to one named row per group and column.
+    def _padding(self, slot: str, first_id: int, n_columns: int) -> DataFrame:
+        blanks = f"array_repeat({SLOT_TYPES[slot]}(NULL), {n_columns})"
+        return self.df.sparkSession.sql(
+            f"SELECT {first_id} AS _first_id, {blanks} AS _cells, 0L AS cnt"
+        )
 
-        Beside ``measures``, a row has ``n_rows``, ``n_present`` and ``n_missing``. A column without
-        cells gets a row too: the measures also see one cell per column that is null throughout.
-        """
-        if self.keep_missing and not self.by:
-            n_rows = "coalesce(sum(cnt), 0)"
-            blanks = self.column_ids()
-        else:
-            n_rows = "max(_n_rows)"
-            blanks = aggregate(self.df, self.by, _size="count(1)").selectExpr(
-                *map(quoted, self.by),
-                f"posexplode(array_repeat(_size, {len(self._names)})) AS (column_id, _n_rows)",
-            )
-        n_present = f"coalesce(sum(cnt) FILTER (WHERE {IS_PRESENT}), 0)"
-        measured = aggregate(
-            cells.unionByName(blanks, allowMissingColumns=True),
+    def _in_slots(self, cells: DataFrame, filled: str) -> DataFrame:
+        slots = (
+            f"{'_value' if slot == filled else f'{dtype}(NULL)'} AS {slot}"
+            for slot, dtype in SLOT_TYPES.items()
+        )
+        return cells.selectExpr(*self._keys, "column_id", *slots, "cnt")
+
+    def _measured(self, cells: DataFrame, n_rows: str, measures: Mapping[str, str]) -> DataFrame:
+        n_present = f"sum(if({IS_PRESENT}, cnt, 0))"
+        return aggregate(
+            cells,
             [*self.by, "column_id"],
             n_rows=n_rows,
             n_present=n_present,
             n_missing=f"{n_rows} - {n_present}",
             **measures,
         )
-        return self.named(measured)
-
-    def stats(self, **measures: str) -> DataFrame:
-        """:meth:`per_column` straight from the cells: no value is shuffled."""
-        return self.per_column(self.rows(), **measures)
-
-    def _slot_of(self, name: str) -> str:
-        dtype = self._dtypes[name]
-        return _SLOTS[_base_type(dtype)][0] if has_cells(dtype) else ""
-
-    def _slot_frames(self) -> Iterator[tuple[str, DataFrame]]:
-        """Per slot in use, its cells as the ``by`` columns, ``column_id`` and ``_value``."""
-        for slot, members in groupby(enumerate(self._names), lambda pair: self._slot_of(pair[1])):
-            if slot:
-                scans = batched(members, self._scan_width)
-                cells = union_all(self._exploded(slot, scan) for scan in scans)
-                yield slot, cells if self.keep_missing else cells.where("_value IS NOT NULL")
-
-    def _exploded(self, slot: str, columns: Sequence[tuple[int, str]]) -> DataFrame:
-        by = [quoted(name) for name in self.by]
-        values = ", ".join(
-            _SLOTS[_base_type(self._dtypes[name])][1].format(quoted(name)) for _, name in columns
-        )
-        first_id = columns[0][0]
-        value = without_nan("_cell") if slot == "real" else "_cell"
-        exploded = self.df.selectExpr(*by, f"posexplode(array({values})) AS (_offset, _cell)")
-        return exploded.selectExpr(*by, f"_offset + {first_id} AS column_id", f"{value} AS _value")
-
-    def _combined(self, parts: Iterable[tuple[str, DataFrame, str]]) -> DataFrame:
-        frames = [self._in_slots(cells, slot, cnt) for slot, cells, cnt in parts]
-        if frames:
-            return union_all(frames)
-        nothing = self.df.selectExpr(*map(quoted, self.by), "0 AS column_id").where("false")
-        return self._in_slots(nothing, None, "0L")
-
-    def _in_slots(self, cells: DataFrame, filled: str | None, cnt: str) -> DataFrame:
-        slots = (
-            f"{'_value' if slot == filled else f'{dtype}(NULL)'} AS {slot}"
-            for slot, dtype in SLOT_TYPES.items()
-        )
-        return cells.selectExpr(*map(quoted, self.by), "column_id", *slots, f"{cnt} AS cnt")
 
 
-def _base_type(dtype: str) -> str:
-    return dtype.partition("(")[0]
+def _route(dtype: str) -> _Route:
+    return _ROUTES.get(dtype.partition("(")[0], _NO_CELLS)

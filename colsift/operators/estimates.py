@@ -36,8 +36,9 @@ def distinct_estimate(value: str, present: str) -> str:
 
 def approx_distinct(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Per column, exact cell counts and a ``distinct_estimate``. Only sketches are shuffled."""
-    measured = Cells(df, columns).stats(
-        estimate=distinct_estimate(", ".join(SLOT_TYPES), IS_PRESENT)
+    cells = Cells(df, columns)
+    measured = cells.per_column(
+        cells.rows(), estimate=distinct_estimate(", ".join(SLOT_TYPES), IS_PRESENT)
     )
     return measured.selectExpr(
         "* EXCEPT (estimate)", "least(estimate, n_present) AS distinct_estimate"

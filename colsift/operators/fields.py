@@ -23,7 +23,7 @@ MAX_TRACKED_VALUES = 10_000
 
 def field_cells(raw: DataFrame, by: Sequence[str] = ()) -> Cells:
     """The cells of raw fields, set up so that a statistic parses the CSV below only once."""
-    return Cells(raw, by=by, keep_missing=True, columns_per_scan=None)
+    return Cells(raw, by=by, keep_missing=True, row_wise=True)
 
 
 def with_forms(cells: DataFrame, marks: Sequence[str] = MISSING_MARKS) -> DataFrame:
@@ -41,7 +41,7 @@ def blank_missing_marks(raw: DataFrame, marks: Sequence[str] = MISSING_MARKS) ->
 def missing_mark_counts(raw: DataFrame, marks: Sequence[str] = MISSING_MARKS) -> DataFrame:
     """How often each ``mark`` occurs in each field; null is counted as the empty string."""
     cells = field_cells(raw)
-    found = cells.rows().selectExpr("column_id", "coalesce(text, '') AS mark")
+    found = cells.rows().where("cnt > 0").selectExpr("column_id", "coalesce(text, '') AS mark")
     counts = aggregate(found.where(is_in("mark", marks)), ["column_id", "mark"], cnt="count(1)")
     return cells.named(counts).selectExpr(
         "column_name", "mark", "cnt", "sum(cnt) OVER (PARTITION BY column_name) AS n_missing"
@@ -51,16 +51,17 @@ def missing_mark_counts(raw: DataFrame, marks: Sequence[str] = MISSING_MARKS) ->
 def infer_kinds(raw: DataFrame, marks: Sequence[str] = MISSING_MARKS) -> DataFrame:
     """Per field, the narrowest ``kind`` that fits all rows, and how many cells have each form."""
     cells = field_cells(raw)
+    evidence = {
+        "n_integer": "count_if(form = 'integer')",
+        "n_number": "count_if(form IN ('integer', 'number'))",
+        "n_date": "count_if(form = 'date')",
+        "n_timestamp": "count_if(form = 'timestamp')",
+        "n_text": "count_if(form = 'text')",
+    }
     kinds = cells.per_column(
-        with_forms(cells.rows(), marks),
-        kind=forms.kind_of_group("form"),
-        n_integer="count_if(form = 'integer')",
-        n_number="count_if(form IN ('integer', 'number'))",
-        n_date="count_if(form = 'date')",
-        n_timestamp="count_if(form = 'timestamp')",
-        n_text="count_if(form = 'text')",
+        with_forms(cells.rows(), marks), kind=forms.kind_of_group("form"), **evidence
     )
-    return kinds.drop("dtype", "n_rows", "n_present")
+    return kinds.selectExpr("column_name", "position", "kind", "n_missing", *evidence)
 
 
 def declared_kinds(inferred: DataFrame) -> dict[str, str]:

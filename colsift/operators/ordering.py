@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +10,9 @@ from colsift.functions.sqltext import literals, quoted
 from colsift.sources.frames import aggregate
 from colsift.sources.parquet import materialized
 
+_HISTOGRAM_BITS = 10
+_SURPLUS_ROWS = 5_000_000
+
 
 def number_rows(df: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, int]:
     """``df`` with each row's ``rank``, from 0, in the given order; and the number of rows.
@@ -48,24 +50,36 @@ def range_index(key: str, bounds: Sequence[object]) -> str:
 def head_ends(df: DataFrame, position: str, sizes: Sequence[int]) -> dict[int, int | None]:
     """For each of ``sizes``, the last ``position`` among that many first rows; None without rows.
 
-    ``position`` is a unique integer column that may have gaps. A logarithmic histogram of it gives
-    a bound just beyond the longest head, so the ordered read touches only the start of the table.
+    ``position`` is a unique integer column that may have gaps.
     """
-    positions = df.selectExpr(f"{quoted(position)} AS position")
-    magnitude = "floor(signum(position) * 8 * log2(abs(double(position)) + 1)) AS magnitude"
-    histogram = aggregate(
-        positions.selectExpr("position", magnitude),
-        ["magnitude"],
-        size="count(1)",
-        last="max(position)",
-    )
-    bins = sorted(histogram.collect())
-    if not bins:
-        return dict.fromkeys(sizes)
+    positions = df.selectExpr(f"bigint({quoted(position)}) AS position")
     longest = max(sizes)
-    reached = zip(bins, accumulate(entry.size for entry in bins))
-    bound = next((entry.last for entry, total in reached if total >= longest), bins[-1].last)
-    leading = positions.where(f"position <= {bound}").orderBy("position").limit(longest)
-    listed = aggregate(leading, [], head="sort_array(collect_list(position))")
-    ends = listed.selectExpr(*(f"element_at(head, least({size}, size(head)))" for size in sizes))
-    return dict(zip(sizes, ends.first()))
+    candidates = positions.where(f"position <= {_bound_beyond(positions, longest)}")
+    listed = aggregate(
+        candidates.orderBy("position").limit(longest), [], head="sort_array(collect_list(position))"
+    )
+    ends = listed.selectExpr(*(f"get(head, least({size}, size(head)) - 1)" for size in sizes))
+    return dict(zip(sizes, ends.collect()[0]))
+
+
+def _bound_beyond(positions: DataFrame, n_rows: int) -> int:
+    """A position with at least ``n_rows`` rows up to it, and at most ``_SURPLUS_ROWS`` more.
+
+    Without it, every task of an ordered limit would send its first rows to a single one. Each
+    round zooms in on one bin of a histogram, so seven rounds are enough for any 64-bit positions.
+    """
+    low, high = -(2**63), 2**63 - 1
+    while True:
+        shift = max((high - low).bit_length() - _HISTOGRAM_BITS, 0)
+        binned = positions.where(f"position >= {low} AND position <= {high}").selectExpr(
+            "position", f"shiftright(position, {shift}) AS bin"
+        )
+        bins = aggregate(binned, ["bin"], low="min(position)", high="max(position)", size="count(1)")
+        for _, low, high, size in sorted(bins.collect()):
+            if size >= n_rows:
+                break
+            n_rows -= size
+        else:
+            return high
+        if size <= n_rows + _SURPLUS_ROWS:
+            return high

@@ -121,4 +121,4 @@ def _dispute(decisions: Sequence[ColumnPlan]) -> str | None:
     agree = " AND ".join(f"{first} <=> {other}" for other in others)
     name = decisions[0].name
     stored = ", ".join(value or "string(NULL)" for value in values)
-    return f"if({agree}, NULL, struct({literal(name)}, {quoted(name)}, {stored}))"
+    return f"if({agree}, NULL, struct({literal(name)}, concat({quoted(name)}), {stored}))"

@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a single file lies at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly below ``path``; none if it does not exist."""
     file_system, location = _resolve(spark, path)

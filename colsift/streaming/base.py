@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from colsift.sources.folders import is_file
 from colsift.sources.lines import split_lines
 from colsift.sources.numbered import NumberedParts
 
@@ -17,6 +18,9 @@ def arriving_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that are, or will be, at ``path``."""
+    if is_file(spark, path):
+        # Spark watches folders and patterns only, so a lone file is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schema)
     return reader.options(**_batch_limit(files_per_batch)).parquet(path)
 
