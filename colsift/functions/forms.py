@@ -26,6 +26,9 @@ KIND_TYPES = {
     "text": "string",
 }
 
+# Any integer of this many digits fits 64 bits.
+_SAFE_DIGITS = 18
+
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _PATTERNS = {
     "integer": r"[+-]?[0-9]++",
@@ -59,7 +62,9 @@ def form_of(cell: str) -> str:
     return f"""CASE
         WHEN {cell} IS NULL THEN NULL
         WHEN {cell} >= ':' THEN 'text'
-        WHEN {parsed_as(cell, "integer")} IS NOT NULL THEN 'integer'
+        WHEN {_looks_like(cell, "integer")} THEN if(
+            octet_length({cell}) <= {_SAFE_DIGITS} OR try_cast({cell} AS bigint) IS NOT NULL,
+            'integer', 'number')
         WHEN {_looks_like(cell, "number")} THEN 'number'
         WHEN {parsed_as(cell, "date")} IS NOT NULL THEN 'date'
         WHEN {parsed_as(cell, "timestamp")} IS NOT NULL THEN 'timestamp'

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from colsift.functions.sqltext import literal
 from colsift.jobs.tables import read_table
 from colsift.modeling import feature_types
-from colsift.modeling.design import fit_design
+from colsift.modeling.design import HOT, SCALED, fit_design
 from colsift.modeling.dummies import dummy_matrix
 from colsift.modeling.feature_types import FeatureRules, classify_columns, feature_summary
 from colsift.modeling.levels import fit_levels
@@ -103,9 +103,8 @@ def encode_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications as model input: scaled continuous columns and hot category slots."""
     applicants = read_table(spark, data_dir, "applicants")
-    types = feature_types.infer_feature_types(applicants, "y")
-    design = fit_design(applicants, types.continuous, types.categorical)
-    return design.transform(applicants).selectExpr("id", "y", "scaled", "hot")
+    design = fit_design(applicants, *feature_types.model_features(applicants, "y"))
+    return design.transform(applicants).selectExpr("id", "y", f"{SCALED} AS scaled", f"{HOT} AS hot")
 
 
 def charge_off_dummy_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from colsift.functions.conversions import without_nan
-from colsift.jobs.tables import read_table, table_path
+from colsift.jobs.tables import in_fixed_types, read_table, table_path
 from colsift.operators.profile import column_ranges
 from colsift.plans import reduce
 from colsift.plans.derive import derive_plan
@@ -17,7 +17,7 @@ from colsift.plans.rules import DEFAULT_RULES
 from colsift.plans.storage import storage_saving
 from colsift.sources.chunks import write_numbered_chunks
 from colsift.sources.folders import scratch_path
-from colsift.sources.frames import aggregate, rewrite_columns
+from colsift.sources.frames import aggregate
 
 REPORTED_TABLES = ("credit_accounts", "applicants", "training_rows", "lineitem", "orders")
 
@@ -60,10 +60,7 @@ def reduce_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reduce_chosen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce nine columns of the extract without dropping any, and return the written rows.
-
-    The stored types depend on the data, so integers and texts are returned in their source types.
-    """
+    """Reduce nine columns of the extract without dropping any, and return the written rows."""
     accounts = read_table(spark, data_dir, "credit_accounts")
     reduction = reduce.reduce_table(
         accounts,
@@ -71,8 +68,7 @@ def reduce_chosen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         columns=[*CHOSEN_NUMBERS, *CHOSEN_TEXTS],
         rules=DEFAULT_RULES.without_drops(),
     )
-    widened = {name: f"{dtype}({name})" for name, dtype in accounts.dtypes if dtype != "double"}
-    return rewrite_columns(reduction.data, widened)
+    return in_fixed_types(reduction.data, accounts)
 
 
 def reduce_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,10 @@ from colsift.jobs.raw_files import DELIVERY_COLUMNS
 from colsift.plans.derive import derive_plan
 from colsift.plans.rules import NARROWING_RULES
 from colsift.sources.folders import scratch_path
-from colsift.sources.frames import columns_of_type, rewrite_columns
 from colsift.sources.lines import LINE_SCHEMA
 from colsift.streaming.appending import FrozenPlanStream, ScoringStream
 from colsift.streaming.base import arriving_parquet
-from colsift.streaming.gates import EventGates, FileGates
+from colsift.streaming.gates import EventGates, ScatteredFileGates
 from colsift.streaming.profiles import RunningCategories, RunningProfile
 
 # A backlog is worked off in batches of this many files, so that a restart repeats little.
@@ -25,18 +24,14 @@ FROZEN_COLUMNS = ("term_months", "days_late", "score", "rate_pct", "lender", "pu
 
 
 def stream_apply_frozen_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credit deliveries, reduced on arrival by a plan that was frozen on the old extract.
-
-    The stored integer types depend on that extract, so they are returned as bigint.
-    """
+    """The credit deliveries, reduced on arrival by a plan that was frozen on the old extract."""
     plan_path = scratch_path(spark, "frozen-plan")
     accounts = tables.read_table(spark, data_dir, "credit_accounts", FROZEN_COLUMNS)
     derive_plan(accounts, NARROWING_RULES).save(spark, plan_path)
 
     job = FrozenPlanStream(spark, scratch_path(spark, "arrivals"), plan_path, carry=["arrival_no"])
     job.drain(_arriving(spark, data_dir, "credit_arrivals", tables.CREDIT_ARRIVALS_SCHEMA))
-    integers = columns_of_type(accounts, "bigint")
-    return rewrite_columns(job.data(), {name: f"bigint({name})" for name in integers})
+    return tables.in_fixed_types(job.data(), accounts)
 
 
 def stream_score_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +61,7 @@ def stream_click_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_source_file_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and row-count alerts of the delivered CSV files, raised once per file."""
     folder = scratch_path(spark, "file-gates")
-    job = FileGates(spark, folder, DELIVERY_COLUMNS, DELIVERY_SIZE, whole_files=False)
+    job = ScatteredFileGates(spark, folder, DELIVERY_COLUMNS, DELIVERY_SIZE)
     alerts = job.drain(_arriving(spark, data_dir, "source_lines", LINE_SCHEMA)).alerts()
     return alerts.selectExpr("loader AS file_name", "rule", "observed", "subject")
 

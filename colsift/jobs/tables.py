@@ -6,6 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from colsift.functions.sqltext import quoted
+from colsift.sources.frames import rewrite_columns
 from colsift.sources.parquet import read_parquet
 
 CREDIT_ARRIVALS_SCHEMA = """
@@ -38,3 +40,12 @@ def read_table(
 ) -> DataFrame:
     """The table ``name``, optionally only some of its columns."""
     return read_parquet(spark, table_path(data_dir, name), columns)
+
+
+def in_fixed_types(reduced: DataFrame, source: DataFrame) -> DataFrame:
+    """Reduced rows in types that do not depend on the data: those of ``source``, doubles as floats."""
+    casts = {
+        name: f"cast({quoted(name)} AS {'float' if dtype == 'double' else dtype})"
+        for name, dtype in source.dtypes
+    }
+    return rewrite_columns(reduced, casts)

@@ -16,13 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colsift.functions.conversions import finite
-from colsift.functions.sqltext import literals, quoted
+from colsift.functions.sqltext import constant_array, quoted
 from colsift.modeling.levels import level_counts, ordered_levels
 from colsift.modeling.scaling import Scale, fit_scales
 from colsift.operators.cells import label_of
+from colsift.sources.actions import concurrently
 from colsift.sources.frames import known_columns
 
+# The columns that a design adds, beside ``n_unseen``: the vector, and its two parts as arrays.
 FEATURES = "_features"
+SCALED = "_scaled"
+HOT = "_hot"
 
 # Each level is a weight, and Spark ML sends all weights to every task in every iteration.
 MAX_LEVELS = 500_000
@@ -77,40 +81,30 @@ class Design(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         ]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        """Add the vector, and its parts as ``scaled``, the ``hot`` indicators and ``n_unseen``."""
-        scales, categorical = self.scales(), self.categorical()
+        scales, categorical, indicators = self.scales(), self.categorical(), self.indicators()
         known_columns(dataset, [*(scale.column for scale in scales), *categorical])
-        rows = dataset.selectExpr("*", f"{_scaled(scales)} AS scaled")
-        vectors = []
-        if scales or not self.indicators():
+        rows = dataset.selectExpr(
+            "*", f"{_scaled(scales)} AS {SCALED}", f"{_tokens(dataset, categorical)} AS _tokens"
+        )
+        vectors, parts = [], []
+        if scales or not indicators:
             # Spark ML cannot fit a vector without columns, so an empty design holds one zero.
-            numbers = array_to_vector(F.expr("scaled" if scales else "array(0D)"))
-            width = {"ml_attr": {"num_attrs": len(scales) or 1}}
-            rows = rows.select("*", numbers.alias("_numbers", metadata=width))
+            numbers = array_to_vector(F.expr(SCALED if scales else "array(0D)"))
+            parts.append(numbers.alias("_numbers", metadata={"ml_attr": {"num_attrs": len(scales) or 1}}))
             vectors.append("_numbers")
-        if self.indicators():
-            tokens = rows.selectExpr("*", f"{_tokens(dataset, categorical)} AS _tokens")
-            rows = self._vectorizer().transform(tokens)
-            rows = rows.withColumn("hot", F.unwrap_udt("_indicators")["indices"])
+        hot = F.array().cast("array<int>")
+        if indicators:
+            rows = _vectorizer(categorical, indicators).transform(rows)
+            hot = F.unwrap_udt("_indicators")["indices"]
             vectors.append("_indicators")
-        else:
-            rows = rows.selectExpr("*", "cast(array() AS array<int>) AS hot")
-        rows = rows.selectExpr("*", f"{len(categorical)} - size(hot) AS n_unseen")
+        n_unseen = len(categorical) - F.size(hot)
+        rows = rows.select("*", *parts, hot.alias(HOT), n_unseen.alias("n_unseen"))
         assembled = VectorAssembler(inputCols=vectors, outputCol=FEATURES).transform(rows)
         return assembled.drop("_tokens", *vectors)
 
     def _part(self, name: str) -> list:
         return json.loads(self.getOrDefault(self.layout))[name]
 
-    def _vectorizer(self) -> CountVectorizerModel:
-        """Maps each known token to its indicator by one hash lookup, and skips unknown ones."""
-        index = {column: at for at, column in enumerate(self.categorical())}
-        vocabulary = [
-            f"{index[column]}" if level is None else f"{index[column]}={level}"
-            for column, level, _ in self.indicators()
-        ]
-        return CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_indicators")
-
 
 def fit_design(
     df: DataFrame,
@@ -127,8 +121,11 @@ def fit_design(
     ``drop_first`` leaves out each column's smallest value.
     """
     continuous, categorical = known_columns(df, continuous), known_columns(df, categorical)
-    scales = fit_scales(df, continuous) if standardize else [Scale(name) for name in continuous]
-    found = ordered_levels(level_counts(df, categorical, null_level), MAX_LEVELS)
+    scales, found = concurrently(
+        df.sparkSession,
+        lambda: fit_scales(df, continuous) if standardize else [*map(Scale, continuous)],
+        lambda: ordered_levels(level_counts(df, categorical, null_level), MAX_LEVELS),
+    )
     if found is None:
         raise ValueError(f"more than {MAX_LEVELS:,} levels; bucket the rare ones first")
 
@@ -144,13 +141,30 @@ def _scaled(scales: Sequence[Scale]) -> str:
         return "cast(array() AS array<double>)"
     columns, means, deviations = zip(*scales)
     values = ", ".join(f"double({quoted(column)})" for column in columns)
-    centred = f"({finite('_value')} - array({literals(means)})[_at])"
-    scaled = f"coalesce({centred} / array({literals(deviations)})[_at], 0D)"
+    centred = f"({finite('_value')} - {constant_array(means, 'double')}[_at])"
+    scaled = f"coalesce({centred} / {constant_array(deviations, 'double')}[_at], 0D)"
     return f"transform(array({values}), (_value, _at) -> {scaled})"
 
 
 def _tokens(df: DataFrame, categorical: Sequence[str]) -> str:
-    """SQL for a row's levels as ``<column index>=<value>``, or the bare index for missing."""
+    """SQL for the :func:`_token` of each of a row's categories."""
     dtypes = dict(df.dtypes)
     labels = ", ".join(label_of(column, dtypes[column]) for column in categorical)
-    return f"transform(array({labels}), (_label, _at) -> concat_ws('=', string(_at), _label))"
+    prefixes, gaps = (
+        constant_array((_token(at, level) for at in range(len(categorical))), "string")
+        for level in ("", None)
+    )
+    token = f"if(_label IS NULL, {gaps}[_at], {prefixes}[_at] || _label)"
+    return f"transform(cast(array({labels}) AS array<string>), (_label, _at) -> {token})"
+
+
+def _token(column_index: int, level: str | None) -> str:
+    """A text that tells a level from every other level of every column."""
+    return f"{column_index}" if level is None else f"{column_index}={level}"
+
+
+def _vectorizer(categorical: Sequence[str], indicators: Sequence[Indicator]) -> CountVectorizerModel:
+    """Maps each known token to its indicator by one hash lookup, and skips unknown ones."""
+    index = {column: at for at, column in enumerate(categorical)}
+    vocabulary = [_token(index[column], level) for column, level, _ in indicators]
+    return CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_indicators")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from colsift.functions.conversions import to_float32, whole_to_integer
-from colsift.functions.sqltext import quoted
+from colsift.functions.sqltext import count_true, quoted
 from colsift.modeling.levels import Levels, fit_levels
 from colsift.sources.frames import known_columns, local_frame
 
@@ -70,18 +70,25 @@ def dummy_matrix(
     known_columns(df, [target, *numbers, *carry])
     levels = fit_levels(df, categories, null_level=null_level, drop_first=True)
     looked, entries = levels.look_up(df)
-    all_entries = f"cast(array({', '.join(entries)}) AS array<struct<code int, slot int, name string>>)"
-    encoded = looked.selectExpr(
+    names = ", ".join(f"if({entry}.slot IS NULL, NULL, {entry}.name)" for entry in entries)
+    floats = [to_float32(quoted(name)) for name in numbers]
+    small_target = whole_to_integer(f"try_cast({quoted(target)} AS double)", "tinyint")
+    rows = looked.selectExpr(
         *map(quoted, carry),
-        f"{whole_to_integer(f'try_cast({quoted(target)} AS double)', 'tinyint')} AS {quoted(target)}",
-        *(f"{to_float32(quoted(name))} AS {quoted(name)}" for name in numbers),
-        f"filter({all_entries}, entry -> entry.slot IS NOT NULL) AS _set",
+        f"{small_target} AS {quoted(target)}",
+        *(f"{value} AS {quoted(name)}" for name, value in zip(numbers, floats)),
+        f"array_compact(cast(array({names}) AS array<string>)) AS dummies",
+        f"{_sparse_row(floats, [f'{entry}.slot' for entry in entries], levels.n_slots)} AS matrix",
     )
-    number_indices = ", ".join(map(str, range(len(numbers))))
-    number_values = ", ".join(f"coalesce({quoted(name)}, float('nan'))" for name in numbers)
-    matrix = f"""named_struct(
-        'size', {len(numbers) + levels.n_slots},
-        'indices', array({number_indices}) || transform(_set, entry -> entry.slot + {len(numbers)}),
-        'values', array({number_values}) || array_repeat(1F, size(_set)))"""
-    rows = encoded.selectExpr("* EXCEPT (_set)", "_set.name AS dummies", f"{matrix} AS matrix")
     return DummyMatrix(rows, tuple(numbers), levels)
+
+
+def _sparse_row(floats: Sequence[str], slots: Sequence[str], n_slots: int) -> str:
+    """SQL for a matrix row of ``floats``, followed by a 1 in each of ``slots`` that is not null."""
+    indices = [*map(str, range(len(floats))), *(f"{slot} + {len(floats)}" for slot in slots)]
+    numbers = ", ".join(f"coalesce({value}, float('nan'))" for value in floats)
+    n_ones = count_true(f"{slot} IS NOT NULL" for slot in slots)
+    return f"""named_struct(
+        'size', {len(floats) + n_slots},
+        'indices', array_compact(cast(array({", ".join(indices)}) AS array<int>)),
+        'values', array({numbers}) || array_repeat(1F, {n_ones}))"""

@@ -12,6 +12,7 @@ from colsift.functions.sqltext import is_in, literal
 from colsift.operators.cells import has_cells
 from colsift.operators.estimates import DISTINCT_TOLERANCE, EXACT_UP_TO, approx_distinct
 from colsift.operators.profile import column_profile
+from colsift.sources.frames import evaluated, select_columns
 
 # Words that mark a column as an identifier. An underscore joins words, so user_id has none.
 ID_WORDS = ("id", "uuid", "guid", "ssn", "account", "email")
@@ -66,10 +67,25 @@ def infer_feature_types(
     approximate: bool = False,
 ) -> FeatureTypes:
     """Classify every column but ``target``, profiling ``df`` once; see :func:`classify_columns`."""
-    classified = classify_columns(df, target, rules, approximate)
-    known = df.sparkSession.createDataFrame(classified.toArrow(), classified.schema)
-    lists = {row.list_name: row.column_names for row in feature_lists(known).collect()}
-    return FeatureTypes(**lists, summary=feature_summary(known))
+    classified = evaluated(classify_columns(df, target, rules, approximate))
+    return FeatureTypes(**_names_per_list(classified), summary=feature_summary(classified))
+
+
+def model_features(
+    df: DataFrame,
+    target: str,
+    rules: FeatureRules = DEFAULT_FEATURE_RULES,
+    approximate: bool = False,
+) -> tuple[list[str], list[str]]:
+    """Only the continuous and the categorical columns of :func:`infer_feature_types`.
+
+    Times and columns with an identifier's name can be neither. They tend to have the most values,
+    and are not even read.
+    """
+    candidates = [n for n, dtype in df.dtypes if dtype not in DATETIME_TYPES and not is_id_name(n)]
+    classified = classify_columns(select_columns(df, candidates), target, rules, approximate)
+    lists = _names_per_list(classified)
+    return lists["continuous"], lists["categorical"]
 
 
 def classify_columns(
@@ -144,6 +160,12 @@ def is_id_name(name: str) -> bool:
     return any(word in ID_WORDS for word in re.split(r"\W+", name.lower()))
 
 
+def _names_per_list(classified: DataFrame) -> dict[str, list[str]]:
+    memberships = (f"{belongs} AS {name}" for name, belongs in _LISTS.items())
+    rows = classified.selectExpr("column_name", *memberships).collect()
+    return {name: sorted(row.column_name for row in rows if row[name]) for name in _LISTS}
+
+
 def _kind(rules: FeatureRules) -> str:
     numeric = f"({is_in('dtype', [*INTEGER_BITS, *FLOATING_TYPES])} OR dtype LIKE 'decimal%')"
     return f"""CASE

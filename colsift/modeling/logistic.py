@@ -10,13 +10,14 @@ from math import ceil
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsift.functions.conversions import finite
 from colsift.functions.sqltext import quoted
-from colsift.modeling.design import FEATURES, Design, fit_design
-from colsift.modeling.feature_types import DEFAULT_FEATURE_RULES, FeatureRules, infer_feature_types
+from colsift.modeling.design import FEATURES, HOT, SCALED, Design, fit_design
+from colsift.modeling.feature_types import DEFAULT_FEATURE_RULES, FeatureRules, model_features
 from colsift.sources.folders import publish_replacing
 from colsift.sources.frames import known_columns, local_frame
 
@@ -25,8 +26,9 @@ logger = logging.getLogger(__name__)
 MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-7
 
-# Below this many matrix entries, one more task per iteration costs more than it saves.
-_ENTRIES_PER_TASK = 1_000_000
+# Matrix entries per task: fewer are not worth a task in every iteration, more crowd its cache.
+_MIN_TASK_ENTRIES = 250_000
+_MAX_TASK_ENTRIES = 20_000_000
 _LABEL = "_label"
 _PROBABILITIES = "_probabilities"
 _REPORT_SCHEMA = "n_rows bigint, iterations int, converged boolean"
@@ -62,7 +64,7 @@ class LogisticModel:
         """Batch or streaming ``df`` with ``n_unseen`` and the ``probability`` of a target of 1."""
         probability = vector_to_array(F.expr(_PROBABILITIES))[1]
         scored = self.pipeline.transform(df).withColumn("probability", probability)
-        return scored.drop("scaled", "hot", FEATURES, _PROBABILITIES)
+        return scored.drop(SCALED, HOT, FEATURES, _PROBABILITIES)
 
     def evaluate(self, df: DataFrame, target: str) -> DataFrame:
         """One row on the labelled rows of ``df``: ``n_rows``, ``target_share`` and ``log_loss``.
@@ -121,17 +123,11 @@ def fit_logistic(
     """Fit the :func:`labelled` rows of ``df``, encoded by ``design``.
 
     The objective is the summed log loss plus ``penalty`` times half the sum of squared weights;
-    the intercept is not penalised.
+    the intercept is not penalised. Without any such row all weights are zero, and the fit is
+    reported as not converged.
     """
     training = labelled(df, target)
     n_rows = training.count()
-    if not n_rows:
-        raise ValueError(f"no row has a {target} of 0 or 1 to learn from")
-    entries = n_rows * (len(design.scales()) + len(design.categorical()))
-    n_tasks = ceil(max(entries, 1) / _ENTRIES_PER_TASK)
-    if n_tasks <= 8 * (n_cores := df.sparkSession.sparkContext.defaultParallelism):
-        training = training.repartition(min(n_tasks, n_cores))
-
     estimator = LogisticRegression(
         featuresCol=FEATURES,
         labelCol=_LABEL,
@@ -139,16 +135,15 @@ def fit_logistic(
         rawPredictionCol="",
         predictionCol="",
         # Spark penalises the mean loss, and by default the weights of rescaled features.
-        regParam=penalty / n_rows,
+        regParam=penalty / max(n_rows, 1),
         standardization=False,
         family="binomial",
         maxIter=max_iterations,
         tol=TOLERANCE,
     )
-    matrix = design.transform(training).selectExpr(FEATURES, f"{_label(target)} AS {_LABEL}")
-    regression = estimator.fit(matrix)
+    regression = estimator.fit(_training_matrix(training, n_rows, target, design))
     iterations = regression.summary.totalIterations
-    report = FitReport(n_rows, iterations, converged=iterations < max_iterations)
+    report = FitReport(n_rows, iterations, converged=n_rows > 0 and iterations < max_iterations)
     logger.log(logging.INFO if report.converged else logging.WARNING, "fitted %s: %s", target, report)
     return LogisticModel(PipelineModel([design, regression]), report)
 
@@ -170,8 +165,7 @@ def fit_on_inferred_features(
 
     Identifiers, constants, dates and high-cardinality columns are left out.
     """
-    types = infer_feature_types(df, target, rules, approximate)
-    return fit_on_columns(df, target, types.continuous, types.categorical)
+    return fit_on_columns(df, target, *model_features(df, target, rules, approximate))
 
 
 def fit_on_dummies(
@@ -187,5 +181,21 @@ def fit_on_dummies(
     return fit_logistic(training, target, design), training
 
 
+def _training_matrix(training: DataFrame, n_rows: int, target: str, design: Design) -> DataFrame:
+    """Vectors and labels in tasks of equal size, so that no iteration waits for a straggler.
+
+    The solver reads its input twice. Behind the shuffle, the rows are encoded only once.
+    """
+    spark = training.sparkSession
+    if not n_rows:
+        # The solver needs rows. These two say nothing for or against any weight.
+        zeros = Vectors.sparse(len(design.column_names()) or 1, {})
+        return spark.createDataFrame([(zeros, 0.0), (zeros, 1.0)], [FEATURES, _LABEL])
+    entries = n_rows * max(len(design.scales()) + len(design.categorical()), 1)
+    worthwhile = min(ceil(entries / _MIN_TASK_ENTRIES), spark.sparkContext.defaultParallelism)
+    matrix = design.transform(training).selectExpr(FEATURES, f"{_label(target)} AS {_LABEL}")
+    return matrix.repartition(max(worthwhile, ceil(entries / _MAX_TASK_ENTRIES)))
+
+
 def _label(target: str) -> str:
     return f"try_cast({quoted(target)} AS double)"

@@ -11,6 +11,7 @@ from colsift.modeling.feature_types import classify_columns
 from colsift.modeling.logistic import fit_on_dummies
 from colsift.plans.derive import derive_plan
 from colsift.plans.rules import DEFAULT_RULES, NARROWING_RULES, ReductionRules
+from colsift.sources.actions import concurrently
 from colsift.sources.frames import select_columns, union_all
 
 
@@ -36,7 +37,10 @@ def loss_around_reduction(
     df: DataFrame, target: str, numbers: Sequence[str], categories: Sequence[str]
 ) -> DataFrame:
     """Rows, features and training log loss of a dummy model on the raw and the reduced columns."""
-    plan = derive_plan(select_columns(df, [*numbers, *categories]), NARROWING_RULES)
+
+    def reduced() -> DataFrame:
+        plan = derive_plan(select_columns(df, [*numbers, *categories]), NARROWING_RULES)
+        return plan.apply(df, carry=[target])
 
     def assess(variant: str, rows: DataFrame) -> DataFrame:
         model, training = fit_on_dummies(rows, target, numbers, categories)
@@ -47,4 +51,5 @@ def loss_around_reduction(
             "log_loss",
         )
 
-    return union_all([assess("raw", df), assess("reduced", plan.apply(df, carry=[target]))])
+    fits = (lambda: assess("raw", df), lambda: assess("reduced", reduced()))
+    return union_all(concurrently(df.sparkSession, *fits))

@@ -34,6 +34,7 @@ COLUMNS_PER_SCAN = 100
 # A smaller table is read in one scan per slot, as planning more would take longer than reading it.
 _SMALL_TABLE_BYTES = 4 * 2**20
 
+_OWN_NAMES = {"column_id", "column_name", "dtype", "position", "cnt", *SLOT_TYPES}
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
@@ -102,6 +103,8 @@ class Cells:
     ) -> None:
         self.df = df
         self.by = known_columns(df, by)
+        if clashes := sorted(_OWN_NAMES.intersection(map(str.lower, self.by))):
+            raise ValueError(f"rename the grouping columns {', '.join(clashes)} first")
         self._keep_missing = keep_missing
         self._row_wise = row_wise
         self._keys = [quoted(name) for name in self.by]
@@ -157,9 +160,11 @@ class Cells:
         """``rows`` with ``column_name``, ``dtype`` and ``position`` (from 1) for ``column_id``."""
         positions = {name: position for position, name in enumerate(self._dtypes, start=1)}
         return rows.selectExpr(
-            f"{constant_array(self._names, 'string')}[column_id] AS column_name",
-            f"{self.of_column(self._dtypes, 'string')} AS dtype",
-            f"{self.of_column(positions, 'int')} AS position",
+            # Declared never null, or a join on it would push a filter into one side's scan and
+            # keep Spark from reusing the shuffle that both sides share.
+            f"coalesce({constant_array(self._names, 'string')}[column_id], '') AS column_name",
+            f"{constant_array(map(self._dtypes.get, self._names), 'string')}[column_id] AS dtype",
+            f"{constant_array(map(positions.get, self._names), 'int')}[column_id] AS position",
             "* EXCEPT (column_id)",
         )
 
@@ -168,10 +173,6 @@ class Cells:
         ids = self.df.sparkSession.range(len(self._names), numPartitions=1)
         return ids.selectExpr("int(id) AS column_id")
 
-    def of_column(self, facts: Mapping[str, object], dtype: str) -> str:
-        """SQL for what ``facts`` holds under the name of a cell's column, or null."""
-        return f"{constant_array(map(facts.get, self._names), dtype)}[column_id]"
-
     def is_one_of(self, columns: Iterable[str]) -> str:
         """SQL for whether a cell belongs to one of ``columns``."""
         wanted = set(columns)

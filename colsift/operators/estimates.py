@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colsift.functions.sqltext import quoted
-from colsift.operators.cells import IS_PRESENT, SLOT_TYPES, Cells, label_of
+from colsift.operators.cells import SLOT_TYPES, Cells, label_of
 from colsift.operators.profile import column_profile
 from colsift.sources.frames import aggregate, known_columns
 
@@ -24,24 +24,28 @@ TRACKED_VALUES = 10_000
 # The frequent-items sketch overcounts by at most this many cells in every ``tracked``.
 _SKETCH_ERROR = 3.5
 
+# Sketches are merged in two rounds, so that no task receives one from every split of the input.
+_SPLITS_PER_MERGE = 1_000
+
 # The chance per column that a sampled share misses its tolerance.
 _SAMPLE_RISK = 1e-9
 
 
-def distinct_estimate(value: str, present: str) -> str:
-    """Aggregate SQL for the approximate number of different ``value`` where ``present`` holds."""
-    sketch = f"hll_sketch_agg(xxhash64({value}), {_REGISTER_BITS}) FILTER (WHERE {present})"
-    return f"hll_sketch_estimate({sketch})"
-
-
 def approx_distinct(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Per column, exact cell counts and a ``distinct_estimate``. Only sketches are shuffled."""
+    """Per column, the exact ``n_present`` and a ``distinct_estimate``. No value is shuffled."""
     cells = Cells(df, columns)
-    measured = cells.per_column(
-        cells.rows(), estimate=distinct_estimate(", ".join(SLOT_TYPES), IS_PRESENT)
+    hashed = f"xxhash64({', '.join(SLOT_TYPES)})"
+    estimated = aggregate(
+        _partial_sketches(cells, f"hll_sketch_agg({hashed}, {_REGISTER_BITS})"),
+        ["column_id"],
+        n_present="sum(cnt)",
+        estimate="least(hll_sketch_estimate(hll_union_agg(sketch)), sum(cnt))",
     )
-    return measured.selectExpr(
-        "* EXCEPT (estimate)", "least(estimate, n_present) AS distinct_estimate"
+    every_column = cells.column_ids().join(estimated, "column_id", "left")
+    return cells.named(
+        every_column.selectExpr(
+            "column_id", "nvl(n_present, 0) AS n_present", "nvl(estimate, 0) AS distinct_estimate"
+        )
     )
 
 
@@ -62,10 +66,10 @@ def heavy_hitters(
     # With the error below half the threshold, no more than 2 * one_in values can reach it. That
     # also bounds the broadcast.
     sketched = aggregate(
-        cells.rows(),
+        _partial_sketches(cells, f"approx_top_k_accumulate(text, {tracked})"),
         ["column_id"],
-        n_present="count(1)",
-        nominees=f"approx_top_k(text, {2 * one_in}, {tracked})",
+        n_present="sum(cnt)",
+        nominees=f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {2 * one_in})",
     )
     candidates = sketched.selectExpr("column_id", "n_present", "explode(nominees.item) AS text")
     counted = aggregate(
@@ -93,3 +97,9 @@ def drop_screen(df: DataFrame, tolerance: float = 0.02, seed: int = 0) -> DataFr
         "n_missing / greatest(n_missing + n_present, 1) AS missing_share",
         "mode_count / greatest(n_missing + n_present, 1) AS mode_share",
     )
+
+
+def _partial_sketches(cells: Cells, sketch: str) -> DataFrame:
+    """The aggregate ``sketch`` and the ``cnt`` of cells, per column and stretch of input splits."""
+    stretches = cells.rows().selectExpr("*", f"spark_partition_id() div {_SPLITS_PER_MERGE} AS stretch")
+    return aggregate(stretches, ["column_id", "stretch"], cnt="count(1)", sketch=sketch)

@@ -15,7 +15,13 @@ from colsift.operators.categories import MAX_DISTINCT_SHARE, MIN_COUNT
 from colsift.operators.cells import Cells
 from colsift.operators.ordering import head_ends
 from colsift.operators.profile import COUNT_MEASURES
-from colsift.sources.frames import aggregate, columns_of_type, known_columns, rewrite_columns
+from colsift.sources.frames import (
+    aggregate,
+    columns_of_type,
+    evaluated,
+    known_columns,
+    rewrite_columns,
+)
 
 # A field with more distinct values than this is not tracked as a category.
 MAX_TRACKED_VALUES = 10_000
@@ -51,17 +57,21 @@ def missing_mark_counts(raw: DataFrame, marks: Sequence[str] = MISSING_MARKS) ->
 def infer_kinds(raw: DataFrame, marks: Sequence[str] = MISSING_MARKS) -> DataFrame:
     """Per field, the narrowest ``kind`` that fits all rows, and how many cells have each form."""
     cells = field_cells(raw)
-    evidence = {
-        "n_integer": "count_if(form = 'integer')",
-        "n_number": "count_if(form IN ('integer', 'number'))",
-        "n_date": "count_if(form = 'date')",
-        "n_timestamp": "count_if(form = 'timestamp')",
-        "n_text": "count_if(form = 'text')",
+    counted_forms = {
+        "n_integer": ["integer"],
+        "n_number": ["integer", "number"],
+        "n_date": ["date"],
+        "n_timestamp": ["timestamp"],
+        "n_text": ["text"],
     }
-    kinds = cells.per_column(
-        with_forms(cells.rows(), marks), kind=forms.kind_of_group("form"), **evidence
+    kinds = aggregate(
+        _per_form(cells, marks),
+        ["column_id"],
+        kind=forms.kind_of_group("form"),
+        n_missing="sum(if(form IS NULL, cnt, 0))",
+        **{name: f"sum(if({is_in('form', among)}, cnt, 0))" for name, among in counted_forms.items()},
     )
-    return kinds.selectExpr("column_name", "position", "kind", "n_missing", *evidence)
+    return cells.named(kinds).drop("dtype")
 
 
 def declared_kinds(inferred: DataFrame) -> dict[str, str]:
@@ -145,12 +155,9 @@ def late_type_breaks(
     field; a form occurs in a head exactly if that cell does.
     """
     cells = field_cells(raw.withColumnRenamed(position, "_position"), by=["_position"])
-    by_form = aggregate(
-        with_forms(cells.rows(), marks),
-        ["column_id", "form"],
-        cnt="count(1)",
-        first_row="min(_position)",
-    ).unionByName(cells.column_ids(), allowMissingColumns=True)
+    by_form = _per_form(cells, marks, first_row="min(_position)").unionByName(
+        cells.column_ids(), allowMissingColumns=True
+    )
     ends = head_ends(raw, position, head_sizes)
     heads = ", ".join(f"struct({size}, bigint({literal(end)}))" for size, end in ends.items())
     per_head = aggregate(
@@ -201,13 +208,20 @@ def capped_category_tracking(
     return measured.selectExpr("column_name", f"n_distinct > {cap} AS over_cap", *within_cap)
 
 
+def _per_form(cells: Cells, marks: Sequence[str], **measures: str) -> DataFrame:
+    """``cnt`` and ``measures`` per field and ``form``, which is null for the missing cells."""
+    # Spark's fastest hash table takes no null keys, so missing is grouped under a name.
+    formed = rewrite_columns(with_forms(cells.rows(), marks), {"form": "coalesce(form, '')"})
+    counted = aggregate(formed, ["column_id", "form"], cnt="sum(cnt)", **measures)
+    return rewrite_columns(counted, {"form": "nullif(form, '')"})
+
+
 def _with_first_lost_text(losses: DataFrame, cells: Cells) -> DataFrame:
     """Fetch the few lost cells by their row numbers, a filter that reaches the scan."""
-    report = losses.toArrow()
-    wanted = set(report["first_lost_row"].drop_null().to_pylist())
+    known = evaluated(losses)
+    wanted = {row.first_lost_row for row in known.where("n_lost > 0").collect()}
     texts = cells.rows().where(is_in("_position", sorted(wanted))).selectExpr(
         "column_id", "_position AS first_lost_row", "text AS first_lost_text"
     )
-    known = losses.sparkSession.createDataFrame(report)
     joined = known.join(texts, ["column_id", "first_lost_row"], "left")
     return joined.select(*losses.columns, "first_lost_text")

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +22,7 @@ from colsift.operators.fields import MAX_TRACKED_VALUES, field_cells, type_hints
 from colsift.plans.derive import evidence_measures, outcome_rule, with_kept_values
 from colsift.plans.plan import ReductionPlan
 from colsift.plans.rules import ReductionRules
+from colsift.sources.actions import concurrently
 from colsift.sources.csv import CsvInput
 from colsift.sources.frames import aggregate, known_columns
 
@@ -71,27 +74,39 @@ def derive_csv_plan(source: CsvInput, variant: CsvVariant = ONE_SHOT) -> Reducti
 def derive_csv_plans(source: CsvInput, variants: Sequence[CsvVariant]) -> list[ReductionPlan]:
     """The plans of several variants, from a single scan of ``source``."""
     cells = field_cells(source.rows())
+    known_columns(cells.df, (name for variant in variants for name in variant.rules.protected))
     counts = cells.counts().persist()
     try:
-        return [_plan(source, cells, counts, variant) for variant in variants]
+        # The full scan is under way while single tasks read the first rows.
+        typings = (partial(_typing, source, cells, counts, variant) for variant in variants)
+        _, *found = concurrently(source.spark, counts.count, *typings)
+        plans = (partial(_plan, cells, counts, *pair) for pair in zip(variants, found))
+        return concurrently(source.spark, *plans)
     finally:
         counts.unpersist()
 
 
-def _plan(source: CsvInput, cells: Cells, counts: DataFrame, variant: CsvVariant) -> ReductionPlan:
-    rules = variant.rules
-    known_columns(cells.df, rules.protected)
-    distinct_share = None
-    if variant.head_rows is None:
-        typing = cells.per_column(with_forms(counts, variant.marks), kind=forms.kind_of_group("form"))
-        kinds = dict(typing.select("column_name", "kind").collect())
-    else:
-        hints = type_hints(source.head(variant.head_rows), variant.marks).collect()
-        kinds = {hint.column_name: hint.kind for hint in hints}
-        if variant.categories_from_head:
-            shares = {hint.column_name: hint.n_distinct / max(hint.n_sampled, 1) for hint in hints}
-            distinct_share = looked_up("column_name", shares)
+class _Typing(NamedTuple):
+    """Per field, its kind and, if categories are chosen there, its distinct share in the head."""
+
+    kinds: dict[str, str]
+    head_shares: dict[str, float] | None = None
 
+
+def _typing(source: CsvInput, cells: Cells, counts: DataFrame, variant: CsvVariant) -> _Typing:
+    if variant.head_rows is None:
+        formed = with_forms(counts, variant.marks)
+        kinds = cells.named(aggregate(formed, ["column_id"], kind=forms.kind_of_group("form")))
+        return _Typing({row.column_name: row.kind for row in kinds.collect()})
+    hints = type_hints(source.head(variant.head_rows), variant.marks).collect()
+    shares = {hint.column_name: hint.n_distinct / max(hint.n_sampled, 1) for hint in hints}
+    kinds = {hint.column_name: hint.kind for hint in hints}
+    return _Typing(kinds, shares if variant.categories_from_head else None)
+
+
+def _plan(cells: Cells, counts: DataFrame, variant: CsvVariant, typing: _Typing) -> ReductionPlan:
+    rules, kinds = variant.rules, typing.kinds
+    distinct_share = looked_up("column_name", typing.head_shares) if typing.head_shares else None
     typed = _typed_counts(cells, counts, kinds, variant.marks)
     evidence = cells.per_column(typed, n_marks="sum(n_marks)", **evidence_measures(rules))
     dtypes = {name: KIND_TYPES[kind] for name, kind in kinds.items()}

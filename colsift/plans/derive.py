@@ -35,29 +35,30 @@ def plan_table(
 ) -> DataFrame:
     """The plan as ``column_name``, ``position``, ``outcome``, ``dropped`` and ``kept``.
 
-    Counting values means shuffling the distinct ones. A column with very many can be neither
-    near-constant nor a category, so its counts decide nothing. ``screen`` finds such columns with
-    a sketch first and leaves their values unshuffled; the plan is the same. By default it is on
-    for large inputs.
+    Counting values means shuffling the distinct ones, so it is left out where the counts decide
+    nothing. A column with very many values can be neither near-constant nor a category; ``screen``
+    finds such columns with a sketch first. The plan is the same. By default it is on for large
+    inputs.
     """
     known_columns(df, rules.protected)
+    looks_at_every_mode = rules.drop_mode_share and rules.mode_rule == "any_column"
+    to_count = df.columns if looks_at_every_mode else columns_of_type(df, "string")
     if screen is None:
         screen = estimated_bytes(df) > SCREEN_ABOVE_BYTES
-    many_valued = _many_valued(df, rules) if screen else set()
+    if screen:
+        to_count = _few_valued(df, to_count, rules)
 
-    counted = Cells(df, [name for name in df.columns if name not in many_valued])
+    counted = Cells(df, to_count)
     counts = counted.counts()
     evidence = counted.per_column(counts, **evidence_measures(rules))
-    if many_valued:
+    if others := sorted(set(df.columns) - set(to_count)):
         # Unmerged cells pass for all different, which leads to the same decisions.
-        uncounted = Cells(df, sorted(many_valued))
-        evidence = evidence.unionByName(uncounted.stats(**evidence_measures(rules)))
+        evidence = evidence.unionByName(Cells(df, others).stats(**evidence_measures(rules)))
 
     opaque = [name for name, dtype in df.dtypes if not has_cells(dtype)]
     outcome = f"if({is_in('column_name', opaque)}, 'unchanged', {outcome_rule(rules)})"
     decided = evidence.selectExpr("column_name", "position", f"{outcome} AS outcome")
-    text = counts.where("text IS NOT NULL" if columns_of_type(df, "string") else "false")
-    return with_kept_values(decided, counted.named(text), rules)
+    return with_kept_values(decided, counted.named(counts.where("text IS NOT NULL")), rules)
 
 
 def evidence_measures(rules: ReductionRules) -> dict[str, str]:
@@ -117,15 +118,12 @@ def with_kept_values(decided: DataFrame, counts: DataFrame, rules: ReductionRule
     )
 
 
-def is_many_valued(estimate: str, n_rows: str, rules: ReductionRules) -> str:
-    """SQL for whether a distinct ``estimate`` rules out every decision that needs value counts.
+def _few_valued(df: DataFrame, columns: list[str], rules: ReductionRules) -> list[str]:
+    """Those of ``columns`` that may, by their distinct estimate, be near-constant or a category.
 
     A column whose commonest value has the share s holds at most (1 - s) * rows + 1 values.
     """
     share = max(rules.max_distinct_share, 1 - (rules.drop_mode_share or 1))
-    return f"{estimate} > {_SCREEN_FACTOR} * ({literal(share)} * {n_rows} + {_SCREEN_FLOOR})"
-
-
-def _many_valued(df: DataFrame, rules: ReductionRules) -> set[str]:
-    screened = approx_distinct(df).where(is_many_valued("distinct_estimate", "n_rows", rules))
-    return {row.column_name for row in screened.select("column_name").collect()}
+    at_most = _SCREEN_FACTOR * (share * df.count() + _SCREEN_FLOOR)
+    estimates = approx_distinct(df, columns).collect()
+    return [row.column_name for row in estimates if row.distinct_estimate <= at_most]

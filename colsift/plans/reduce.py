@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +46,12 @@ class Reduction:
             lines.append(f"{title} ({len(names)}): {', '.join(names)}")
         return "\n".join(lines)
 
+    def logged(self) -> Self:
+        """Log the :meth:`summary` if anyone listens, since it takes a count of the written rows."""
+        if logger.isEnabledFor(logging.INFO):
+            logger.info(self.summary())
+        return self
+
     def column_report(self) -> DataFrame:
         """Per source column, its outcome and what the written data holds; null if dropped.
 
@@ -123,7 +130,7 @@ def apply_stored_plan(
     """Reduce ``df`` into ``output`` by the plan stored at ``plan_path``, without profiling it."""
     plan = ReductionPlan.load(df.sparkSession, plan_path)
     written = write_parquet(plan.apply(df, lost_count=lost_count), output, rows_per_file)
-    return _reported(Reduction(plan, written, output))
+    return Reduction(plan, written, output).logged()
 
 
 def _store_and_write(
@@ -131,10 +138,4 @@ def _store_and_write(
 ) -> Reduction:
     plan.save(df.sparkSession, plan_path_for(output))
     logger.info("columns per outcome: %s", plan.outcome_counts())
-    return _reported(Reduction(plan, write_parquet(plan.apply(df), output, rows_per_file), output))
-
-
-def _reported(reduction: Reduction) -> Reduction:
-    if logger.isEnabledFor(logging.INFO):
-        logger.info(reduction.summary())
-    return reduction
+    return Reduction(plan, write_parquet(plan.apply(df), output, rows_per_file), output).logged()

@@ -93,10 +93,14 @@ def compare_variants(source: CsvInput, variants: Mapping[str, CsvVariant] = VARI
     )
 
     keys = ["column_name", "source_text", *value_names]
-    layout = f"array<struct<{', '.join(f'{quoted(key)}: string' for key in keys)}>>"
     disputes = (_dispute([plan[field] for plan in plans.values()]) for field in raw.columns)
-    per_row = f"array_compact(cast(array({', '.join(filter(None, disputes))}) AS {layout}))"
-    cells = aggregate(raw.selectExpr(f"inline({per_row})"), keys, n_cells="count(1)")
+    per_row = f"cast(array({', '.join(filter(None, disputes))}) AS array<array<string>>)"
+    disputed = (
+        raw.selectExpr(f"explode({per_row}) AS dispute")
+        .where("dispute IS NOT NULL")
+        .selectExpr(*(f"dispute[{at}] AS {quoted(key)}" for at, key in enumerate(keys)))
+    )
+    cells = aggregate(disputed, keys, n_cells="count(1)")
 
     totals = aggregate(cells, ["column_name"], n_disputed="sum(n_cells)")
     differ = f"size(array_distinct(array({', '.join(outcome_names)}))) > 1 OR n_disputed > 0"
@@ -121,4 +125,4 @@ def _dispute(decisions: Sequence[ColumnPlan]) -> str | None:
     agree = " AND ".join(f"{first} <=> {other}" for other in others)
     name = decisions[0].name
     stored = ", ".join(value or "string(NULL)" for value in values)
-    return f"if({agree}, NULL, struct({literal(name)}, concat({quoted(name)}), {stored}))"
+    return f"if({agree}, NULL, array({literal(name)}, {quoted(name)}, {stored}))"

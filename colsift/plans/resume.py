@@ -24,6 +24,8 @@ from colsift.sources.numbered import NumberedParts
 
 logger = logging.getLogger(__name__)
 
+DEFAULT_PARTS = 16
+
 _LAYOUT_SCHEMA = "file string, n_rows bigint, n_parts int"
 
 
@@ -40,7 +42,7 @@ class ResumableReduction:
         source: str,
         output: str,
         rules: ReductionRules = DEFAULT_RULES,
-        n_parts: int = 16,
+        n_parts: int = DEFAULT_PARTS,
     ) -> None:
         if n_parts < 1:
             raise ValueError("n_parts must be at least 1")
@@ -73,7 +75,7 @@ class ResumableReduction:
         data = self._parts.read()
         if (n_written := data.count()) != self._ends[-1]:
             raise RuntimeError(f"{self.output} holds {n_written} rows, not {self._ends[-1]}")
-        return Reduction(self.plan, data, self.output)
+        return Reduction(self.plan, data, self.output).logged()
 
     def _fixed_layout(self, n_parts: int) -> tuple[list[str], list[int], int]:
         """The source's files, the row count before each and in all, and the number of parts."""

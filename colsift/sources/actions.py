@@ -1,0 +1,16 @@
+"""Running independent Spark actions side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of ``actions``, in order. Their jobs overlap and keep the caller's job group."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [run.result() for run in runs]

@@ -22,6 +22,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def evaluated(report: DataFrame) -> DataFrame:
+    """A ``report`` of a few rows per column, computed now so that each use of it is free."""
+    return report.sparkSession.createDataFrame(report.toArrow(), report.schema)
+
+
 def known_columns(df: DataFrame, columns: Iterable[str] | None) -> list[str]:
     """``columns`` without repeats, or all columns for None; an unknown name is an error."""
     if columns is None:

@@ -89,49 +89,56 @@ class EventGates(StreamJob):
 
 
 class FileGates(StreamJob):
-    """Raises the null and row-count alerts of each CSV file in a stream of lines, once.
+    """Raises the null and row-count alerts of each CSV file in a drop folder, once.
 
-    A file is judged only as a whole. With ``whole_files``, as in a drop folder, each batch holds
-    whole files and is judged at once. Otherwise a file's lines may be spread over batches: they
-    are only tallied, and judged when :meth:`drain` has read everything that was delivered.
+    It takes a stream of lines in which every batch holds whole files, as from ``arriving_lines``.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        columns: Sequence[str],
-        row_count: RowCount,
-        whole_files: bool = True,
+        self, spark: SparkSession, folder: str, columns: Sequence[str], row_count: RowCount
     ) -> None:
         super().__init__(spark, folder)
         self.columns = columns
-        self.whole_files = whole_files
         self._gate = file_gate(columns, row_count)
-        self._tallies = self._batch_table("tallies", _TALLY_SCHEMA)
         self._alerts = self._batch_table("alerts", OUTCOME_SCHEMA)
 
     def alerts(self) -> DataFrame:
         """All alerts so far; ``loader`` is the file's name."""
         return self._alerts.read()
 
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return parse_lines(stream, self.columns).writeStream.foreachBatch(self._take_batch)
+
+    def _take_batch(self, lines: DataFrame, batch_id: int) -> None:
+        self._judge(self._gate.tally(lines), batch_id)
+
+    def _judge(self, files: DataFrame, batch_id: int) -> None:
+        self._alerts.commit(batch_id, self._gate.outcomes(files).where("NOT passed"))
+
+
+class ScatteredFileGates(FileGates):
+    """:class:`FileGates` for a stream in which a file's lines may lie in any number of batches.
+
+    Nothing says when such a file is complete. So batches are only tallied, and :meth:`drain`
+    judges each file on all of its lines once everything that was delivered has been read.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, columns: Sequence[str], row_count: RowCount
+    ) -> None:
+        super().__init__(spark, folder, columns, row_count)
+        self._tallies = self._batch_table("tallies", _TALLY_SCHEMA)
+
+    def alerts(self) -> DataFrame:
+        """The alerts of the latest judgement, which covers every file; ``loader`` is its name."""
+        return self._alerts.latest()
+
     def drain(self, stream: DataFrame) -> Self:
-        """Process what has arrived by now, and judge its files."""
+        """Process what has arrived by now, and publish a judgement if anything was new."""
         super().drain(stream)
-        self.judge()
+        if batches := self._tallies.numbers():
+            self._judge(self._gate.merge(self._tallies.read(batches)), batches[-1])
         return self
 
-    def judge(self) -> None:
-        """Judge the files tallied since the last judgement, whose number marks how far it went."""
-        judged_up_to = max(self._alerts.numbers(), default=-1)
-        if waiting := [number for number in self._tallies.numbers() if number > judged_up_to]:
-            files = self._gate.merge(self._tallies.read(waiting))
-            self._alerts.commit(waiting[-1], self._gate.outcomes(files).where("NOT passed"))
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return parse_lines(stream, self.columns).writeStream.foreachBatch(self._tally_batch)
-
-    def _tally_batch(self, lines: DataFrame, batch_id: int) -> None:
+    def _take_batch(self, lines: DataFrame, batch_id: int) -> None:
         self._tallies.commit(batch_id, self._gate.tally(lines))
-        if self.whole_files:
-            self.judge()

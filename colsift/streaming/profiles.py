@@ -60,7 +60,7 @@ class RunningProfile(StreamJob):
         return profile.writeStream.outputMode("complete").foreachBatch(self._publish)
 
     def _publish(self, profile: DataFrame, batch_id: int) -> None:
-        commit_stateful_batch(self._snapshots, batch_id, profile)
+        commit_stateful_batch(self._snapshots, batch_id, profile.repartition(1))
 
     def _described(self, totals: DataFrame) -> DataFrame:
         int_type = smallest_integer_type("min_int", "max_int")

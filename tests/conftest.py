@@ -7,6 +7,9 @@ import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Tiny tables never repay the optimising compiler, which would keep half of the cores busy.
+_SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
             ("spark.sql.shuffle.partitions", "8"),
             ("spark.sql.warehouse.dir", str(scratch / "warehouse")),
             # Many short jobs share their generated code, and none of them is looked at again.
+            ("spark.driver.extraJavaOptions", _SHORT_RUN_JVM),
             ("spark.sql.codegen.cache.maxEntries", "2000"),
             ("spark.sql.ui.retainedExecutions", "10"),
             # Not UTC, so that a result which depends on the zone is noticed.
