@@ -7,6 +7,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
+from colsift.functions.forms import parsed_as
 from colsift.functions.sqltext import literal, quoted
 from colsift.operators.profile import column_profile
 from colsift.operators.steps import reaches_share
@@ -119,9 +120,13 @@ def _dispute(decisions: Sequence[ColumnPlan]) -> str | None:
         None if column.dropped else f"string({column.stored(*column.read('string'))})"
         for column in decisions
     ]
-    first, *others = dict.fromkeys(filter(None, values)) or [None]
-    if not others:
+    compared = list(dict.fromkeys(filter(None, values)))
+    if len(compared) < 2:
         return None
+    if any(column.kind in ("integer", "number") for column in decisions):
+        # The integer 1, the float 1.0 and the text 1.00 are the same number.
+        compared = [f"coalesce(string({parsed_as(text, 'number')} + 0D), {text})" for text in compared]
+    first, *others = compared
     agree = " AND ".join(f"{first} <=> {other}" for other in others)
     name = decisions[0].name
     stored = ", ".join(value or "string(NULL)" for value in values)

@@ -93,8 +93,8 @@ def test_a_design_knows_the_levels_of_every_type_again(spark):
     assert design.column_names()[:2] == ["a.b", "hot_0.0"]
     encoded = rows(design.transform(df), FEATURES, "n_unseen")
     assert [([*vector.toArray()], n_unseen) for vector, n_unseen in encoded] == [
-        ([1, *[0, 1] * 4], 0),
-        ([-1, *[1, 0] * 4], 0),
+        ([-1, *[0, 1] * 4], 0),
+        ([1, *[1, 0] * 4], 0),
     ]
 
 

@@ -44,7 +44,7 @@ def test_applying_a_plan_neither_shuffles_nor_reads_dropped_columns(spark, tmp_p
 
 
 def test_drift_tells_new_values_from_rare_ones(spark):
-    old = table(spark, {"n int": [], "flag string": ["1"], "grade string": ["it's", "rare"]})
+    old = table(spark, {"n int": [], "flag string": ["1"], "grade string": ["it's", "", "rare"]})
     new = table(spark, {"n int": [1, 999], "flag string": ["Y"], "grade string": ["", "rare", "new"]})
     assert sorted_rows(plan_drift(PLAN, old, new)) == [
         ("flag", "boolean", 1, 1, 0),
