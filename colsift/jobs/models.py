@@ -12,7 +12,7 @@ from colsift.jobs.features import (
 )
 from colsift.jobs.tables import read_table
 from colsift.modeling import logistic
-from colsift.modeling.logistic import LogisticModel, labelled
+from colsift.modeling.logistic import LogisticModel
 from colsift.modeling.reduction_effect import loss_around_reduction
 from colsift.sources.folders import scratch_path
 
@@ -22,23 +22,24 @@ SCORECARD_CATEGORIES = ("housing", "channel", "area", "term_months", "has_guaran
 def fit_logistic_inferred_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted default probability of each labelled application, from inferred features."""
     applicants = read_table(spark, data_dir, "applicants")
-    scored = logistic.fit_on_inferred_features(applicants, "y").score(labelled(applicants, "y"))
-    return scored.selectExpr("id", "tinyint(y) AS y", "probability")
+    fitted = logistic.fit_on_inferred_features(applicants, "y", keys=["id"]).fitted
+    return fitted.selectExpr("id", "tinyint(y) AS y", "probability")
 
 
 def fit_logistic_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted charge-off probability of each bureau subject, from thousands of sparse inputs."""
     bureau = read_table(spark, data_dir, "bureau_wide")
-    model = logistic.fit_on_inferred_features(bureau, "charge_off_flag")
-    scored = model.score(labelled(bureau, "charge_off_flag"))
-    return scored.selectExpr("subject_no", "tinyint(charge_off_flag) AS target", "probability")
+    fitted = logistic.fit_on_inferred_features(bureau, "charge_off_flag", keys=["subject_no"]).fitted
+    return fitted.selectExpr("subject_no", "tinyint(charge_off_flag) AS target", "probability")
 
 
 def fit_logistic_reduced_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted probability of each training row, from the reduced numbers and dummies."""
     rows = reduced_training_rows(spark, data_dir)
-    model, training = logistic.fit_on_dummies(rows, "target", TRAINING_NUMBERS, TRAINING_CATEGORIES)
-    return model.score(training).selectExpr("sample_no", "tinyint(target) AS target", "probability")
+    model = logistic.fit_on_dummies(
+        rows, "target", TRAINING_NUMBERS, TRAINING_CATEGORIES, keys=["sample_no"]
+    )
+    return model.fitted.selectExpr("sample_no", "tinyint(target) AS target", "probability")
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

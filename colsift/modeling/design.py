@@ -86,21 +86,25 @@ class Design(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         rows = dataset.selectExpr(
             "*", f"{_scaled(scales)} AS {SCALED}", f"{_tokens(dataset, categorical)} AS _tokens"
         )
-        vectors, parts = [], []
+        vectors = {}
         if scales or not indicators:
             # Spark ML cannot fit a vector without columns, so an empty design holds one zero.
             numbers = array_to_vector(F.expr(SCALED if scales else "array(0D)"))
-            parts.append(numbers.alias("_numbers", metadata={"ml_attr": {"num_attrs": len(scales) or 1}}))
-            vectors.append("_numbers")
+            vectors["_numbers"] = numbers, len(scales) or 1
         hot = F.array().cast("array<int>")
         if indicators:
             rows = _vectorizer(categorical, indicators).transform(rows)
-            hot = F.unwrap_udt("_indicators")["indices"]
-            vectors.append("_indicators")
-        n_unseen = len(categorical) - F.size(hot)
-        rows = rows.select("*", *parts, hot.alias(HOT), n_unseen.alias("n_unseen"))
-        assembled = VectorAssembler(inputCols=vectors, outputCol=FEATURES).transform(rows)
-        return assembled.drop("_tokens", *vectors)
+            hot = F.unwrap_udt("_counts")["indices"]
+            vectors["_indicators"] = F.col("_counts"), len(indicators)
+        rows = rows.select(
+            "*",
+            hot.alias(HOT),
+            (len(categorical) - F.size(hot)).alias("n_unseen"),
+            *(part.alias(name, metadata=_width(size)) for name, (part, size) in vectors.items()),
+        ).drop("_tokens", "_counts")
+        assembled = VectorAssembler(inputCols=list(vectors), outputCol=FEATURES).transform(rows)
+        width = _width(sum(size for _, size in vectors.values()))
+        return assembled.drop(*vectors).withMetadata(FEATURES, width)
 
     def _part(self, name: str) -> list:
         return json.loads(self.getOrDefault(self.layout))[name]
@@ -167,4 +171,9 @@ def _vectorizer(categorical: Sequence[str], indicators: Sequence[Indicator]) ->
     """Maps each known token to its indicator by one hash lookup, and skips unknown ones."""
     index = {column: at for at, column in enumerate(categorical)}
     vocabulary = [_token(index[column], level) for column, level, _ in indicators]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_indicators")
+    return CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_counts")
+
+
+def _width(n_slots: int) -> dict:
+    """Vector metadata without a name for each slot, which every task and file would carry."""
+    return {"ml_attr": {"num_attrs": n_slots}}

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from colsift.functions.sqltext import literal
-from colsift.modeling.logistic import LogisticModel, fit_on_inferred_features
+from colsift.modeling.logistic import LogisticModel, evaluate, fit_on_inferred_features
 from colsift.operators.fields import blank_missing_marks
 from colsift.plans.csv_plans import ONE_SHOT, CsvVariant
 from colsift.plans.reduce import Reduction, reduce_csv
@@ -29,7 +29,7 @@ class CsvModelRun:
     def report(self) -> DataFrame:
         """The model's weights, each row with the run's alerts, iterations and training loss."""
         data = self.reduction.data
-        quality = self.model.evaluate(data, self.target).first()
+        [quality] = evaluate(self.model.fitted, self.target).collect()
         facts = {
             "n_alerts": sum(not outcome.passed for outcome in self.outcomes),
             "n_columns_kept": len(data.columns),

@@ -19,16 +19,19 @@ from colsift.functions.sqltext import quoted
 from colsift.modeling.design import FEATURES, HOT, SCALED, Design, fit_design
 from colsift.modeling.feature_types import DEFAULT_FEATURE_RULES, FeatureRules, model_features
 from colsift.sources.folders import publish_replacing
-from colsift.sources.frames import known_columns, local_frame
+from colsift.sources.frames import known_columns, local_frame, select_columns
+from colsift.sources.parquet import materialized
 
 logger = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 1_000
-TOLERANCE = 1e-7
+# A fit ends when the gradient is this small against the mean loss.
+TOLERANCE = 1e-5
+
+# Fewer matrix entries than this are not worth one more task in every iteration.
+_ENTRIES_PER_TASK = 1_000_000
+_SPREAD_UP_TO_WAVES = 8
 
-# Matrix entries per task: fewer are not worth a task in every iteration, more crowd its cache.
-_MIN_TASK_ENTRIES = 250_000
-_MAX_TASK_ENTRIES = 20_000_000
 _LABEL = "_label"
 _PROBABILITIES = "_probabilities"
 _REPORT_SCHEMA = "n_rows bigint, iterations int, converged boolean"
@@ -45,10 +48,18 @@ class FitReport:
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A Spark ML ``pipeline`` of a :class:`Design` and a regression, with the report of its fit."""
+    """A regression together with its preprocessing.
+
+    Attributes:
+        pipeline: The Spark ML pipeline of a :class:`Design` and the regression.
+        report: How the fit went.
+        fitted: The keys, target and ``probability`` of the training rows, which need not be
+            encoded again for it. A loaded model has none.
+    """
 
     pipeline: PipelineModel
     report: FitReport
+    fitted: DataFrame | None = None
 
     @property
     def design(self) -> Design:
@@ -62,24 +73,7 @@ class LogisticModel:
 
     def score(self, df: DataFrame) -> DataFrame:
         """Batch or streaming ``df`` with ``n_unseen`` and the ``probability`` of a target of 1."""
-        probability = vector_to_array(F.expr(_PROBABILITIES))[1]
-        scored = self.pipeline.transform(df).withColumn("probability", probability)
-        return scored.drop(SCALED, HOT, FEATURES, _PROBABILITIES)
-
-    def evaluate(self, df: DataFrame, target: str) -> DataFrame:
-        """One row on the labelled rows of ``df``: ``n_rows``, ``target_share`` and ``log_loss``.
-
-        ``baseline_log_loss`` is the loss of predicting that share for everyone, which a useful
-        model beats.
-        """
-        likelihood = f"if({_label(target)} = 1, probability, 1 - probability)"
-        measured = self.score(labelled(df, target)).selectExpr(
-            "count(1) AS n_rows",
-            f"avg({_label(target)}) AS target_share",
-            f"avg(-ln(greatest({likelihood}, 1e-300))) AS log_loss",
-        )
-        entropy = "-target_share * ln(target_share) - (1 - target_share) * ln(1 - target_share)"
-        return measured.selectExpr("*", f"coalesce({entropy}, 0) AS baseline_log_loss")
+        return _with_probability(self.pipeline.transform(df)).drop(SCALED, HOT)
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """Each ``weight`` with its ``feature``, its ``level`` and the ``n_rows`` behind it."""
@@ -112,15 +106,32 @@ def labelled(df: DataFrame, target: str) -> DataFrame:
     return df.where(f"{_label(target)} IN (0, 1)")
 
 
+def evaluate(scored: DataFrame, target: str) -> DataFrame:
+    """One row on the labelled ``scored`` rows: ``n_rows``, ``target_share`` and ``log_loss``.
+
+    ``baseline_log_loss`` is the loss of predicting that share for everyone, which a useful model
+    beats.
+    """
+    likelihood = f"if({_label(target)} = 1, probability, 1 - probability)"
+    measured = labelled(scored, target).selectExpr(
+        "count(1) AS n_rows",
+        f"avg({_label(target)}) AS target_share",
+        f"avg(-ln(greatest({likelihood}, 1e-300))) AS log_loss",
+    )
+    entropy = "-target_share * ln(target_share) - (1 - target_share) * ln(1 - target_share)"
+    return measured.selectExpr("*", f"coalesce({entropy}, 0) AS baseline_log_loss")
+
+
 def fit_logistic(
     df: DataFrame,
     target: str,
     design: Design,
     *,
+    keys: Sequence[str] = (),
     penalty: float = 1.0,
     max_iterations: int = MAX_ITERATIONS,
 ) -> LogisticModel:
-    """Fit the :func:`labelled` rows of ``df``, encoded by ``design``.
+    """Fit the :func:`labelled` rows of ``df``, encoded by ``design``; ``keys`` identify them.
 
     The objective is the summed log loss plus ``penalty`` times half the sum of squared weights;
     the intercept is not penalised. Without any such row all weights are zero, and the fit is
@@ -128,6 +139,7 @@ def fit_logistic(
     """
     training = labelled(df, target)
     n_rows = training.count()
+    matrix = _stored_matrix(training, n_rows, design, [*keys, target])
     estimator = LogisticRegression(
         featuresCol=FEATURES,
         labelCol=_LABEL,
@@ -141,60 +153,90 @@ def fit_logistic(
         maxIter=max_iterations,
         tol=TOLERANCE,
     )
-    regression = estimator.fit(_training_matrix(training, n_rows, target, design))
+    examples = matrix.selectExpr(FEATURES, f"{_label(target)} AS {_LABEL}")
+    regression = estimator.fit(examples if n_rows else _neutral_examples(df.sparkSession, design))
+
     iterations = regression.summary.totalIterations
     report = FitReport(n_rows, iterations, converged=n_rows > 0 and iterations < max_iterations)
-    logger.log(logging.INFO if report.converged else logging.WARNING, "fitted %s: %s", target, report)
-    return LogisticModel(PipelineModel([design, regression]), report)
+    level = logging.INFO if report.converged else logging.WARNING
+    logger.log(level, "fitted %s: %s", target, report)
+    fitted = _with_probability(regression.transform(matrix))
+    return LogisticModel(PipelineModel([design, regression]), report, fitted)
 
 
 def fit_on_columns(
-    df: DataFrame, target: str, continuous: Sequence[str], categorical: Sequence[str]
+    df: DataFrame,
+    target: str,
+    continuous: Sequence[str],
+    categorical: Sequence[str],
+    *,
+    keys: Sequence[str] = (),
 ) -> LogisticModel:
-    """Fit on standardised ``continuous`` and one-hot ``categorical`` columns of the labelled rows."""
-    return fit_logistic(df, target, fit_design(labelled(df, target), continuous, categorical))
+    """Fit on standardised ``continuous`` and one-hot ``categorical`` columns of labelled rows."""
+    design = fit_design(labelled(df, target), continuous, categorical)
+    return fit_logistic(df, target, design, keys=keys)
 
 
 def fit_on_inferred_features(
     df: DataFrame,
     target: str,
     rules: FeatureRules = DEFAULT_FEATURE_RULES,
+    *,
+    keys: Sequence[str] = (),
     approximate: bool = False,
 ) -> LogisticModel:
     """Fit on the columns that are continuous or categorical over all rows of ``df``.
 
     Identifiers, constants, dates and high-cardinality columns are left out.
     """
-    return fit_on_columns(df, target, *model_features(df, target, rules, approximate))
+    return fit_on_columns(df, target, *model_features(df, target, rules, approximate), keys=keys)
 
 
 def fit_on_dummies(
-    df: DataFrame, target: str, numbers: Sequence[str], categories: Sequence[str]
-) -> tuple[LogisticModel, DataFrame]:
+    df: DataFrame,
+    target: str,
+    numbers: Sequence[str],
+    categories: Sequence[str],
+    *,
+    keys: Sequence[str] = (),
+) -> LogisticModel:
     """Fit on unscaled ``numbers`` and the drop-first dummies of ``categories`` in all of ``df``.
 
-    Returns the model and its training rows: those with a label whose numbers are finite as floats.
+    Only rows whose numbers are all finite as floats are trained on.
     """
-    design = fit_design(df, numbers, categories, standardize=False, null_level=False, drop_first=True)
+    design = fit_design(
+        df, numbers, categories, standardize=False, null_level=False, drop_first=True
+    )
     complete = [f"{finite(f'float({quoted(name)})')} IS NOT NULL" for name in numbers]
-    training = labelled(df, target).where(" AND ".join(complete) or "true")
-    return fit_logistic(training, target, design), training
+    return fit_logistic(df.where(" AND ".join(complete) or "true"), target, design, keys=keys)
 
 
-def _training_matrix(training: DataFrame, n_rows: int, target: str, design: Design) -> DataFrame:
-    """Vectors and labels in tasks of equal size, so that no iteration waits for a straggler.
+def _stored_matrix(
+    training: DataFrame, n_rows: int, design: Design, carry: Sequence[str]
+) -> DataFrame:
+    """The columns ``carry`` and the feature vectors, written to the shared scratch folder.
 
-    The solver reads its input twice. Behind the shuffle, the rows are encoded only once.
+    So rows are encoded once, a lost executor's cache is refilled by a plain read, and the tasks of
+    each iteration do not carry the plan of a thousand columns with them.
     """
-    spark = training.sparkSession
-    if not n_rows:
-        # The solver needs rows. These two say nothing for or against any weight.
-        zeros = Vectors.sparse(len(design.column_names()) or 1, {})
-        return spark.createDataFrame([(zeros, 0.0), (zeros, 1.0)], [FEATURES, _LABEL])
-    entries = n_rows * max(len(design.scales()) + len(design.categorical()), 1)
-    worthwhile = min(ceil(entries / _MIN_TASK_ENTRIES), spark.sparkContext.defaultParallelism)
-    matrix = design.transform(training).selectExpr(FEATURES, f"{_label(target)} AS {_LABEL}")
-    return matrix.repartition(max(worthwhile, ceil(entries / _MAX_TASK_ENTRIES)))
+    entries = n_rows * (len(design.scales()) + len(design.categorical()))
+    n_tasks = max(ceil(entries / _ENTRIES_PER_TASK), 1)
+    n_cores = training.sparkSession.sparkContext.defaultParallelism
+    # A large input has splits for every core as it is.
+    if n_tasks <= _SPREAD_UP_TO_WAVES * n_cores:
+        training = training.repartition(min(n_tasks, n_cores))
+    return materialized(select_columns(design.transform(training), [*carry, FEATURES]), "matrix")
+
+
+def _neutral_examples(spark: SparkSession, design: Design) -> DataFrame:
+    """Two rows that say nothing for or against any weight; the solver cannot do without rows."""
+    zeros = Vectors.sparse(len(design.column_names()) or 1, {})
+    return spark.createDataFrame([(zeros, 0.0), (zeros, 1.0)], [FEATURES, _LABEL])
+
+
+def _with_probability(predicted: DataFrame) -> DataFrame:
+    probability = vector_to_array(F.expr(_PROBABILITIES))[1]
+    return predicted.withColumn("probability", probability).drop(FEATURES, _PROBABILITIES)
 
 
 def _label(target: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from colsift.functions.sqltext import literal
 from colsift.modeling.feature_types import classify_columns
-from colsift.modeling.logistic import fit_on_dummies
+from colsift.modeling.logistic import evaluate, fit_on_dummies
 from colsift.plans.derive import derive_plan
 from colsift.plans.rules import DEFAULT_RULES, NARROWING_RULES, ReductionRules
 from colsift.sources.actions import concurrently
@@ -43,8 +43,8 @@ def loss_around_reduction(
         return plan.apply(df, carry=[target])
 
     def assess(variant: str, rows: DataFrame) -> DataFrame:
-        model, training = fit_on_dummies(rows, target, numbers, categories)
-        return model.evaluate(training, target).selectExpr(
+        model = fit_on_dummies(rows, target, numbers, categories)
+        return evaluate(model.fitted, target).selectExpr(
             f"{literal(variant)} AS variant",
             "n_rows",
             f"{len(model.design.column_names())} AS n_features",

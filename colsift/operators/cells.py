@@ -17,22 +17,24 @@ Columns of other types (arrays, maps, structs, binary) have no cells.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import batched, groupby
+from itertools import groupby
+from math import ceil, inf
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from colsift.functions.conversions import FLOATING_TYPES, without_nan
 from colsift.functions.sqltext import constant_array, is_in, quoted
-from colsift.sources.frames import aggregate, estimated_bytes, known_columns, union_all
+from colsift.sources.frames import aggregate, estimated_bytes, is_columnar, known_columns, union_all
 
 SLOT_TYPES = {"whole": "bigint", "real": "double", "text": "string"}
 IS_PRESENT = "(whole IS NOT NULL OR real IS NOT NULL OR text IS NOT NULL)"
 
 # The widest scan that Spark still reads in batches and the JVM still compiles to machine code.
 COLUMNS_PER_SCAN = 100
-# A smaller table is read in one scan per slot, as planning more would take longer than reading it.
-_SMALL_TABLE_BYTES = 4 * 2**20
+# Planning a scan takes about as long as reading this much, and a task's split is this large.
+_BYTES_WORTH_A_SCAN = 2**20
+_SPLIT_BYTES = 128 * 2**20
 
 _OWN_NAMES = {"column_id", "column_name", "dtype", "position", "cnt", *SLOT_TYPES}
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -88,8 +90,8 @@ class Cells:
     Missing cells are left out, which saves most of the work on a sparse table, and rows are
     counted on the side. With ``keep_missing`` they stay, and the table is not read for a count.
 
-    A columnar source is read in groups of columns, each column once. Set ``row_wise`` for a source
-    such as CSV, where every scan parses whole rows.
+    Columnar files are read in groups of columns, each column once; ``columns_per_scan`` overrides
+    the size of a group. Any other source is computed once per slot, so store a costly one first.
     """
 
     def __init__(
@@ -99,19 +101,19 @@ class Cells:
         *,
         by: Sequence[str] = (),
         keep_missing: bool = False,
-        row_wise: bool = False,
+        columns_per_scan: int | None = None,
     ) -> None:
         self.df = df
         self.by = known_columns(df, by)
         if clashes := sorted(_OWN_NAMES.intersection(map(str.lower, self.by))):
             raise ValueError(f"rename the grouping columns {', '.join(clashes)} first")
         self._keep_missing = keep_missing
-        self._row_wise = row_wise
         self._keys = [quoted(name) for name in self.by]
         self._dtypes = dict(df.dtypes)
         chosen = [name for name in known_columns(df, columns) if name not in self.by]
         # A column's id is its place in this list, in which columns of one slot are neighbours.
         self._names = sorted(chosen, key=self._route_of)
+        self._scan_width = columns_per_scan or _scan_width(df, len(chosen))
 
     def rows(self) -> DataFrame:
         """One row per cell: the ``by`` columns, ``column_id``, the slots and a ``cnt`` of 1.
@@ -202,17 +204,16 @@ class Cells:
 
     def _scans(self, names: Sequence[str]) -> list[Sequence[str]]:
         """The columns of one slot, cut into the groups that are read together."""
-        # A value that has to be converted takes about twice the code.
-        widths = {True: COLUMNS_PER_SCAN, False: COLUMNS_PER_SCAN // 2}
-        if (
-            len(names) <= widths[False]
-            or self._row_wise
-            or self.df.isStreaming
-            or estimated_bytes(self.df) < _SMALL_TABLE_BYTES
-        ):
-            return [names]
-        runs = groupby(names, lambda name: self._route_of(name).template == "{}")
-        return [scan for is_plain, run in runs for scan in batched(run, widths[is_plain])]
+        scans, room = [[]], self._scan_width
+        for name in names:
+            # A value that has to be converted takes about twice the code.
+            size = 1 if self._route_of(name).template == "{}" else 2
+            if size > room and scans[-1]:
+                scans.append([])
+                room = self._scan_width
+            scans[-1].append(name)
+            room -= size
+        return scans
 
     def _packed(self, slot: str, first_id: int, names: Sequence[str]) -> DataFrame:
         values = ", ".join(self._route_of(name).template.format(quoted(name)) for name in names)
@@ -248,5 +249,16 @@ class Cells:
         )
 
 
+def _scan_width(df: DataFrame, n_columns: int) -> float:
+    """How many of ``n_columns`` columns of ``df`` to read together."""
+    if not is_columnar(df) or (size := estimated_bytes(df)) < 2 * _BYTES_WORTH_A_SCAN:
+        return inf
+    n_cores = df.sparkSession.sparkContext.defaultParallelism
+    if size >= n_cores * _SPLIT_BYTES:
+        return COLUMNS_PER_SCAN
+    # The rows make too few splits to occupy every core, so the columns are shared out as well.
+    return min(ceil(n_columns / min(n_cores, size // _BYTES_WORTH_A_SCAN)), COLUMNS_PER_SCAN)
+
+
 def _route(dtype: str) -> _Route:
     return _ROUTES.get(dtype.partition("(")[0], _NO_CELLS)

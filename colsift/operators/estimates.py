@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colsift.functions.sqltext import quoted
-from colsift.operators.cells import SLOT_TYPES, Cells, label_of
+from colsift.operators.cells import COLUMNS_PER_SCAN, SLOT_TYPES, Cells, label_of
 from colsift.operators.profile import column_profile
 from colsift.sources.frames import aggregate, known_columns
 
@@ -33,7 +33,8 @@ _SAMPLE_RISK = 1e-9
 
 def approx_distinct(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Per column, the exact ``n_present`` and a ``distinct_estimate``. No value is shuffled."""
-    cells = Cells(df, columns)
+    # A task that builds more than 128 sketches at once falls back to sorting its cells.
+    cells = Cells(df, columns, columns_per_scan=COLUMNS_PER_SCAN)
     hashed = f"xxhash64({', '.join(SLOT_TYPES)})"
     estimated = aggregate(
         _partial_sketches(cells, f"hll_sketch_agg({hashed}, {_REGISTER_BITS})"),

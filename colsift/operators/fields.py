@@ -29,7 +29,7 @@ MAX_TRACKED_VALUES = 10_000
 
 def field_cells(raw: DataFrame, by: Sequence[str] = ()) -> Cells:
     """The cells of raw fields, set up so that a statistic parses the CSV below only once."""
-    return Cells(raw, by=by, keep_missing=True, row_wise=True)
+    return Cells(raw, by=by, keep_missing=True)
 
 
 def with_forms(cells: DataFrame, marks: Sequence[str] = MISSING_MARKS) -> DataFrame:

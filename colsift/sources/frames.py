@@ -71,3 +71,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of the size of ``df``; no job is run."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_columnar(df: DataFrame) -> bool:
+    """Whether ``df`` comes from files in which a column can be read without the others."""
+    files = [] if df.isStreaming else df._jdf.inputFiles()
+    return len(files) > 0 and files[0].endswith((".parquet", ".orc"))

@@ -41,7 +41,7 @@ def test_a_reloaded_model_scores_alike_and_beats_the_base_rate_on_new_rows(spark
     reloaded, held_out = LogisticModel.load(spark, f"{tmp_path}/model"), applications(spark, seed=2)
     assert reloaded.report == model.report
     assert sorted_rows(reloaded.score(held_out)) == sorted_rows(model.score(held_out))
-    quality = reloaded.evaluate(held_out, "y").first()
+    quality = logistic.evaluate(reloaded.score(held_out), "y").first()
     assert quality.log_loss < 0.75 * quality.baseline_log_loss
 
 

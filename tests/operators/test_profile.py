@@ -78,14 +78,15 @@ def test_a_grouping_column_cannot_bear_the_name_of_a_result_column(every_type):
 
 
 def test_a_large_wide_table_is_read_in_batched_groups_of_columns(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cells, "_SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(cells, "estimated_bytes", lambda df: 2**50)
     chance = random.Random(3)
     values = {f"c{n}": chance.choices([None, *range(n % 9)], k=40) for n in range(190)}
     typed = {f"{name} {'int' if at % 3 == 0 else 'bigint'}": values[name] for at, name in enumerate(values)}
     profile = column_profile(write_parquet(table(spark, typed).coalesce(1), f"{tmp_path}/wide"))
 
     plan = executed_plan(profile)
-    assert plan.count("Batched: true") == plan.count("FileScan") == 5
+    # Three groups of columns, and the row count.
+    assert plan.count("Batched: true") == plan.count("FileScan") == 4
     assert "Expand" not in plan
     counts = {name: Counter(v for v in values[name] if v is not None) for name in values}
     assert by_column(profile, "n_present", "n_distinct", "mode_count") == {
