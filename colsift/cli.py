@@ -9,6 +9,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from colsift.frames import select_columns
 from colsift.modeling.feature_types import FeatureRules, infer_feature_types
 from colsift.modeling.logistic import LogisticModel, fit_on_inferred_features
 from colsift.operators.profile import column_profile
@@ -20,7 +21,6 @@ from colsift.plans.rules import DEFAULT_RULES, ReductionRules
 from colsift.quality.gates import GateLog, gate
 from colsift.quality.rules import NonNull, RowCount
 from colsift.sources.csv import CsvInput
-from colsift.sources.frames import select_columns
 from colsift.sources.parquet import read_parquet, write_parquet
 
 # The numeric reduction rules that have an option of their own.
@@ -124,7 +124,9 @@ def _parser() -> ArgumentParser:
 
     def command(run: Callable, paths: Sequence[str], *options: ArgumentParser) -> ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=options)
+        added = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, parents=options
+        )
         for path in ("input", *paths):
             added.add_argument(path, help=f"path of the {path}")
         added.set_defaults(run=run)
@@ -180,7 +182,8 @@ def _rule_options() -> ArgumentParser:
 
 def _rule_changes(args: Namespace) -> dict[str, object]:
     """The reduction rules that were set on the command line."""
-    return {rule.name: getattr(args, rule.name) for rule in fields(ReductionRules) if rule.name in args}
+    names = (rule.name for rule in fields(ReductionRules))
+    return {name: getattr(args, name) for name in names if name in args}
 
 
 def _rows(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -25,6 +25,7 @@ KIND_TYPES = {
     "timestamp": "timestamp_ntz",
     "text": "string",
 }
+NUMERIC_KINDS = ("integer", "number")
 
 # Any integer of this many digits fits 64 bits.
 _SAFE_DIGITS = 18

@@ -1,8 +1,11 @@
 """The jobs of a consumer lender's data team, each a function of ``(spark, data_dir)``.
 
-``data_dir`` holds one ``<table>.parquet`` per table. A job names its tables, columns and settings
-and leaves the work to the library. What it writes goes to a fresh folder below
-``spark.checkpoint.dir``; it returns its report or its rows.
+``data_dir`` holds one ``<table>.parquet`` per table. A job names its tables, columns and settings,
+leaves the work to the library, and returns its report or its rows.
+
+A job that writes also takes a ``folder``; by default that is a fresh one below
+``spark.checkpoint.dir``. Given the same folder again, a stream or a stopped job carries on, gate
+results are appended and other output is replaced.
 
 The modules ending in ``_sql`` state the same results in DuckDB's SQL, as an independent check.
 """

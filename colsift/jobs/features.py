@@ -8,19 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from colsift.frames import union_all
 from colsift.functions.sqltext import literal
 from colsift.jobs.tables import read_table
 from colsift.modeling import feature_types
 from colsift.modeling.design import HOT, SCALED, fit_design
 from colsift.modeling.dummies import dummy_matrix
-from colsift.modeling.feature_types import FeatureRules, classify_columns, feature_summary
+from colsift.modeling.feature_types import FeatureRules, classify_columns
 from colsift.modeling.levels import fit_levels
 from colsift.modeling.reduction_effect import kinds_around_reduction
 from colsift.modeling.scaling import fit_scales, standardize
 from colsift.plans.reduce import reduce_table
 from colsift.plans.rules import NARROWING_RULES
 from colsift.sources.folders import scratch_path
-from colsift.sources.frames import union_all
 
 SCREENED_TABLES = ("applicants", "web_events", "customer", "orders", "events")
 
@@ -34,14 +34,15 @@ TRAINING_CATEGORIES = ("cat_vara", "cat_varb")
 
 def infer_feature_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each non-constant column of the applications can be to a model of ``y``."""
-    return feature_summary(classify_columns(read_table(spark, data_dir, "applicants"), "y"))
+    return feature_types.infer_feature_types(read_table(spark, data_dir, "applicants"), "y").summary
 
 
 def feature_types_keep_constants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature kinds of the credit extract, with constant columns flagged but not removed."""
     accounts = read_table(spark, data_dir, "credit_accounts")
-    classified = classify_columns(accounts, "charge_off_flag", FeatureRules(drop_constant=False))
-    return feature_summary(classified).drop("dtype")
+    rules = FeatureRules(drop_constant=False)
+    types = feature_types.infer_feature_types(accounts, "charge_off_flag", rules)
+    return types.summary.drop("dtype")
 
 
 def feature_lists_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,8 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications as model input: scaled continuous columns and hot category slots."""
     applicants = read_table(spark, data_dir, "applicants")
     design = fit_design(applicants, *feature_types.model_features(applicants, "y"))
-    return design.transform(applicants).selectExpr("id", "y", f"{SCALED} AS scaled", f"{HOT} AS hot")
+    matrix = design.transform(applicants)
+    return matrix.selectExpr("id", "y", f"{SCALED} AS scaled", f"{HOT} AS hot")
 
 
 def charge_off_dummy_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,17 +120,23 @@ def charge_off_dummy_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reduced_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def reduced_training_matrix(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The numbers and drop-first dummies of the reduced training set, with its 8-bit target."""
-    rows = reduced_training_rows(spark, data_dir)
-    matrix = dummy_matrix(rows, "target", TRAINING_CATEGORIES, TRAINING_NUMBERS, carry=["sample_no"])
+    rows = reduced_training_rows(spark, data_dir, folder)
+    matrix = dummy_matrix(
+        rows, "target", TRAINING_CATEGORIES, TRAINING_NUMBERS, carry=["sample_no"]
+    )
     return matrix.rows.selectExpr("* EXCEPT (matrix)", f"{matrix.n_dummies} AS n_dummies")
 
 
-def reduced_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def reduced_training_rows(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write the training set reduced, with no column dropped, and read back its model columns."""
     rows = read_table(spark, data_dir, "training_rows")
-    written = reduce_table(rows, scratch_path(spark, "training"), rules=NARROWING_RULES).data
-    return written.selectExpr(
+    reduction = reduce_table(rows, folder or scratch_path(spark, "training"), rules=NARROWING_RULES)
+    return reduction.data.selectExpr(
         "bigint(sample_no) AS sample_no", "target", *TRAINING_NUMBERS, *TRAINING_CATEGORIES
     )

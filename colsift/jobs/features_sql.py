@@ -28,7 +28,7 @@ def _kind(u: str = "n_distinct", m: str = "n_present", drop_constant: bool = Tru
 
 
 def _levels(columns: str) -> str:
-    """``levels`` of the listed ``columns`` in ``cells``: missing last, with ``code`` and ``slot``."""
+    """``levels`` of the listed ``columns``: missing last, with ``code`` and ``slot``."""
     order = """
         if(dtype = 'BIGINT', try_cast(value AS BIGINT), NULL),
         if(dtype = 'DOUBLE', try_cast(value AS DOUBLE), NULL),
@@ -40,7 +40,8 @@ def _levels(columns: str) -> str:
             row_number() OVER (PARTITION BY column_name ORDER BY {order}) - 1 AS code,
             (row_number() OVER (ORDER BY place, {order}) - 1)::INT AS slot
         FROM (
-            SELECT DISTINCT column_name, dtype, value, list_position({columns}, column_name) AS place
+            SELECT DISTINCT column_name, dtype, value,
+                list_position({columns}, column_name) AS place
             FROM cells)
         WHERE place > 0)"""
 
@@ -188,6 +189,6 @@ REDUCED_TRAINING_MATRIX = f"""
         {float32("num_var2")} AS num_var2,
         if(a > min(a) OVER (), ['cat_vara_' || a], [])
             || if(b > min(b) OVER (), ['cat_varb_' || b], []) AS dummies,
-        (SELECT greatest(count(DISTINCT a), 1) + greatest(count(DISTINCT b), 1) - 2 FROM reduced)::INT
-            AS n_dummies
+        (SELECT greatest(count(DISTINCT a), 1) + greatest(count(DISTINCT b), 1) - 2 FROM reduced)
+            ::INT AS n_dummies
     FROM reduced"""

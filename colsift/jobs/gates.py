@@ -12,6 +12,7 @@ from colsift.quality.gates import GateLog, assert_non_null, expect_row_count, ga
 from colsift.quality.groups import GroupGate
 from colsift.quality.reduction import reduce_between_gates
 from colsift.quality.rules import NonNull, RowCount
+from colsift.sources.csv import CsvInput
 from colsift.sources.folders import scratch_path
 from colsift.sources.parquet import write_parquet
 
@@ -36,6 +37,13 @@ def clicks(spark: SparkSession, data_dir: str, table: str = "web_events") -> Dat
     return read_table(spark, data_dir, table).where(IS_CLICK)
 
 
+@gated(DELIVERY_SIZE)
+@assert_non_null(DELIVERY_COLUMNS)
+def delivery(spark: SparkSession, path: str) -> DataFrame:
+    """The loader of a single delivered CSV, as text: five filled columns and exactly ten rows."""
+    return CsvInput(spark, path).rows()
+
+
 @expect_row_count(25)
 @assert_non_null(["n_name"])
 def nation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,22 +71,22 @@ def web_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "web_events")
 
 
-def gated_click_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def gated_click_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """All clicks of the web events, handed on whatever their gates say."""
-    with _new_log(spark):
+    with _gate_log(spark, folder):
         return clicks(spark, data_dir)
 
 
-def click_gate_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_gate_results(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The outcome of both rules on the click load, as appended to the result table."""
-    with _new_log(spark) as log:
+    with _gate_log(spark, folder) as log:
         clicks(spark, data_dir)
     return log.results().selectExpr("rule", "position", "observed", "passed", "subject")
 
 
-def gate_many_loaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_many_loaders(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The alerts of five loaders, each with its own rules, in one table."""
-    with _new_log(spark) as log:
+    with _gate_log(spark, folder) as log:
         clicks(spark, data_dir, table="events")
         for loader in (nation, orders, applicants, web_events):
             loader(spark, data_dir)
@@ -87,43 +95,47 @@ def gate_many_loaders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gated_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def gated_source_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per delivered CSV file, whether its five columns are filled and it has exactly ten rows."""
     lines = read_table(spark, data_dir, "source_lines")
-    return load_gated_files(lines, DELIVERY_COLUMNS, DELIVERY_SIZE, _new_log(spark)).verdicts
+    loaded = load_gated_files(lines, DELIVERY_COLUMNS, DELIVERY_SIZE, _gate_log(spark, folder))
+    return loaded.verdicts
 
 
-def gate_daily_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_daily_clicks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The click gates per load day and app, to find when and where users went missing."""
-    events = read_table(spark, data_dir, "web_events").selectExpr("*", "date(loaded_at) AS load_day")
+    events = read_table(spark, data_dir, "web_events")
+    loads = events.selectExpr("*", "date(loaded_at) AS load_day")
     daily = GroupGate(["load_day", "app"], CLICKS_HAVE_USERS, RowCount.above(0), counted=IS_CLICK)
-    verdicts = daily.verdicts(daily.counts(events)).drop("n_alerts")
+    verdicts = daily.verdicts(daily.counts(loads)).drop("n_alerts")
     results = verdicts.withColumnsRenamed({"n_rows": "n_clicks", "n_null_rows": "n_null_user"})
-    return write_parquet(results, scratch_path(spark, "daily-click-gates"))
+    return write_parquet(results, f"{folder or scratch_path(spark, 'gates')}/daily")
 
 
-def gate_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_null_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The nulls in each mandatory column of the credit extract, and the rows that have any."""
     accounts = read_table(spark, data_dir, "credit_accounts")
-    with _new_log(spark):
+    with _gate_log(spark, folder):
         return nulls.gate_null_counts(accounts, "credit_accounts", MANDATORY_ON_LOAD)
 
 
-def gate_null_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_null_evidence(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Up to ten accounts that lack a lender, score or grade, beside the number of all such."""
     accounts = read_table(spark, data_dir, "credit_accounts", ["account_no", *MANDATORY_FOR_RATING])
-    with _new_log(spark):
+    with _gate_log(spark, folder):
         return nulls.gate_null_evidence(accounts, "credit_accounts", MANDATORY_FOR_RATING)
 
 
-def gated_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+def gated_reduce(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Row count and mandatory columns of the credit extract before and after its reduction."""
     accounts = read_table(spark, data_dir, "credit_accounts")
-    output = scratch_path(spark, "credit")
-    with _new_log(spark):
-        _, checks = reduce_between_gates(accounts, "credit_accounts", output, MANDATORY_IN_REDUCTION)
+    folder = folder or scratch_path(spark, "gated-credit")
+    with _gate_log(spark, folder):
+        _, checks = reduce_between_gates(
+            accounts, "credit_accounts", f"{folder}/reduced", MANDATORY_IN_REDUCTION
+        )
     return checks
 
 
-def _new_log(spark: SparkSession) -> GateLog:
-    return GateLog(spark, scratch_path(spark, "gate-results"))
+def _gate_log(spark: SparkSession, folder: str | None) -> GateLog:
+    return GateLog(spark, f"{folder or scratch_path(spark, 'gates')}/results")

@@ -50,7 +50,8 @@ GATE_NULL_COUNTS = f"""
         SELECT *, count(*) OVER (PARTITION BY _account) AS in_row
         FROM ({unpivoted(_MANDATORY_ON_LOAD, "account_no AS _account")})
         WHERE text IS NULL),
-    offences AS (SELECT DISTINCT unnest([column_name, '*']) AS column_name, _account, in_row FROM nulls)
+    offences AS (
+        SELECT DISTINCT unnest([column_name, '*']) AS column_name, _account, in_row FROM nulls)
     SELECT
         column_name,
         (SELECT count(*) FROM credit_accounts) AS n_rows,

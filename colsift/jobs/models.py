@@ -22,20 +22,24 @@ SCORECARD_CATEGORIES = ("housing", "channel", "area", "term_months", "has_guaran
 def fit_logistic_inferred_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted default probability of each labelled application, from inferred features."""
     applicants = read_table(spark, data_dir, "applicants")
-    fitted = logistic.fit_on_inferred_features(applicants, "y", keys=["id"]).fitted
-    return fitted.selectExpr("id", "tinyint(y) AS y", "probability")
+    model = logistic.fit_on_inferred_features(applicants, "y", keys=["id"])
+    return model.fitted.selectExpr("id", "tinyint(y) AS y", "probability")
 
 
 def fit_logistic_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted charge-off probability of each bureau subject, from thousands of sparse inputs."""
     bureau = read_table(spark, data_dir, "bureau_wide")
-    fitted = logistic.fit_on_inferred_features(bureau, "charge_off_flag", keys=["subject_no"]).fitted
-    return fitted.selectExpr("subject_no", "tinyint(charge_off_flag) AS target", "probability")
+    model = logistic.fit_on_inferred_features(bureau, "charge_off_flag", keys=["subject_no"])
+    return model.fitted.selectExpr(
+        "subject_no", "tinyint(charge_off_flag) AS target", "probability"
+    )
 
 
-def fit_logistic_reduced_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_logistic_reduced_dummies(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The fitted probability of each training row, from the reduced numbers and dummies."""
-    rows = reduced_training_rows(spark, data_dir)
+    rows = reduced_training_rows(spark, data_dir, folder)
     model = logistic.fit_on_dummies(
         rows, "target", TRAINING_NUMBERS, TRAINING_CATEGORIES, keys=["sample_no"]
     )
@@ -47,9 +51,11 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_scorecard(spark, data_dir).coefficients(spark)
 
 
-def score_new_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_new_applicants(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store a model of the old applications, load it again and score the new ones."""
-    path = scratch_path(spark, "applicant-model")
+    path = folder or scratch_path(spark, "applicant-model")
     applicants = read_table(spark, data_dir, "applicants")
     logistic.fit_on_inferred_features(applicants, "y").save(spark, path)
     scored = LogisticModel.load(spark, path).score(read_table(spark, data_dir, "new_applicants"))

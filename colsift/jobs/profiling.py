@@ -48,14 +48,16 @@ def profile_by_lender(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_reasons_by_group(read_table(spark, data_dir, "credit_accounts"), ["lender"])
 
 
-def profile_merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_merge_deliveries(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The stored profile of the extract after merging in each daily delivery.
 
     The last delivery is offered twice, as a retrying scheduler would; the store refuses it.
     """
     accounts = read_table(spark, data_dir, "credit_accounts")
     arrivals = read_table(spark, data_dir, "credit_arrivals", ["delivered_on", *accounts.columns])
-    store = ProfileStore(spark, scratch_path(spark, "credit-profile"))
+    store = ProfileStore(spark, folder or scratch_path(spark, "credit-profile"))
     store.merge(accounts, "initial extract")
     for day in store.merge_each(arrivals, "delivered_on")[-1:]:
         store.merge(arrivals.where(f"delivered_on = {literal(day)}").drop("delivered_on"), day)

@@ -20,7 +20,8 @@ MODAL_VALUES = f"""
     FROM profile LEFT JOIN counts USING (column_name)
     QUALIFY 1 = row_number() OVER (
         PARTITION BY column_name
-        ORDER BY cnt DESC, if(dtype = 'BIGINT', try_cast(value AS BIGINT), 0), mode_double, value)"""
+        ORDER BY cnt DESC, if(dtype = 'BIGINT', try_cast(value AS BIGINT), 0), mode_double, value
+    )"""
 
 VALUE_FREQUENCIES = f"""
     WITH {profiled("credit_accounts")}

@@ -34,7 +34,7 @@ def csv_parse_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_infer_column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best type of each loan field over all rows, with the cell counts that prove it."""
-    return fields.infer_kinds(_loan_fields(spark, data_dir)).drop("position")
+    return fields.infer_kinds(_loan_fields(spark, data_dir)).report
 
 
 def csv_read_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def csv_late_type_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_mark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which spelling of missing occurs how often in which loan field."""
-    return fields.missing_mark_counts(_loan_fields(spark, data_dir))
+    return fields.blank_missing_marks(_loan_fields(spark, data_dir)).report
 
 
 def csv_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

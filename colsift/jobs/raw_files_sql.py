@@ -11,7 +11,7 @@ MARKS = """(
 
 
 def loan_fields(marks: str = MARKS) -> str:
-    """``fields``, and their ``raw`` cells with ``_row_no``, ``_nth`` row, ``value`` and ``form``."""
+    """``fields``, and their ``raw`` cells with ``_row_no``, ``_nth``, ``value`` and ``form``."""
     keys = "row_no AS _row_no, row_number() OVER (ORDER BY row_no) AS _nth"
     return rf"""
     fields AS (SELECT column_name FROM (DESCRIBE loan_file) WHERE column_name <> 'row_no'),
@@ -120,7 +120,8 @@ CSV_HEAD_SAMPLE_HINTS = f"""
 CSV_LATE_TYPE_BREAKS = f"""
     WITH {loan_fields()},
     kinds AS (
-        SELECT column_name, head_rows, {kind("_nth <= head_rows")} AS head_kind, {kind()} AS full_kind
+        SELECT
+            column_name, head_rows, {kind("_nth <= head_rows")} AS head_kind, {kind()} AS full_kind
         FROM (SELECT *, unnest([10000, 25000]) AS head_rows FROM raw)
         GROUP BY column_name, head_rows)
     SELECT

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from colsift.frames import aggregate
 from colsift.functions.conversions import without_nan
 from colsift.jobs.tables import in_fixed_types, read_table, table_path
 from colsift.operators.profile import column_ranges
@@ -17,7 +18,6 @@ from colsift.plans.rules import DEFAULT_RULES
 from colsift.plans.storage import storage_saving
 from colsift.sources.chunks import write_numbered_chunks
 from colsift.sources.folders import scratch_path
-from colsift.sources.frames import aggregate
 
 REPORTED_TABLES = ("credit_accounts", "applicants", "training_rows", "lineitem", "orders")
 
@@ -42,41 +42,46 @@ APPROVED_ARRIVALS_PLAN = ReductionPlan(
 )
 
 
-def reduction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def reduction_plan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Derive the plan of the credit extract and store it for review; the data is not touched."""
     plan = derive_plan(read_table(spark, data_dir, "credit_accounts"))
-    return plan.save(spark, scratch_path(spark, "credit-plan")).drop("kind", "marks")
+    return plan.save(spark, folder or scratch_path(spark, "credit-plan")).drop("kind", "marks")
 
 
 def reduction_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For five tables at once, the columns that a reduction would drop, narrow, convert or leave."""
+    """For five tables, the columns that a reduction would drop, narrow, convert or leave."""
     return outcome_report({name: read_table(spark, data_dir, name) for name in REPORTED_TABLES})
 
 
-def reduce_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def reduce_wide_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Reduce all 1,400 bureau columns and report what was written of each."""
     bureau = read_table(spark, data_dir, "bureau_wide")
-    return reduce.reduce_table(bureau, scratch_path(spark, "bureau")).column_report()
+    return reduce.reduce_table(bureau, folder or scratch_path(spark, "bureau")).column_report()
 
 
-def reduce_chosen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def reduce_chosen_columns(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Reduce nine columns of the extract without dropping any, and return the written rows."""
     accounts = read_table(spark, data_dir, "credit_accounts")
     reduction = reduce.reduce_table(
         accounts,
-        scratch_path(spark, "chosen-columns"),
+        folder or scratch_path(spark, "chosen-columns"),
         columns=[*CHOSEN_NUMBERS, *CHOSEN_TEXTS],
         rules=DEFAULT_RULES.without_drops(),
     )
     return in_fixed_types(reduction.data, accounts)
 
 
-def reduce_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def reduce_resume_after_stop(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Reduce the extract in two sittings, and count the rows and filled cells of the result.
 
     The first stops after one part. The second knows only what the first left in the folder.
     """
-    source, output = table_path(data_dir, "credit_accounts"), scratch_path(spark, "resumed")
+    source = table_path(data_dir, "credit_accounts")
+    output = folder or scratch_path(spark, "resumed")
     ResumableReduction(spark, source, output, n_parts=2).write(max_parts=1)
     reduction = ResumableReduction(spark, source, output).finish()
     filled = reduction.outcomes().join(column_ranges(reduction.data), "column_name", "left")
@@ -84,12 +89,12 @@ def reduce_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.selectExpr("column_name", "outcome", n_rows, "n_present AS n_filled")
 
 
-def apply_stored_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_stored_plan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the credit deliveries by the approved plan, with the values each row lost to it."""
-    plan_path = scratch_path(spark, "approved-plan")
+    output = folder or scratch_path(spark, "arrivals")
+    plan_path = reduce.plan_path_for(output)
     APPROVED_ARRIVALS_PLAN.save(spark, plan_path)
     arrivals = read_table(spark, data_dir, "credit_arrivals")
-    output = scratch_path(spark, "arrivals")
     return reduce.apply_stored_plan(arrivals, plan_path, output, lost_count="n_lost").data
 
 
@@ -101,17 +106,22 @@ def frozen_plan_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_drift(plan, accounts, arrivals, by=["delivered_on"])
 
 
-def reduction_storage_saving(spark: SparkSession, data_dir: str) -> DataFrame:
+def reduction_storage_saving(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The bytes that reducing the bureau table saves: per column, per outcome and in total."""
     bureau = read_table(spark, data_dir, "bureau_wide")
-    return storage_saving(bureau, reduce.reduce_table(bureau, scratch_path(spark, "bureau")))
+    reduction = reduce.reduce_table(bureau, folder or scratch_path(spark, "bureau"))
+    return storage_saving(bureau, reduction)
 
 
-def parquet_numbered_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+def parquet_numbered_chunks(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write the training rows in order as files of 5,000, and list what each file holds."""
     rows = read_table(spark, data_dir, "training_rows")
     return aggregate(
-        write_numbered_chunks(rows, "sample_no", scratch_path(spark, "chunks")),
+        write_numbered_chunks(rows, "sample_no", folder or scratch_path(spark, "chunks")),
         ["chunk_no"],
         n_rows="count(1)",
         first_sample="min(sample_no)",

@@ -78,7 +78,8 @@ APPLY_STORED_PLAN = f"""
         FROM credit_arrivals)
     SELECT new.*, (
         list_count([old.term_months, old.days_late, old.score, old.credit_limit, len(old.autopay)])
-        - list_count([new.term_months, new.days_late, new.score, new.credit_limit, new.autopay::INT])
+        - list_count([
+            new.term_months, new.days_late, new.score, new.credit_limit, new.autopay::INT])
     )::INT AS n_lost
     FROM stored AS new JOIN credit_arrivals AS old USING (arrival_no)"""
 

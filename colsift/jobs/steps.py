@@ -1,4 +1,7 @@
-"""Jobs that run one step of the size reduction, or try out its settings."""
+"""Jobs that run one step of the size reduction, or try out its settings.
+
+A step's job returns its report. The changed table is one call away, as ``step.apply()``.
+"""
 
 from __future__ import annotations
 

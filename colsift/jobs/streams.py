@@ -1,17 +1,19 @@
-"""Jobs that read a table's files as a stream, process all that have arrived and return the result."""
+"""Jobs that read a table's files as a stream, work off all that have arrived and return the result.
+
+Run again with the same ``folder``, a job takes up only the files that are new since then.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colsift.jobs import tables
 from colsift.jobs.gates import CLICK_VOLUME, CLICKS_HAVE_USERS, DELIVERY_SIZE, IS_CLICK
 from colsift.jobs.models import fit_scorecard
 from colsift.jobs.raw_files import DELIVERY_COLUMNS
+from colsift.jobs.tables import STREAM_SCHEMAS, in_fixed_types, read_table, table_path
 from colsift.plans.derive import derive_plan
 from colsift.plans.rules import NARROWING_RULES
-from colsift.sources.folders import scratch_path
-from colsift.sources.lines import LINE_SCHEMA
+from colsift.sources.folders import publish_once, scratch_path
 from colsift.streaming.appending import FrozenPlanStream, ScoringStream
 from colsift.streaming.base import arriving_parquet
 from colsift.streaming.gates import EventGates, ScatteredFileGates
@@ -21,64 +23,79 @@ from colsift.streaming.profiles import RunningCategories, RunningProfile
 FILES_PER_BATCH = 10_000
 
 FROZEN_COLUMNS = ("term_months", "days_late", "score", "rate_pct", "lender", "purpose")
+EVENT_CATEGORIES = ("event_type", "app", "page")
 
 
-def stream_apply_frozen_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_apply_frozen_plan(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The credit deliveries, reduced on arrival by a plan that was frozen on the old extract."""
-    plan_path = scratch_path(spark, "frozen-plan")
-    accounts = tables.read_table(spark, data_dir, "credit_accounts", FROZEN_COLUMNS)
-    derive_plan(accounts, NARROWING_RULES).save(spark, plan_path)
+    folder = folder or scratch_path(spark, "arrivals")
+    accounts = read_table(spark, data_dir, "credit_accounts", FROZEN_COLUMNS)
+    plan_path = f"{folder}/plan"
+    publish_once(
+        spark, plan_path, lambda to: derive_plan(accounts, NARROWING_RULES).save(spark, to)
+    )
 
-    job = FrozenPlanStream(spark, scratch_path(spark, "arrivals"), plan_path, carry=["arrival_no"])
-    job.drain(_arriving(spark, data_dir, "credit_arrivals", tables.CREDIT_ARRIVALS_SCHEMA))
-    return tables.in_fixed_types(job.data(), accounts)
+    job = FrozenPlanStream(spark, folder, plan_path, carry=["arrival_no"])
+    job.drain(_arriving(spark, data_dir, "credit_arrivals"))
+    return in_fixed_types(job.data(), accounts)
 
 
-def stream_score_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New applications, scored on arrival by the stored scorecard."""
-    model_path = scratch_path(spark, "scorecard")
-    fit_scorecard(spark, data_dir).save(spark, model_path)
+def stream_score_applicants(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """New applications, scored on arrival by a scorecard that was fitted and stored beforehand."""
+    folder = folder or scratch_path(spark, "scores")
+    model_path = f"{folder}/model"
+    publish_once(spark, model_path, lambda to: fit_scorecard(spark, data_dir).save(spark, to))
 
-    job = ScoringStream(spark, scratch_path(spark, "scores"), model_path, carry=["id"])
-    return job.drain(_arriving(spark, data_dir, "new_applicants", tables.NEW_APPLICANTS_SCHEMA)).data()
+    job = ScoringStream(spark, folder, model_path, carry=["id"])
+    return job.drain(_arriving(spark, data_dir, "new_applicants")).data()
 
 
-def stream_click_gates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_click_gates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Clicks and clicks without a user per event day, kept up while each batch is gated."""
     job = EventGates(
         spark,
-        scratch_path(spark, "click-gates"),
-        tables.WEB_EVENTS_SCHEMA,
+        folder or scratch_path(spark, "click-gates"),
+        STREAM_SCHEMAS["web_events"],
         loader="clicks",
         event_time="event_ts",
         non_null=CLICKS_HAVE_USERS,
         row_count=CLICK_VOLUME,
     )
-    job.drain(_arriving(spark, data_dir, "web_events", tables.WEB_EVENTS_SCHEMA).where(IS_CLICK))
-    return job.daily_totals().withColumnsRenamed({"n_rows": "n_clicks", "n_null_rows": "n_null_user"})
+    totals = job.drain(_arriving(spark, data_dir, "web_events").where(IS_CLICK)).daily_totals()
+    return totals.withColumnsRenamed({"n_rows": "n_clicks", "n_null_rows": "n_null_user"})
 
 
-def stream_source_file_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The null and row-count alerts of the delivered CSV files, raised once per file."""
-    folder = scratch_path(spark, "file-gates")
+def stream_source_file_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The null and row-count alerts of the delivered CSV files, one per file and failed rule."""
+    folder = folder or scratch_path(spark, "file-gates")
     job = ScatteredFileGates(spark, folder, DELIVERY_COLUMNS, DELIVERY_SIZE)
-    alerts = job.drain(_arriving(spark, data_dir, "source_lines", LINE_SCHEMA)).alerts()
+    alerts = job.drain(_arriving(spark, data_dir, "source_lines")).alerts()
     return alerts.selectExpr("loader AS file_name", "rule", "observed", "subject")
 
 
-def stream_running_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_profile(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Rows, gaps, ranges and the needed integer type of each column of the credit deliveries."""
-    schema = tables.CREDIT_ARRIVALS_SCHEMA
-    job = RunningProfile(spark, scratch_path(spark, "running-profile"), schema)
-    return job.drain(_arriving(spark, data_dir, "credit_arrivals", schema)).profile()
+    folder = folder or scratch_path(spark, "running-profile")
+    job = RunningProfile(spark, folder, STREAM_SCHEMAS["credit_arrivals"])
+    return job.drain(_arriving(spark, data_dir, "credit_arrivals")).profile()
 
 
-def stream_kept_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kept_categories(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The event types, apps and pages that bucketing would keep, with their running counts."""
-    job = RunningCategories(spark, scratch_path(spark, "categories"), ["event_type", "app", "page"])
-    job.drain(_arriving(spark, data_dir, "web_events", tables.WEB_EVENTS_SCHEMA))
-    return job.kept().drop("fallback")
+    job = RunningCategories(spark, folder or scratch_path(spark, "categories"), EVENT_CATEGORIES)
+    return job.drain(_arriving(spark, data_dir, "web_events")).kept().drop("fallback")
 
 
-def _arriving(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
-    return arriving_parquet(spark, tables.table_path(data_dir, table), schema, FILES_PER_BATCH)
+def _arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    path = table_path(data_dir, table)
+    return arriving_parquet(spark, path, STREAM_SCHEMAS[table], FILES_PER_BATCH)

@@ -6,28 +6,29 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from colsift.frames import rewrite_columns
 from colsift.functions.sqltext import quoted
-from colsift.sources.frames import rewrite_columns
+from colsift.sources.lines import LINE_SCHEMA
 from colsift.sources.parquet import read_parquet
 
-CREDIT_ARRIVALS_SCHEMA = """
-    arrival_no bigint, delivered_on date, account_no bigint, lender string, opened_on date,
-    updated_at timestamp_ntz, term_months bigint, days_late bigint, inquiries bigint,
-    util_pct bigint, score bigint, credit_limit bigint, paid_cents bigint, balance_cents bigint,
-    policy_code bigint, closed_code bigint, rate_pct double, fee double, dependents double,
-    debt_ratio double, recovery double, settlement double, secured boolean, autopay string,
-    paperless string, co_signer string, grade string, purpose string, branch string,
-    job_title string, promo_code string, currency string, statement_form string,
-    review_state string, charge_off_flag bigint
-"""
-NEW_APPLICANTS_SCHEMA = """
-    id bigint, income double, debt_ratio double, savings double, housing string, channel string,
-    area string, term_months bigint, has_guarantor boolean
-"""
-WEB_EVENTS_SCHEMA = """
-    event_id bigint, user_id bigint, event_type string, event_ts timestamp_ntz, app string,
-    page string, loaded_at timestamp_ntz
-"""
+STREAM_SCHEMAS = {
+    "credit_arrivals": """
+        arrival_no bigint, delivered_on date, account_no bigint, lender string, opened_on date,
+        updated_at timestamp_ntz, term_months bigint, days_late bigint, inquiries bigint,
+        util_pct bigint, score bigint, credit_limit bigint, paid_cents bigint, balance_cents bigint,
+        policy_code bigint, closed_code bigint, rate_pct double, fee double, dependents double,
+        debt_ratio double, recovery double, settlement double, secured boolean, autopay string,
+        paperless string, co_signer string, grade string, purpose string, branch string,
+        job_title string, promo_code string, currency string, statement_form string,
+        review_state string, charge_off_flag bigint""",
+    "new_applicants": """
+        id bigint, income double, debt_ratio double, savings double, housing string, channel string,
+        area string, term_months bigint, has_guarantor boolean""",
+    "source_lines": LINE_SCHEMA,
+    "web_events": """
+        event_id bigint, user_id bigint, event_type string, event_ts timestamp_ntz, app string,
+        page string, loaded_at timestamp_ntz""",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,7 +44,7 @@ def read_table(
 
 
 def in_fixed_types(reduced: DataFrame, source: DataFrame) -> DataFrame:
-    """Reduced rows in types that do not depend on the data: those of ``source``, doubles as floats."""
+    """Reduced rows in the types of ``source``, doubles as floats, whatever the data allowed."""
     casts = {
         name: f"cast({quoted(name)} AS {'float' if dtype == 'double' else dtype})"
         for name, dtype in source.dtypes

@@ -78,7 +78,8 @@ def counted(source: str) -> str:
     """``counts`` and ``profile``, given the ``columns`` and ``cells`` of ``source``."""
     return f"""
     counts AS (
-        SELECT *, (row_number() OVER (PARTITION BY column_name ORDER BY cnt DESC, value))::INT AS rank
+        SELECT *,
+            (row_number() OVER (PARTITION BY column_name ORDER BY cnt DESC, value))::INT AS rank
         FROM (
             SELECT column_name, value, count(*) AS cnt
             FROM cells WHERE value IS NOT NULL GROUP BY ALL)),

@@ -15,13 +15,13 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colsift.actions import concurrently
+from colsift.frames import known_columns
 from colsift.functions.conversions import finite
 from colsift.functions.sqltext import constant_array, quoted
 from colsift.modeling.levels import level_counts, ordered_levels
 from colsift.modeling.scaling import Scale, fit_scales
 from colsift.operators.cells import label_of
-from colsift.sources.actions import concurrently
-from colsift.sources.frames import known_columns
 
 # The columns that a design adds, beside ``n_unseen``: the vector, and its two parts as arrays.
 FEATURES = "_features"
@@ -77,7 +77,8 @@ class Design(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     def column_names(self) -> list[str]:
         """The names of all matrix columns."""
         return [scale.column for scale in self.scales()] + [
-            f"{column}_{'null' if level is None else level}" for column, level, _ in self.indicators()
+            f"{column}_{'null' if level is None else level}"
+            for column, level, _ in self.indicators()
         ]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -133,7 +134,8 @@ def fit_design(
     if found is None:
         raise ValueError(f"more than {MAX_LEVELS:,} levels; bucket the rare ones first")
 
-    levels = (Indicator(row["column_name"], row["level"], row["n_rows"]) for row in found.to_pylist())
+    rows = found.to_pylist()
+    levels = (Indicator(row["column_name"], row["level"], row["n_rows"]) for row in rows)
     indicators = []
     for _, (first, *others) in groupby(levels, key=lambda level: level.column):
         indicators += others if drop_first and first.level is not None else [first, *others]
@@ -167,7 +169,9 @@ def _token(column_index: int, level: str | None) -> str:
     return f"{column_index}" if level is None else f"{column_index}={level}"
 
 
-def _vectorizer(categorical: Sequence[str], indicators: Sequence[Indicator]) -> CountVectorizerModel:
+def _vectorizer(
+    categorical: Sequence[str], indicators: Sequence[Indicator]
+) -> CountVectorizerModel:
     """Maps each known token to its indicator by one hash lookup, and skips unknown ones."""
     index = {column: at for at, column in enumerate(categorical)}
     vocabulary = [_token(index[column], level) for column, level, _ in indicators]

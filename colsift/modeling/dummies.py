@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from colsift.frames import known_columns, local_frame
 from colsift.functions.conversions import to_float32, whole_to_integer
 from colsift.functions.sqltext import count_true, quoted
 from colsift.modeling.levels import Levels, fit_levels
-from colsift.sources.frames import known_columns, local_frame
 
 MAX_DENSE_WIDTH = 4_096
 
@@ -35,7 +35,8 @@ class DummyMatrix:
 
     def column_names(self) -> DataFrame:
         """``index`` and ``name`` of every matrix column."""
-        numbers = local_frame(self.rows.sparkSession, enumerate(self.numbers), "index int, name string")
+        spark = self.rows.sparkSession
+        numbers = local_frame(spark, enumerate(self.numbers), "index int, name string")
         indicators = self.levels.table.where("slot IS NOT NULL")
         return numbers.union(indicators.selectExpr(f"slot + {len(self.numbers)}", "name"))
 

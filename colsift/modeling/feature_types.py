@@ -7,12 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from colsift.frames import evaluated, select_columns
 from colsift.functions.conversions import DATETIME_TYPES, FLOATING_TYPES, INTEGER_BITS
 from colsift.functions.sqltext import is_in, literal
 from colsift.operators.cells import has_cells
 from colsift.operators.estimates import DISTINCT_TOLERANCE, EXACT_UP_TO, approx_distinct
 from colsift.operators.profile import column_profile
-from colsift.sources.frames import evaluated, select_columns
 
 # Words that mark a column as an identifier. An underscore joins words, so user_id has none.
 ID_WORDS = ("id", "uuid", "guid", "ssn", "account", "email")

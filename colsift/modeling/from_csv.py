@@ -60,7 +60,8 @@ def model_from_csv(
     source = CsvInput(spark, path, multiline=multiline)
     with GateLog(spark, f"{output}/gates"):
         checks = [NonNull([*mandatory, target]), RowCount.above(0)]
-        outcomes = gate(blank_missing_marks(source.rows(), variant.marks), "training_csv", checks)
+        fields = blank_missing_marks(source.rows(), variant.marks).apply()
+        outcomes = gate(fields, "training_csv", checks)
 
     keeping_target = variant.with_rules(protected=(*variant.rules.protected, target))
     reduction = reduce_csv(

@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colsift.frames import aggregate, known_columns, select_columns
 from colsift.functions.sqltext import count_true, literal, looked_up, quoted
 from colsift.operators.cells import CELL_LABEL, IS_PRESENT, SLOT_TYPES, Cells, label_of
 from colsift.operators.estimates import heavy_hitters
 from colsift.operators.ordering import number_rows
-from colsift.sources.frames import aggregate, known_columns, select_columns
 
 # Up to this many levels are numbered in memory; more are numbered range by range.
 LOCAL_LEVELS = 10_000
@@ -52,7 +52,7 @@ class Levels:
         return looked.selectExpr("*", *codes).drop(*entries)
 
     def one_hot(self, df: DataFrame) -> DataFrame:
-        """``df`` with its ``hot`` slots, ascending, and ``n_unseen``, its values without a level."""
+        """``df`` with its ``hot`` slots, ascending, and its ``n_unseen`` values without a level."""
         looked, entries = self.look_up(df)
         slots = ", ".join(f"{entry}.slot" for entry in entries)
         return looked.selectExpr(
@@ -62,7 +62,7 @@ class Levels:
         ).drop(*entries)
 
     def look_up(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
-        """``df`` with a struct of code, slot and name per column; and the names of those structs."""
+        """``df`` with a struct of code, slot and name per column; and those structs' names."""
         dtypes = dict(df.dtypes)
         looked, entry_names = df, []
         for index, column in enumerate(known_columns(df, self.n_bytes)):

@@ -14,12 +14,12 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colsift.frames import known_columns, local_frame, select_columns
 from colsift.functions.conversions import finite
 from colsift.functions.sqltext import quoted
 from colsift.modeling.design import FEATURES, HOT, SCALED, Design, fit_design
 from colsift.modeling.feature_types import DEFAULT_FEATURE_RULES, FeatureRules, model_features
 from colsift.sources.folders import publish_replacing
-from colsift.sources.frames import known_columns, local_frame, select_columns
 from colsift.sources.parquet import materialized
 
 logger = logging.getLogger(__name__)
@@ -34,6 +34,7 @@ _SPREAD_UP_TO_WAVES = 8
 
 _LABEL = "_label"
 _PROBABILITIES = "_probabilities"
+_WEIGHT_SCHEMA = "feature string, level string, n_rows bigint, weight double"
 _REPORT_SCHEMA = "n_rows bigint, iterations int, converged boolean"
 
 
@@ -81,7 +82,7 @@ class LogisticModel:
         terms = [("intercept", None, self.report.n_rows), *numbers, *self.design.indicators()]
         weights = [self.regression.intercept, *self.regression.coefficients.toArray().tolist()]
         rows = ((*term, weight) for term, weight in zip(terms, weights))
-        return local_frame(spark, rows, "feature string, level string, n_rows bigint, weight double")
+        return local_frame(spark, rows, _WEIGHT_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store preprocessing, weights and report together, in place of an earlier model."""

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from colsift.actions import concurrently
+from colsift.frames import select_columns, union_all
 from colsift.functions.sqltext import literal
 from colsift.modeling.feature_types import classify_columns
 from colsift.modeling.logistic import evaluate, fit_on_dummies
 from colsift.plans.derive import derive_plan
 from colsift.plans.rules import DEFAULT_RULES, NARROWING_RULES, ReductionRules
-from colsift.sources.actions import concurrently
-from colsift.sources.frames import select_columns, union_all
 
 
 def kinds_around_reduction(

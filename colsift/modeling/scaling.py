@@ -10,10 +10,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from colsift.frames import known_columns
 from colsift.functions.conversions import finite
 from colsift.functions.sqltext import literal, quoted
 from colsift.operators.cells import Cells
-from colsift.sources.frames import known_columns
 
 # Squares of values beyond this overflow, so such columns are measured in a larger unit.
 _HUGE = literal(2.0**480)
@@ -29,7 +29,7 @@ class Scale(NamedTuple):
 
 
 def fit_scales(df: DataFrame, columns: Iterable[str]) -> list[Scale]:
-    """The mean and deviation of each of ``columns``, in that order; a deviation of 0 counts as 1."""
+    """The mean and deviation of each of ``columns``, in order; a deviation of 0 counts as 1."""
     names = known_columns(df, columns)
     if not names:
         return []
@@ -50,7 +50,7 @@ def fit_scales(df: DataFrame, columns: Iterable[str]) -> list[Scale]:
 
 
 def standardize(df: DataFrame, scales: Sequence[Scale], suffix: str = "_z") -> DataFrame:
-    """``df`` with a standardised copy of each scaled column; null for a value that is not finite."""
+    """``df`` with a standardised copy of each scaled column; null where it is not finite."""
     return df.selectExpr(
         "*",
         *(

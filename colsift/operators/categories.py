@@ -8,10 +8,11 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colsift.frames import aggregate, columns_of_type, known_columns, rewrite_columns
 from colsift.functions.conversions import bucketed
 from colsift.functions.sqltext import literal, quoted
 from colsift.operators.cells import Cells
-from colsift.sources.frames import aggregate, columns_of_type, known_columns, rewrite_columns
+from colsift.operators.estimates import is_worth_screening, possibly_few_valued
 
 # A text column is a category if its distinct values are at most this share of the rows.
 MAX_DISTINCT_SHARE = 0.01
@@ -110,7 +111,11 @@ def kept_categories(
     min_count: int = MIN_COUNT,
 ) -> DataFrame:
     """:func:`kept_values` of every text column that has few enough values to be a category."""
-    counts = text_counts(df)
+    columns = columns_of_type(df, "string")
+    if is_worth_screening(df):
+        columns = possibly_few_valued(df, columns, max_share * df.count())
+    counts = text_counts(df, columns)
+    # Reading ``cnt`` keeps this side's shuffle equal to the other's, so Spark runs it once.
     sizes = _with_row_count(aggregate(counts, ["column_name"], n_distinct="count_if(cnt > 0)"), df)
     categories = sizes.where(is_low_cardinality("n_distinct", "n_rows", max_share))
     # ``categories`` has at most one row per column.

@@ -23,9 +23,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from colsift.frames import aggregate, estimated_bytes, is_columnar, known_columns, union_all
 from colsift.functions.conversions import FLOATING_TYPES, without_nan
 from colsift.functions.sqltext import constant_array, is_in, quoted
-from colsift.sources.frames import aggregate, estimated_bytes, is_columnar, known_columns, union_all
 
 SLOT_TYPES = {"whole": "bigint", "real": "double", "text": "string"}
 IS_PRESENT = "(whole IS NOT NULL OR real IS NOT NULL OR text IS NOT NULL)"

@@ -8,10 +8,10 @@ from math import ceil, log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colsift.frames import aggregate, estimated_bytes, known_columns
 from colsift.functions.sqltext import quoted
 from colsift.operators.cells import COLUMNS_PER_SCAN, SLOT_TYPES, Cells, label_of
 from colsift.operators.profile import column_profile
-from colsift.sources.frames import aggregate, known_columns
 
 # HyperLogLog with 2^14 registers: 16 KiB per column and a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -20,6 +20,11 @@ EXACT_UP_TO = 100
 # More than five standard errors: an estimate is practically never further from the truth.
 DISTINCT_TOLERANCE = 0.045
 
+# From this size on, one more scan is cheaper than shuffling the values of nearly unique columns.
+SCREEN_ABOVE_BYTES = 4 * 2**30
+# Thirty standard errors of the distinct estimate.
+_SCREEN_MARGIN = 1.25
+
 TRACKED_VALUES = 10_000
 # The frequent-items sketch overcounts by at most this many cells in every ``tracked``.
 _SKETCH_ERROR = 3.5
@@ -50,6 +55,18 @@ def approx_distinct(df: DataFrame, columns: Iterable[str] | None = None) -> Data
     )
 
 
+def is_worth_screening(df: DataFrame) -> bool:
+    """Whether ``df`` is large enough for :func:`possibly_few_valued` to pay for its scan."""
+    return estimated_bytes(df) > SCREEN_ABOVE_BYTES
+
+
+def possibly_few_valued(df: DataFrame, columns: Iterable[str], at_most: float) -> list[str]:
+    """``columns`` without those that a sketch shows to have far more than ``at_most`` values."""
+    limit = _SCREEN_MARGIN * (at_most + EXACT_UP_TO)
+    estimates = approx_distinct(df, columns).collect()
+    return [row.column_name for row in estimates if row.distinct_estimate <= limit]
+
+
 def heavy_hitters(
     df: DataFrame, columns: Iterable[str], one_in: int = 1_000, tracked: int = TRACKED_VALUES
 ) -> DataFrame:
@@ -102,5 +119,6 @@ def drop_screen(df: DataFrame, tolerance: float = 0.02, seed: int = 0) -> DataFr
 
 def _partial_sketches(cells: Cells, sketch: str) -> DataFrame:
     """The aggregate ``sketch`` and the ``cnt`` of cells, per column and stretch of input splits."""
-    stretches = cells.rows().selectExpr("*", f"spark_partition_id() div {_SPLITS_PER_MERGE} AS stretch")
+    stretch = f"spark_partition_id() div {_SPLITS_PER_MERGE} AS stretch"
+    stretches = cells.rows().selectExpr("*", stretch)
     return aggregate(stretches, ["column_id", "stretch"], cnt="count(1)", sketch=sketch)

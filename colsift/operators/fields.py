@@ -3,32 +3,56 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from colsift.frames import (
+    aggregate,
+    columns_of_type,
+    evaluated,
+    known_columns,
+    local_frame,
+    rewrite_columns,
+    select_columns,
+)
 from colsift.functions import forms
 from colsift.functions.conversions import is_boolean_text
 from colsift.functions.forms import KIND_TYPES, MISSING_MARKS
 from colsift.functions.sqltext import is_in, literal, names_where, quoted
 from colsift.operators.categories import MAX_DISTINCT_SHARE, MIN_COUNT
 from colsift.operators.cells import Cells
+from colsift.operators.estimates import is_worth_screening, possibly_few_valued
 from colsift.operators.ordering import head_ends
 from colsift.operators.profile import COUNT_MEASURES
-from colsift.sources.frames import (
-    aggregate,
-    columns_of_type,
-    evaluated,
-    known_columns,
-    rewrite_columns,
-)
+from colsift.operators.steps import Step
 
 # A field with more distinct values than this is not tracked as a category.
 MAX_TRACKED_VALUES = 10_000
 
 
+@dataclass(frozen=True)
+class FieldKinds:
+    """The types of a CSV's fields.
+
+    Attributes:
+        kinds: Each field's kind, in field order, as :func:`parse_fields` takes them.
+        report: Per field, its ``kind`` and the evidence: how many cells have each form.
+    """
+
+    kinds: Mapping[str, str]
+    report: DataFrame
+
+    @property
+    def schema(self) -> StructType:
+        """The schema that the fields are read with."""
+        fields = (f"{quoted(name)} {KIND_TYPES[kind]}" for name, kind in self.kinds.items())
+        return StructType.fromDDL(", ".join(fields))
+
+
 def field_cells(raw: DataFrame, by: Sequence[str] = ()) -> Cells:
-    """The cells of raw fields, set up so that a statistic parses the CSV below only once."""
+    """The cells of raw fields, missing ones too, so that a statistic parses a CSV only once."""
     return Cells(raw, by=by, keep_missing=True)
 
 
@@ -38,52 +62,39 @@ def with_forms(cells: DataFrame, marks: Sequence[str] = MISSING_MARKS) -> DataFr
     return blanked.selectExpr("*", f"{forms.form_of('text')} AS form")
 
 
-def blank_missing_marks(raw: DataFrame, marks: Sequence[str] = MISSING_MARKS) -> DataFrame:
-    """``raw`` with every missing mark turned into null and all other cells unchanged."""
-    fields = columns_of_type(raw, "string")
-    return rewrite_columns(raw, {name: forms.without_marks(quoted(name), marks) for name in fields})
+def blank_missing_marks(raw: DataFrame, marks: Sequence[str] = MISSING_MARKS) -> Step:
+    """Turn every missing mark into null and leave all other cells unchanged.
 
-
-def missing_mark_counts(raw: DataFrame, marks: Sequence[str] = MISSING_MARKS) -> DataFrame:
-    """How often each ``mark`` occurs in each field; null is counted as the empty string."""
-    cells = field_cells(raw)
+    The report says how often each ``mark`` occurs in each field, with null as the empty string.
+    """
+    names = columns_of_type(raw, "string")
+    cells = field_cells(select_columns(raw, names))
     found = cells.rows().where("cnt > 0").selectExpr("column_id", "coalesce(text, '') AS mark")
     counts = aggregate(found.where(is_in("mark", marks)), ["column_id", "mark"], cnt="count(1)")
-    return cells.named(counts).selectExpr(
+    report = cells.named(counts).selectExpr(
         "column_name", "mark", "cnt", "sum(cnt) OVER (PARTITION BY column_name) AS n_missing"
     )
+    rewrites = {name: forms.without_marks(quoted(name), marks) for name in names}
+    return Step(report, lambda: rewrite_columns(raw, rewrites))
 
 
-def infer_kinds(raw: DataFrame, marks: Sequence[str] = MISSING_MARKS) -> DataFrame:
-    """Per field, the narrowest ``kind`` that fits all rows, and how many cells have each form."""
+def infer_kinds(raw: DataFrame, marks: Sequence[str] = MISSING_MARKS) -> FieldKinds:
+    """Find, for each field, the narrowest kind that fits all of its rows."""
     cells = field_cells(raw)
-    counted_forms = {
-        "n_integer": ["integer"],
-        "n_number": ["integer", "number"],
-        "n_date": ["date"],
-        "n_timestamp": ["timestamp"],
-        "n_text": ["text"],
-    }
     kinds = aggregate(
         _per_form(cells, marks),
         ["column_id"],
         kind=forms.kind_of_group("form"),
         n_missing="sum(if(form IS NULL, cnt, 0))",
-        **{name: f"sum(if({is_in('form', among)}, cnt, 0))" for name, among in counted_forms.items()},
+        n_integer="sum(if(form = 'integer', cnt, 0))",
+        n_number="sum(if(form IN ('integer', 'number'), cnt, 0))",
+        n_date="sum(if(form = 'date', cnt, 0))",
+        n_timestamp="sum(if(form = 'timestamp', cnt, 0))",
+        n_text="sum(if(form = 'text', cnt, 0))",
     )
-    return cells.named(kinds).drop("dtype")
-
-
-def declared_kinds(inferred: DataFrame) -> dict[str, str]:
-    """The result of :func:`infer_kinds`, in field order, as :func:`parse_fields` takes it."""
-    rows = sorted(inferred.select("position", "column_name", "kind").collect())
-    return {row.column_name: row.kind for row in rows}
-
-
-def schema_of(kinds: Mapping[str, str]) -> StructType:
-    """The schema that fields of these ``kinds`` are read with."""
-    fields = (f"{quoted(name)} {KIND_TYPES[kind]}" for name, kind in kinds.items())
-    return StructType.fromDDL(", ".join(fields))
+    report = evaluated(cells.named(kinds).drop("dtype", "position"))
+    found = {row.column_name: row.kind for row in report.collect()}
+    return FieldKinds({name: found[name] for name in raw.columns}, report)
 
 
 def parse_fields(
@@ -194,18 +205,24 @@ def capped_category_tracking(
     min_count: int = MIN_COUNT,
     marks: Sequence[str] = MISSING_MARKS,
 ) -> DataFrame:
-    """Per field, whether it has more than ``cap`` values and, if not, its exact category counts."""
-    cells = field_cells(raw)
+    """Per field, whether it has more than ``cap`` values and, if not, its exact category counts.
+
+    On a large input, the values of fields that are far beyond the cap are not counted at all.
+    """
+    tracked = raw.columns
+    if is_worth_screening(raw):
+        tracked = possibly_few_valued(raw, tracked, cap + len(marks))
+    cells = field_cells(select_columns(raw, tracked))
     measured = cells.per_column(
         with_forms(cells.counts(), marks),
         n_frequent=f"count_if(text IS NOT NULL AND cnt >= {min_count})",
         **COUNT_MEASURES,
     )
-    within_cap = (
-        f"if(n_distinct <= {cap}, {count}, NULL) AS {count}"
-        for count in ("n_distinct", "n_frequent", "mode_count")
+    every_field = local_frame(raw.sparkSession, zip(raw.columns), "column_name string")
+    counts = every_field.join(measured.where(f"n_distinct <= {cap}"), "column_name", "left")
+    return counts.selectExpr(
+        "column_name", "n_distinct IS NULL AS over_cap", "n_distinct", "n_frequent", "mode_count"
     )
-    return measured.selectExpr("column_name", f"n_distinct > {cap} AS over_cap", *within_cap)
 
 
 def _per_form(cells: Cells, marks: Sequence[str], **measures: str) -> DataFrame:

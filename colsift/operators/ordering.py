@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from colsift.frames import aggregate
 from colsift.functions.sqltext import literals, quoted
-from colsift.sources.frames import aggregate
 from colsift.sources.parquet import materialized
 
 _HISTOGRAM_BITS = 10
@@ -74,7 +74,9 @@ def _bound_beyond(positions: DataFrame, n_rows: int) -> int:
         binned = positions.where(f"position >= {low} AND position <= {high}").selectExpr(
             "position", f"shiftright(position, {shift}) AS bin"
         )
-        bins = aggregate(binned, ["bin"], low="min(position)", high="max(position)", size="count(1)")
+        bins = aggregate(
+            binned, ["bin"], low="min(position)", high="max(position)", size="count(1)"
+        )
         for _, low, high, size in sorted(bins.collect()):
             if size >= n_rows:
                 break

@@ -7,11 +7,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from colsift.frames import aggregate, known_columns
 from colsift.functions.sqltext import is_in, literal, quoted
 from colsift.operators.categories import text_counts
 from colsift.operators.profile import column_ranges
-from colsift.sources.frames import aggregate, known_columns
 from colsift.sources.numbered import NumberedParts
+from colsift.sources.parquet import materialized
 
 logger = logging.getLogger(__name__)
 
@@ -49,7 +50,7 @@ class ProfileStore:
         return self._table("values").selectExpr("column_name", "value", "cnt")
 
     def profile(self) -> DataFrame:
-        """Per column: rows, missing cells, numeric range and, for text, distinct and modal count."""
+        """Per column: rows, gaps, numeric range and, for text, distinct and modal count."""
         is_text = "bool_or(dtype = 'string')"
         return aggregate(
             self._table("columns", "values"),
@@ -78,13 +79,11 @@ class ProfileStore:
         kept = (quoted(name) for name in known_columns(df, columns) if name != by)
         named = df.selectExpr(f"coalesce(string({quoted(by)}), 'null') AS _delivery", *kept)
         new = named.where(f"NOT {is_in('_delivery', self.deliveries())}")
-        summaries = _summaries(new, by=["_delivery"]).hint("rebalance").persist()
-        try:
-            names = sorted(row[0] for row in summaries.select("_delivery").distinct().collect())
-            for name in names:
-                self._commit(summaries.where(f"_delivery = {literal(name)}"), name)
-        finally:
-            summaries.unpersist()
+        summaries = _summaries(new, by=["_delivery"]).hint("rebalance")
+        stored = materialized(summaries.sortWithinPartitions("_delivery"), "deliveries")
+        names = sorted(name for (name,) in stored.select("_delivery").distinct().collect())
+        for name in names:
+            self._commit(stored.where(f"_delivery = {literal(name)}"), name)
         return names
 
     def _commit(self, summary: DataFrame, delivery: str) -> None:

@@ -12,11 +12,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from colsift.frames import columns_of_type, rewrite_columns, select_columns
 from colsift.functions import conversions as convert
 from colsift.functions.sqltext import literal, quoted
 from colsift.operators.cells import Cells, has_cells
 from colsift.operators.profile import column_profile, column_ranges
-from colsift.sources.frames import columns_of_type, rewrite_columns, select_columns
 
 # A column is dropped when this share of its cells is missing, or one value covers this share.
 DROP_MISSING_SHARE = 0.98
@@ -105,7 +105,7 @@ def narrow_integers(df: DataFrame) -> Step:
 
 
 def promote_whole_floats(df: DataFrame) -> Step:
-    """Store floating-point columns of whole numbers, as integers with gaps often are, as integers."""
+    """Store floating-point columns of whole numbers, often integers with gaps, as integers."""
     measured = Cells(df, columns_of_type(df, *convert.FLOATING_TYPES)).stats(
         n_not_whole=f"count_if(NOT {convert.is_whole('real')})", low="min(real)", high="max(real)"
     )

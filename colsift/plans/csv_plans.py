@@ -1,8 +1,8 @@
 """Deriving the reduction plan of a raw CSV, which has to be typed first.
 
-Parsing CSV is the expensive part, so the input is scanned once, into counts of each field's
-distinct texts. Kinds, typed statistics and kept categories all come from those counts, where a
-text is matched and parsed once however often it occurs.
+Parsing CSV is the expensive part, so the input is scanned once, into a stored table of each
+field's distinct texts and their counts. Kinds, typed statistics and kept categories all come from
+that table, where a text is matched and parsed once however often it occurs.
 """
 
 from __future__ import annotations
@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from colsift.actions import concurrently
+from colsift.frames import aggregate, known_columns
 from colsift.functions import forms
 from colsift.functions.forms import EMPTY_ONLY, KIND_TYPES, MISSING_MARKS
 from colsift.functions.sqltext import is_in, looked_up
@@ -22,9 +23,8 @@ from colsift.operators.fields import MAX_TRACKED_VALUES, field_cells, type_hints
 from colsift.plans.derive import evidence_measures, outcome_rule, with_kept_values
 from colsift.plans.plan import ReductionPlan
 from colsift.plans.rules import ReductionRules
-from colsift.sources.actions import concurrently
 from colsift.sources.csv import CsvInput
-from colsift.sources.frames import aggregate, known_columns
+from colsift.sources.parquet import materialized
 
 
 @dataclass(frozen=True)
@@ -75,38 +75,36 @@ def derive_csv_plans(source: CsvInput, variants: Sequence[CsvVariant]) -> list[R
     """The plans of several variants, from a single scan of ``source``."""
     cells = field_cells(source.rows())
     known_columns(cells.df, (name for variant in variants for name in variant.rules.protected))
-    counts = cells.counts().persist()
-    try:
-        # The full scan is under way while single tasks read the first rows.
-        typings = (partial(_typing, source, cells, counts, variant) for variant in variants)
-        _, *found = concurrently(source.spark, counts.count, *typings)
-        plans = (partial(_plan, cells, counts, *pair) for pair in zip(variants, found))
-        return concurrently(source.spark, *plans)
-    finally:
-        counts.unpersist()
+    # Single tasks read the first rows while the full scan is under way.
+    counts, *heads = concurrently(
+        source.spark,
+        lambda: materialized(cells.counts(), "field-counts"),
+        *(partial(_head_hints, source, variant) for variant in variants),
+    )
+    plans = (partial(_plan, cells, counts, *settings) for settings in zip(variants, heads))
+    return concurrently(source.spark, *plans)
 
 
-class _Typing(NamedTuple):
-    """Per field, its kind and, if categories are chosen there, its distinct share in the head."""
+def _head_hints(source: CsvInput, variant: CsvVariant) -> list[Row]:
+    if variant.head_rows is None:
+        return []
+    return type_hints(source.head(variant.head_rows), variant.marks).collect()
 
-    kinds: dict[str, str]
-    head_shares: dict[str, float] | None = None
 
+def _kinds_of_all_rows(cells: Cells, counts: DataFrame, marks: Sequence[str]) -> list[Row]:
+    kinds = aggregate(with_forms(counts, marks), ["column_id"], kind=forms.kind_of_group("form"))
+    return cells.named(kinds).collect()
+
+
+def _plan(cells: Cells, counts: DataFrame, variant: CsvVariant, head: list[Row]) -> ReductionPlan:
+    rules = variant.rules
+    typing = head or _kinds_of_all_rows(cells, counts, variant.marks)
+    kinds = {field.column_name: field.kind for field in typing}
+    distinct_share = None
+    if head and variant.categories_from_head:
+        shares = {field.column_name: field.n_distinct / max(field.n_sampled, 1) for field in head}
+        distinct_share = looked_up("column_name", shares)
 
-def _typing(source: CsvInput, cells: Cells, counts: DataFrame, variant: CsvVariant) -> _Typing:
-    if variant.head_rows is None:
-        formed = with_forms(counts, variant.marks)
-        kinds = cells.named(aggregate(formed, ["column_id"], kind=forms.kind_of_group("form")))
-        return _Typing({row.column_name: row.kind for row in kinds.collect()})
-    hints = type_hints(source.head(variant.head_rows), variant.marks).collect()
-    shares = {hint.column_name: hint.n_distinct / max(hint.n_sampled, 1) for hint in hints}
-    kinds = {hint.column_name: hint.kind for hint in hints}
-    return _Typing(kinds, shares if variant.categories_from_head else None)
-
-
-def _plan(cells: Cells, counts: DataFrame, variant: CsvVariant, typing: _Typing) -> ReductionPlan:
-    rules, kinds = variant.rules, typing.kinds
-    distinct_share = looked_up("column_name", typing.head_shares) if typing.head_shares else None
     typed = _typed_counts(cells, counts, kinds, variant.marks)
     evidence = cells.per_column(typed, n_marks="sum(n_marks)", **evidence_measures(rules))
     dtypes = {name: KIND_TYPES[kind] for name, kind in kinds.items()}
@@ -135,20 +133,23 @@ def _typed_counts(
     cells: Cells, counts: DataFrame, kinds: Mapping[str, str], marks: Sequence[str]
 ) -> DataFrame:
     """Counts of texts as counts of values: 1, 01 and +1 merge, and misfits join the missing."""
-    of_kind = {
-        kind: cells.is_one_of(name for name in kinds if kinds[name] == kind) for kind in KIND_TYPES
-    }
+
+    def as_kind(kind: str) -> str:
+        is_of_kind = cells.is_one_of(name for name in kinds if kinds[name] == kind)
+        return f"if({is_of_kind}, {forms.parsed_as('text', kind, marks)}, NULL)"
+
     # A date or timestamp has just one spelling, which can stand for its value.
-    stays_text = " OR ".join(
-        f"{of_kind[kind]} AND {forms.parsed_as('text', kind, marks)} IS NOT NULL"
-        for kind in ("date", "timestamp", "text")
-    )
+    is_readable = (f"{as_kind(kind)} IS NOT NULL" for kind in ("date", "timestamp", "text"))
     values = counts.selectExpr(
         "column_id",
-        f"if({of_kind['integer']}, {forms.parsed_as('text', 'integer', marks)}, NULL) AS whole",
-        f"if({of_kind['number']}, {forms.parsed_as('text', 'number', marks)}, NULL) AS real",
-        f"if({stays_text}, text, NULL) AS text",
-        f"if({forms.without_marks('text', marks)} IS NULL, cnt, 0) AS n_marks",
+        f"{as_kind('integer')} AS whole",
+        f"{as_kind('number')} AS real",
+        f"if({' OR '.join(is_readable)}, text, NULL) AS text",
         "cnt",
+        f"if({forms.without_marks('text', marks)} IS NULL, cnt, 0) AS n_marks",
+    )
+    is_numeric = cells.is_one_of(name for name in kinds if kinds[name] in forms.NUMERIC_KINDS)
+    merged = aggregate(
+        values.where(is_numeric), ["column_id", *SLOT_TYPES], cnt="sum(cnt)", n_marks="sum(n_marks)"
     )
-    return aggregate(values, ["column_id", *SLOT_TYPES], cnt="sum(cnt)", n_marks="sum(n_marks)")
+    return merged.unionByName(values.where(f"NOT {is_numeric}"))

@@ -4,23 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from colsift.frames import columns_of_type, known_columns
 from colsift.functions import conversions as convert
 from colsift.functions.sqltext import is_in, literal
 from colsift.operators.categories import kept_lists
 from colsift.operators.cells import Cells, has_cells
-from colsift.operators.estimates import approx_distinct
+from colsift.operators.estimates import is_worth_screening, possibly_few_valued
 from colsift.operators.profile import COUNT_MEASURES, RANGE_MEASURES
 from colsift.operators.steps import reaches_share
 from colsift.plans.plan import DROP_OUTCOMES, ReductionPlan
 from colsift.plans.rules import DEFAULT_RULES, ReductionRules
-from colsift.sources.frames import columns_of_type, estimated_bytes, known_columns
-
-# From this size on, one more scan is cheaper than shuffling the values of nearly unique columns.
-SCREEN_ABOVE_BYTES = 4 * 2**30
-
-# Thirty standard errors of the distinct estimate, and more values than booleans have spellings.
-_SCREEN_FACTOR = 1.25
-_SCREEN_FLOOR = 100
 
 
 def derive_plan(
@@ -41,10 +34,9 @@ def plan_table(
     inputs.
     """
     known_columns(df, rules.protected)
-    looks_at_every_mode = rules.drop_mode_share and rules.mode_rule == "any_column"
-    to_count = df.columns if looks_at_every_mode else columns_of_type(df, "string")
+    to_count = df.columns if rules.drops_constant_numbers else columns_of_type(df, "string")
     if screen is None:
-        screen = estimated_bytes(df) > SCREEN_ABOVE_BYTES
+        screen = is_worth_screening(df)
     if screen:
         to_count = _few_valued(df, to_count, rules)
 
@@ -84,7 +76,8 @@ def outcome_rule(
         null_value = " + int(n_missing > 0)" if rules.null_is_distinct else ""
         distinct_share = f"(n_distinct{null_value}) / n_rows"
     if rules.mode_rule == "text_only":
-        constant = f"dtype = 'string' AND {reaches_share('mode_count', 'n_rows', rules.drop_mode_share)}"
+        of_all_rows = reaches_share("mode_count", "n_rows", rules.drop_mode_share)
+        constant = f"dtype = 'string' AND {of_all_rows}"
     else:
         constant = reaches_share("mode_count", "n_present", rules.drop_mode_share)
     missing = reaches_share(n_missing, "n_rows", rules.drop_missing_share)
@@ -124,6 +117,4 @@ def _few_valued(df: DataFrame, columns: list[str], rules: ReductionRules) -> lis
     A column whose commonest value has the share s holds at most (1 - s) * rows + 1 values.
     """
     share = max(rules.max_distinct_share, 1 - (rules.drop_mode_share or 1))
-    at_most = _SCREEN_FACTOR * (share * df.count() + _SCREEN_FLOOR)
-    estimates = approx_distinct(df, columns).collect()
-    return [row.column_name for row in estimates if row.distinct_estimate <= at_most]
+    return possibly_few_valued(df, columns, share * df.count() + 1)

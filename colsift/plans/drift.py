@@ -6,12 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from colsift.frames import aggregate
 from colsift.functions.conversions import INTEGER_BITS
 from colsift.functions.sqltext import looked_up, quoted
 from colsift.operators.categories import text_counts
 from colsift.operators.cells import Cells
 from colsift.plans.plan import ColumnPlan, ReductionPlan
-from colsift.sources.frames import aggregate
 
 
 def plan_drift(

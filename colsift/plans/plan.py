@@ -8,10 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from colsift.frames import known_columns, local_frame
 from colsift.functions import conversions as convert
 from colsift.functions.forms import KIND_TYPES, parsed_as
 from colsift.functions.sqltext import count_true, is_in, quoted
-from colsift.sources.frames import known_columns, local_frame
 from colsift.sources.parquet import write_parquet
 
 DROP_OUTCOMES = ("mostly_missing", "near_constant")
@@ -82,7 +82,7 @@ class ColumnPlan:
         return convert.without_nan(value) if dtype in convert.FLOATING_TYPES else value
 
     def misfit(self, dtype: str) -> str:
-        """SQL for whether this decision loses or buckets the column's cell; null if it is missing."""
+        """SQL for whether this decision loses or buckets the column's cell; null if missing."""
         cell = quoted(self.name)
         if dtype in convert.FLOATING_TYPES:
             cell = convert.without_nan(cell)

@@ -9,6 +9,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from colsift.frames import local_frame, select_columns
 from colsift.functions.conversions import INTEGER_BITS, OTHER
 from colsift.functions.sqltext import literal
 from colsift.operators.cells import Cells
@@ -18,7 +19,6 @@ from colsift.plans.derive import derive_plan
 from colsift.plans.plan import DROP_OUTCOMES, ReductionPlan
 from colsift.plans.rules import DEFAULT_RULES, ReductionRules
 from colsift.sources.csv import CsvInput
-from colsift.sources.frames import local_frame, select_columns
 from colsift.sources.parquet import write_parquet
 
 logger = logging.getLogger(__name__)

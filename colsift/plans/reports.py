@@ -1,4 +1,4 @@
-"""Reports that help to choose the settings and the variant of a reduction."""
+"""Reports that help to choose the settings of a reduction."""
 
 from __future__ import annotations
 
@@ -7,22 +7,18 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from colsift.functions.forms import parsed_as
+from colsift.frames import aggregate, union_all
 from colsift.functions.sqltext import literal, quoted
 from colsift.operators.profile import column_profile
 from colsift.operators.steps import reaches_share
-from colsift.plans.csv_plans import VARIANTS, CsvVariant, derive_csv_plans
 from colsift.plans.derive import plan_table
-from colsift.plans.plan import ColumnPlan
 from colsift.plans.rules import DEFAULT_RULES, ReductionRules
-from colsift.sources.csv import CsvInput
-from colsift.sources.frames import aggregate, local_frame, union_all
 
 
 def outcome_report(
     tables: Mapping[str, DataFrame], rules: ReductionRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Per table and outcome, the columns that a reduction would treat that way. Nothing is written."""
+    """Per table and outcome, the columns that a reduction would treat that way; a dry run."""
     outcomes = union_all(
         plan_table(df, rules).selectExpr(f"{literal(name)} AS table_name", "column_name", "outcome")
         for name, df in tables.items()
@@ -58,10 +54,8 @@ def drop_threshold_sweep(
         "*", f"inline(array({settings})) AS (missing_permille, constant_permille)"
     )
     verdict = """CASE
-        WHEN n_rows * missing_permille > 0 AND n_missing * 1000 >= n_rows * missing_permille
-            THEN 'mostly_missing'
-        WHEN n_present * constant_permille > 0 AND mode_count * 1000 >= n_present * constant_permille
-            THEN 'near_constant'
+        WHEN n_missing * 1000 >= nullif(n_rows * missing_permille, 0) THEN 'mostly_missing'
+        WHEN mode_count * 1000 >= nullif(n_present * constant_permille, 0) THEN 'near_constant'
         ELSE 'kept' END AS verdict"""
     return aggregate(
         trials.selectExpr("*", verdict),
@@ -71,63 +65,3 @@ def drop_threshold_sweep(
         n_kept="int(count_if(verdict = 'kept'))",
         n_cells_kept="sum(if(verdict = 'kept', n_present, 0))",
     )
-
-
-def compare_variants(source: CsvInput, variants: Mapping[str, CsvVariant] = VARIANTS) -> DataFrame:
-    """The fields and cells of a CSV on which the ``variants`` of the reduction disagree.
-
-    A row of ``scope`` column is a field with different outcomes or stored values; ``n_cells``
-    counts its disputed cells. A row of scope cell is one ``source_text`` of such a field, with the
-    value that each variant stores for it and the number of cells that hold it. Only variants that
-    keep a field take part in comparing its cells.
-
-    All variants are applied side by side to each row in one scan, so no outputs are joined.
-    """
-    plans = dict(zip(variants, derive_csv_plans(source, list(variants.values()))))
-    raw = source.rows()
-    outcome_names = [quoted(f"{variant}_outcome") for variant in variants]
-    value_names = [f"{variant}_value" for variant in variants]
-    outcomes = local_frame(
-        source.spark,
-        ([field, *(plan[field].outcome for plan in plans.values())] for field in raw.columns),
-        ", ".join(f"{name} string" for name in ["column_name", *outcome_names]),
-    )
-
-    keys = ["column_name", "source_text", *value_names]
-    disputes = (_dispute([plan[field] for plan in plans.values()]) for field in raw.columns)
-    per_row = f"cast(array({', '.join(filter(None, disputes))}) AS array<array<string>>)"
-    disputed = (
-        raw.selectExpr(f"explode({per_row}) AS dispute")
-        .where("dispute IS NOT NULL")
-        .selectExpr(*(f"dispute[{at}] AS {quoted(key)}" for at, key in enumerate(keys)))
-    )
-    cells = aggregate(disputed, keys, n_cells="count(1)")
-
-    totals = aggregate(cells, ["column_name"], n_disputed="sum(n_cells)")
-    differ = f"size(array_distinct(array({', '.join(outcome_names)}))) > 1 OR n_disputed > 0"
-    columns = outcomes.join(totals, "column_name", "left").where(differ)
-    return columns.selectExpr(
-        "'column' AS scope", "* EXCEPT (n_disputed)", "coalesce(n_disputed, 0) AS n_cells"
-    ).unionByName(
-        cells.join(outcomes, "column_name").selectExpr("'cell' AS scope", "*"),
-        allowMissingColumns=True,
-    )
-
-
-def _dispute(decisions: Sequence[ColumnPlan]) -> str | None:
-    """SQL for a field's text and stored values where these differ; None if they never can."""
-    values = [
-        None if column.dropped else f"string({column.stored(*column.read('string'))})"
-        for column in decisions
-    ]
-    compared = list(dict.fromkeys(filter(None, values)))
-    if len(compared) < 2:
-        return None
-    if any(column.kind in ("integer", "number") for column in decisions):
-        # The integer 1, the float 1.0 and the text 1.00 are the same number.
-        compared = [f"coalesce(string({parsed_as(text, 'number')} + 0D), {text})" for text in compared]
-    first, *others = compared
-    agree = " AND ".join(f"{first} <=> {other}" for other in others)
-    name = decisions[0].name
-    stored = ", ".join(value or "string(NULL)" for value in values)
-    return f"if({agree}, NULL, array({literal(name)}, {quoted(name)}, {stored}))"

@@ -13,13 +13,13 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
+from colsift.frames import aggregate, local_frame
 from colsift.functions.sqltext import literal
 from colsift.plans.derive import derive_plan
 from colsift.plans.plan import ReductionPlan
 from colsift.plans.reduce import Reduction, plan_path_for
 from colsift.plans.rules import DEFAULT_RULES, ReductionRules
 from colsift.sources.folders import publish_once
-from colsift.sources.frames import aggregate, local_frame
 from colsift.sources.numbered import NumberedParts
 
 logger = logging.getLogger(__name__)

@@ -54,6 +54,11 @@ class ReductionRules:
         if self.booleans not in ("any_case", "exact", "off"):
             raise ValueError(f"unknown setting {self.booleans!r} for booleans")
 
+    @property
+    def drops_constant_numbers(self) -> bool:
+        """Whether the values of columns other than text have to be counted."""
+        return bool(self.drop_mode_share) and self.mode_rule == "any_column"
+
     def without_drops(self) -> ReductionRules:
         """These rules with both drop rules switched off."""
         return replace(self, drop_missing_share=None, drop_mode_share=None)

@@ -9,8 +9,8 @@ import pyarrow.fs
 import pyarrow.parquet
 from pyspark.sql import DataFrame
 
+from colsift.frames import aggregate, local_frame
 from colsift.plans.reduce import Reduction
-from colsift.sources.frames import aggregate, local_frame
 
 
 def stored_bytes(table: DataFrame) -> DataFrame:

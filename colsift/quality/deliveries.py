@@ -30,7 +30,7 @@ def file_gate(columns: Sequence[str], row_count: RowCount) -> GroupGate:
 def load_gated_files(
     lines: DataFrame, columns: Sequence[str], row_count: RowCount, log: GateLog
 ) -> GatedFiles:
-    """Parse ``lines`` into the mandatory text ``columns`` and append each file's alerts to ``log``."""
+    """Parse ``lines`` into mandatory text ``columns``, and append each file's alerts to the log."""
     gate = file_gate(columns, row_count)
     tallies = materialized(gate.tally(parse_lines(lines, columns)), "file-tallies")
     log.append(gate.outcomes(tallies).where("NOT passed"))

@@ -20,10 +20,10 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from colsift.frames import local_frame
 from colsift.functions.sqltext import literal
 from colsift.quality.rules import OUTCOME_SCHEMA, NonNull, Outcome, RowCount, Rule, check
 from colsift.sources.folders import exists
-from colsift.sources.frames import local_frame
 from colsift.sources.parquet import compact_writer
 
 logger = logging.getLogger(__name__)

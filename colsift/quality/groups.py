@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colsift.frames import aggregate
 from colsift.functions.sqltext import literal, quoted
 from colsift.quality.rules import EVIDENCE_ROWS, NonNull, RowCount, Rule, row_as_json
-from colsift.sources.frames import aggregate
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,10 @@ class GroupGate:
     def counts(self, df: DataFrame) -> DataFrame:
         """Per group: ``n_rows``, and ``n_null_rows`` that break the non-null rule."""
         return aggregate(
-            df, self.by, n_rows=f"count_if({self.counted})", n_null_rows=f"count_if({self._offends})"
+            df,
+            self.by,
+            n_rows=f"count_if({self.counted})",
+            n_null_rows=f"count_if({self._offends})",
         )
 
     def tally(self, df: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ class GroupGate:
         )
 
     def verdicts(self, tallies: DataFrame) -> DataFrame:
-        """``tallies`` with ``non_null_ok``, ``row_count_ok`` and the number of rules that failed."""
+        """``tallies`` with ``non_null_ok``, ``row_count_ok`` and the number of failed rules."""
         judged = tallies.withColumns(
             {
                 "non_null_ok": F.expr("n_null_rows = 0"),

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colsift.frames import known_columns, local_frame
 from colsift.functions.sqltext import count_true, names_where, quoted
 from colsift.quality.gates import gate, report
 from colsift.quality.rules import NonNull
-from colsift.sources.frames import known_columns, local_frame
 
 ALL_COLUMNS = "*"
 
@@ -33,7 +33,8 @@ def gate_null_counts(df: DataFrame, loader: str, columns: Sequence[str]) -> Data
     n_offending, _ = counts[-1]
     report(rule.judge(df, loader, 1, n_offending))
     rows = ((name, n_rows, *pair) for name, pair in zip(tests, counts))
-    return local_frame(df.sparkSession, rows, _COUNTS_SCHEMA).selectExpr("*", "n_null = 0 AS passed")
+    counted = local_frame(df.sparkSession, rows, _COUNTS_SCHEMA)
+    return counted.selectExpr("*", "n_null = 0 AS passed")
 
 
 def gate_null_evidence(df: DataFrame, loader: str, columns: Sequence[str]) -> DataFrame:

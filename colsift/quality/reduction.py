@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from colsift.frames import local_frame
 from colsift.plans.reduce import Reduction, reduce_table
 from colsift.plans.rules import DEFAULT_RULES, ReductionRules
 from colsift.quality.gates import gate
 from colsift.quality.rules import NonNull, RowCount
-from colsift.sources.frames import local_frame
 
 _CHECKS_SCHEMA = "stage string, check_name string, observed bigint, passed boolean"
 

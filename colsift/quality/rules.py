@@ -86,7 +86,9 @@ class RowCount:
     subject = "[DQ-FAIL] Row count check in %s"
     body = "Expected rows: %s\nObserved rows: %d\nApplication: %s"
 
-    def __init__(self, expected: int | Callable[[int], bool], description: str | None = None) -> None:
+    def __init__(
+        self, expected: int | Callable[[int], bool], description: str | None = None
+    ) -> None:
         if callable(expected):
             self.holds = expected
             self.expected = description or f"accepted by {getattr(expected, '__name__', expected)}"

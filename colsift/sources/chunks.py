@@ -7,10 +7,10 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
+from colsift.frames import select_columns
 from colsift.functions.sqltext import quoted
 from colsift.operators.ordering import number_rows, range_index
 from colsift.sources.folders import publish_replacing
-from colsift.sources.frames import select_columns
 from colsift.sources.parquet import compact_writer
 
 CHUNK_ROWS = 5_000
@@ -34,7 +34,8 @@ def write_numbered_chunks(
         raise ValueError("a chunk must hold at least one row")
     spark = df.sparkSession
     keys, n_rows = number_rows(select_columns(df, [key]).toDF("key"), ["key"])
-    n_runs = min(max(ceil(n_rows / _ROWS_PER_RUN), spark.sparkContext.defaultParallelism), _MAX_RUNS)
+    n_cores = spark.sparkContext.defaultParallelism
+    n_runs = min(max(ceil(n_rows / _ROWS_PER_RUN), n_cores), _MAX_RUNS)
     run_rows = max(ceil(n_rows / n_runs / chunk_rows), 1) * chunk_rows
     run_starts = keys.where(f"rank > 0 AND rank % {run_rows} = 0").select("rank", "key").collect()
     bounds = [start.key for start in sorted(run_starts)]
@@ -47,6 +48,7 @@ def write_numbered_chunks(
         .selectExpr("* EXCEPT (_run)", f"lpad({chunk_no}, 12, '0') AS chunk_no")
         .sortWithinPartitions("chunk_no", quoted(key))
     )
-    publish_replacing(spark, path, compact_writer(chunks, chunk_rows).partitionBy("chunk_no").parquet)
+    writer = compact_writer(chunks, chunk_rows).partitionBy("chunk_no")
+    publish_replacing(spark, path, writer.parquet)
     schema = StructType([*df.schema.fields, StructField("chunk_no", LongType())])
     return spark.read.schema(schema).parquet(path)

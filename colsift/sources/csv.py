@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from colsift.frames import select_columns
 from colsift.functions.sqltext import literal
-from colsift.sources.frames import select_columns
+
+logger = logging.getLogger(__name__)
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character and nothing is trimmed.
 DIALECT = {
@@ -24,6 +27,9 @@ DIALECT = {
 SPLIT_BYTES = 128 * 2**20
 
 _FILE = "_metadata.file_path"
+# Complete fields and then an open one. A quote inside a bare field, as in 5" disk, opens nothing.
+_OPEN_FIELD = '"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 
 
 class CsvInput:
@@ -81,8 +87,11 @@ class CsvInput:
     def _may_be_multiline(self) -> bool:
         if all(size <= SPLIT_BYTES for _, size in self._file_sizes):
             return True
-        n_quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-        return not self.spark.read.text(self.path).where(f"({n_quotes}) & 1 = 1").isEmpty()
+        lines = self.spark.read.text(self.path).where("""contains(value, '"')""")
+        if lines.where(f"value RLIKE {literal(_ENDS_INSIDE_QUOTES)}").isEmpty():
+            return False
+        logger.warning("fields in %s span lines, so each of its files is read unsplit", self.path)
+        return True
 
     def _leading_row_counts(self, scan: DataFrame, at_most: int) -> Iterator[tuple[str, int]]:
         """Rows per file in path order, counted on demand, small files many at a time."""

@@ -54,10 +54,11 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
             WHEN line RLIKE {_WELL_FORMED} THEN regexp_extract_all(line || ',', {_FIELD_AND_COMMA})
         END AS fields""",
     )
+    values = (_unquoted(f"get(fields, {at})") for at in range(width))
     return split.selectExpr(
         "file_name",
         "line_no",
-        *(f"{_unquoted(f'get(fields, {at})')} AS {quoted(name)}" for at, name in enumerate(columns)),
+        *(f"{value} AS {quoted(name)}" for name, value in zip(columns, values)),
         f"""CASE
             WHEN NOT is_row THEN NULL
             WHEN fields IS NULL THEN 'broken'

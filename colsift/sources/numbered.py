@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from colsift.frames import local_frame
 from colsift.sources.folders import child_names, publish_once
-from colsift.sources.frames import local_frame
 from colsift.sources.parquet import compact_writer
 
 

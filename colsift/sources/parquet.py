@@ -1,4 +1,4 @@
-"""Parquet in and out. Everything is written with zstd level 6 and column statistics."""
+"""Parquet in and out. Output is written with zstd level 6 and column statistics."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from colsift.frames import select_columns
 from colsift.sources.folders import publish_replacing, scratch_path
-from colsift.sources.frames import select_columns
 
 COMPRESSION_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "6"}
 
@@ -34,4 +34,6 @@ def write_parquet(df: DataFrame, path: str, rows_per_file: int | None = None) ->
 
 def materialized(df: DataFrame, label: str) -> DataFrame:
     """``df`` computed once into the shared scratch folder, where no executor loss can change it."""
-    return write_parquet(df, scratch_path(df.sparkSession, label))
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path, compression="snappy")
+    return df.sparkSession.read.schema(df.schema).parquet(path)

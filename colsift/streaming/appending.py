@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from colsift.frames import select_columns
 from colsift.modeling.logistic import LogisticModel
 from colsift.plans.plan import ReductionPlan
-from colsift.sources.frames import select_columns
 from colsift.sources.parquet import COMPRESSION_OPTIONS
 from colsift.streaming.base import StreamJob
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from colsift.frames import aggregate, local_frame
 from colsift.functions.sqltext import quoted
 from colsift.quality.deliveries import file_gate
 from colsift.quality.gates import report
 from colsift.quality.rules import OUTCOME_SCHEMA, NonNull, RowCount
-from colsift.sources.frames import aggregate, local_frame
 from colsift.sources.lines import parse_lines
 from colsift.streaming.base import StreamJob
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from colsift.frames import aggregate, local_frame
 from colsift.functions.conversions import INTEGER_BITS, smallest_integer_type
 from colsift.functions.sqltext import is_in
 from colsift.operators.categories import MIN_COUNT, TOP_K, kept_values
 from colsift.operators.cells import IS_PRESENT, Cells
 from colsift.operators.profile import RANGE_MEASURES, with_extremes
 from colsift.operators.steps import DROP_MISSING_SHARE, reaches_share
-from colsift.sources.frames import aggregate, local_frame
 from colsift.streaming.base import StreamJob, commit_stateful_batch
 
 _PROFILE_SCHEMA = (
@@ -45,7 +45,9 @@ class RunningProfile(StreamJob):
     def profile(self) -> DataFrame:
         """The latest snapshot; before the first row, the profile of an empty table."""
         latest = self._snapshots.latest()
-        return self._described(self._no_cells.stats(**RANGE_MEASURES)) if latest.isEmpty() else latest
+        if latest.isEmpty():
+            return self._described(self._no_cells.stats(**RANGE_MEASURES))
+        return latest
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         cells = Cells(stream, self._no_cells.df.columns, keep_missing=True)

@@ -25,7 +25,10 @@ def converted(spark, dtype, values, expression):
         pytest.param(
             "bigint",
             convert.smallest_unsigned_type("x", "x"),
-            {-1: None, 255: "uint8", 256: "uint16", 2**32 - 1: "uint32", 2**32: "uint64", None: None},
+            {
+                255: "uint8", 256: "uint16", 2**32 - 1: "uint32", 2**32: "uint64",
+                -1: None, None: None,
+            },
             id="unsigned type",
         ),
         pytest.param(
@@ -49,7 +52,10 @@ def converted(spark, dtype, values, expression):
         pytest.param(
             "string",
             convert.to_boolean("x"),
-            {"tRUE": True, "1": True, "False": False, "0": False, "yes": None, " 1": None, "": None},
+            {
+                "tRUE": True, "1": True, "False": False, "0": False,
+                "yes": None, " 1": None, "": None,
+            },
             id="boolean",
         ),
         pytest.param(

@@ -29,7 +29,7 @@ def exact_fit(table, target, features):
 def exact_dummy_fit(table):
     encoder = Encoder.dummies(table, *TRAINING_FEATURES)
     narrowed = models.reduced(table, TRAINING_FEATURES[0], [])
-    complete = np.isfinite(numbers(narrowed, "num_var1")) & np.isfinite(numbers(narrowed, "num_var2"))
+    complete = np.isfinite([numbers(narrowed, name) for name in TRAINING_FEATURES[0]]).all(axis=0)
     training = labelled(table.filter(complete), "target")
     matrix = encoder.matrix(training)
     return training, matrix, models.minimiser(matrix, numbers(training, "target"))
@@ -85,7 +85,8 @@ def test_listed_weights_reach_the_minimum(runs, job):
     assert set(listed) == set(terms)
     assert [listed[term]["n_rows"] for term in terms] == [len(labels)] * 4 + [*matrix[:, 4:].sum(0)]
     weights = np.array([listed[term]["weight"] for term in terms])
-    assert models.objective(matrix, labels, weights) <= 1.0001 * models.objective(matrix, labels, best)
+    minimum = models.objective(matrix, labels, best)
+    assert models.objective(matrix, labels, weights) <= 1.0001 * minimum
 
 
 @pytest.mark.parametrize("job", [jobs.fit_logistic_reduced_dummies])

@@ -35,9 +35,10 @@ def test_scales_use_finite_values_and_the_population_deviation(spark):
 def test_levels_are_ordered_by_value_and_unseen_values_set_no_slot(spark):
     training = table(spark, {"text string": ["9", "10", "null", None], "n int": [10, 9, 9, 9]})
     levels = fit_levels(training, ["text", "n"], null_level=True)
-    assert sorted_rows(levels.table, "slot", "level") == [*enumerate(["10", "9", "null", None, "9", "10"])]
-    new = table(spark, {"id int": [1, 2, 3], "text string": [None, "", "null"], "n int": [10, None, 9]})
-    assert sorted_rows(levels.one_hot(new), "id", "hot", "n_unseen") == [
+    slots = sorted_rows(levels.table, "slot", "level")
+    assert slots == list(enumerate(["10", "9", "null", None, "9", "10"]))
+    new = {"id int": [1, 2, 3], "text string": [None, "", "null"], "n int": [10, None, 9]}
+    assert sorted_rows(levels.one_hot(table(spark, new)), "id", "hot", "n_unseen") == [
         (1, [3, 5], 0),
         (2, [], 2),
         (3, [2, 4], 0),
@@ -70,7 +71,8 @@ def test_dummies_equal_those_of_pandas(spark):
     expected = pd.get_dummies(features, drop_first=True).astype("float32")
 
     assert sorted_rows(matrix.column_names()) == list(enumerate(expected.columns))
-    pd.testing.assert_frame_equal(matrix.dense().orderBy("id").drop("id", "target").toPandas(), expected)
+    as_columns = matrix.dense().orderBy("id").drop("id", "target")
+    pd.testing.assert_frame_equal(as_columns.toPandas(), expected)
     for at, target, (size, indices, values) in sorted_rows(matrix.rows, "id", "target", "matrix"):
         dense = np.zeros(size)
         dense[indices] = values

@@ -45,7 +45,8 @@ def of_kind(kind):
 @pytest.fixture(scope="module")
 def edges(spark):
     columns = {column: values for column, (values, _) in EDGES.items()}
-    return table(spark, {**columns, "constant int": cycle(1), "nothing string": [], "y int": cycle(2)})
+    unlisted = {"constant int": cycle(1), "nothing string": [], "y int": cycle(2)}
+    return table(spark, columns | unlisted)
 
 
 @pytest.mark.parametrize("approximate", [False, True])

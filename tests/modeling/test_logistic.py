@@ -17,7 +17,12 @@ def applications(spark, seed, n_rows=400):
     debt = chance.normal(size=n_rows).round(2)
     housing = chance.choice(["own", "rent", "other"], n_rows)
     y = chance.logistic(size=n_rows) < 2 * debt + 2 * (housing == "rent") - 1
-    columns = {"id int": np.arange(n_rows), "debt double": debt, "housing string": housing, "y int": y + 0}
+    columns = {
+        "id int": np.arange(n_rows),
+        "debt double": debt,
+        "housing string": housing,
+        "y int": y.astype(int),
+    }
     return table(spark, {name: values.tolist() for name, values in columns.items()})
 
 
@@ -71,6 +76,7 @@ def test_a_csv_becomes_a_stored_model_despite_an_alert(spark, tmp_path):
     frame.loc[0, "y"] = "NA"
     frame.to_csv(tmp_path / "in.csv", index=False)
     run = model_from_csv(spark, f"{tmp_path}/in.csv", "y", f"{tmp_path}/out")
-    assert [(outcome.observed, outcome.passed) for outcome in run.outcomes] == [(1, False), (400, True)]
+    outcomes = [(outcome.observed, outcome.passed) for outcome in run.outcomes]
+    assert outcomes == [(1, False), (400, True)]
     assert LogisticModel.load(spark, f"{tmp_path}/out/model").report.n_rows == 399
     assert {row.feature for row in run.report().collect()} == {"intercept", "debt", "housing"}

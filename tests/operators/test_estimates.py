@@ -26,8 +26,9 @@ def test_heavy_hitters_are_exact_behind_a_tail_that_overflows_the_sketch(spark):
         WHEN id % 1000 = 2 AND id > 2 THEN 'one short'
         WHEN id >= 200000 THEN 'late robot'
         ELSE string(id) END AS x"""
-    frequent = estimates.heavy_hitters(spark.range(300_000, numPartitions=6).selectExpr(value), ["x"])
-    assert sorted_rows(frequent, "value", "cnt") == [("late robot", 99_800), ("thin but frequent", 300)]
+    df = spark.range(300_000, numPartitions=6).selectExpr(value)
+    frequent = sorted_rows(estimates.heavy_hitters(df, ["x"]), "value", "cnt")
+    assert frequent == [("late robot", 99_800), ("thin but frequent", 300)]
 
 
 def test_too_few_counters_for_the_guarantee_are_refused(spark):

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from colsift.operators import fields, ordering
 from tests.support.frames import by_column, rows, sorted_rows, table
 
@@ -15,10 +17,10 @@ def test_inferred_kinds_give_the_schema_of_a_later_read(spark):
         "nothing string": ["", "null"],
     }
     raw = table(spark, columns)
-    kinds = fields.declared_kinds(fields.infer_kinds(raw))
-    assert list(kinds.values()) == ["integer", "number", "date", "text", "text"]
-    typed = fields.parse_fields(raw, kinds)
-    assert typed.schema == fields.schema_of(kinds)
+    inferred = fields.infer_kinds(raw)
+    assert list(inferred.kinds.values()) == ["integer", "number", "date", "text", "text"]
+    typed = fields.parse_fields(raw, inferred.kinds)
+    assert typed.schema == inferred.schema
     assert rows(typed)[0] == (1, 1.0, date(2024, 2, 29), "2024-02-29", None)
 
 
@@ -29,14 +31,14 @@ def test_a_bad_cell_is_named_and_a_missing_one_is_not(spark):
 
 
 def test_only_exact_marks_are_blanked(spark):
-    raw = table(spark, {"x string": ["NA", "na", " NA", "", None]})
-    assert rows(fields.blank_missing_marks(raw)) == [(None,), ("na",), (" NA",), (None,), (None,)]
-    assert sorted_rows(fields.missing_mark_counts(raw)) == [("x", "", 2, 3), ("x", "NA", 1, 3)]
+    step = fields.blank_missing_marks(table(spark, {"x string": ["NA", "na", " NA", "", None]}))
+    assert rows(step.apply()) == [(None,), ("na",), (" NA",), (None,), (None,)]
+    assert sorted_rows(step.report) == [("x", "", 2, 3), ("x", "NA", 1, 3)]
 
 
 def test_late_breaks_are_measured_from_each_head(spark):
-    raw = table(spark, {"row_no bigint": [90, -5, 40, 7, 41], "x string": ["?", "1", "2.5", "NA", "3"]})
-    assert sorted_rows(fields.late_type_breaks(raw, "row_no", [2, 3, 9])) == [
+    columns = {"row_no bigint": [90, -5, 40, 7, 41], "x string": ["?", "1", "2.5", "NA", "3"]}
+    assert sorted_rows(fields.late_type_breaks(table(spark, columns), "row_no", [2, 3, 9])) == [
         ("x", 2, "integer", "text", 2, 40, "2.5"),
         ("x", 3, "number", "text", 1, 90, "?"),
         ("x", 9, "text", "text", 0, None, None),
@@ -60,10 +62,20 @@ def test_rows_after_the_head_do_not_affect_the_hints(spark):
     }
 
 
-def test_exactly_the_cap_is_within_it(spark):
-    raw = table(spark, {"at string": ["a", "a", "b", "NA"], "over string": ["a", "b", "c"]})
-    tracked = fields.capped_category_tracking(raw, cap=2, min_count=2)
-    assert sorted_rows(tracked) == [("at", False, 2, 1, 2), ("over", True, None, None, None)]
+@pytest.mark.parametrize("screened", [False, True])
+def test_exactly_the_cap_is_within_it(spark, monkeypatch, screened):
+    monkeypatch.setattr(fields, "is_worth_screening", lambda raw: screened)
+    columns = {
+        "at string": ["a", "a", "b", "NA"],
+        "far string": map(str, range(500)),
+        "over string": ["a", "b", "c"],
+    }
+    tracked = fields.capped_category_tracking(table(spark, columns), cap=2, min_count=2)
+    assert sorted_rows(tracked) == [
+        ("at", False, 2, 1, 2),
+        ("far", True, None, None, None),
+        ("over", True, None, None, None),
+    ]
 
 
 def test_heads_are_found_among_dense_positions_far_from_an_outlier(spark, monkeypatch):

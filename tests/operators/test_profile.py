@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from itertools import cycle
 
 import pytest
 
@@ -81,7 +82,8 @@ def test_a_large_wide_table_is_read_in_batched_groups_of_columns(spark, tmp_path
     monkeypatch.setattr(cells, "estimated_bytes", lambda df: 2**50)
     chance = random.Random(3)
     values = {f"c{n}": chance.choices([None, *range(n % 9)], k=40) for n in range(190)}
-    typed = {f"{name} {'int' if at % 3 == 0 else 'bigint'}": values[name] for at, name in enumerate(values)}
+    dtypes = cycle(["int", "bigint", "bigint"])
+    typed = {f"{name} {dtype}": values[name] for name, dtype in zip(values, dtypes)}
     profile = column_profile(write_parquet(table(spark, typed).coalesce(1), f"{tmp_path}/wide"))
 
     plan = executed_plan(profile)

@@ -40,7 +40,8 @@ def test_a_drop_rule_can_be_switched_off(spark, drop, threshold):
 
 def test_one_other_spelling_keeps_a_column_text(spark):
     df = table(spark, {"flag string": ["TRUE", "0", None], "mixed string": ["true", "yes"]})
-    assert rows(steps.normalize_boolean_text(df).apply()) == [(True, "true"), (False, "yes"), (None, None)]
+    normalized = steps.normalize_boolean_text(df).apply()
+    assert rows(normalized) == [(True, "true"), (False, "yes"), (None, None)]
     assert steps.normalize_boolean_text(df, any_case=False).apply().dtypes == df.dtypes
 
 
@@ -52,8 +53,8 @@ def test_narrowing_integers_changes_no_value(spark):
 
 
 def test_only_whole_floats_are_promoted(spark):
-    df = table(spark, {"whole double": [-0.0, NAN, 300.0], "part double": [1.5], "far double": [INF]})
-    promoted = steps.promote_whole_floats(df).apply()
+    columns = {"whole double": [-0.0, NAN, 300.0], "part double": [1.5], "far double": [INF]}
+    promoted = steps.promote_whole_floats(table(spark, columns)).apply()
     assert [dtype for _, dtype in promoted.dtypes] == ["smallint", "double", "double"]
     assert rows(promoted, "whole") == [(0,), (None,), (300,)]
 

@@ -57,7 +57,8 @@ def edges(spark, tmp_path_factory):
 )
 def test_outcomes_at_each_threshold(edges, settings, changes):
     plan = derive_plan(edges, ReductionRules(**settings))
-    assert [(column.name, column.outcome) for column in plan] == [*(DEFAULT_OUTCOMES | changes).items()]
+    expected = DEFAULT_OUTCOMES | changes
+    assert [(column.name, column.outcome) for column in plan] == list(expected.items())
 
 
 def test_neither_the_screen_nor_the_partitioning_changes_the_plan(edges):

@@ -28,8 +28,8 @@ def test_a_stored_plan_loads_as_it_was(spark, tmp_path):
     [("bigint", [5, 128, None]), ("double", [5.0, 5.5, NAN]), ("string", ["5", "five", None])],
 )
 def test_misfits_are_lost_and_counted_whatever_type_they_arrive_in(spark, dtype, values):
-    df = table(spark, {f"n {dtype}": values, "flag string": ["TRUE", "Y"], "grade string": ["", "Z"]})
-    assert rows(PLAN.apply(df, lost_count="n_lost")) == [
+    columns = {f"n {dtype}": values, "flag string": ["TRUE", "Y"], "grade string": ["", "Z"]}
+    assert rows(PLAN.apply(table(spark, columns), lost_count="n_lost")) == [
         (5, True, "", 0),
         (None, None, "OTHER", 2),
         (None, None, "OTHER", 0),
@@ -45,8 +45,8 @@ def test_applying_a_plan_neither_shuffles_nor_reads_dropped_columns(spark, tmp_p
 
 def test_drift_tells_new_values_from_rare_ones(spark):
     old = table(spark, {"n int": [], "flag string": ["1"], "grade string": ["it's", "", "rare"]})
-    new = table(spark, {"n int": [1, 999], "flag string": ["Y"], "grade string": ["", "rare", "new"]})
-    assert sorted_rows(plan_drift(PLAN, old, new)) == [
+    new = {"n int": [1, 999], "flag string": ["Y"], "grade string": ["", "rare", "new"]}
+    assert sorted_rows(plan_drift(PLAN, old, table(spark, new))) == [
         ("flag", "boolean", 1, 1, 0),
         ("grade", "category", 3, 2, 1),
         ("n", "tinyint", 2, 1, 0),

@@ -8,9 +8,9 @@ from itertools import zip_longest
 
 import pytest
 
+from colsift.plans.comparison import compare_variants
 from colsift.plans.csv_plans import VARIANTS, derive_csv_plans
 from colsift.plans.reduce import apply_stored_plan, plan_path_for, reduce_csv
-from colsift.plans.reports import compare_variants
 from colsift.sources.csv import CsvInput
 from tests.support.frames import sorted_rows
 
@@ -28,7 +28,8 @@ FIELDS = {
     "sparse": (["open"] * 100, "category", "near_constant", "near_constant"),
 }
 SHORT_HEADED = {
-    name: replace(variant, head_rows=variant.head_rows and 500) for name, variant in VARIANTS.items()
+    name: replace(variant, head_rows=variant.head_rows and 500)
+    for name, variant in VARIANTS.items()
 }
 
 
@@ -36,7 +37,8 @@ SHORT_HEADED = {
 def csv_path(tmp_path_factory):
     path = tmp_path_factory.mktemp("csv") / "loans.csv"
     with path.open("w", newline="") as file:
-        csv.writer(file).writerows([FIELDS, *zip_longest(*(texts for texts, *_ in FIELDS.values()))])
+        rows = zip_longest(*(texts for texts, *_ in FIELDS.values()))
+        csv.writer(file).writerows([FIELDS, *rows])
     return str(path)
 
 

@@ -34,7 +34,8 @@ def test_failed_rules_alert_inside_out_and_the_rows_go_on(spark, log):
     assert [json.loads(row)["user.id"] for row in nulls.evidence] == [None] * 10
     assert nulls.body.endswith("\n".join(nulls.evidence))
     assert volume.subject == "[DQ-FAIL] Row count check in clicks"
-    assert all(fact in volume.body for fact in ("exactly 10", "30", spark.sparkContext.applicationId))
+    for fact in ("exactly 10", "rows: 30", spark.sparkContext.applicationId):
+        assert fact in volume.body
 
 
 def test_stacked_rules_share_one_scan(spark):
@@ -85,7 +86,8 @@ def test_each_delivered_file_is_gated_on_its_own(spark, tmp_path, log):
         (folder / name).write_text(f"c1,c2\n{body}")
     loaded = load_gated_files(read_lines(spark, str(folder)), ["c1", "c2"], RowCount(2), log)
     assert loaded.rows.count() == 502
-    assert sorted_rows(loaded.verdicts, "file_name", "n_alerts") == [("empty", 1), ("good", 0), ("runaway", 2)]
+    n_alerts = dict(rows(loaded.verdicts, "file_name", "n_alerts"))
+    assert n_alerts == {"good": 0, "empty": 1, "runaway": 2}
     assert sorted_rows(log.alerts().selectExpr("loader", "rule", "observed", "size(evidence)")) == [
         ("empty", "row_count", 0, 0),
         ("runaway", "non_null", 500, 10),

@@ -14,7 +14,13 @@ def test_fields_are_read_verbatim_and_no_row_stops_the_read(spark, tmp_path, mul
     (tmp_path / "in.csv").write_text('a,b.c\n 1 ,"x, ""y"""\nback\\,NA\nshort\n1,2,3\n,""\n')
     read = CsvInput(spark, str(tmp_path), multiline=multiline).rows()
     assert read.dtypes == [("a", "string"), ("b.c", "string")]
-    assert rows(read) == [(" 1 ", 'x, "y"'), ("back\\", "NA"), ("short", None), ("1", "2"), (None, None)]
+    assert rows(read) == [
+        (" 1 ", 'x, "y"'),
+        ("back\\", "NA"),
+        ("short", None),
+        ("1", "2"),
+        (None, None),
+    ]
 
 
 @pytest.mark.parametrize(("field", "multiline"), [("one\ntwo", True), ("one, two", False)])
@@ -22,10 +28,10 @@ def test_a_large_file_is_split_unless_a_field_spans_lines(
     spark, tmp_path, monkeypatch, field, multiline
 ):
     monkeypatch.setattr(csv, "SPLIT_BYTES", 4)
-    (tmp_path / "in.csv").write_text(f'a,b\n1,"{field}"\n')
+    (tmp_path / "in.csv").write_text(f'a,b\n5" disk,"{field}"\n')
     source = CsvInput(spark, str(tmp_path))
     assert source.multiline == multiline
-    assert rows(source.rows()) == [("1", field)]
+    assert rows(source.rows()) == [('5" disk', field)]
 
 
 @pytest.mark.parametrize("split_bytes", [1, csv.SPLIT_BYTES])

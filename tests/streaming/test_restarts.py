@@ -7,10 +7,10 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from colsift.frames import local_frame
 from colsift.modeling.logistic import fit_on_columns
 from colsift.plans.plan import ColumnPlan, ReductionPlan
 from colsift.quality.rules import NonNull, RowCount
-from colsift.sources.frames import local_frame
 from colsift.sources.lines import LINE_SCHEMA
 from colsift.sources.numbered import NumberedParts
 from colsift.streaming.appending import FrozenPlanStream, ScoringStream
@@ -48,9 +48,10 @@ def crash(monkeypatch):
         raise RuntimeError("stopped by the test")
 
     def drain_until_stopped(job, stream):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(NumberedParts, "commit", commit_and_stop)
-            job.drain(stream)
+            with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                job.drain(stream)
 
     return drain_until_stopped
 
@@ -71,7 +72,8 @@ def test_streamed_scores_equal_batch_scores(spark, tmp_path, folder):
     inbox = Inbox(spark, tmp_path, "id int, x string")
     for file in ([(1, "a")], [(2, "b"), (3, "unseen")]):
         job = ScoringStream(spark, folder, f"{tmp_path}/model", ["id"]).drain(inbox.deliver(file))
-    assert sorted_rows(job.data()) == sorted_rows(model.score(spark.read.parquet(inbox.path)).drop("x"))
+    in_one_batch = model.score(spark.read.parquet(inbox.path)).drop("x")
+    assert sorted_rows(job.data()) == sorted_rows(in_one_batch)
 
 
 def test_event_gates_count_and_alert_once_per_batch(spark, tmp_path, folder, crash):
@@ -93,7 +95,8 @@ def test_event_gates_count_and_alert_once_per_batch(spark, tmp_path, folder, cra
 def test_each_dropped_file_alerts_once(spark, tmp_path, folder, crash):
     drop = tmp_path / "drop"
     drop.mkdir()
-    job, lines = FileGates(spark, folder, ["c1", "c2"], RowCount(1)), arriving_lines(spark, str(drop))
+    job = FileGates(spark, folder, ["c1", "c2"], RowCount(1))
+    lines = arriving_lines(spark, str(drop))
     (drop / "gap.csv").write_text("c1,c2\n1,\n")
     crash(job, lines)
     (drop / "good.csv").write_text("c1,c2\n1,2\n")
@@ -103,7 +106,8 @@ def test_each_dropped_file_alerts_once(spark, tmp_path, folder, crash):
 
 
 def test_a_file_scattered_over_batches_and_runs_is_judged_whole(spark, tmp_path, folder, crash):
-    inbox, job = Inbox(spark, tmp_path, LINE_SCHEMA), ScatteredFileGates(spark, folder, ["c1"], RowCount(2))
+    inbox = Inbox(spark, tmp_path, LINE_SCHEMA)
+    job = ScatteredFileGates(spark, folder, ["c1"], RowCount(2))
     crash(job, inbox.deliver([("a", 1, "c1"), ("a", 2, "x"), ("b", 2, ",")]))
     job.drain(inbox.deliver([("b", 3, '""'), ("b", 1, "c1")]))
     job.drain(inbox.deliver([("a", 3, "y")]))
@@ -114,7 +118,8 @@ def test_the_running_profile_widens_with_the_data(spark, tmp_path, folder, crash
     inbox = Inbox(spark, tmp_path, "n bigint, x double")
     job = RunningProfile(spark, folder, inbox.schema)
     crash(job, inbox.deliver([(1, NAN)]))
-    assert by_column(job.profile(), "int_type", "mostly_missing") == {"n": ("tinyint", False), "x": (None, True)}
+    profile = by_column(job.profile(), "int_type", "mostly_missing")
+    assert profile == {"n": ("tinyint", False), "x": (None, True)}
     job.drain(inbox.deliver([(-200, 0.5), (None, None)]))
     profile = by_column(job.profile(), "n_rows", "n_missing", "int_type", "max_double")
     assert profile == {"n": (3, 1, "smallint", None), "x": (3, 2, None, 0.5)}

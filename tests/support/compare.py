@@ -16,10 +16,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
-    return [
-        (field.name, f"{field.type.value_type}[]" if pa.types.is_list(field.type) else str(field.type))
-        for field in table.schema
-    ]
+    def spelled(dtype: pa.DataType) -> str:
+        return f"{dtype.value_type}[]" if pa.types.is_list(dtype) else str(dtype)
+
+    return [(field.name, spelled(field.type)) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

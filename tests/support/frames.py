@@ -8,7 +8,7 @@ from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colsift.sources.frames import local_frame
+from colsift.frames import local_frame
 
 NAN, INF = float("nan"), float("inf")
 

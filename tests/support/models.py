@@ -57,7 +57,8 @@ class Encoder:
     @classmethod
     def dummies(cls, table: pa.Table, continuous: Sequence[str], categorical: Sequence[str]):
         """Unscaled numbers and every level but missing and the first."""
-        levels = [(n, level) for n in categorical for level in sorted(set(cells(table, n)) - {None})[1:]]
+        values = {name: sorted(set(cells(table, name)) - {None}) for name in categorical}
+        levels = [(name, level) for name in categorical for level in values[name][1:]]
         return cls(dict.fromkeys(continuous, (0.0, 1.0)), levels)
 
     def matrix(self, table: pa.Table) -> np.ndarray:

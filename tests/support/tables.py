@@ -40,7 +40,7 @@ ODD_VALUES = {
         None, float("nan"), float("inf"), float("-inf"), -0.0, 0.0, 1e300, -1e39, 1e-60, 2.0**63,
     ],
     pa.string(): [
-        None, "", " ", "NA", "null", "OTHER", "TRUE", "it's", 'a "b", c', '"', '""', "back\\slash\\",
+        None, "", " ", "NA", "null", "OTHER", "TRUE", "it's", 'a "b", c', '"', '""', "a\\b\\",
         "${x}", "%s", "two\nlines", "a\r\nb", "end\r", "7\n", "\t", "#", "nul\0", "é", "é",
         "￮", "😀", "+1", "01", "1.", "1e999", "9" * 20, "2023-02-30", "0001-01-01",
         "2024-03-10 02:30:00", "2024-01-01 24:00:00", "a,b,c,d,e,f", '"x"y,1', "long " * 5_000,
@@ -88,7 +88,8 @@ class JobRuns:
             self._database.register(name, pq.read_table(folder / f"{name}.parquet"))
         self._pool = ThreadPoolExecutor(max_workers=5)
         self._runs = {
-            job: self._pool.submit(lambda job: job(spark, str(folder)).toArrow(), job) for job in jobs
+            job: self._pool.submit(lambda job: job(spark, str(folder)).toArrow(), job)
+            for job in jobs
         }
 
     def result(self, job: Job) -> pa.Table:

@@ -21,7 +21,8 @@ def test_profile_and_features_are_shown(colsift, capsys):
     colsift("profile @/table --columns id")
     assert "|id|bigint|200|0|200|1|0.0|199.0|" in capsys.readouterr().out.replace(" ", "")
     colsift("features @/table --target y --keep-constants")
-    assert "|currency|string|1|0.005|categorical|constant|" in capsys.readouterr().out.replace(" ", "")
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|currency|string|1|0.005|categorical|constant|" in shown
 
 
 @pytest.mark.parametrize(
