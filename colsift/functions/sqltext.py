@@ -8,6 +8,8 @@ from datetime import date, datetime
 
 # The dollar sign is escaped so that Spark does not expand ${...} inside a value.
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+# A longer chain of additions is slow to analyse, and one of a thousand overflows the stack.
+_LONGEST_SUM = 16
 
 
 def quoted(name: str) -> str:
@@ -57,10 +59,9 @@ def looked_up(key: str, table: Mapping[object, object]) -> str:
 def count_true(conditions: Iterable[str]) -> str:
     """How many of ``conditions`` hold in a row; a null condition does not."""
     flags = [f"if({condition}, 1, 0)" for condition in conditions] or ["0"]
-    # Summed pairwise: a chain of a thousand additions overflows the analyzer's stack.
-    while len(flags) > 1:
-        flags = [f"({' + '.join(flags[start:start + 2])})" for start in range(0, len(flags), 2)]
-    return flags[0]
+    if len(flags) <= _LONGEST_SUM:
+        return f"({' + '.join(flags)})"
+    return f"size(array_remove(array({', '.join(flags)}), 0))"
 
 
 def names_where(conditions: Mapping[str, str]) -> str:

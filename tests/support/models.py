@@ -67,8 +67,9 @@ class Encoder:
         for name, (mean, deviation) in self.scales.items():
             values = numbers(table, name)
             columns.append((np.where(np.isfinite(values), values, mean) - mean) / deviation)
-        known = {name: np.array(cells(table, name), dtype=object) for name in dict(self.levels)}
-        return np.column_stack(columns + [known[name] == level for name, level in self.levels])
+        known = {name: cells(table, name) for name in dict(self.levels)}
+        indicators = [[value == level for value in known[name]] for name, level in self.levels]
+        return np.column_stack(columns + indicators)
 
 
 def reduced(table: pa.Table, floats: Sequence[str], texts: Sequence[str]) -> pa.Table:
@@ -102,6 +103,11 @@ def objective(matrix: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> fl
 
 def minimiser(matrix: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The weights that minimise :func:`objective`, by Newton's method with step halving."""
+    if matrix.shape[1] > matrix.shape[0] + 1:
+        # The best weights are a combination of the rows, which span fewer dimensions.
+        basis, _ = np.linalg.qr(matrix[:, 1:].T)
+        intercept, *rest = minimiser(np.column_stack([matrix[:, 0], matrix[:, 1:] @ basis]), labels)
+        return np.concatenate([[intercept], basis @ rest])
     penalised = np.arange(matrix.shape[1]) > 0
     weights = np.zeros(matrix.shape[1])
     for _ in range(200):
