@@ -1,18 +1,24 @@
-"""Conversions of single values to their compact stored form. None of them can raise."""
+"""Conversions of single values to their compact stored form. None of them can raise.
+
+Each is as short as it can be: a wide table runs a thousand of them per row, and the size of the
+generated code then decides its speed.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from colsift.functions.sqltext import is_in, literal
+from colsift.functions.sqltext import is_in, literal, looked_up
 
 INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 FLOATING_TYPES = ("float", "double")
 DATETIME_TYPES = ("date", "timestamp", "timestamp_ntz")
 
 # The texts that stand for a boolean when case matters.
-TRUE_SPELLINGS = ("True", "true", "1")
-FALSE_SPELLINGS = ("False", "false", "0")
+BOOLEAN_SPELLINGS = {
+    "True": True, "true": True, "1": True,
+    "False": False, "false": False, "0": False,
+}
 
 # The category that takes in rare and missing values.
 OTHER = "OTHER"
@@ -35,7 +41,7 @@ def smallest_unsigned_type(low: str, high: str) -> str:
 
 def to_integer(value: str, integer_type: str) -> str:
     """An integer in a narrower type; null if it is out of that type's range."""
-    return f"if({_in_range(value, integer_type)}, cast({value} AS {integer_type}), NULL)"
+    return f"try_cast({value} AS {integer_type})"
 
 
 def is_whole(value: str) -> str:
@@ -51,7 +57,7 @@ def whole_to_integer(value: str, integer_type: str) -> str:
 
 def without_nan(value: str) -> str:
     """A floating-point value with NaN, the other spelling of a gap, turned into null."""
-    return f"if(isnan({value}), NULL, {value})"
+    return f"nanvl({value}, NULL)"
 
 
 def finite(value: str) -> str:
@@ -71,15 +77,13 @@ def survives_float32(value: str) -> str:
 
 def is_boolean_text(text: str, any_case: bool = True) -> str:
     """Whether a text spells a boolean; null for null."""
-    return is_in(f"lower({text})" if any_case else text, TRUE_SPELLINGS + FALSE_SPELLINGS)
+    return is_in(f"lower({text})" if any_case else text, BOOLEAN_SPELLINGS)
 
 
 def to_boolean(text: str) -> str:
     """The boolean that a text spells in any case, or null. A cast would also accept ``yes``."""
-    return (
-        f"CASE WHEN {text} = '1' OR lower({text}) = 'true' THEN true"
-        f" WHEN {text} = '0' OR lower({text}) = 'false' THEN false END"
-    )
+    meanings = {spelling.lower(): meaning for spelling, meaning in BOOLEAN_SPELLINGS.items()}
+    return looked_up(f"lower({text})", meanings)
 
 
 def bucketed(text: str, kept: Sequence[str]) -> str:

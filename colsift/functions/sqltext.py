@@ -13,7 +13,7 @@ _LONGEST_SUM = 16
 
 
 def quoted(name: str) -> str:
-    """A reference to the column ``name``, whatever characters it holds."""
+    """The column ``name`` as an identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 
 from colsift.actions import concurrently
 from colsift.frames import select_columns, union_all
-from colsift.functions.sqltext import literal
+from colsift.functions.sqltext import is_in, literal
 from colsift.modeling.feature_types import classify_columns
 from colsift.modeling.logistic import evaluate, fit_on_dummies
 from colsift.plans.derive import derive_plan
+from colsift.plans.plan import DROP_OUTCOMES
 from colsift.plans.rules import DEFAULT_RULES, NARROWING_RULES, ReductionRules
 
 
@@ -23,14 +24,22 @@ def kinds_around_reduction(
     Bucketing can turn a high-cardinality column into a usable category, and a dropped column has
     the kind ``removed``. Nothing is written.
     """
-    stages = {"before": df, "after": derive_plan(df, rules).apply(df)}
+    plan = derive_plan(df, rules)
+    # Any other column keeps its values, so it need not be counted again.
+    altered = select_columns(plan.apply(df), plan.names("float", "boolean", "category"))
+    stages = {"before": df, "after": altered}
     before, after = (
         classify_columns(rows, target).selectExpr(
             "column_name", f"n_unique AS u_{stage}", f"suggested_kind AS kind_{stage}"
         )
         for stage, rows in stages.items()
     )
-    return before.join(after, "column_name", "left").fillna({"kind_after": "removed"})
+    removed = is_in("column_name", plan.names(*DROP_OUTCOMES))
+    return before.join(after, "column_name", "left").selectExpr(
+        *before.columns,
+        f"if({removed}, NULL, nvl(u_after, u_before)) AS u_after",
+        f"if({removed}, 'removed', nvl(kind_after, kind_before)) AS kind_after",
+    )
 
 
 def loss_around_reduction(

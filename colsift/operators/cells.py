@@ -11,14 +11,14 @@ A cell holds its value in one of three typed slots, which keeps comparisons exac
 ``real``   floats and doubles; NaN is missing
 ``text``   strings, and decimals in their exact spelling
 
-Columns of other types (arrays, maps, structs, binary) have no cells.
+Columns of other types (arrays, maps, structs, binary) have no cells and are left out by default.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
-from math import ceil, inf
+from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -32,9 +32,8 @@ IS_PRESENT = "(whole IS NOT NULL OR real IS NOT NULL OR text IS NOT NULL)"
 
 # The widest scan that Spark still reads in batches and the JVM still compiles to machine code.
 COLUMNS_PER_SCAN = 100
-# Planning a scan takes about as long as reading this much, and a task's split is this large.
-_BYTES_WORTH_A_SCAN = 2**20
-_SPLIT_BYTES = 128 * 2**20
+# A smaller table is read in one scan per slot, as planning more would take longer than reading it.
+_SMALL_TABLE_BYTES = 2 * 2**20
 
 _OWN_NAMES = {"column_id", "column_name", "dtype", "position", "cnt", *SLOT_TYPES}
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -110,10 +109,12 @@ class Cells:
         self._keep_missing = keep_missing
         self._keys = [quoted(name) for name in self.by]
         self._dtypes = dict(df.dtypes)
+        if columns is None:
+            columns = [name for name, dtype in df.dtypes if has_cells(dtype)]
         chosen = [name for name in known_columns(df, columns) if name not in self.by]
         # A column's id is its place in this list, in which columns of one slot are neighbours.
         self._names = sorted(chosen, key=self._route_of)
-        self._scan_width = columns_per_scan or _scan_width(df, len(chosen))
+        self._scan_width = columns_per_scan or _scan_width(df)
 
     def rows(self) -> DataFrame:
         """One row per cell: the ``by`` columns, ``column_id``, the slots and a ``cnt`` of 1.
@@ -249,15 +250,10 @@ class Cells:
         )
 
 
-def _scan_width(df: DataFrame, n_columns: int) -> float:
-    """How many of ``n_columns`` columns of ``df`` to read together."""
-    if not is_columnar(df) or (size := estimated_bytes(df)) < 2 * _BYTES_WORTH_A_SCAN:
-        return inf
-    n_cores = df.sparkSession.sparkContext.defaultParallelism
-    if size >= n_cores * _SPLIT_BYTES:
-        return COLUMNS_PER_SCAN
-    # The rows make too few splits to occupy every core, so the columns are shared out as well.
-    return min(ceil(n_columns / min(n_cores, size // _BYTES_WORTH_A_SCAN)), COLUMNS_PER_SCAN)
+def _scan_width(df: DataFrame) -> float:
+    is_wide = len(df.columns) > COLUMNS_PER_SCAN // 2
+    in_groups = is_wide and is_columnar(df) and estimated_bytes(df) >= _SMALL_TABLE_BYTES
+    return COLUMNS_PER_SCAN if in_groups else inf
 
 
 def _route(dtype: str) -> _Route:

@@ -29,7 +29,7 @@ TRACKED_VALUES = 10_000
 # The frequent-items sketch overcounts by at most this many cells in every ``tracked``.
 _SKETCH_ERROR = 3.5
 
-# Sketches are merged in two rounds, so that no task receives one from every split of the input.
+# Sketches are merged in two stages, so that no task receives one from every split of the input.
 _SPLITS_PER_MERGE = 1_000
 
 # The chance per column that a sampled share misses its tolerance.

@@ -66,7 +66,7 @@ def _bound_beyond(positions: DataFrame, n_rows: int) -> int:
     """A position with at least ``n_rows`` rows up to it, and at most ``_SURPLUS_ROWS`` more.
 
     Without it, every task of an ordered limit would send its first rows to a single one. Each
-    round zooms in on one bin of a histogram, so seven rounds are enough for any 64-bit positions.
+    pass zooms in on one bin of a histogram, so seven passes are enough for any 64-bit positions.
     """
     low, high = -(2**63), 2**63 - 1
     while True:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from colsift.frames import columns_of_type, rewrite_columns, select_columns
 from colsift.functions import conversions as convert
 from colsift.functions.sqltext import literal, quoted
-from colsift.operators.cells import Cells, has_cells
+from colsift.operators.cells import Cells
 from colsift.operators.profile import column_profile, column_ranges
 
 # A column is dropped when this share of its cells is missing, or one value covers this share.
@@ -40,7 +40,7 @@ def reaches_share(part: str, whole: str, threshold: float | None) -> str:
 
 def drop_mostly_missing(df: DataFrame, threshold: float | None = DROP_MISSING_SHARE) -> Step:
     """Drop columns in which at least ``threshold`` of the cells are missing; None or 0 is off."""
-    report = Cells(df, _countable(df)).stats().selectExpr(
+    report = Cells(df).stats().selectExpr(
         "column_name",
         "n_missing",
         "n_missing / greatest(n_rows, 1) AS missing_share",
@@ -56,7 +56,7 @@ def drop_near_constant(df: DataFrame, threshold: float | None = DROP_MODE_SHARE)
     commonest value against all rows.
     """
     of_all_rows = reaches_share("mode_count", "n_rows", threshold)
-    report = column_profile(df, _countable(df)).selectExpr(
+    report = column_profile(df).selectExpr(
         "column_name",
         "n_present",
         "mode_count",
@@ -149,10 +149,6 @@ def narrow_floats(df: DataFrame) -> Step:
     return Step(report, lambda: rewrite_columns(df, rewrites))
 
 
-def _countable(df: DataFrame) -> list[str]:
-    return [name for name, dtype in df.dtypes if has_cells(dtype)]
-
-
 def _column_names(report: DataFrame) -> set[str]:
     return {row.column_name for row in report.select("column_name").collect()}
 

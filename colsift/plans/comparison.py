@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from colsift.frames import aggregate, local_frame
 from colsift.functions.forms import NUMERIC_KINDS, parsed_as
 from colsift.functions.sqltext import literal, quoted
-from colsift.plans.csv_plans import VARIANTS, CsvVariant, derive_csv_plans
-from colsift.plans.plan import ColumnPlan, ReductionPlan
+from colsift.plans.csv_plans import VARIANTS, CsvVariant, profile_csv
+from colsift.plans.plan import ColumnPlan
 from colsift.sources.csv import CsvInput
 from colsift.sources.parquet import materialized
 
@@ -23,16 +24,19 @@ def compare_variants(source: CsvInput, variants: Mapping[str, CsvVariant] = VARI
     counts its disputed cells. A row of scope cell is one ``source_text`` of such a field, with the
     value that each variant stores for it and the number of cells that hold it. Only variants that
     keep a field take part in comparing its cells.
+
+    The CSV is scanned once. The plans are then applied side by side to its distinct texts, so no
+    outputs have to be written and joined.
     """
-    plans = dict(zip(variants, derive_csv_plans(source, list(variants.values()))))
-    raw = source.rows()
+    profile = profile_csv(source, list(variants.values()))
+    fields = list(zip(*profile.plans))
     outcome_names = [quoted(f"{variant}_outcome") for variant in variants]
     outcomes = local_frame(
         source.spark,
-        ([field, *(plan[field].outcome for plan in plans.values())] for field in raw.columns),
+        ([field[0].name, *(decision.outcome for decision in field)] for field in fields),
         ", ".join(f"{name} string" for name in ["column_name", *outcome_names]),
     )
-    disputed = materialized(_disputed_cells(raw, plans), "disputed-cells")
+    disputed = materialized(_disputed_texts(profile.counts, fields, list(variants)), "disputed")
 
     totals = aggregate(disputed, ["column_name"], n_cells="sum(n_cells)")
     columns = (
@@ -46,31 +50,31 @@ def compare_variants(source: CsvInput, variants: Mapping[str, CsvVariant] = VARI
     return columns.unionByName(cells, allowMissingColumns=True)
 
 
-def _disputed_cells(raw: DataFrame, plans: Mapping[str, ReductionPlan]) -> DataFrame:
-    """All plans are applied side by side to each row, so no outputs have to be joined."""
-    keys = ["column_name", "source_text", *(f"{variant}_value" for variant in plans)]
-    disputes = (_dispute([plan[field] for plan in plans.values()]) for field in raw.columns)
-    per_row = f"cast(array({', '.join(filter(None, disputes))}) AS array<array<string>>)"
-    disputed = raw.selectExpr(f"explode(array_compact({per_row})) AS dispute").selectExpr(
-        *(f"dispute[{at}] AS {quoted(key)}" for at, key in enumerate(keys))
+def _disputed_texts(
+    counts: DataFrame, fields: Sequence[Sequence[ColumnPlan]], variants: Sequence[str]
+) -> DataFrame:
+    """The texts that the variants store differently; each field has one decision per variant."""
+    cases = (f"WHEN {literal(field[0].name)} THEN {_dispute(field)}" for field in fields)
+    disputed = counts.selectExpr("*", f"explode(CASE column_name {' '.join(cases)} END) AS stored")
+    return disputed.selectExpr(
+        "column_name",
+        "text AS source_text",
+        *(f"stored[{at}] AS {quoted(f'{variant}_value')}" for at, variant in enumerate(variants)),
+        "cnt AS n_cells",
     )
-    return aggregate(disputed, keys, n_cells="count(1)")
 
 
-def _dispute(decisions: Sequence[ColumnPlan]) -> str | None:
-    """SQL for a field's name, text and stored values where these differ; None if they never can."""
-    values = [
-        None if column.dropped else f"string({column.stored(*column.read('string'))})"
-        for column in decisions
-    ]
+def _dispute(decisions: Sequence[ColumnPlan]) -> str:
+    """SQL for an array that holds a text's stored values if they differ, and otherwise nothing."""
+    values = [None if decision.dropped else _stored_text(decision) for decision in decisions]
     first, *others = dict.fromkeys(filter(None, values)) or [None]
-    if not others:
-        return None
-    is_numeric = any(column.kind in NUMERIC_KINDS for column in decisions)
-    agree = " AND ".join(_same(first, other, is_numeric) for other in others)
-    name = decisions[0].name
-    stored = ", ".join(value or "string(NULL)" for value in values)
-    return f"if({agree}, NULL, array({literal(name)}, {quoted(name)}, {stored}))"
+    is_numeric = any(decision.kind in NUMERIC_KINDS for decision in decisions)
+    agree = " AND ".join(_same(first, other, is_numeric) for other in others) or "true"
+    return f"if({agree}, NULL, array(array({', '.join(v or 'string(NULL)' for v in values)})))"
+
+
+def _stored_text(decision: ColumnPlan) -> str:
+    return f"string({replace(decision, name='text').stored('string')})"
 
 
 def _same(left: str, right: str, is_numeric: bool) -> str:

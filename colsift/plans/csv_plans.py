@@ -66,13 +66,26 @@ TOLERANT = CsvVariant(ReductionRules(null_is_distinct=True), marks=EMPTY_ONLY, h
 VARIANTS = {"two_pass": TWO_PASS, "one_shot": ONE_SHOT, "tolerant": TOLERANT}
 
 
+@dataclass(frozen=True)
+class CsvProfile:
+    """What one scan of a CSV yields.
+
+    Attributes:
+        counts: ``column_name``, ``text`` and ``cnt`` of each distinct raw text, null included.
+        plans: One plan per variant, to be applied to the raw rows.
+    """
+
+    counts: DataFrame
+    plans: list[ReductionPlan]
+
+
 def derive_csv_plan(source: CsvInput, variant: CsvVariant = ONE_SHOT) -> ReductionPlan:
     """Type and profile ``source`` and decide on each field. The plan applies to its raw rows."""
-    return derive_csv_plans(source, [variant])[0]
+    return profile_csv(source, [variant]).plans[0]
 
 
-def derive_csv_plans(source: CsvInput, variants: Sequence[CsvVariant]) -> list[ReductionPlan]:
-    """The plans of several variants, from a single scan of ``source``."""
+def profile_csv(source: CsvInput, variants: Sequence[CsvVariant]) -> CsvProfile:
+    """Count the texts of ``source`` and derive the plans of all ``variants`` from those counts."""
     cells = field_cells(source.rows())
     known_columns(cells.df, (name for variant in variants for name in variant.rules.protected))
     # Single tasks read the first rows while the full scan is under way.
@@ -82,7 +95,8 @@ def derive_csv_plans(source: CsvInput, variants: Sequence[CsvVariant]) -> list[R
         *(partial(_head_hints, source, variant) for variant in variants),
     )
     plans = (partial(_plan, cells, counts, *settings) for settings in zip(variants, heads))
-    return concurrently(source.spark, *plans)
+    texts = cells.named(counts).where("cnt > 0").selectExpr("column_name", "text", "cnt")
+    return CsvProfile(texts, concurrently(source.spark, *plans))
 
 
 def _head_hints(source: CsvInput, variant: CsvVariant) -> list[Row]:

@@ -24,6 +24,9 @@ PLAN_SCHEMA = (
     " kind string, marks array<string>"
 )
 
+# How text is parsed when it arrives in a column that was planned as a number.
+_KINDS_OF_OUTCOMES = {**dict.fromkeys(convert.INTEGER_BITS, "integer"), "float": "number"}
+
 
 @dataclass(frozen=True)
 class ColumnPlan:
@@ -59,27 +62,21 @@ class ColumnPlan:
         """Whether a value that does not fit this decision is lost as a null."""
         return self.outcome in (*convert.INTEGER_BITS, "boolean")
 
-    def read(self, dtype: str) -> tuple[str, str]:
-        """SQL for the column's typed value, and its type, when the source column has ``dtype``."""
-        if dtype == "string":
-            numeric_kinds = {**dict.fromkeys(convert.INTEGER_BITS, "integer"), "float": "number"}
-            if kind := self.kind or numeric_kinds.get(self.outcome):
-                return parsed_as(quoted(self.name), kind, self.marks), KIND_TYPES[kind]
-        return quoted(self.name), dtype
-
-    def stored(self, value: str, dtype: str) -> str:
-        """SQL for the stored form of a typed ``value``."""
+    def stored(self, dtype: str) -> str:
+        """SQL for the stored form of the column's cell, when the source column has ``dtype``."""
+        value, dtype = self._typed(dtype)
+        is_floating = dtype in convert.FLOATING_TYPES
+        text = value if dtype == "string" else f"string({value})"
         if self.outcome in convert.INTEGER_BITS:
-            is_floating = dtype in convert.FLOATING_TYPES
             narrow = convert.whole_to_integer if is_floating else convert.to_integer
             return narrow(value, self.outcome)
         if self.outcome == "float":
             return convert.to_float32(value)
         if self.outcome == "boolean":
-            return convert.to_boolean(f"string({value})")
+            return convert.to_boolean(text)
         if self.outcome == "category":
-            return convert.bucketed(f"string({value})", self.kept)
-        return convert.without_nan(value) if dtype in convert.FLOATING_TYPES else value
+            return convert.bucketed(text, self.kept)
+        return convert.without_nan(value) if is_floating else value
 
     def misfit(self, dtype: str) -> str:
         """SQL for whether this decision loses or buckets the column's cell; null if missing."""
@@ -90,7 +87,13 @@ class ColumnPlan:
             cell = parsed_as(cell, "text", self.marks)
         if self.outcome == "category":
             return f"NOT {is_in(f'string({cell})', self.kept)}"
-        return f"if({cell} IS NULL, NULL, {self.stored(*self.read(dtype))} IS NULL)"
+        return f"if({cell} IS NULL, NULL, {self.stored(dtype)} IS NULL)"
+
+    def _typed(self, dtype: str) -> tuple[str, str]:
+        """SQL for the cell's value, and its type, once any text in it has been parsed."""
+        if dtype == "string" and (kind := self.kind or _KINDS_OF_OUTCOMES.get(self.outcome)):
+            return parsed_as(quoted(self.name), kind, self.marks), KIND_TYPES[kind]
+        return quoted(self.name), dtype
 
 
 class ReductionPlan:
@@ -172,15 +175,9 @@ class ReductionPlan:
         surviving = [column for column in self if not column.dropped]
         known_columns(df, [*carry, *(column.name for column in surviving)])
         dtypes = dict(df.dtypes)
-        typed = [quoted(name) for name in carry]
-        stored = list(typed)
-        for column in surviving:
-            name = quoted(column.name)
-            value, dtype = column.read(dtypes[column.name])
-            typed.append(f"{value} AS {name}")
-            stored.append(f"{column.stored(name, dtype)} AS {name}")
+        output = [quoted(name) for name in carry]
+        output += (f"{c.stored(dtypes[c.name])} AS {quoted(c.name)}" for c in surviving)
         if lost_count:
             losses = (c.misfit(dtypes[c.name]) for c in surviving if c.nulls_misfits)
-            typed.append(f"{count_true(losses)} AS {quoted(lost_count)}")
-            stored.append(quoted(lost_count))
-        return df.selectExpr(*typed).selectExpr(*stored)
+            output.append(f"{count_true(losses)} AS {quoted(lost_count)}")
+        return df.selectExpr(*output)

@@ -29,6 +29,7 @@ from colsift.sources.parquet import compact_writer
 logger = logging.getLogger(__name__)
 
 Loader = Callable[..., DataFrame]
+Notifier = Callable[[Outcome], object]
 
 RESULT_SCHEMA = f"{OUTCOME_SCHEMA}, application_id string, checked_at timestamp"
 
@@ -45,9 +46,7 @@ class GateLog:
     mail or chat; if it raises, that is logged and the job goes on.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, notify: Callable[[Outcome], object] | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, notify: Notifier | None = None) -> None:
         self.spark = spark
         self.path = path
         self.notify = notify
@@ -67,11 +66,7 @@ class GateLog:
     def record(self, outcome: Outcome) -> None:
         """Take note of one outcome."""
         self._unwritten.append(outcome)
-        if self.notify and not outcome.passed:
-            try:
-                self.notify(outcome)
-            except Exception:
-                logger.exception("could not deliver the alert %r", outcome.subject)
+        deliver(outcome, self.notify)
 
     def append(self, outcomes: DataFrame) -> None:
         """Append a table of outcomes, of any size, stamped with the application and the time."""
@@ -107,6 +102,15 @@ def report(outcome: Outcome) -> Outcome:
     return outcome
 
 
+def deliver(outcome: Outcome, notify: Notifier | None) -> None:
+    """Hand an alert to ``notify``. A channel that is down must not stop the job."""
+    if notify and not outcome.passed:
+        try:
+            notify(outcome)
+        except Exception:
+            logger.exception("could not deliver the alert %r", outcome.subject)
+
+
 def gated(*rules: Rule) -> Callable[[Loader], Loader]:
     """Decorator that checks ``rules`` on what a loader returns, and returns it unchanged.
 

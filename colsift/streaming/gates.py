@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from colsift.frames import aggregate, local_frame
 from colsift.functions.sqltext import quoted
 from colsift.quality.deliveries import file_gate
-from colsift.quality.gates import report
+from colsift.quality.gates import Notifier, deliver, report
 from colsift.quality.rules import OUTCOME_SCHEMA, NonNull, RowCount
 from colsift.sources.lines import parse_lines
 from colsift.streaming.base import StreamJob
@@ -27,6 +27,7 @@ class EventGates(StreamJob):
     """Passes events of ``schema`` on unchanged, alerts per batch and keeps totals per event day.
 
     There is no watermark: the totals are one row per day, so no event is ever too late.
+    ``notify`` is called with each alert, and again if a stop makes its batch run twice.
 
     Attributes:
         rows: The events.
@@ -44,12 +45,14 @@ class EventGates(StreamJob):
         event_time: str,
         non_null: NonNull,
         row_count: RowCount,
+        notify: Notifier | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.loader = loader
         self.event_time = event_time
         self.non_null = non_null
         self.row_count = row_count
+        self.notify = notify
         self.rows = self._batch_table("rows", schema)
         self.batch_counts = self._batch_table("batch_counts", f"batch bigint, {_DAY_SCHEMA}")
         self.alerts = self._batch_table("alerts", f"batch bigint, {OUTCOME_SCHEMA}")
@@ -82,6 +85,7 @@ class EventGates(StreamJob):
         days = self.batch_counts.read([batch_id]).drop("batch")
         if n_offending := days.selectExpr("sum(n_null_rows)").first()[0]:
             alert = report(self.non_null.judge(batch, self.loader, 1, n_offending))
+            deliver(alert, self.notify)
             row = (batch_id, *astuple(alert))
             self.alerts.commit(batch_id, local_frame(self.spark, [row], self.alerts.schema))
         so_far = self._totals.latest(before=batch_id).unionByName(days)
@@ -110,9 +114,9 @@ class FileGates(StreamJob):
         return parse_lines(stream, self.columns).writeStream.foreachBatch(self._take_batch)
 
     def _take_batch(self, lines: DataFrame, batch_id: int) -> None:
-        self._judge(self._gate.tally(lines), batch_id)
+        self._commit_alerts(self._gate.tally(lines), batch_id)
 
-    def _judge(self, files: DataFrame, batch_id: int) -> None:
+    def _commit_alerts(self, files: DataFrame, batch_id: int) -> None:
         self._alerts.commit(batch_id, self._gate.outcomes(files).where("NOT passed"))
 
 
@@ -134,11 +138,15 @@ class ScatteredFileGates(FileGates):
         return self._alerts.latest()
 
     def drain(self, stream: DataFrame) -> Self:
-        """Process what has arrived by now, and publish a judgement if anything was new."""
+        """Process what has arrived by now, and :meth:`judge` it."""
         super().drain(stream)
-        if batches := self._tallies.numbers():
-            self._judge(self._gate.merge(self._tallies.read(batches)), batches[-1])
+        self.judge()
         return self
 
+    def judge(self) -> None:
+        """Publish the alerts for all lines so far, unless there are no new ones since last time."""
+        if batches := self._tallies.numbers():
+            self._commit_alerts(self._gate.merge(self._tallies.read(batches)), batches[-1])
+
     def _take_batch(self, lines: DataFrame, batch_id: int) -> None:
         self._tallies.commit(batch_id, self._gate.tally(lines))

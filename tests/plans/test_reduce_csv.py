@@ -9,7 +9,7 @@ from itertools import zip_longest
 import pytest
 
 from colsift.plans.comparison import compare_variants
-from colsift.plans.csv_plans import VARIANTS, derive_csv_plans
+from colsift.plans.csv_plans import VARIANTS, profile_csv
 from colsift.plans.reduce import apply_stored_plan, plan_path_for, reduce_csv
 from colsift.sources.csv import CsvInput
 from tests.support.frames import sorted_rows
@@ -43,7 +43,7 @@ def csv_path(tmp_path_factory):
 
 
 def test_each_variant_decides_in_its_own_way(spark, csv_path):
-    plans = derive_csv_plans(CsvInput(spark, csv_path), list(SHORT_HEADED.values()))
+    plans = profile_csv(CsvInput(spark, csv_path), list(SHORT_HEADED.values())).plans
     for name, (_, *outcomes) in FIELDS.items():
         assert [plan[name].outcome for plan in plans] == outcomes, name
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -78,13 +79,14 @@ def test_streamed_scores_equal_batch_scores(spark, tmp_path, folder):
 
 def test_event_gates_count_and_alert_once_per_batch(spark, tmp_path, folder, crash):
     inbox = Inbox(spark, tmp_path, "user_id int, at timestamp_ntz")
-    rules = {"non_null": NonNull(["user_id"]), "row_count": RowCount.above(3)}
+    rules = {"non_null": NonNull(["user_id"]), "row_count": RowCount.above(3), "notify": Mock()}
     job = EventGates(spark, folder, inbox.schema, loader="clicks", event_time="at", **rules)
     march, years_late = datetime(2025, 3, 1, 23, 59), datetime(2020, 1, 1)
     crash(job, inbox.deliver([(None, march), (1, march)]))
     job.drain(inbox.deliver([(2, years_late), (2, march)], [(None, None)]))
     assert job.rows.read().count() == 5
     assert sorted_rows(job.alerts.read(), "batch", "observed") == [(0, 1), (2, 1)]
+    assert job.notify.call_count == 2
     assert sorted_rows(job.daily_totals()) == [
         (date(2020, 1, 1), 1, 0, True, True),
         (date(2025, 3, 1), 3, 1, False, True),
