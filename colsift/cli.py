@@ -16,7 +16,7 @@ from colsift.operators.profile import column_profile
 from colsift.plans.csv_plans import VARIANTS
 from colsift.plans.derive import derive_plan
 from colsift.plans.reduce import apply_stored_plan, reduce_csv, reduce_table
-from colsift.plans.resume import DEFAULT_PARTS, ResumableReduction
+from colsift.plans.resume import ResumableReduction
 from colsift.plans.rules import DEFAULT_RULES, ReductionRules
 from colsift.quality.gates import GateLog, gate
 from colsift.quality.rules import NonNull, RowCount
@@ -142,7 +142,7 @@ def _parser() -> ArgumentParser:
     command(_apply, ["plan", "output"], csv, file_size)
     command(_reduce, ["output"], columns, rules, file_size)
     in_parts = command(_reduce_in_parts, ["output"], rules)
-    in_parts.add_argument("--parts", type=int, default=DEFAULT_PARTS, help="number of parts")
+    in_parts.add_argument("--parts", type=int, help="number of parts (default: by size)")
     from_csv = command(_reduce_csv, ["output"], columns, rules, file_size)
     from_csv.add_argument("--variant", choices=VARIANTS, default="one_shot", help="how to type it")
 

@@ -82,7 +82,7 @@ def reduce_resume_after_stop(
     """
     source = table_path(data_dir, "credit_accounts")
     output = folder or scratch_path(spark, "resumed")
-    ResumableReduction(spark, source, output, n_parts=2).write(max_parts=1)
+    ResumableReduction(spark, source, output).write(max_parts=1)
     reduction = ResumableReduction(spark, source, output).finish()
     filled = reduction.outcomes().join(column_ranges(reduction.data), "column_name", "left")
     n_rows = f"bigint({reduction.data.count()}) AS n_rows"

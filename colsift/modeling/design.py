@@ -12,7 +12,7 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colsift.actions import concurrently
@@ -33,21 +33,31 @@ MAX_LEVELS = 500_000
 
 
 class Indicator(NamedTuple):
-    """A matrix column that is 1 where ``column`` has the value ``level``; None is missing."""
+    """A matrix column that is 1 where ``column`` has the value ``level``; None is missing.
+
+    An ``inverted`` one is 1 everywhere else. ``n_rows`` training rows had the level.
+    """
 
     column: str
     level: str | None
     n_rows: int
+    inverted: bool = False
+
+    @property
+    def name(self) -> str:
+        """The name of the matrix column."""
+        level = "null" if self.level is None else self.level
+        return f"{self.column}_not_{level}" if self.inverted else f"{self.column}_{level}"
 
 
 class Design(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """A fitted pipeline stage that turns batch or streaming rows into a feature vector.
 
     A continuous value that is missing or infinite counts as the training mean. A category value
-    without an indicator sets none. All other columns are left out of the vector.
+    without an indicator equals no level. All other columns are left out of the vector.
 
-    The columns are gathered into two arrays and encoded together. An indexer and an encoder per
-    column would take Spark minutes to plan on a table with a thousand categories.
+    The columns are gathered into two arrays and encoded together, so the plan stays the same
+    handful of operators where an indexer and an encoder per column would make it thousands.
     """
 
     layout = Param(Params._dummy(), "layout", "scales, categories and indicators, as JSON")
@@ -76,36 +86,26 @@ class Design(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def column_names(self) -> list[str]:
         """The names of all matrix columns."""
-        return [scale.column for scale in self.scales()] + [
-            f"{column}_{'null' if level is None else level}"
-            for column, level, _ in self.indicators()
-        ]
+        return [scale.column for scale in self.scales()] + [hot.name for hot in self.indicators()]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scales, categorical, indicators = self.scales(), self.categorical(), self.indicators()
         known_columns(dataset, [*(scale.column for scale in scales), *categorical])
+        tokens = _Tokens(categorical, indicators)
         rows = dataset.selectExpr(
-            "*", f"{_scaled(scales)} AS {SCALED}", f"{_tokens(dataset, categorical)} AS _tokens"
+            "*", f"{_scaled(scales)} AS {SCALED}", f"{tokens.of_row(dataset)} AS _tokens"
         )
-        vectors = {}
+        parts, hot = [], F.array().cast("array<int>")
         if scales or not indicators:
             # Spark ML cannot fit a vector without columns, so an empty design holds one zero.
             numbers = array_to_vector(F.expr(SCALED if scales else "array(0D)"))
-            vectors["_numbers"] = numbers, len(scales) or 1
-        hot = F.array().cast("array<int>")
+            parts.append((numbers, len(scales) or 1))
         if indicators:
-            rows = _vectorizer(categorical, indicators).transform(rows)
-            hot = F.unwrap_udt("_counts")["indices"]
-            vectors["_indicators"] = F.col("_counts"), len(indicators)
-        rows = rows.select(
-            "*",
-            hot.alias(HOT),
-            (len(categorical) - F.size(hot)).alias("n_unseen"),
-            *(part.alias(name, metadata=_width(size)) for name, (part, size) in vectors.items()),
-        ).drop("_tokens", "_counts")
-        assembled = VectorAssembler(inputCols=list(vectors), outputCol=FEATURES).transform(rows)
-        width = _width(sum(size for _, size in vectors.values()))
-        return assembled.drop(*vectors).withMetadata(FEATURES, width)
+            counter = CountVectorizerModel.from_vocabulary(tokens.known(), "_tokens", "_counts")
+            rows, hot = counter.transform(rows), F.unwrap_udt("_counts")["indices"]
+            parts.append((F.col("_counts"), len(indicators)))
+        rows = rows.withColumns({HOT: hot, "n_unseen": F.size("_tokens") - F.size(hot)})
+        return _assembled(rows, parts).drop("_tokens", "_counts")
 
     def _part(self, name: str) -> list:
         return json.loads(self.getOrDefault(self.layout))[name]
@@ -119,11 +119,16 @@ def fit_design(
     standardize: bool = True,
     null_level: bool = True,
     drop_first: bool = False,
+    invert_dominant: bool = False,
 ) -> Design:
     """Learn the scales and levels of a :class:`Design` from ``df``.
 
     Levels are in ascending order, then missing if ``null_level`` is set and it occurs.
     ``drop_first`` leaves out each column's smallest value.
+
+    ``invert_dominant`` inverts the indicator of a level that fills most of its column, so that the
+    matrix of a sparse table stays sparse. To a linear model with a free intercept this is the same
+    input: the weight only changes its sign.
     """
     continuous, categorical = known_columns(df, continuous), known_columns(df, categorical)
     scales, found = concurrently(
@@ -134,14 +139,58 @@ def fit_design(
     if found is None:
         raise ValueError(f"more than {MAX_LEVELS:,} levels; bucket the rare ones first")
 
-    rows = found.to_pylist()
-    levels = (Indicator(row["column_name"], row["level"], row["n_rows"]) for row in rows)
     indicators = []
-    for _, (first, *others) in groupby(levels, key=lambda level: level.column):
-        indicators += others if drop_first and first.level is not None else [first, *others]
+    for column, rows in groupby(found.to_pylist(), key=lambda row: row["column_name"]):
+        counts = {row["level"]: row["n_rows"] for row in rows}
+        half = sum(counts.values()) / 2
+        levels = [
+            Indicator(column, level, n_rows, inverted=invert_dominant and n_rows > half)
+            for level, n_rows in counts.items()
+        ]
+        indicators += levels[1:] if drop_first and levels[0].level is not None else levels
     return Design.of(scales, categorical, indicators)
 
 
+class _Tokens:
+    """Levels as texts that also tell their column, so that one hash table finds every indicator."""
+
+    def __init__(self, categorical: Sequence[str], indicators: Sequence[Indicator]) -> None:
+        self._places = {column: place for place, column in enumerate(categorical)}
+        self._indicators = indicators
+
+    def known(self) -> list[str]:
+        """The token of each indicator, in matrix order."""
+        return [self._token(known.column, known.level) for known in self._indicators]
+
+    def of_row(self, df: DataFrame) -> str:
+        """SQL for the tokens of a row's indicators that are 1, and of its unknown levels."""
+        dtypes = dict(df.dtypes)
+        labels = ", ".join(label_of(column, dtypes[column]) for column in self._places)
+        gaps = self._per_column(dict.fromkeys(self._places))
+        prefixes = self._per_column(dict.fromkeys(self._places, ""))
+        token = f"if(_label IS NULL, {gaps}[_at], {prefixes}[_at] || _label)"
+        tokens = f"transform(cast(array({labels}) AS array<string>), (_label, _at) -> {token})"
+
+        inverted = {known.column: known.level for known in self._indicators if known.inverted}
+        if not inverted:
+            return tokens
+        flipped = """CASE
+            WHEN _token = _inverted THEN array()
+            WHEN _inverted IS NULL THEN array(_token)
+            ELSE array(_token, _inverted) END"""
+        pairs = f"{tokens}, {self._per_column(inverted)}"
+        return f"flatten(zip_with({pairs}, (_token, _inverted) -> {flipped}))"
+
+    def _per_column(self, levels: dict[str, str | None]) -> str:
+        """SQL for the array of each column's token in ``levels``; null for any other column."""
+        tokens = {column: self._token(column, level) for column, level in levels.items()}
+        return constant_array(map(tokens.get, self._places), "string")
+
+    def _token(self, column: str, level: str | None) -> str:
+        place = self._places[column]
+        return f"{place}" if level is None else f"{place}={level}"
+
+
 def _scaled(scales: Sequence[Scale]) -> str:
     if not scales:
         return "cast(array() AS array<double>)"
@@ -152,30 +201,13 @@ def _scaled(scales: Sequence[Scale]) -> str:
     return f"transform(array({values}), (_value, _at) -> {scaled})"
 
 
-def _tokens(df: DataFrame, categorical: Sequence[str]) -> str:
-    """SQL for the :func:`_token` of each of a row's categories."""
-    dtypes = dict(df.dtypes)
-    labels = ", ".join(label_of(column, dtypes[column]) for column in categorical)
-    prefixes, gaps = (
-        constant_array((_token(at, level) for at in range(len(categorical))), "string")
-        for level in ("", None)
-    )
-    token = f"if(_label IS NULL, {gaps}[_at], {prefixes}[_at] || _label)"
-    return f"transform(cast(array({labels}) AS array<string>), (_label, _at) -> {token})"
-
-
-def _token(column_index: int, level: str | None) -> str:
-    """A text that tells a level from every other level of every column."""
-    return f"{column_index}" if level is None else f"{column_index}={level}"
-
-
-def _vectorizer(
-    categorical: Sequence[str], indicators: Sequence[Indicator]
-) -> CountVectorizerModel:
-    """Maps each known token to its indicator by one hash lookup, and skips unknown ones."""
-    index = {column: at for at, column in enumerate(categorical)}
-    vocabulary = [_token(index[column], level) for column, level, _ in indicators]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_counts")
+def _assembled(rows: DataFrame, parts: Sequence[tuple[Column, int]]) -> DataFrame:
+    """``rows`` with the vectors ``parts``, each of a known width, joined into ``FEATURES``."""
+    names = [f"_part_{number}" for number in range(len(parts))]
+    sized = (part.alias(name, metadata=_width(size)) for name, (part, size) in zip(names, parts))
+    assembler = VectorAssembler(inputCols=names, outputCol=FEATURES)
+    assembled = assembler.transform(rows.select("*", *sized)).drop(*names)
+    return assembled.withMetadata(FEATURES, _width(sum(size for _, size in parts)))
 
 
 def _width(n_slots: int) -> dict:

@@ -77,12 +77,18 @@ class LogisticModel:
         return _with_probability(self.pipeline.transform(df)).drop(SCALED, HOT)
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
-        """Each ``weight`` with its ``feature``, its ``level`` and the ``n_rows`` behind it."""
-        numbers = [(scale.column, None, self.report.n_rows) for scale in self.design.scales()]
-        terms = [("intercept", None, self.report.n_rows), *numbers, *self.design.indicators()]
-        weights = [self.regression.intercept, *self.regression.coefficients.toArray().tolist()]
-        rows = ((*term, weight) for term, weight in zip(terms, weights))
-        return local_frame(spark, rows, _WEIGHT_SCHEMA)
+        """Each ``weight`` with its ``feature``, its ``level`` and the ``n_rows`` behind it.
+
+        They are the weights of plain indicators, even where the design inverts one.
+        """
+        scales, n_rows = self.design.scales(), self.report.n_rows
+        intercept, weights = self.regression.intercept, self.regression.coefficients.toArray()
+        rows = [(scale.column, None, n_rows, weight) for scale, weight in zip(scales, weights)]
+        for indicator, weight in zip(self.design.indicators(), weights[len(scales) :]):
+            if indicator.inverted:
+                intercept, weight = intercept + weight, -weight
+            rows.append((indicator.column, indicator.level, indicator.n_rows, weight))
+        return local_frame(spark, [("intercept", None, n_rows, intercept), *rows], _WEIGHT_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store preprocessing, weights and report together, in place of an earlier model."""
@@ -174,7 +180,7 @@ def fit_on_columns(
     keys: Sequence[str] = (),
 ) -> LogisticModel:
     """Fit on standardised ``continuous`` and one-hot ``categorical`` columns of labelled rows."""
-    design = fit_design(labelled(df, target), continuous, categorical)
+    design = fit_design(labelled(df, target), continuous, categorical, invert_dominant=True)
     return fit_logistic(df, target, design, keys=keys)
 
 

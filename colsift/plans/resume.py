@@ -10,10 +10,11 @@ from __future__ import annotations
 import logging
 from bisect import bisect_right
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colsift.frames import aggregate, local_frame
+from colsift.frames import aggregate, estimated_bytes, local_frame
 from colsift.functions.sqltext import literal
 from colsift.plans.derive import derive_plan
 from colsift.plans.plan import ReductionPlan
@@ -24,7 +25,8 @@ from colsift.sources.numbered import NumberedParts
 
 logger = logging.getLogger(__name__)
 
-DEFAULT_PARTS = 16
+# By default a part is this much input for each core, which is what a restart repeats at most.
+PART_BYTES_PER_CORE = 512 * 2**20
 
 _LAYOUT_SCHEMA = "file string, n_rows bigint, n_parts int"
 
@@ -42,12 +44,13 @@ class ResumableReduction:
         source: str,
         output: str,
         rules: ReductionRules = DEFAULT_RULES,
-        n_parts: int = DEFAULT_PARTS,
+        n_parts: int | None = None,
     ) -> None:
-        if n_parts < 1:
+        if n_parts is not None and n_parts < 1:
             raise ValueError("n_parts must be at least 1")
         self.output = output.rstrip("/")
         self._source = spark.read.parquet(source)
+        n_parts = n_parts or self._parts_by_size()
         self._files, self._ends, self.n_parts = self._fixed_layout(n_parts)
 
         plan_path = plan_path_for(output)
@@ -77,6 +80,10 @@ class ResumableReduction:
             raise RuntimeError(f"{self.output} holds {n_written} rows, not {self._ends[-1]}")
         return Reduction(self.plan, data, self.output).logged()
 
+    def _parts_by_size(self) -> int:
+        n_cores = self._source.sparkSession.sparkContext.defaultParallelism
+        return max(ceil(estimated_bytes(self._source) / (n_cores * PART_BYTES_PER_CORE)), 2)
+
     def _fixed_layout(self, n_parts: int) -> tuple[list[str], list[int], int]:
         """The source's files, the row count before each and in all, and the number of parts."""
         spark = self._source.sparkSession

@@ -9,7 +9,7 @@ import pytest
 
 from colsift.modeling import design as design_module
 from colsift.modeling import levels as levels_module
-from colsift.modeling.design import FEATURES, fit_design
+from colsift.modeling.design import FEATURES, HOT, fit_design
 from colsift.modeling.dummies import dummy_matrix
 from colsift.modeling.levels import fit_levels
 from colsift.modeling.scaling import fit_scales, standardize
@@ -100,6 +100,14 @@ def test_a_design_knows_the_levels_of_every_type_again(spark):
     ]
 
 
+def test_a_row_of_dominant_levels_has_no_entries_once_they_are_inverted(spark):
+    training = table(spark, {"sparse string": ["a", None, None, None], "even int": [1, 1, 2, 2]})
+    design = fit_design(training, [], training.columns, invert_dominant=True)
+    assert design.column_names() == ["sparse_a", "sparse_not_null", "even_1", "even_2"]
+    new = table(spark, {"sparse string": [None, "a", "unseen"], "even int": [None, 1, 2]})
+    assert rows(design.transform(new), HOT, "n_unseen") == [([], 1), ([0, 1, 2], 0), ([1, 3], 1)]
+
+
 def test_more_levels_than_a_model_can_hold_are_refused(spark, monkeypatch):
     monkeypatch.setattr(design_module, "MAX_LEVELS", 5)
     with pytest.raises(ValueError, match="bucket the rare ones"):

@@ -15,7 +15,7 @@ def applications(spark, seed, n_rows=400):
     """Made-up applications whose default depends on their debt and their housing."""
     chance = np.random.default_rng(seed)
     debt = chance.normal(size=n_rows).round(2)
-    housing = chance.choice(["own", "rent", "other"], n_rows)
+    housing = chance.choice(["own", "rent", "other"], n_rows, p=[0.6, 0.3, 0.1])
     y = chance.logistic(size=n_rows) < 2 * debt + 2 * (housing == "rent") - 1
     columns = {
         "id int": np.arange(n_rows),
