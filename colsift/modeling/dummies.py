@@ -67,6 +67,9 @@ def dummy_matrix(
 
     Categories may be of any plain type. A missing one sets no indicator unless ``null_level``
     gives it one. A target that does not fit 8 bits becomes null.
+
+    Each category is one join and may have any number of levels. For hundreds of categories with
+    few levels each, use ``fit_design`` with ``drop_first``.
     """
     known_columns(df, [target, *numbers, *carry])
     levels = fit_levels(df, categories, null_level=null_level, drop_first=True)

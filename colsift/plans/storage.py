@@ -12,14 +12,20 @@ from pyspark.sql import DataFrame
 from colsift.frames import aggregate, local_frame
 from colsift.plans.reduce import Reduction
 
+# Each column's sizes count towards itself, its outcome and the total.
+_SCOPES = """stack(3,
+    'column', outcome, column_name,
+    'outcome', outcome, NULL,
+    'total', NULL, NULL) AS (scope, outcome, column_name)"""
+_SIZES = ("bytes_before", "bytes_after", "encoded_before", "encoded_after")
+
 
 def stored_bytes(table: DataFrame) -> DataFrame:
-    """Compressed ``n_bytes`` per column of the Parquet files behind ``table``.
+    """Per column of the Parquet files behind ``table``, its ``compressed`` and ``encoded`` bytes.
 
     Spark cannot query footers, so tasks open them with Arrow; no data page is read. The file
     system must be one that Arrow reaches from the executors (local, HDFS, S3, GCS or Azure).
     """
-    spark = table.sparkSession
     columns = set(table.columns)
 
     # Nested, so that it travels with the tasks and executors need not have this package.
@@ -31,36 +37,34 @@ def stored_bytes(table: DataFrame) -> DataFrame:
                 chunks = [group.column(index) for index in range(group.num_columns)]
                 leaves = [chunk.path_in_schema for chunk in chunks]
                 names = [leaf if leaf in columns else leaf.partition(".")[0] for leaf in leaves]
-                sizes = [chunk.total_compressed_size for chunk in chunks]
-                yield pa.record_batch({"column_name": names, "n_bytes": sizes})
+                yield pa.record_batch(
+                    {
+                        "column_name": names,
+                        "compressed": [chunk.total_compressed_size for chunk in chunks],
+                        "encoded": [chunk.total_uncompressed_size for chunk in chunks],
+                    }
+                )
 
-    files = local_frame(spark, ([uri] for uri in table.inputFiles()), "uri string")
-    chunks = files.mapInArrow(read_footers, "column_name string, n_bytes bigint")
-    return aggregate(chunks, ["column_name"], n_bytes="sum(n_bytes)")
+    files = local_frame(table.sparkSession, zip(table.inputFiles()), "uri string")
+    sizes = files.mapInArrow(read_footers, "column_name string, compressed bigint, encoded bigint")
+    return aggregate(sizes, ["column_name"], compressed="sum(compressed)", encoded="sum(encoded)")
 
 
 def storage_saving(source: DataFrame, reduction: Reduction) -> DataFrame:
     """Stored bytes before and after a reduction, per column, per outcome and in total (``scope``).
 
-    The saving includes the change of codec if ``source`` was compressed in another way.
+    ``bytes_saved`` includes the change of codec if ``source`` was compressed in another way. The
+    ``encoded`` sizes are those before compression, and show the effect of the rules without it.
     """
-    before = stored_bytes(source).withColumnRenamed("n_bytes", "bytes_before")
-    after = stored_bytes(reduction.data).withColumnRenamed("n_bytes", "bytes_after")
-    columns = reduction.outcomes().join(before, "column_name", "left")
-    scopes = columns.join(after, "column_name", "left").selectExpr(
-        """inline(array(
-            named_struct('scope', 'column', 'outcome', outcome, 'column_name', column_name),
-            named_struct('scope', 'outcome', 'outcome', outcome, 'column_name', NULL),
-            named_struct('scope', 'total', 'outcome', NULL, 'column_name', NULL)))""",
-        "bytes_before",
-        "bytes_after",
-    )
+    columns = reduction.outcomes()
+    for stage, table in {"before": source, "after": reduction.data}.items():
+        sizes = stored_bytes(table).toDF("column_name", f"bytes_{stage}", f"encoded_{stage}")
+        columns = columns.join(sizes, "column_name", "left")
     totals = aggregate(
-        scopes,
+        columns.fillna(0).selectExpr(_SCOPES, *_SIZES),
         ["scope", "outcome", "column_name"],
         n_columns="int(count(1))",
-        bytes_before="coalesce(sum(bytes_before), 0)",
-        bytes_after="coalesce(sum(bytes_after), 0)",
+        **{size: f"sum({size})" for size in _SIZES},
     )
     return totals.selectExpr(
         "*",

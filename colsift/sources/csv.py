@@ -23,7 +23,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file of up to this size is one task's work whether or not it can be split.
+# The bounds between which Spark sizes a task's split of the input.
+MIN_SPLIT_BYTES = 4 * 2**20
 SPLIT_BYTES = 128 * 2**20
 
 _FILE = "_metadata.file_path"
@@ -33,7 +34,7 @@ _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 
 
 class CsvInput:
-    """One CSV file, or a folder of them whose paths sort in row order.
+    """One CSV file, or a folder of them with the same header whose paths sort in row order.
 
     Short rows are padded with nulls and surplus fields are ignored, so no row stops a read.
 
@@ -85,7 +86,10 @@ class CsvInput:
         return reader.csv(self.path)
 
     def _may_be_multiline(self) -> bool:
-        if all(size <= SPLIT_BYTES for _, size in self._file_sizes):
+        sizes = [size for _, size in self._file_sizes]
+        per_core = sum(sizes) / self.spark.sparkContext.defaultParallelism
+        if max(sizes, default=0) <= min(max(per_core, MIN_SPLIT_BYTES), SPLIT_BYTES):
+            # No file would be split anyway.
             return True
         lines = self.spark.read.text(self.path).where("""contains(value, '"')""")
         if lines.where(f"value RLIKE {literal(_ENDS_INSIDE_QUOTES)}").isEmpty():

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from colsift.operators import categories
@@ -15,11 +17,19 @@ def test_a_tie_at_the_cut_goes_to_the_smaller_values(spark, top_k):
     assert ranked == list(enumerate(["1499", *values[: top_k - 1]], start=1))
 
 
-def test_kept_values_need_fifty_rows_or_first_place(spark):
+def test_a_ranking_is_cut_before_a_columns_values_meet_in_one_task(spark):
+    counts = categories.text_counts(spark.range(100).selectExpr("string(id) AS x"))
+    assert re.search(r"WindowGroupLimit .*Partial", executed_plan(categories.top_values(counts)))
+
+
+@pytest.mark.parametrize("screened", [False, True])
+def test_kept_values_need_fifty_rows_or_first_place(spark, monkeypatch, screened):
+    monkeypatch.setattr(categories, "is_worth_screening", lambda df: screened)
     columns = {
         "edge string": repeated({"common": 201, "fifty": 50, "rare": 49}),
         "all_rare string": repeated({"b": 7, "a": 7}),
         "too_varied string": repeated({"a": 297, "b": 1, "c": 1, "d": 1}),
+        "unique string": map(str, range(300)),
         "nothing string": [],
     }
     assert sorted_rows(categories.kept_categories(table(spark, columns))) == [

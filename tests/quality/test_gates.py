@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from colsift.jobs.gates import delivery
 from colsift.quality.deliveries import load_gated_files
 from colsift.quality.gates import GateLog, assert_non_null, expect_row_count, gate
 from colsift.quality.rules import NonNull, RowCount
@@ -79,6 +80,14 @@ def test_one_column_name_is_not_taken_for_a_list():
         assert_non_null("user_id")
 
 
+def test_a_single_delivery_is_read_as_text_and_gated(spark, tmp_path, log):
+    (tmp_path / "in.csv").write_text("c1,c2,c3,c4,c5\n" + "1,NA,2,x,y\n" * 9 + "1,,2,x,y\n")
+    with log:
+        assert rows(delivery(spark, f"{tmp_path}/in.csv"))[0] == ("1", "NA", "2", "x", "y")
+    outcomes = sorted_rows(log.results(), "rule", "observed", "passed")
+    assert outcomes == [("non_null", 1, False), ("row_count", 10, True)]
+
+
 def test_each_delivered_file_is_gated_on_its_own(spark, tmp_path, log):
     folder = tmp_path / "drop"
     folder.mkdir()
