@@ -91,9 +91,11 @@ class ColumnPlan:
 
     def _typed(self, dtype: str) -> tuple[str, str]:
         """SQL for the cell's value, and its type, once any text in it has been parsed."""
-        if dtype == "string" and (kind := self.kind or _KINDS_OF_OUTCOMES.get(self.outcome)):
-            return parsed_as(quoted(self.name), kind, self.marks), KIND_TYPES[kind]
-        return quoted(self.name), dtype
+        kind = self.kind or _KINDS_OF_OUTCOMES.get(self.outcome)
+        # A category keeps no missing mark, so its marks end as OTHER without being looked for.
+        if dtype != "string" or kind is None or self.outcome == "category":
+            return quoted(self.name), dtype
+        return parsed_as(quoted(self.name), kind, self.marks), KIND_TYPES[kind]
 
 
 class ReductionPlan:
