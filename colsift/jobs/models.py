@@ -14,6 +14,7 @@ from colsift.jobs.tables import read_table
 from colsift.modeling import logistic
 from colsift.modeling.logistic import LogisticModel
 from colsift.modeling.reduction_effect import loss_around_reduction
+from colsift.modeling.unscaled import fit_on_dummies
 from colsift.sources.folders import scratch_path
 
 SCORECARD_CATEGORIES = ("housing", "channel", "area", "term_months", "has_guarantor")
@@ -40,7 +41,7 @@ def fit_logistic_reduced_dummies(
 ) -> DataFrame:
     """The fitted probability of each training row, from the reduced numbers and dummies."""
     rows = reduced_training_rows(spark, data_dir, folder)
-    model = logistic.fit_on_dummies(
+    model = fit_on_dummies(
         rows, "target", TRAINING_NUMBERS, TRAINING_CATEGORIES, keys=["sample_no"]
     )
     return model.fitted.selectExpr("sample_no", "tinyint(target) AS target", "probability")

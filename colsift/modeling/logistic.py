@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsift.frames import known_columns, local_frame, select_columns
-from colsift.functions.conversions import finite
 from colsift.functions.sqltext import quoted
 from colsift.modeling.design import FEATURES, HOT, SCALED, Design, fit_design
 from colsift.modeling.feature_types import DEFAULT_FEATURE_RULES, FeatureRules, model_features
@@ -199,25 +198,6 @@ def fit_on_inferred_features(
     return fit_on_columns(df, target, *model_features(df, target, rules, approximate), keys=keys)
 
 
-def fit_on_dummies(
-    df: DataFrame,
-    target: str,
-    numbers: Sequence[str],
-    categories: Sequence[str],
-    *,
-    keys: Sequence[str] = (),
-) -> LogisticModel:
-    """Fit on unscaled ``numbers`` and the drop-first dummies of ``categories`` in all of ``df``.
-
-    Only rows whose numbers are all finite as floats are trained on.
-    """
-    design = fit_design(
-        df, numbers, categories, standardize=False, null_level=False, drop_first=True
-    )
-    complete = [f"{finite(f'float({quoted(name)})')} IS NOT NULL" for name in numbers]
-    return fit_logistic(df.where(" AND ".join(complete) or "true"), target, design, keys=keys)
-
-
 def _stored_matrix(
     training: DataFrame, n_rows: int, design: Design, carry: Sequence[str]
 ) -> DataFrame:

@@ -10,7 +10,8 @@ from colsift.actions import concurrently
 from colsift.frames import select_columns, union_all
 from colsift.functions.sqltext import is_in, literal
 from colsift.modeling.feature_types import classify_columns
-from colsift.modeling.logistic import evaluate, fit_on_dummies
+from colsift.modeling.logistic import evaluate
+from colsift.modeling.unscaled import fit_on_dummies
 from colsift.plans.derive import derive_plan
 from colsift.plans.plan import DROP_OUTCOMES
 from colsift.plans.rules import DEFAULT_RULES, NARROWING_RULES, ReductionRules

@@ -109,16 +109,18 @@ def minimiser(matrix: np.ndarray, labels: np.ndarray) -> np.ndarray:
         intercept, *rest = minimiser(np.column_stack([matrix[:, 0], matrix[:, 1:] @ basis]), labels)
         return np.concatenate([[intercept], basis @ rest])
     penalised = np.arange(matrix.shape[1]) > 0
-    weights = np.zeros(matrix.shape[1])
-    for _ in range(200):
-        chances = probabilities(matrix, weights)
-        gradient = matrix.T @ (chances - labels) + penalised * weights
-        hessian = (matrix.T * (chances * (1 - chances))) @ matrix + np.diag(penalised)
+    weights, signs = np.zeros(matrix.shape[1]), 1 - 2 * labels
+    for _ in range(500):
+        misses = np.exp(-np.logaddexp(0, -signs * (matrix @ weights)))
+        gradient = matrix.T @ (signs * misses) + penalised * weights
+        hessian = (matrix.T * (misses * (1 - misses))) @ matrix + np.diag(penalised)
         units = 1 / np.sqrt(np.diag(hessian))
         step = units * np.linalg.solve(hessian * np.outer(units, units), gradient * units)
-        if gradient @ step < 1e-10:
+        # Judged row by row: near an outlier the objective stands still long before the minimum.
+        if np.allclose(matrix @ (weights - step), matrix @ weights, rtol=1e-7, atol=1e-7):
             return weights
-        while objective(matrix, labels, weights - step) > objective(matrix, labels, weights):
+        ceiling = objective(matrix, labels, weights) + 1e-9
+        while objective(matrix, labels, weights - step) > ceiling:
             step /= 2
         weights = weights - step
     raise AssertionError("Newton's method did not converge")
