@@ -1,4 +1,4 @@
-"""Small helpers for making, choosing from and combining DataFrames."""
+"""Small helpers for making, choosing from, combining and sizing DataFrames."""
 
 from __future__ import annotations
 
@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 
 from colsift.functions.sqltext import quoted
 
+# The bounds between which Spark sizes a task's split of the input.
+MIN_SPLIT_BYTES = 4 * 2**20
+SPLIT_BYTES = 128 * 2**20
+
 
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
@@ -79,3 +83,9 @@ def is_columnar(df: DataFrame) -> bool:
     """Whether ``df`` comes from files in which a column can be read without the others."""
     files = [] if df.isStreaming else df._jdf.inputFiles()
     return len(files) > 0 and files[0].endswith((".parquet", ".orc"))
+
+
+def occupies_all_cores(df: DataFrame) -> bool:
+    """Whether ``df`` has the files or the size to give each core a split of its own."""
+    n_cores = df.sparkSession.sparkContext.defaultParallelism
+    return len(df._jdf.inputFiles()) >= n_cores or estimated_bytes(df) >= n_cores * SPLIT_BYTES

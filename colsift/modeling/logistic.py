@@ -14,7 +14,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colsift.frames import known_columns, local_frame, select_columns
+from colsift.frames import known_columns, local_frame, occupies_all_cores, select_columns
 from colsift.functions.sqltext import quoted
 from colsift.modeling.design import FEATURES, HOT, SCALED, Design, fit_design
 from colsift.modeling.feature_types import DEFAULT_FEATURE_RULES, FeatureRules, model_features
@@ -29,7 +29,6 @@ TOLERANCE = 1e-5
 
 # Fewer matrix entries than this are not worth one more task in every iteration.
 _ENTRIES_PER_TASK = 1_000_000
-_SPREAD_UP_TO_WAVES = 8
 
 _LABEL = "_label"
 _PROBABILITIES = "_probabilities"
@@ -209,8 +208,7 @@ def _stored_matrix(
     entries = n_rows * (len(design.scales()) + len(design.categorical()))
     n_tasks = max(ceil(entries / _ENTRIES_PER_TASK), 1)
     n_cores = training.sparkSession.sparkContext.defaultParallelism
-    # A large input has splits for every core as it is.
-    if n_tasks <= _SPREAD_UP_TO_WAVES * n_cores:
+    if n_tasks < n_cores or not occupies_all_cores(training):
         training = training.repartition(min(n_tasks, n_cores))
     return materialized(select_columns(design.transform(training), [*carry, FEATURES]), "matrix")
 

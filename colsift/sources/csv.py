@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from colsift.frames import select_columns
+from colsift.frames import MIN_SPLIT_BYTES, SPLIT_BYTES, select_columns
 from colsift.functions.sqltext import literal
 
 logger = logging.getLogger(__name__)
@@ -23,10 +23,6 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# The bounds between which Spark sizes a task's split of the input.
-MIN_SPLIT_BYTES = 4 * 2**20
-SPLIT_BYTES = 128 * 2**20
-
 _FILE = "_metadata.file_path"
 # Complete fields and then an open one. A quote inside a bare field, as in 5" disk, opens nothing.
 _OPEN_FIELD = '"(?:[^"]++|"")*+'
