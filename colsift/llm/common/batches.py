@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -11,6 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from colsift.llm.common.arrays import list_bounds, run_bounds, unpacked
@@ -54,6 +56,26 @@ def with_computed(
     return map_batches(numbered, run, StructType([*carried, *added]))
 
 
+def map_rows(
+    df: DataFrame, run: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """The tuples that ``run`` makes of the tuples of each partition, for work that is sequential."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def as_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = (row for part in _slices(batches) for row in zip(*part.to_pydict().values()))
+        waiting, size = [], 0
+        for row in run(rows):
+            waiting.append(row)
+            size += sum(map(sys.getsizeof, row))
+            if size >= SLICE_BYTES:
+                yield pa.array(waiting, row_type).flatten()
+                waiting, size = [], 0
+        yield pa.array(waiting, row_type).flatten()
+
+    return map_batches(df, as_columns, schema)
+
+
 def map_batches(
     df: DataFrame,
     run: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],

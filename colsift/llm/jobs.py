@@ -8,13 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colsift.functions.sqltext import literal
+from colsift.functions.sqltext import is_in, literal
 from colsift.jobs.tables import read_table
 from colsift.llm.bpe import WordBpe
+from colsift.llm.common.steps import stored
 from colsift.llm.common.words import SPACE
 from colsift.llm.context_mixing import fit_context_mixing
 from colsift.llm.jaccard_join import similarity_components
+from colsift.llm.mixing import rake, with_tokens_and_topic
+from colsift.llm.neighbours import build_index
+from colsift.llm.quality_outliers import judge_quality
+from colsift.llm.secret_scan import STRONG_PATTERNS, scan_secrets
 from colsift.llm.substring_dedup import remove_repeated_passages
+from colsift.llm.toxicity import fit_toxicity
 from colsift.llm.unigram import unigram_scores
 
 _HELD_OUT = "crc32(string(doc_id)) % 10 = 0"
@@ -32,6 +38,50 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its text statistics and whether it is like others of its language and source."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang", "source"])
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judge_quality(docs).select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its chance and its luck in a draw of half the tokens with flattened shares."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang", "source"])
+    tagged = stored(with_tokens_and_topic(docs).drop("text"), "tagged")
+    return rake(tagged).draw(tagged)
+
+
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its expected severity and whether it is toxic, as learned from the labels."""
+    docs = _texts(spark, data_dir)
+    return fit_toxicity(docs, read_table(spark, data_dir, "labels")).score(docs).drop("text")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts and digest of its strong secrets, and all spans as kind:start:end."""
+
+    def of_kinds(*kinds: str) -> str:
+        return f"filter(secret_spans, span -> {is_in('span.kind', kinds)})"
+
+    def spelled(spans: str) -> str:
+        one = "concat_ws(':', span.kind, string(span.start), string(span.end))"
+        return f"array_join(transform({spans}, span -> {one}), ',')"
+
+    return scan_secrets(_texts(spark, data_dir)).selectExpr(
+        "doc_id",
+        *(f"bigint(size({of_kinds(kind)})) AS n_{kind}" for kind in STRONG_PATTERNS),
+        f"sha2({spelled(of_kinds(*STRONG_PATTERNS))}, 256) AS base_sha256",
+        f"{spelled('secret_spans')} AS spans",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other embeddings, by cosine, of each one whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    return build_index(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of 5-word shingles and its group at a similarity of 0.75."""
     return similarity_components(_texts(spark, data_dir))
