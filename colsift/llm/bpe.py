@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -50,6 +52,7 @@ class WordBpe:
         docs: DataFrame,
         *,
         as_bytes: bool = False,
+        also_decoded: bool = False,
         id_col: str = "doc_id",
         text_col: str = "text",
         max_common_words: int = MAX_COMMON_WORDS,
@@ -58,11 +61,14 @@ class WordBpe:
 
         The ids are those of the whole text, without truncation, padding or added special tokens:
         an array, or with ``as_bytes`` little-endian unsigned 32-bit integers, as trainers map them.
+        ``also_decoded`` adds what :meth:`decode` would, without a second Python worker per task.
 
         Every row is returned, also with a null or repeated id. A null or blank text has no ids.
         Other columns pass through, unless a result column has their name.
         """
-        definition = docs.sparkSession.sparkContext.broadcast(self._definition)
+        context = docs.sparkSession.sparkContext
+        definition = context.broadcast(self._definition)
+        pieces = context.broadcast(self.pieces) if also_decoded else None
 
         def encode_distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             tokenizer = None
@@ -73,11 +79,12 @@ class WordBpe:
         def concatenate(word_ids: pa.ListArray, word_bounds: np.ndarray) -> Columns:
             ids, bounds = word_ids.flatten(), list_bounds(word_ids)[word_bounds]
             cells = packed(ids.to_numpy().astype("<u4"), bounds) if as_bytes else listed(ids, bounds)
-            return np.diff(bounds), cells
+            return np.diff(bounds), cells, *(_join_pieces(pieces, cells) if pieces else ())
 
         words = count_words(docs, text_col)
         encoded = map_batches(words, encode_distinct, "word string, n long, value array<int>")
         schema = f"n_tokens long, ids {'binary' if as_bytes else 'array<int>'}"
+        schema += ", decoded string" * also_decoded
         return WordTable(encoded, max_common_words).join_by_position(
             docs, concatenate, schema, id_col=id_col, text_col=text_col
         )
@@ -89,19 +96,19 @@ class WordBpe:
         the ids lie. Both forms of ids are read. Special tokens are kept, null and unknown ids are
         skipped, and no ids give the empty text.
         """
-        pieces = encoded.sparkSession.sparkContext.broadcast(self.pieces)
-
-        def join_pieces(cells: pa.Array) -> Columns:
-            if pa.types.is_list(cells.type):
-                ids, bounds = cells.flatten().fill_null(-1).to_numpy(), list_bounds(cells)
-            else:
-                ids, bounds = unpacked(cells, "<u4")
-            found = pieces.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(pieces.value))))
-            skipped = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
-            known = listed(found.drop_null(), bounds - np.searchsorted(skipped, bounds))
-            return [pc.binary_join(known, " ")]
-
-        return with_computed(encoded, [column(ids_col)], join_pieces, "decoded string")
+        join = partial(_join_pieces, encoded.sparkSession.sparkContext.broadcast(self.pieces))
+        return with_computed(encoded, [column(ids_col)], join, "decoded string")
+
+
+def _join_pieces(pieces: Broadcast, cells: pa.Array) -> Columns:
+    if pa.types.is_list(cells.type):
+        ids, bounds = cells.flatten().fill_null(-1).to_numpy(), list_bounds(cells)
+    else:
+        ids, bounds = unpacked(cells, "<u4")
+    found = pieces.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(pieces.value))))
+    skipped = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
+    known = listed(found.drop_null(), bounds - np.searchsorted(skipped, bounds))
+    return [pc.binary_join(known, " ")]
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:

@@ -90,6 +90,8 @@ def map_batches(
         for columns in run(batches):
             if len(columns[0]):
                 yield pa.record_batch(list(columns), names)
+        # A worker outlives its task, and should not sit on that task's memory.
+        pa.default_memory_pool().release_unused()
 
     share_library(df.sparkSession)
     return df.mapInArrow(as_batches, schema)

@@ -89,8 +89,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of BPE tokens and the digests of the ids and of their decoding."""
-    bpe = WordBpe()
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), as_bytes=True)).selectExpr(
+    return WordBpe().encode(_texts(spark, data_dir), as_bytes=True, also_decoded=True).selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 

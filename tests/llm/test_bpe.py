@@ -39,9 +39,10 @@ def test_ids_and_decoding_equal_those_of_whole_texts(spark, tokenizer, max_commo
 
 def test_ids_as_bytes(spark, tokenizer):
     bpe = WordBpe()
-    result = bpe.decode(bpe.encode(documents(spark, [(1, "Hello, world")]), as_bytes=True))
+    result = bpe.encode(documents(spark, [(1, "Hello, world")]), as_bytes=True, also_decoded=True)
     ids = struct.pack("<3I", *tokenizer.encode("Hello, world").ids)
     assert collected(result, "ids", "decoded") == [(ids, "hello</w> ,</w> world</w>")]
+    assert bpe.decode(result).collect() == result.collect()
     assert_extras_kept(result)
 
 
