@@ -85,7 +85,9 @@ def summarize_repeats(
 
     def reply(*fields: np.ndarray) -> Columns:
         records = pick(_repeats(Postings(*fields), hot.value))
-        return by_document.pack(records[0], *records)
+        # Side by side, the records of one document differ little and shrink to a few bytes.
+        order = np.argsort(records[0])
+        return by_document.pack(records[0][order], *(field[order] for field in records))
 
     def receive(*fields: np.ndarray) -> Columns:
         names = [f"f{at}" for at in range(len(fields))]

@@ -64,7 +64,8 @@ def similarity_components(
     exact = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(id_of(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     cells = stored(_cells(texts.where("doc_id IS NOT NULL"), shingle_words, exact), "cells")
-    placed = texts.join(aggregate(cells, ["doc_id"], cells="collect_set(cell)"), "doc_id", "left")
+    cells = aggregate(cells, ["doc_id"], cells="collect_set(cell)")
+    placed = texts.join(_hashed(cells), "doc_id", "left")
     schema = "doc_id long, cells array<long>, n_shingles long, digest string, shingles binary"
     sets = stored(map_slices(placed, partial(_describe, shingle_words), schema), "shingle-sets")
     roots = _roots(sets.where("cells IS NOT NULL"), exact).withColumnRenamed("node", "doc_id")
@@ -107,8 +108,9 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _cells(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """``doc_id`` and ``cell``, such that any two linked documents have a cell in common.
 
-    Shingles are ordered by frequency and leader, and all shingles of one leader make one cell.
-    The first shingle that linked sets share is followed, in each, by the rest of their overlap.
+    Shingles are ordered by the magnitude of their frequency and by leader, and all shingles of one
+    leader make one cell. The first shingle that linked sets share is followed, in each, by the
+    rest of their overlap.
     """
 
     def post(ids: pa.Array, contents: pa.Array) -> Postings:
@@ -117,15 +119,16 @@ def _cells(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         return Postings(shingles, np.repeat(ids.to_numpy(), sizes), np.repeat(sizes, sizes))
 
     def pick(repeats: Repeats) -> Columns:
-        return repeats.doc_id, repeats.tag, repeats.frequency, repeats.leader
+        magnitude = np.frexp(repeats.frequency - 1)[1]
+        return repeats.doc_id, repeats.tag, magnitude, repeats.leader
 
-    def early_leaders(doc_id, size, _frequency, leader, n_shingles) -> Columns:
+    def early_leaders(doc_id, size, _magnitude, leader, n_shingles) -> Columns:
         documents, before = run_bounds(doc_id, size), bounds_of(n_shingles)
         from_here_on = np.repeat(before[documents[1:]], np.diff(documents)) - before[:-1]
         early = reaches(from_here_on, from_here_on + size, threshold)
         return doc_id[early], leader[early]
 
-    dtypes = ("i8", "i4", "i8", "i8")
+    dtypes = ("i8", "i4", "i1", "i8")
     return summarize_repeats(texts, post, pick, dtypes, early_leaders, "doc_id long, cell long")
 
 
@@ -147,10 +150,11 @@ def _roots(sets: DataFrame, threshold: Fraction) -> DataFrame:
     copies = sets.join(distinct, "digest").select("doc_id", "first")
     members = distinct.selectExpr("first AS doc_id", "digest", "size", "explode(cells) AS cell")
     shared = aggregate(members, ["cell"], n_parts=_n_parts(), n="count(*)").where("n > 1")
-    members = stored(members.join(shared.drop("n"), "cell"), "cell-members")
+    members = stored(members.join(_hashed(shared.drop("n")), "cell"), "cell-members")
 
     def links(places: DataFrame) -> DataFrame:
-        tiles = places.join(sets.select("doc_id", "digest", "shingles"), ["doc_id", "digest"])
+        shingles = sets.select("doc_id", "digest", "shingles")
+        tiles = shingles.join(_hashed(places), ["doc_id", "digest"])
         ordered = tiles.repartition("cell", "tile").sortWithinPartitions("cell", "tile", "label")
         chosen = ordered.select("cell", "tile", "label", "probes", "shingles")
         return map_batches(chosen, partial(_join_tiles, threshold), "a long, b long")
@@ -163,6 +167,11 @@ def _roots(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return roots if missed.isEmpty() else component_roots(roots.union(missed))
 
 
+def _hashed(narrow: DataFrame) -> DataFrame:
+    """A join side that grows with the corpus: never broadcast, and the wide side is not sorted."""
+    return narrow.hint("shuffle_hash")
+
+
 def _n_parts() -> str:
     return f"ceil(greatest(count(*) / {PART_SETS}, sum(size) / {PART_SHINGLES}))"
 
@@ -181,10 +190,10 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
     labelled = labelled.selectExpr("* EXCEPT (root)", "coalesce(root, doc_id) AS label")
     components = aggregate(labelled, ["cell", "label"], n="count(*)")
     largest = aggregate(components, ["cell"], largest="max(struct(n, label)).label")
-    labelled = stored(labelled.join(largest, "cell"), "split-cells")
+    labelled = stored(labelled.join(_hashed(largest), "cell"), "split-cells")
     outside = "label != largest"
     outer_parts = aggregate(labelled.where(outside), ["cell"], n_outer=_n_parts())
-    grid = labelled.join(outer_parts, "cell")
+    grid = labelled.join(_hashed(outer_parts), "cell")
     indexed = grid.selectExpr(
         "*",
         "pmod(xxhash64(digest), n_parts) AS part",
