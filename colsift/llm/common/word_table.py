@@ -114,8 +114,10 @@ class WordTable:
 
         asked = map_slices(texts, ask, "id long, text long, position long, word string")
         in_order = "sort_array(collect_set(struct(position, value))).value"
-        answers = aggregate(asked.join(self._rare, "word", "left"), ["id", "text"], found=in_order)
-        return answers.selectExpr("struct(id, text)", "found")
+        # A text's words lie in different tasks here, so gathering before the shuffle only adds bytes.
+        answered = asked.join(self._rare, "word", "left").drop("word").repartition("id", "text")
+        answers = aggregate(answered, ["id", "text"], found=in_order)
+        return stored(answers.selectExpr("struct(id, text) AS key", "found"), "rare-words")
 
 
 def _split(texts: pa.Array, lower: bool) -> Words:
