@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """The results of ``actions``, in order. Their jobs overlap and keep the caller's job group."""
+    """The results of ``actions``, in order.
+
+    Their jobs overlap, and they keep the caller's job group and open gate log.
+    """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        runs = [pool.submit(copy_context().run, target) for target in targets]
         return [run.result() for run in runs]

@@ -84,6 +84,7 @@ def _reduce_csv(spark: SparkSession, args: Namespace) -> None:
         columns=args.columns,
         variant=VARIANTS[args.variant].with_rules(**_rule_changes(args)),
         rows_per_file=args.rows_per_file,
+        multiline=args.multiline,
     )
 
 
@@ -136,14 +137,15 @@ def _parser() -> ArgumentParser:
     columns = _option("--columns", nargs="+", help="read only these columns")
     file_size = _option("--rows-per-file", type=int, help="most rows in one output file")
     csv = _option("--csv", action="store_true", help="the input is a header CSV, not Parquet")
+    multiline = _option("--multiline", action="store_true", help="quoted CSV fields span lines")
 
     command(_profile, [], columns)
     command(_plan, ["plan"], columns, rules)
-    command(_apply, ["plan", "output"], csv, file_size)
+    command(_apply, ["plan", "output"], csv, multiline, file_size)
     command(_reduce, ["output"], columns, rules, file_size)
     in_parts = command(_reduce_in_parts, ["output"], rules)
     in_parts.add_argument("--parts", type=int, help="number of parts (default: by size)")
-    from_csv = command(_reduce_csv, ["output"], columns, rules, file_size)
+    from_csv = command(_reduce_csv, ["output"], columns, rules, multiline, file_size)
     from_csv.add_argument("--variant", choices=VARIANTS, default="one_shot", help="how to type it")
 
     features = command(_features, [], columns)
@@ -154,7 +156,7 @@ def _parser() -> ArgumentParser:
     score = command(_score, ["model", "output"])
     score.add_argument("--keys", nargs="+", required=True, help="columns to write with each score")
 
-    checks = command(_gate, ["results"], csv)
+    checks = command(_gate, ["results"], csv, multiline)
     checks.add_argument("--non-null", nargs="+", default=[], help="mandatory columns")
     checks.add_argument("--rows", type=int, help="the exact number of rows")
     checks.add_argument("--more-rows-than", type=int, help="a number that the rows must exceed")
@@ -187,7 +189,9 @@ def _rule_changes(args: Namespace) -> dict[str, object]:
 
 
 def _rows(spark: SparkSession, args: Namespace) -> DataFrame:
-    return CsvInput(spark, args.input).rows() if args.csv else read_parquet(spark, args.input)
+    if args.csv:
+        return CsvInput(spark, args.input, multiline=args.multiline).rows()
+    return read_parquet(spark, args.input)
 
 
 def _show_per_column(report: DataFrame, table: DataFrame) -> None:

@@ -13,8 +13,7 @@ from pyspark.sql.types import StructType
 
 from colsift.functions.sqltext import quoted
 
-# The bounds between which Spark sizes a task's split of the input.
-MIN_SPLIT_BYTES = 4 * 2**20
+# The most input that Spark gives one task by default.
 SPLIT_BYTES = 128 * 2**20
 
 
@@ -81,8 +80,9 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def is_columnar(df: DataFrame) -> bool:
     """Whether ``df`` comes from files in which a column can be read without the others."""
-    files = [] if df.isStreaming else df._jdf.inputFiles()
-    return len(files) > 0 and files[0].endswith((".parquet", ".orc"))
+    source = df._jdf.queryExecution().analyzed().collectLeaves().head()
+    is_file_scan = source.nodeName() == "LogicalRelation" and not df.isStreaming
+    return is_file_scan and source.relation().toString().lower() in ("parquet", "orc")
 
 
 def occupies_all_cores(df: DataFrame) -> bool:

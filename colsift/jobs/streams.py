@@ -70,13 +70,19 @@ def stream_click_gates(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def stream_source_file_alerts(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, complete: bool = True
 ) -> DataFrame:
-    """The null and row-count alerts of the delivered CSV files, one per file and failed rule."""
+    """The null and row-count alerts of the delivered CSV files, one per file and failed rule.
+
+    The lines of a file may arrive in several runs. Pass ``complete=False`` while more are to come,
+    so that they are only tallied and no file is judged in part.
+    """
     folder = folder or scratch_path(spark, "file-gates")
     job = ScatteredFileGates(spark, folder, DELIVERY_COLUMNS, DELIVERY_SIZE)
-    alerts = job.drain(_arriving(spark, data_dir, "source_lines")).alerts()
-    return alerts.selectExpr("loader AS file_name", "rule", "observed", "subject")
+    job.drain(_arriving(spark, data_dir, "source_lines"))
+    if complete:
+        job.close()
+    return job.alerts().selectExpr("loader AS file_name", "rule", "observed", "subject")
 
 
 def stream_running_profile(

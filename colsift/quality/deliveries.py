@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from colsift.quality.gates import GateLog
 from colsift.quality.groups import GroupGate
 from colsift.quality.rules import NonNull, RowCount
-from colsift.sources.lines import parse_lines, parse_rows
+from colsift.sources.lines import parse_lines, parse_rows, read_lines
 from colsift.sources.parquet import materialized
 
 
@@ -27,11 +27,19 @@ def file_gate(columns: Sequence[str], row_count: RowCount) -> GroupGate:
     return GroupGate(["file_name"], NonNull(columns), row_count, counted="shape IS NOT NULL")
 
 
+def load_gated_folder(
+    path: str, columns: Sequence[str], row_count: RowCount, log: GateLog
+) -> GatedFiles:
+    """:func:`load_gated_files` for the header CSV files at ``path``."""
+    lines = materialized(read_lines(log.spark, path), "delivered-lines")
+    return load_gated_files(lines, columns, row_count, log)
+
+
 def load_gated_files(
     lines: DataFrame, columns: Sequence[str], row_count: RowCount, log: GateLog
 ) -> GatedFiles:
-    """Parse ``lines`` into mandatory text ``columns``, and append each file's alerts to the log."""
+    """Parse ``lines`` into mandatory text ``columns``, and give each file's alerts to the log."""
     gate = file_gate(columns, row_count)
     tallies = materialized(gate.tally(parse_lines(lines, columns)), "file-tallies")
-    log.append(gate.outcomes(tallies).where("NOT passed"))
+    log.record_all(gate.outcomes(tallies).where("NOT passed"))
     return GatedFiles(parse_rows(lines, columns), gate.verdicts(tallies).drop("evidence"))

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Sequence
 from contextvars import ContextVar
 from dataclasses import astuple
 from functools import wraps
+from threading import Lock
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ logger = logging.getLogger(__name__)
 
 Loader = Callable[..., DataFrame]
 Notifier = Callable[[Outcome], object]
+TableNotifier = Callable[[DataFrame], object]
 
 RESULT_SCHEMA = f"{OUTCOME_SCHEMA}, application_id string, checked_at timestamp"
 
@@ -41,16 +43,26 @@ _stacks: WeakKeyDictionary[Loader, tuple[Loader, tuple[Rule, ...]]] = WeakKeyDic
 class GateLog:
     """The Parquet table at ``path`` to which gate outcomes are appended.
 
-    Inside its ``with`` block, all gates report to it, and the table is appended to once, when the
-    block ends for whatever reason. ``notify`` is called at once with each alert, to pass it on by
-    mail or chat; if it raises, that is logged and the job goes on.
+    Inside its ``with`` block, all gates report to it. An alert is stored at once and then handed to
+    ``notify``, to pass it on by mail or chat; passed rules are stored when the block ends. Alerts
+    that come as a table, such as those of many files, go to ``notify_all`` as a DataFrame or, without
+    it, to ``notify`` one by one. If a notifier raises, that is logged and the job goes on.
     """
 
-    def __init__(self, spark: SparkSession, path: str, notify: Notifier | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        notify: Notifier | None = None,
+        notify_all: TableNotifier | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.notify = notify
-        self._unwritten: list[Outcome] = []
+        self.notify_all = notify_all
+        self._passed: list[Outcome] = []
+        # Appends to one folder share its staging area, so threads take turns.
+        self._appending = Lock()
 
     def __enter__(self) -> GateLog:
         self._token = _open_log.set(self)
@@ -58,23 +70,22 @@ class GateLog:
 
     def __exit__(self, *_: object) -> None:
         _open_log.reset(self._token)
-        if self._unwritten:
-            rows = map(astuple, self._unwritten)
-            self.append(local_frame(self.spark, rows, OUTCOME_SCHEMA).coalesce(1))
-            self._unwritten.clear()
+        if self._passed:
+            self._append_few(self._passed)
+            self._passed.clear()
 
     def record(self, outcome: Outcome) -> None:
         """Take note of one outcome."""
-        self._unwritten.append(outcome)
-        deliver(outcome, self.notify)
+        if outcome.passed:
+            self._passed.append(outcome)
+        else:
+            self._append_few([outcome])
+            deliver(outcome, self.notify)
 
-    def append(self, outcomes: DataFrame) -> None:
-        """Append a table of outcomes, of any size, stamped with the application and the time."""
-        application = literal(self.spark.sparkContext.applicationId)
-        stamped = outcomes.selectExpr(
-            "*", f"{application} AS application_id", "current_timestamp() AS checked_at"
-        )
-        compact_writer(stamped).mode("append").parquet(self.path)
+    def record_all(self, outcomes: DataFrame) -> None:
+        """Store a table of outcomes, of any size, and pass on the alerts among them."""
+        self._append(outcomes)
+        deliver_all(outcomes.where("NOT passed"), self.notify, self.notify_all)
 
     def results(self) -> DataFrame:
         """Every outcome written so far, passed or failed."""
@@ -86,6 +97,17 @@ class GateLog:
         """The failed :meth:`results`."""
         return self.results().where("NOT passed")
 
+    def _append_few(self, outcomes: Sequence[Outcome]) -> None:
+        self._append(local_frame(self.spark, map(astuple, outcomes), OUTCOME_SCHEMA).coalesce(1))
+
+    def _append(self, outcomes: DataFrame) -> None:
+        application = literal(self.spark.sparkContext.applicationId)
+        stamped = outcomes.selectExpr(
+            "*", f"{application} AS application_id", "current_timestamp() AS checked_at"
+        )
+        with self._appending:
+            compact_writer(stamped).mode("append").parquet(self.path)
+
 
 def gate(df: DataFrame, loader: str, rules: Sequence[Rule]) -> list[Outcome]:
     """Check ``rules`` on ``df``, log the alerts and report to the open :class:`GateLog`, if any."""
@@ -111,6 +133,18 @@ def deliver(outcome: Outcome, notify: Notifier | None) -> None:
             logger.exception("could not deliver the alert %r", outcome.subject)
 
 
+def deliver_all(alerts: DataFrame, notify: Notifier | None, notify_all: TableNotifier | None) -> None:
+    """Hand a table of alerts to ``notify_all``, or else to ``notify``, a partition at a time."""
+    if notify_all:
+        try:
+            notify_all(alerts)
+        except Exception:
+            logger.exception("could not deliver a table of alerts")
+    elif notify:
+        for *facts, evidence in alerts.toLocalIterator():
+            deliver(Outcome(*facts, tuple(evidence)), notify)
+
+
 def gated(*rules: Rule) -> Callable[[Loader], Loader]:
     """Decorator that checks ``rules`` on what a loader returns, and returns it unchanged.
 

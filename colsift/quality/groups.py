@@ -54,14 +54,15 @@ class GroupGate:
         )
         return self.merge(self.counts(df).unionByName(examples, allowMissingColumns=True))
 
-    def merge(self, tallies: DataFrame) -> DataFrame:
-        """Add up several tallies of the same groups."""
+    def merge(self, tallies: DataFrame, **more: str) -> DataFrame:
+        """Add up several tallies of the same groups, with ``more`` aggregates beside them."""
         return aggregate(
             tallies,
             self.by,
             n_rows="sum(n_rows)",
             n_null_rows="sum(n_null_rows)",
             evidence=f"slice(sort_array(flatten(collect_list(evidence))), 1, {EVIDENCE_ROWS})",
+            **more,
         )
 
     def verdicts(self, tallies: DataFrame) -> DataFrame:

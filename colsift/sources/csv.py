@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
-from colsift.frames import MIN_SPLIT_BYTES, SPLIT_BYTES, select_columns
+from colsift.frames import SPLIT_BYTES, aggregate, select_columns
 from colsift.functions.sqltext import literal
 
-logger = logging.getLogger(__name__)
-
 # RFC 4180: quotes are doubled, a backslash is an ordinary character and nothing is trimmed.
 DIALECT = {
     "header": True,
@@ -23,20 +20,22 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_MULTILINE = {"multiLine": True, "unescapedQuoteHandling": "RAISE_ERROR"}
 _FILE = "_metadata.file_path"
-# Complete fields and then an open one. A quote inside a bare field, as in 5" disk, opens nothing.
-_OPEN_FIELD = '"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
+# Once doubled quotes are gone, one at the edge of a field opens or closes it; 5" disk has none.
+_EDGE_QUOTE = r'(?<![^,])"|"(?![^,])'
 
 
 class CsvInput:
     """One CSV file, or a folder of them with the same header whose paths sort in row order.
 
-    Short rows are padded with nulls and surplus fields are ignored, so no row stops a read.
+    A record is one line, whether it ends in LF, CR LF or CR, and a blank line is no record. So any
+    file can be split between tasks, and damage stays in its line: an unclosed quote takes the rest
+    of that line, short rows are padded with nulls and surplus fields are ignored. A file whose
+    header differs from the others' stops the read.
 
-    ``multiline`` says whether quoted fields hold line breaks. Such files cannot be split between
-    tasks, so by default large files are first searched for an unclosed quote; state the answer to
-    save that scan.
+    With ``multiline``, quoted fields may hold line breaks. Each file is then read by one task and
+    must keep to one kind of line end. As a stray quote would swallow rows there, it is an error.
     """
 
     def __init__(
@@ -44,21 +43,22 @@ class CsvInput:
         spark: SparkSession,
         path: str,
         columns: Iterable[str] | None = None,
-        multiline: bool | None = None,
+        multiline: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
         self.columns = None if columns is None else list(columns)
-        self.multiline = self._may_be_multiline() if multiline is None else multiline
+        self.multiline = multiline
+        if multiline:
+            self._require_paired_quotes()
 
     def rows(self) -> DataFrame:
         """All rows; an empty field is null."""
-        return select_columns(self._scan(self.multiline), self.columns)
+        return select_columns(self._scan(self.spark), self.columns)
 
     def head(self, n_rows: int) -> DataFrame:
-        """The first ``n_rows`` rows. Reading stops there, however large the input is."""
-        # Unsplit, a file is read from its start by one task, so a limit takes its first rows.
-        scan = self._scan(whole_files=True)
+        """The first ``n_rows`` of :meth:`rows`. Reading stops there, however large the input is."""
+        scan = self._scan(self._unsplitting)
         wanted = n_rows
         for file, n_in_file in self._leading_row_counts(scan, n_rows):
             if n_in_file >= wanted:
@@ -69,29 +69,39 @@ class CsvInput:
         return select_columns(scan, self.columns)
 
     @cached_property
-    def _header(self) -> StructType:
-        return self.spark.read.options(**DIALECT, multiLine=True).csv(self.path).schema
+    def _unsplitting(self) -> SparkSession:
+        """A copy of the session that reads each file from its start, so a limit takes its head."""
+        session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        session.conf.set("spark.sql.files.maxPartitionBytes", 2**50)
+        session.conf.set("spark.sql.files.openCostInBytes", max(dict(self._file_sizes).values(), default=1))
+        return session
+
+    @cached_property
+    def _header(self) -> tuple[StructType, bool]:
+        """The fields, and whether Spark had to make up names for blank or repeated ones."""
+        names = self._reader(self._unsplitting).csv(self.path, header=False).first() or [None]
+        if all(names) and len({name.lower() for name in names}) == len(names):
+            return StructType([StructField(name, StringType()) for name in names]), False
+        return self._reader(self._unsplitting).csv(self.path).schema, True
 
     @cached_property
     def _file_sizes(self) -> list[tuple[str, int]]:
         listing = self.spark.read.format("binaryFile").load(self.path)
         return sorted(listing.selectExpr(_FILE, "length").collect())
 
-    def _scan(self, whole_files: bool) -> DataFrame:
-        reader = self.spark.read.schema(self._header).options(**DIALECT, multiLine=whole_files)
-        return reader.csv(self.path)
+    def _reader(self, session: SparkSession) -> DataFrameReader:
+        return session.read.options(**DIALECT, **(_MULTILINE if self.multiline else {}))
+
+    def _scan(self, session: SparkSession) -> DataFrame:
+        schema, is_renamed = self._header
+        return self._reader(session).csv(self.path, schema, enforceSchema=is_renamed)
 
-    def _may_be_multiline(self) -> bool:
-        sizes = [size for _, size in self._file_sizes]
-        per_core = sum(sizes) / self.spark.sparkContext.defaultParallelism
-        if max(sizes, default=0) <= min(max(per_core, MIN_SPLIT_BYTES), SPLIT_BYTES):
-            # No file would be split anyway.
-            return True
+    def _require_paired_quotes(self) -> None:
         lines = self.spark.read.text(self.path).where("""contains(value, '"')""")
-        if lines.where(f"value RLIKE {literal(_ENDS_INSIDE_QUOTES)}").isEmpty():
-            return False
-        logger.warning("fields in %s span lines, so each of its files is read unsplit", self.path)
-        return True
+        edges = f"""regexp_count(replace(value, '""'), {literal(_EDGE_QUOTE)})"""
+        quotes = lines.selectExpr(f"{_FILE} AS file", f"{edges} AS n")
+        if unpaired := aggregate(quotes, ["file"], n="sum(n)").where("n % 2 = 1").first():
+            raise ValueError(f"a quote in {unpaired.file} is never closed; read it line by line")
 
     def _leading_row_counts(self, scan: DataFrame, at_most: int) -> Iterator[tuple[str, int]]:
         """Rows per file in path order, counted on demand, small files many at a time."""

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from colsift.frames import aggregate
 from colsift.functions.sqltext import literal, quoted
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
@@ -24,17 +26,31 @@ _IS_ROW = "line_no > 1 AND trim(line) != ''"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a folder of small text files as ``file_name``, ``line_no`` and ``line``."""
-    return split_lines(spark.read.text(path, wholetext=True))
+    """The lines of a folder of text files as ``file_name``, ``line_no`` and ``line``."""
+    return number_lines(located_lines(spark.read, path))
 
 
-def split_lines(whole_files: DataFrame) -> DataFrame:
-    """Number, from 1, the lines of files that were read with ``wholetext``, in batch or stream."""
-    lines = whole_files.selectExpr(
+def located_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """``file_name`` and ``line``, with the offset of the ``split`` of the file that holds it."""
+    return reader.text(path, lineSep="\n").selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        r"posexplode(split(value, '\\r?\\n')) AS (offset, line)",
+        "_metadata.file_block_start AS split",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
-    return lines.selectExpr("file_name", "offset + 1L AS line_no", "line")
+
+
+def number_lines(located: DataFrame) -> DataFrame:
+    """Number :func:`located_lines`, still in the order of reading, from 1 within each file.
+
+    Each split is numbered on its own, so a runaway file is never held or sorted in one place.
+    """
+    in_split = "row_number() OVER (PARTITION BY file_name, split ORDER BY read_order) AS in_split"
+    numbered = located.selectExpr("*", "monotonically_increasing_id() AS read_order")
+    sizes = aggregate(located, ["file_name", "split"], size="count(1)")
+    before = "sum(size) OVER (PARTITION BY file_name ORDER BY split) - size AS before"
+    later_splits = sizes.selectExpr("*", before).where("before > 0")
+    joined = numbered.selectExpr("*", in_split).join(later_splits, ["file_name", "split"], "left")
+    return joined.selectExpr("file_name", "nvl(before, 0) + in_split AS line_no", "line")
 
 
 def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -44,15 +60,16 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     lines, which are no rows. Empty and absent fields are null, as are all fields of a broken line.
     """
     width = len(columns)
+    # As a generator, the parser cannot be copied into the filters that are later put on its fields.
     split = lines.selectExpr(
         "file_name",
         "line_no",
         f"{_IS_ROW} AS is_row",
-        f"""CASE
+        f"""explode_outer(array(CASE
             WHEN NOT ({_IS_ROW}) THEN NULL
             WHEN NOT contains(line, '"') THEN split(line, ',', {width + 1})
             WHEN line RLIKE {_WELL_FORMED} THEN regexp_extract_all(line || ',', {_FIELD_AND_COMMA})
-        END AS fields""",
+        END)) AS fields""",
     )
     values = (_unquoted(f"get(fields, {at})") for at in range(width))
     return split.selectExpr(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from colsift.frames import local_frame
-from colsift.sources.folders import child_names, publish_once
+from colsift.sources.folders import child_names, exists, publish_once
 from colsift.sources.parquet import compact_writer
 
 
@@ -44,9 +45,29 @@ class NumberedParts:
             return self.spark.read.schema(self.schema).parquet(*folders)
         return local_frame(self.spark, [], self.schema)
 
+    def has(self, number: int) -> bool:
+        """Whether part ``number`` is committed."""
+        return exists(self.spark, self._folder(number))
+
+    def last_number(self, before: int | None = None) -> int | None:
+        """The highest committed number, or the highest one below ``before``.
+
+        Parts that are numbered from 0 are taken to have no gaps, as the batches of a stream. Then
+        a few look-ups find the last one, however many there are.
+        """
+        if before is not None and self.has(before - 1):
+            return before - 1
+        if before is not None or not self.has(0):
+            return max((n for n in self.numbers() if before is None or n < before), default=None)
+        end = 1
+        while self.has(end):
+            end *= 2
+        return bisect_left(range(end), True, lo=end // 2, key=lambda n: not self.has(n)) - 1
+
     def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the highest part, or of the highest one below ``before``."""
-        return self.read([n for n in self.numbers() if before is None or n < before][-1:])
+        """The rows of the part with the :meth:`last_number`."""
+        last = self.last_number(before)
+        return self.read([] if last is None else [last])
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{self.counter}={number:010d}"

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from colsift.sources.folders import is_file
-from colsift.sources.lines import split_lines
+from colsift.sources.lines import located_lines
 from colsift.sources.numbered import NumberedParts
 
 
@@ -26,9 +26,8 @@ def arriving_parquet(
 
 
 def arriving_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The numbered lines of the small text files dropped at ``path``; a file is never divided."""
-    reader = spark.readStream.options(**_batch_limit(files_per_batch))
-    return split_lines(reader.text(path, wholetext=True))
+    """The :func:`located_lines` of the files dropped at ``path``; a batch holds whole files."""
+    return located_lines(spark.readStream.options(**_batch_limit(files_per_batch)), path)
 
 
 class StreamJob(ABC):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import astuple
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,16 @@ from pyspark.sql.types import StructType
 from colsift.frames import aggregate, local_frame
 from colsift.functions.sqltext import quoted
 from colsift.quality.deliveries import file_gate
-from colsift.quality.gates import Notifier, deliver, report
+from colsift.quality.gates import Notifier, TableNotifier, deliver, deliver_all, report
 from colsift.quality.rules import OUTCOME_SCHEMA, NonNull, RowCount
-from colsift.sources.lines import parse_lines
+from colsift.sources.lines import number_lines, parse_lines
+from colsift.sources.numbered import NumberedParts
 from colsift.streaming.base import StreamJob
 
 _DAY_SCHEMA = "event_day date, n_rows bigint, n_null_rows bigint"
-_TALLY_SCHEMA = "file_name string, n_rows bigint, n_null_rows bigint, evidence array<string>"
+_OPEN_FILE_SCHEMA = """file_name string, n_rows bigint, n_null_rows bigint, evidence array<string>,
+    n_lines bigint, n_due bigint"""
+_IS_COMPLETE = "coalesce(n_lines >= n_due, false)"
 _SUMS = {"n_rows": "sum(n_rows)", "n_null_rows": "sum(n_null_rows)"}
 
 
@@ -93,60 +97,88 @@ class EventGates(StreamJob):
 
 
 class FileGates(StreamJob):
-    """Raises the null and row-count alerts of each CSV file in a drop folder, once.
+    """Raises the null and row-count alerts of each CSV file in a drop folder, once, on arrival.
 
-    It takes a stream of lines in which every batch holds whole files, as from ``arriving_lines``.
+    It takes the stream of ``arriving_lines``, in which every batch holds whole files. The notifiers
+    are those of :class:`GateLog`; they are called again if a stop makes a batch run twice.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, columns: Sequence[str], row_count: RowCount
+        self,
+        spark: SparkSession,
+        folder: str,
+        columns: Sequence[str],
+        row_count: RowCount,
+        notify: Notifier | None = None,
+        notify_all: TableNotifier | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.columns = columns
+        self.notify = notify
+        self.notify_all = notify_all
         self._gate = file_gate(columns, row_count)
         self._alerts = self._batch_table("alerts", OUTCOME_SCHEMA)
 
     def alerts(self) -> DataFrame:
-        """All alerts so far; ``loader`` is the file's name."""
+        """All alerts so far; ``loader`` is the file's name. None is ever changed or withdrawn."""
         return self._alerts.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return parse_lines(stream, self.columns).writeStream.foreachBatch(self._take_batch)
+        return stream.writeStream.foreachBatch(self._take_batch)
 
     def _take_batch(self, lines: DataFrame, batch_id: int) -> None:
-        self._commit_alerts(self._gate.tally(lines), batch_id)
+        self._judge(self._gate.tally(parse_lines(number_lines(lines), self.columns)), batch_id)
 
-    def _commit_alerts(self, files: DataFrame, batch_id: int) -> None:
-        self._alerts.commit(batch_id, self._gate.outcomes(files).where("NOT passed"))
+    def _judge(self, files: DataFrame, part: int) -> None:
+        self._alerts.commit(part, self._gate.outcomes(files).where("NOT passed"))
+        deliver_all(self._alerts.read([part]), self.notify, self.notify_all)
 
 
 class ScatteredFileGates(FileGates):
-    """:class:`FileGates` for a stream in which a file's lines may lie in any number of batches.
+    """:class:`FileGates` for a stream of numbered lines, in which a file may span many batches.
 
-    Nothing says when such a file is complete. So batches are only tallied, and :meth:`drain`
-    judges each file on all of its lines once everything that was delivered has been read.
+    A file is judged once it is known to be complete. That is in the batch that brings the last of
+    its lines, if the sender adds an end mark: a null ``line`` whose ``line_no`` is the number of
+    lines. Otherwise it is at the next :meth:`close`. Until then a file is only tallied, and the
+    tallies of the open files are all that one batch hands to the next.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, columns: Sequence[str], row_count: RowCount
-    ) -> None:
-        super().__init__(spark, folder, columns, row_count)
-        self._tallies = self._batch_table("tallies", _TALLY_SCHEMA)
+    @cached_property
+    def _open_files(self) -> NumberedParts:
+        return self._batch_table("open_files", _OPEN_FILE_SCHEMA)
 
-    def alerts(self) -> DataFrame:
-        """The alerts of the latest judgement, which covers every file; ``loader`` is its name."""
-        return self._alerts.latest()
+    def provisional_verdicts(self) -> DataFrame:
+        """How the open files would fare if they were complete."""
+        return self._gate.verdicts(self._open_after(self._open_files.last_number()))
 
-    def drain(self, stream: DataFrame) -> Self:
-        """Process what has arrived by now, and :meth:`judge` it."""
-        super().drain(stream)
-        self.judge()
-        return self
+    def close(self) -> Self:
+        """Declare the open files complete and judge them; the stream must not be running.
 
-    def judge(self) -> None:
-        """Publish the alerts for all lines so far, unless there are no new ones since last time."""
-        if batches := self._tallies.numbers():
-            self._commit_alerts(self._gate.merge(self._tallies.read(batches)), batches[-1])
+        Lines that turn up for a file after it was closed do not make it be judged again.
+        """
+        last = self._open_files.last_number()
+        if last is not None and not self._alerts.has(_closing_part(last)):
+            closed = self._open_files.read([part // 2 for part in self._alerts.numbers() if part % 2])
+            files = self._open_after(last).join(closed, "file_name", "left_anti")
+            self._judge(files, _closing_part(last))
+        return self
 
     def _take_batch(self, lines: DataFrame, batch_id: int) -> None:
-        self._tallies.commit(batch_id, self._gate.tally(lines))
+        progress = aggregate(
+            lines, ["file_name"], n_lines="count(line)", n_due="max(if(line IS NULL, line_no, NULL))"
+        )
+        known = self._open_after(self._open_files.last_number(before=batch_id))
+        for news in (self._gate.tally(parse_lines(lines.dropna(), self.columns)), progress):
+            known = known.unionByName(news, allowMissingColumns=True)
+        merged = self._gate.merge(known, n_lines="sum(n_lines)", n_due="max(n_due)")
+        self._open_files.commit(batch_id, merged)
+        self._judge(self._open_files.read([batch_id]).where(_IS_COMPLETE), 2 * batch_id)
+
+    def _open_after(self, batch_id: int | None) -> DataFrame:
+        none_left = batch_id is None or self._alerts.has(_closing_part(batch_id))
+        return self._open_files.read([] if none_left else [batch_id]).where(f"NOT {_IS_COMPLETE}")
+
+
+def _closing_part(batch_id: int) -> int:
+    """Alerts are numbered so that a batch takes an even part, and a close after it the next."""
+    return 2 * batch_id + 1

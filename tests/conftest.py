@@ -39,4 +39,14 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder that holds the lender's sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def small_splits(spark):
+    """Files are cut between tasks every 200 bytes, as a huge one would be every 128 MB."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 200)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -5,12 +5,13 @@ from unittest.mock import Mock
 
 import pytest
 
+from colsift.actions import concurrently
 from colsift.jobs.gates import delivery
-from colsift.quality.deliveries import load_gated_files
+from colsift.quality.deliveries import file_gate, load_gated_folder
 from colsift.quality.gates import GateLog, assert_non_null, expect_row_count, gate
 from colsift.quality.rules import NonNull, RowCount
-from colsift.sources.lines import read_lines
-from tests.support.frames import NAN, rows, sorted_rows, table
+from colsift.sources.lines import LINE_SCHEMA, parse_lines
+from tests.support.frames import NAN, executed_plan, rows, sorted_rows, table
 
 
 @pytest.fixture
@@ -93,7 +94,10 @@ def test_each_delivered_file_is_gated_on_its_own(spark, tmp_path, log):
     folder.mkdir()
     for name, body in {"good": "1,a\n2,b\n", "empty": "", "runaway": "1,\n" * 500}.items():
         (folder / name).write_text(f"c1,c2\n{body}")
-    loaded = load_gated_files(read_lines(spark, str(folder)), ["c1", "c2"], RowCount(2), log)
+    log.notify = Mock()
+    loaded = load_gated_folder(str(folder), ["c1", "c2"], RowCount(2), log)
+    delivered = sorted((call.args[0].subject,) for call in log.notify.call_args_list)
+    assert delivered == sorted_rows(log.alerts(), "subject")
     assert loaded.rows.count() == 502
     n_alerts = dict(rows(loaded.verdicts, "file_name", "n_alerts"))
     assert n_alerts == {"good": 0, "empty": 1, "runaway": 2}
@@ -102,3 +106,19 @@ def test_each_delivered_file_is_gated_on_its_own(spark, tmp_path, log):
         ("runaway", "non_null", 500, 10),
         ("runaway", "row_count", 500, 0),
     ]
+
+
+def test_alerts_of_other_threads_are_stored_at_once_and_delivered(spark, log):
+    log.notify = Mock()
+    loader = expect_row_count(4)(lambda: spark.range(3))
+    with log:
+        concurrently(spark, loader, loader, loader)
+        assert log.alerts().count() == log.notify.call_count == 3
+
+
+def test_a_tally_parses_each_line_once_per_scan(spark, tmp_path):
+    spark.createDataFrame([("a", 2, '"x",')], LINE_SCHEMA).write.parquet(f"{tmp_path}/lines")
+    columns = ["c1", "c2", "c3", "c4", "c5"]
+    parsed = parse_lines(spark.read.parquet(f"{tmp_path}/lines"), columns)
+    plan = executed_plan(file_gate(columns, RowCount(1)).tally(parsed))
+    assert plan.count("regexp_extract_all") == plan.count("FileScan") == 2

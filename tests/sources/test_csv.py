@@ -23,18 +23,50 @@ def test_fields_are_read_verbatim_and_no_row_stops_the_read(spark, tmp_path, mul
     ]
 
 
-@pytest.mark.parametrize(("field", "multiline"), [("one\ntwo", True), ("one, two", False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(
-    spark, tmp_path, monkeypatch, field, multiline
-):
-    monkeypatch.setattr(csv, "SPLIT_BYTES", 4)
-    (tmp_path / "in.csv").write_text(f'a,b\n5" disk,"{field}"\n')
+@pytest.mark.parametrize("is_split", [False, True])
+def test_damaged_lines_read_alike_whole_and_split(spark, tmp_path, request, is_split):
+    if is_split:
+        request.getfixturevalue("small_splits")
+    # Made up for the test: a stray quote, blank lines and every kind of line end.
+    block = '1,"open,\n   \n2,a\r\n\n3,5" disk\r4,"x""y"\n'
+    (tmp_path / "in.csv").write_bytes(("k,v\n" + block * 250).encode())
     source = CsvInput(spark, str(tmp_path))
-    assert source.multiline == multiline
-    assert rows(source.rows()) == [('5" disk', field)]
+    expected = [("1", "open,"), ("2", "a"), ("3", '5" disk'), ("4", 'x"y')] * 250
+    assert sorted_rows(source.rows()) == sorted(expected)
+    assert source.rows().count() == 1000
+    assert rows(source.head(502)) == expected[:502]
+    assert (source.rows().rdd.getNumPartitions() > 1) == is_split
+
+
+def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('a,b\n5" disk,"one\n""two"",\n"\nlast,""\n')
+    source = CsvInput(spark, str(tmp_path), multiline=True)
+    assert rows(source.rows()) == [('5" disk', 'one\n"two",\n'), ("last", None)]
+    assert rows(source.head(1)) == rows(source.rows())[:1]
+
+
+@pytest.mark.parametrize("n_strays", [1, 2])
+def test_a_stray_quote_among_multiline_fields_is_an_error(spark, tmp_path, n_strays):
+    (tmp_path / "in.csv").write_text("k,v\n" + '1,"open\n2,swallowed\n' * n_strays)
+    with pytest.raises(Exception, match="never closed|Unescaped quote"):
+        CsvInput(spark, str(tmp_path), multiline=True).rows().collect()
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_files_with_different_headers_are_refused(spark, tmp_path, multiline):
+    (tmp_path / "1.csv").write_text("k,v\n1,a\n")
+    (tmp_path / "2.csv").write_text("v,k\nb,2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        CsvInput(spark, str(tmp_path), multiline=multiline).rows().collect()
+
+
+def test_blank_and_repeated_names_are_made_unique(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(",a,A\n1,2,3\n")
+    assert CsvInput(spark, str(tmp_path)).rows().first().asDict() == {"_c0": "1", "a1": "2", "A2": "3"}
 
 
 @pytest.mark.parametrize("split_bytes", [1, csv.SPLIT_BYTES])
+@pytest.mark.usefixtures("small_splits")
 def test_the_head_runs_through_the_files_in_path_order(spark, tmp_path, monkeypatch, split_bytes):
     monkeypatch.setattr(csv, "SPLIT_BYTES", split_bytes)
     # The largest file comes last, where Spark's own order would read it first.
@@ -67,6 +99,14 @@ def test_each_line_of_a_delivery_is_parsed_on_its_own(spark, tmp_path):
     ]
 
 
+@pytest.mark.usefixtures("small_splits")
+def test_lines_are_numbered_across_splits(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 501)))
+    expected = [(name, number, str(number)) for name in "ab" for number in range(1, 501)]
+    assert sorted_rows(read_lines(spark, str(tmp_path))) == expected
+
+
 def test_a_very_long_quoted_field_is_parsed_whole(spark, tmp_path):
     (tmp_path / "long.csv").write_text('h\n"' + 'a""' * 100_000 + '"' + ",b" * 100_000)
     parsed = parse_rows(read_lines(spark, str(tmp_path)), ["c1"])

@@ -76,3 +76,14 @@ def test_scratch_space_on_a_cluster_is_the_shared_folder_or_an_error():
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "job")
+
+
+@pytest.mark.parametrize("n_parts", [1, 2, 13, 16])
+def test_the_last_of_consecutive_parts_is_found_without_a_listing(
+    spark, tmp_path, monkeypatch, n_parts
+):
+    for number in range(n_parts):
+        (tmp_path / f"batch_id={number:010d}").mkdir()
+    monkeypatch.delattr(NumberedParts, "numbers")
+    parts = NumberedParts(spark, str(tmp_path), "n int")
+    assert parts.last_number() == parts.last_number(before=n_parts) == n_parts - 1

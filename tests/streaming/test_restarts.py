@@ -57,20 +57,30 @@ def crash(monkeypatch):
     return drain_until_stopped
 
 
+def stop_inside_batch(job, inbox, rows):
+    """Deliver ``rows`` and fail their batch at the last one, when others are already written."""
+    fails = f"assert_true(id != {rows[-1][0]}, 'stopped by the test') IS NULL"
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        job.drain(inbox.deliver(rows).where(fails))
+
+
 def test_a_frozen_plan_appends_each_row_once(spark, tmp_path, folder):
     inbox, plan_path = Inbox(spark, tmp_path, "id int, n bigint"), f"{tmp_path}/plan"
     ReductionPlan([ColumnPlan("n", "tinyint")]).save(spark, plan_path)
+    stop_inside_batch(FrozenPlanStream(spark, folder, plan_path, ["id"]), inbox, [(3, 3), (4, 4)])
     for files in ([[(1, 5)], [(1, 5)]], [[(2, 999)]], []):
         FrozenPlanStream(spark, folder, plan_path, ["id"]).drain(inbox.deliver(*files))
     data = FrozenPlanStream(spark, folder, plan_path).data()
     assert dict(data.dtypes)["n"] == "tinyint"
-    assert sorted_rows(data) == [(1, 5, 0), (1, 5, 0), (2, None, 1)]
+    assert sorted_rows(data) == [(1, 5, 0), (1, 5, 0), (2, None, 1), (3, 3, 0), (4, 4, 0)]
 
 
 def test_streamed_scores_equal_batch_scores(spark, tmp_path, folder):
     model = fit_on_columns(table(spark, {"y int": [0, 1, 1], "x string": "aab"}), "y", [], ["x"])
     model.save(spark, f"{tmp_path}/model")
     inbox = Inbox(spark, tmp_path, "id int, x string")
+    stopped = ScoringStream(spark, folder, f"{tmp_path}/model", ["id"])
+    stop_inside_batch(stopped, inbox, [(4, "a"), (5, "b")])
     for file in ([(1, "a")], [(2, "b"), (3, "unseen")]):
         job = ScoringStream(spark, folder, f"{tmp_path}/model", ["id"]).drain(inbox.deliver(file))
     in_one_batch = model.score(spark.read.parquet(inbox.path)).drop("x")
@@ -108,12 +118,33 @@ def test_each_dropped_file_alerts_once(spark, tmp_path, folder, crash):
 
 
 def test_a_file_scattered_over_batches_and_runs_is_judged_whole(spark, tmp_path, folder, crash):
+    def restarted():
+        return ScatteredFileGates(spark, folder, ["c1"], RowCount(2), notify)
+
+    inbox, notify = Inbox(spark, tmp_path, LINE_SCHEMA), Mock()
+    crash(restarted(), inbox.deliver([("a", 1, "c1"), ("a", 2, "x"), ("b", 2, ",")]))
+    job = restarted().drain(inbox.deliver([("b", 3, '""'), ("b", 1, "c1")]))
+    assert job.alerts().count() == 0
+    assert sorted_rows(job.provisional_verdicts(), "file_name", "n_rows") == [("a", 1), ("b", 2)]
+    restarted().drain(inbox.deliver([("a", 3, "y")])).close().close()
+    restarted().drain(inbox.deliver([("c", 1, "c1"), ("b", 4, ",too late")])).close()
+    every_stored = sorted_rows(spark.read.parquet(f"{folder}/alerts"), "loader", "rule", "observed")
+    assert every_stored == [("b", "non_null", 2), ("c", "row_count", 0)]
+    assert notify.call_count == 2
+
+
+def test_a_running_stream_judges_a_file_when_its_end_mark_is_met(spark, tmp_path, folder):
     inbox = Inbox(spark, tmp_path, LINE_SCHEMA)
     job = ScatteredFileGates(spark, folder, ["c1"], RowCount(2))
-    crash(job, inbox.deliver([("a", 1, "c1"), ("a", 2, "x"), ("b", 2, ",")]))
-    job.drain(inbox.deliver([("b", 3, '""'), ("b", 1, "c1")]))
-    job.drain(inbox.deliver([("a", 3, "y")]))
-    assert sorted_rows(job.alerts(), "loader", "rule", "observed") == [("b", "non_null", 2)]
+    query = job.start(inbox.deliver([("a", 1, "c1"), ("a", 2, None)]), "0 seconds")
+    try:
+        for lines, n_alerts in [([], 0), ([("a", 2, "x")], 1), ([("b", 1, "c1")], 1)]:
+            inbox.deliver(lines)
+            query.processAllAvailable()
+            assert job.alerts().count() == n_alerts
+    finally:
+        query.stop()
+    assert sorted_rows(job.provisional_verdicts(), "file_name") == [("b",)]
 
 
 def test_the_running_profile_widens_with_the_data(spark, tmp_path, folder, crash):
