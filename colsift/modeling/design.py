@@ -28,9 +28,6 @@ FEATURES = "_features"
 SCALED = "_scaled"
 HOT = "_hot"
 
-# Each level is a weight, and Spark ML sends all weights to every task in every iteration.
-MAX_LEVELS = 500_000
-
 
 class Indicator(NamedTuple):
     """A matrix column that is 1 where ``column`` has the value ``level``; None is missing.
@@ -120,6 +117,7 @@ def fit_design(
     null_level: bool = True,
     drop_first: bool = False,
     invert_dominant: bool = False,
+    max_levels: int | None = None,
 ) -> Design:
     """Learn the scales and levels of a :class:`Design` from ``df``.
 
@@ -129,18 +127,21 @@ def fit_design(
     ``invert_dominant`` inverts the indicator of a level that fills most of its column, so that the
     matrix of a sparse table stays sparse. To a linear model with a free intercept this is the same
     input: the weight only changes its sign.
+
+    Each level becomes a weight, and every task holds all weights. Set ``max_levels`` to be refused
+    early when there are more than that.
     """
     continuous, categorical = known_columns(df, continuous), known_columns(df, categorical)
     scales, found = concurrently(
         df.sparkSession,
         lambda: fit_scales(df, continuous) if standardize else [*map(Scale, continuous)],
-        lambda: ordered_levels(level_counts(df, categorical, null_level), MAX_LEVELS),
+        lambda: ordered_levels(level_counts(df, categorical, null_level), max_levels),
     )
     if found is None:
-        raise ValueError(f"more than {MAX_LEVELS:,} levels; bucket the rare ones first")
+        raise ValueError(f"more than {max_levels:,} levels; bucket the rare ones first")
 
     indicators = []
-    for column, rows in groupby(found.to_pylist(), key=lambda row: row["column_name"]):
+    for column, rows in groupby(found, key=lambda row: row["column_name"]):
         counts = {row["level"]: row["n_rows"] for row in rows}
         half = sum(counts.values()) / 2
         levels = [

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from colsift.frames import aggregate, known_columns, select_columns
+from colsift.frames import aggregate, known_columns, local_frame, select_columns
 from colsift.functions.sqltext import count_true, literal, looked_up, quoted
 from colsift.operators.cells import CELL_LABEL, IS_PRESENT, SLOT_TYPES, Cells, label_of
 from colsift.operators.estimates import heavy_hitters
@@ -21,6 +21,7 @@ LOCAL_LEVELS = 10_000
 BROADCAST_BYTES = 16 * 2**20
 
 _LEVEL_ORDER = ["position", "is_missing", *SLOT_TYPES]
+_RANKED_SCHEMA = "column_name string, level string, n_rows bigint, rank bigint"
 _ENTRY_OVERHEAD_BYTES = 96
 
 
@@ -90,8 +91,8 @@ def fit_levels(
     names = known_columns(df, columns)
     counts = level_counts(df, names, null_level)
     if (few := ordered_levels(counts, LOCAL_LEVELS)) is not None:
-        ranks = pa.array(range(few.num_rows), pa.int64())
-        ranked = df.sparkSession.createDataFrame(few.append_column("rank", ranks))
+        numbered = ((row.column_name, row.level, row.n_rows, at) for at, row in enumerate(few))
+        ranked = local_frame(df.sparkSession, numbered, _RANKED_SCHEMA)
     else:
         ranked, _ = number_rows(counts, _LEVEL_ORDER)
 
@@ -136,10 +137,13 @@ def level_counts(df: DataFrame, columns: Sequence[str], null_level: bool) -> Dat
     )
 
 
-def ordered_levels(counts: DataFrame, at_most: int) -> pa.Table | None:
+def ordered_levels(counts: DataFrame, at_most: int | None) -> list[Row] | None:
     """All of :func:`level_counts` in slot order, or None if there are more than ``at_most``."""
-    levels = counts.orderBy(*_LEVEL_ORDER).limit(at_most + 1).toArrow()
-    return levels if levels.num_rows <= at_most else None
+    # Unlike an ordered limit, this stops asking partitions as soon as it has too many.
+    levels = counts.collect() if at_most is None else counts.take(at_most + 1)
+    if at_most is not None and len(levels) > at_most:
+        return None
+    return sorted(levels, key=itemgetter(*_LEVEL_ORDER))
 
 
 def _join_key(label: str) -> str:

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from math import ceil
+from typing import Literal
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colsift.frames import known_columns, local_frame, occupies_all_cores, select_columns
 from colsift.functions.sqltext import quoted
+from colsift.modeling import newton
 from colsift.modeling.design import FEATURES, HOT, SCALED, Design, fit_design
 from colsift.modeling.feature_types import DEFAULT_FEATURE_RULES, FeatureRules, model_features
 from colsift.sources.folders import publish_replacing
@@ -26,6 +31,8 @@ logger = logging.getLogger(__name__)
 MAX_ITERATIONS = 1_000
 # A fit ends when the gradient is this small against the mean loss.
 TOLERANCE = 1e-5
+# It has converged if no weight's gradient per row is then above this.
+FLAT_GRADIENT = 5e-4
 
 # Fewer matrix entries than this are not worth one more task in every iteration.
 _ENTRIES_PER_TASK = 1_000_000
@@ -135,37 +142,33 @@ def fit_logistic(
     keys: Sequence[str] = (),
     penalty: float = 1.0,
     max_iterations: int = MAX_ITERATIONS,
+    solver: Literal["lbfgs", "newton"] = "lbfgs",
 ) -> LogisticModel:
     """Fit the :func:`labelled` rows of ``df``, encoded by ``design``; ``keys`` identify them.
 
     The objective is the summed log loss plus ``penalty`` times half the sum of squared weights;
-    the intercept is not penalised. Without any such row all weights are zero, and the fit is
-    reported as not converged.
+    the intercept is not penalised. Spark ML's ``lbfgs`` suits standardised numbers, and ``newton``
+    any. Convergence is measured on the result, not taken from the solver's having stopped. Without
+    any labelled row all weights are zero, and the fit is reported as not converged.
     """
     training = labelled(df, target)
     n_rows = training.count()
-    matrix = _stored_matrix(training, n_rows, design, [*keys, target])
-    estimator = LogisticRegression(
-        featuresCol=FEATURES,
-        labelCol=_LABEL,
-        probabilityCol=_PROBABILITIES,
-        rawPredictionCol="",
-        predictionCol="",
-        # Spark penalises the mean loss, and by default the weights of rescaled features.
-        regParam=penalty / max(n_rows, 1),
-        standardization=False,
-        family="binomial",
-        maxIter=max_iterations,
-        tol=TOLERANCE,
-    )
-    examples = matrix.selectExpr(FEATURES, f"{_label(target)} AS {_LABEL}")
-    regression = estimator.fit(examples if n_rows else _neutral_examples(df.sparkSession, design))
-
-    iterations = regression.summary.totalIterations
-    report = FitReport(n_rows, iterations, converged=n_rows > 0 and iterations < max_iterations)
+    parts = [SCALED, HOT] if solver == "newton" else []
+    matrix = _stored_matrix(training, n_rows, design, [*keys, target, *parts])
+    examples = matrix.selectExpr(f"{_label(target)} AS {_LABEL}", *(parts or [FEATURES]))
+    width = len(design.column_names()) or 1
+    if not n_rows:
+        solution = newton.Solution(np.zeros(1 + width), 0, False)
+    elif solver == "newton":
+        solution = newton.minimise(examples, width, penalty, max_iterations)
+    else:
+        solution = _by_lbfgs(examples, n_rows, penalty, max_iterations)
+
+    report = FitReport(n_rows, solution.iterations, solution.converged)
     level = logging.INFO if report.converged else logging.WARNING
     logger.log(level, "fitted %s: %s", target, report)
-    fitted = _with_probability(regression.transform(matrix))
+    regression = _regression_with(solution.weights)
+    fitted = _with_probability(regression.transform(matrix)).drop(*parts)
     return LogisticModel(PipelineModel([design, regression]), report, fitted)
 
 
@@ -213,10 +216,41 @@ def _stored_matrix(
     return materialized(select_columns(design.transform(training), [*carry, FEATURES]), "matrix")
 
 
-def _neutral_examples(spark: SparkSession, design: Design) -> DataFrame:
-    """Two rows that say nothing for or against any weight; the solver cannot do without rows."""
-    zeros = Vectors.sparse(len(design.column_names()) or 1, {})
-    return spark.createDataFrame([(zeros, 0.0), (zeros, 1.0)], [FEATURES, _LABEL])
+def _by_lbfgs(examples: DataFrame, n_rows: int, penalty: float, limit: int) -> newton.Solution:
+    """Spark ML's solution, which has converged if the gradient there is flat in every column."""
+    regression = LogisticRegression(
+        featuresCol=FEATURES,
+        labelCol=_LABEL,
+        # Spark penalises the mean loss, and by default the weights of rescaled features.
+        regParam=penalty / n_rows,
+        standardization=False,
+        family="binomial",
+        maxIter=limit,
+        tol=TOLERANCE,
+    ).fit(examples)
+    weights = np.r_[regression.intercept, regression.coefficients.toArray()]
+    miss = F.abs(vector_to_array(F.col(_PROBABILITIES))[1] - F.col(_LABEL))
+    missed = _regression_with(weights).transform(examples).withColumn("miss", miss)
+    weighted = Summarizer.sum(F.col(FEATURES), F.col("miss"))
+    sums = missed.where("miss > 0").groupBy(_LABEL).agg(F.sum("miss"), weighted)
+    gradient = penalty * np.r_[0, weights[1:]]
+    for label, misses, pulls in sums.collect():
+        gradient += (1 - 2 * label) * np.r_[misses, pulls.toArray()]
+    is_flat = bool(np.abs(gradient).max() <= FLAT_GRADIENT * n_rows)
+    return newton.Solution(weights, regression.summary.totalIterations, is_flat)
+
+
+def _regression_with(weights: np.ndarray) -> LogisticRegressionModel:
+    """The pipeline stage for an intercept and weights that are already known."""
+    stage = LogisticRegressionModel._create_from_java_class(
+        "org.apache.spark.ml.classification.LogisticRegressionModel",
+        f"logistic_{uuid.uuid4().hex[:12]}",
+        Vectors.dense(weights[1:]),
+        float(weights[0]),
+    )
+    stage._resetUid(stage._java_obj.uid())
+    stage.setFeaturesCol(FEATURES).setProbabilityCol(_PROBABILITIES)
+    return stage.setRawPredictionCol("").setPredictionCol("")
 
 
 def _with_probability(predicted: DataFrame) -> DataFrame:

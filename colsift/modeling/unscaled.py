@@ -1,32 +1,16 @@
-"""Logistic regression on numbers as they are, beside drop-first dummies.
-
-A single sentinel such as 999999 dominates its column's deviation, by which the solver measures its
-steps, and stalls it far from the minimum. So rows with such numbers wait outside the fit. Those
-that the fitted model gets right with certainty add neither loss nor gradient; any others join the
-fit, which is then repeated. The result is the minimum over all rows.
-"""
+"""Logistic regression on numbers as they are, beside drop-first dummies."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from colsift.actions import concurrently
 from colsift.frames import select_columns
 from colsift.functions.conversions import finite
-from colsift.functions.sqltext import literal, quoted
+from colsift.functions.sqltext import quoted
 from colsift.modeling.design import fit_design
-from colsift.modeling.logistic import LogisticModel, fit_logistic, labelled
-from colsift.operators.cells import Cells
-from colsift.sources.parquet import materialized
-
-# A number is far out beyond this many widths of the range that holds 90% of its column.
-FAR_OUT_WIDTHS = 1_000
-# A probability this close to its label cannot be told from it.
-_CERTAINTY = 1e-15
+from colsift.modeling.logistic import MAX_ITERATIONS, LogisticModel, fit_logistic, labelled
 
 
 def fit_on_dummies(
@@ -36,58 +20,19 @@ def fit_on_dummies(
     categories: Sequence[str],
     *,
     keys: Sequence[str] = (),
+    max_iterations: int = MAX_ITERATIONS,
 ) -> LogisticModel:
     """Fit on unscaled ``numbers`` and the drop-first dummies of ``categories`` in all of ``df``.
 
-    Only rows whose numbers are all finite as floats are trained on; ``keys`` identify them.
+    Only rows whose numbers are all finite as floats are trained on; ``keys`` identify them. The
+    solver is Newton's, which sentinel values cannot stall.
     """
     complete = [f"{finite(f'float({quoted(name)})')} IS NOT NULL" for name in numbers]
     used = select_columns(df, [*keys, target, *numbers, *categories])
     training = labelled(used, target).where(" AND ".join(complete) or "true")
-    design, is_far_out = concurrently(
-        df.sparkSession,
-        lambda: fit_design(
-            df, numbers, categories, standardize=False, null_level=False, drop_first=True
-        ),
-        lambda: _far_out_condition(training, numbers),
-    )
-    fit = partial(fit_logistic, target=target, design=design, keys=keys)
-    return _fit_in_stages(fit, training, target, is_far_out) if is_far_out else fit(training)
-
-
-def _far_out_condition(training: DataFrame, numbers: Sequence[str]) -> str | None:
-    """SQL for whether a row has a far-out number; None if no row has."""
-    doubles = training.selectExpr(*(f"double({quoted(n)}) AS {quoted(n)}" for n in numbers))
-    ranges = Cells(doubles).stats(
-        smallest="min(real)",
-        largest="max(real)",
-        middle="approx_percentile(real, array(0.05, 0.95), 1000)",
+    design = fit_design(
+        df, numbers, categories, standardize=False, null_level=False, drop_first=True
     )
-    tests = []
-    for column in ranges.where("middle[0] < middle[1]").collect():
-        reach = FAR_OUT_WIDTHS * (column.middle[1] - column.middle[0])
-        low, high = column.middle[0] - reach, column.middle[1] + reach
-        if column.smallest < low or column.largest > high:
-            value = quoted(column.column_name)
-            tests.append(f"{value} < {literal(low)} OR {value} > {literal(high)}")
-    return " OR ".join(tests) or None
-
-
-def _fit_in_stages(
-    fit: Callable[[DataFrame], LogisticModel], training: DataFrame, target: str, is_far_out: str
-) -> LogisticModel:
-    is_certain = f"abs(probability - double({quoted(target)})) < {literal(_CERTAINTY)}"
-    joined, waiting = training.where(f"NOT ({is_far_out})"), training.where(is_far_out)
-    while True:
-        model = fit(joined)
-        scored = materialized(model.score(waiting), "far-out-rows")
-        doubtful = select_columns(scored.where(f"NOT {is_certain}"), training.columns)
-        if doubtful.isEmpty():
-            break
-        joined = joined.unionByName(doubtful)
-        waiting = select_columns(scored.where(is_certain), training.columns)
-    return replace(
-        model,
-        report=replace(model.report, n_rows=model.report.n_rows + scored.count()),
-        fitted=model.fitted.unionByName(select_columns(scored, model.fitted.columns)),
+    return fit_logistic(
+        training, target, design, keys=keys, max_iterations=max_iterations, solver="newton"
     )

@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from colsift.modeling import newton
 from colsift.modeling.unscaled import fit_on_dummies
 from tests.support import models
 from tests.support.frames import table
@@ -30,4 +31,29 @@ def test_sentinel_values_do_not_stall_the_fit(spark, sentinels, free_columns):
     expected = [*models.probabilities(ordinary, models.minimiser(ordinary, labels)), *y[N_ROWS:]]
     fitted = model.fitted.toArrow().sort_by("id")["probability"].to_pylist()
     assert fitted == pytest.approx(expected, abs=1e-3)
-    assert model.report.n_rows == len(y)
+    assert (model.report.n_rows, model.report.converged) == (len(y), True)
+
+
+@pytest.mark.parametrize("dense_columns", [3, newton.DENSE_COLUMNS])
+def test_sentinels_in_an_amount_that_is_nearly_always_zero(spark, monkeypatch, dense_columns):
+    monkeypatch.setattr(newton, "DENSE_COLUMNS", dense_columns)
+    chance = np.random.default_rng(6)
+    amount = np.where(chance.random(3000) < 0.97, 0, chance.uniform(1, 3, 3000))
+    kind = chance.choice(["a", "b", "c", None], 3000)
+    y = 1 * (chance.logistic(size=3000) < 1.5 * amount + (kind == "c") - 2)
+    amount[:2], y[:2] = 999_999_999, 1
+    columns = {"id int": np.arange(3000), "amount double": amount, "kind string": kind, "y int": y}
+    df = table(spark, {name: values.tolist() for name, values in columns.items()})
+
+    model = fit_on_dummies(df, "y", ["amount"], ["kind"], keys=["id"])
+
+    matrix = np.column_stack([np.ones(3000), amount, kind == "b", kind == "c"])
+    expected = models.probabilities(matrix, models.minimiser(matrix[2:], y[2:]))
+    fitted = model.fitted.toArrow().sort_by("id")["probability"].to_pylist()
+    assert fitted == pytest.approx(expected, abs=1e-5)
+    assert model.report.converged
+
+
+def test_a_fit_that_is_stopped_on_the_way_says_so(spark):
+    df = table(spark, {"x double": [1.0, 2.0, 3.0, 1e9], "y int": [0, 1, 0, 1]})
+    assert not fit_on_dummies(df, "y", ["x"], [], max_iterations=2).report.converged
