@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from colsift.frames import evaluated, select_columns
+from colsift.frames import evaluated, select_columns, union_all
 from colsift.functions.conversions import DATETIME_TYPES, FLOATING_TYPES, INTEGER_BITS
 from colsift.functions.sqltext import is_in, literal
 from colsift.operators.cells import has_cells
-from colsift.operators.estimates import DISTINCT_TOLERANCE, EXACT_UP_TO, approx_distinct
+from colsift.operators.estimates import (
+    DISTINCT_TOLERANCE,
+    EXACT_UP_TO,
+    approx_distinct,
+    is_worth_screening,
+)
 from colsift.operators.profile import column_profile
 
 # Words that mark a column as an identifier. An underscore joins words, so user_id has none.
@@ -83,7 +90,7 @@ def model_features(
     and are not even read.
     """
     candidates = [n for n, dtype in df.dtypes if dtype not in DATETIME_TYPES and not is_id_name(n)]
-    classified = classify_columns(select_columns(df, candidates), target, rules, approximate)
+    classified = column_kinds(select_columns(df, candidates), target, rules, approximate)
     lists = _names_per_list(classified)
     return lists["continuous"], lists["categorical"]
 
@@ -100,38 +107,42 @@ def classify_columns(
     The row also holds the counts, the three tests for a useless column (``by_name``,
     ``by_uniqueness`` and ``is_constant``) and the ``reason`` that they amount to.
 
-    With ``approximate``, distinct values are sketched instead of shuffled.
+    With ``approximate``, distinct values are sketched instead of shuffled, and only columns whose
+    estimate is too near a threshold are counted. So the kinds are the exact ones either way.
     """
     features = {name: dtype for name, dtype in df.dtypes if name != target}
-    if approximate:
-        # Within the sketch's error of all-different counts as all-different, so no key is missed.
-        all_different = f"greatest({EXACT_UP_TO}, n_present * {1 - DISTINCT_TOLERANCE})"
-        n_unique = f"if(distinct_estimate > {all_different}, n_present, distinct_estimate)"
-        profile = approx_distinct(df, features)
-    else:
-        n_unique = "n_distinct"
-        profile = column_profile(df, features)
-
     opaque = is_in("column_name", (name for name in features if not has_cells(features[name])))
-    counts = profile.selectExpr(
-        "column_name",
-        "dtype",
-        f"if({opaque}, NULL, n_present) AS n_present",
-        f"if({opaque}, NULL, {n_unique}) AS n_unique",
-    )
-    tested = counts.selectExpr(
-        "*",
-        "try_divide(n_unique, n_present) AS pct_unique",
-        f"{is_in('column_name', filter(is_id_name, features))} AS by_name",
-        f"n_present > 0 AND n_unique >= {literal(rules.id_min_ratio)} * n_present AS by_uniqueness",
-        "n_unique <= 1 AS is_constant",
-    )
-    reason = f"""CASE
-        WHEN is_constant AND {rules.drop_constant} THEN 'constant'
-        WHEN by_name OR by_uniqueness THEN 'id-like'
-        WHEN is_constant THEN 'constant'
-        ELSE '' END"""
-    return tested.selectExpr("*", f"{_kind(rules)} AS suggested_kind", f"{reason} AS reason")
+
+    def classified(profile: DataFrame, n_unique: str) -> DataFrame:
+        counts = profile.selectExpr(
+            "column_name",
+            "dtype",
+            f"if({opaque}, NULL, n_present) AS n_present",
+            f"if({opaque}, NULL, {n_unique}) AS n_unique",
+        )
+        return _with_kinds(counts, features, rules)
+
+    if not approximate:
+        return classified(column_profile(df, features), "n_distinct")
+    sketched = evaluated(approx_distinct(df, features))
+    error = f"if(distinct_estimate <= {EXACT_UP_TO}, 0, distinct_estimate * {DISTINCT_TOLERANCE})"
+    ends = union_all(classified(sketched, f"distinct_estimate {sign} {error}") for sign in "-+")
+    verdicts = set(ends.select("column_name", "suggested_kind", "reason").collect())
+    borderline = [name for name, n in Counter(name for name, *_ in verdicts).items() if n > 1]
+    clear = sketched.where(f"NOT {is_in('column_name', borderline)}")
+    recounted = [classified(column_profile(df, borderline), "n_distinct")] if borderline else []
+    return union_all([classified(clear, "distinct_estimate"), *recounted])
+
+
+def column_kinds(
+    df: DataFrame,
+    target: str | None = None,
+    rules: FeatureRules = DEFAULT_FEATURE_RULES,
+    approximate: bool = False,
+) -> DataFrame:
+    """:func:`classify_columns` without the counts, which lets a large table be sketched first."""
+    classified = classify_columns(df, target, rules, approximate or is_worth_screening(df))
+    return classified.select("column_name", "suggested_kind", "reason")
 
 
 def feature_summary(classified: DataFrame) -> DataFrame:
@@ -166,6 +177,22 @@ def _names_per_list(classified: DataFrame) -> dict[str, list[str]]:
     return {name: sorted(row.column_name for row in rows if row[name]) for name in _LISTS}
 
 
+def _with_kinds(counts: DataFrame, features: Iterable[str], rules: FeatureRules) -> DataFrame:
+    tested = counts.selectExpr(
+        "*",
+        "try_divide(n_unique, n_present) AS pct_unique",
+        f"{is_in('column_name', filter(is_id_name, features))} AS by_name",
+        f"n_present > 0 AND n_unique >= {literal(rules.id_min_ratio)} * n_present AS by_uniqueness",
+        "n_unique <= 1 AS is_constant",
+    )
+    reason = f"""CASE
+        WHEN is_constant AND {rules.drop_constant} THEN 'constant'
+        WHEN by_name OR by_uniqueness THEN 'id-like'
+        WHEN is_constant THEN 'constant'
+        ELSE '' END"""
+    return tested.selectExpr("*", f"{_kind(rules)} AS suggested_kind", f"{reason} AS reason")
+
+
 def _kind(rules: FeatureRules) -> str:
     numeric = f"({is_in('dtype', [*INTEGER_BITS, *FLOATING_TYPES])} OR dtype LIKE 'decimal%')"
     return f"""CASE

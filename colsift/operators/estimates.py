@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from math import ceil, log
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from colsift.frames import aggregate, estimated_bytes, known_columns
 from colsift.functions.sqltext import quoted
 from colsift.operators.cells import COLUMNS_PER_SCAN, SLOT_TYPES, Cells, label_of
-from colsift.operators.profile import column_profile
 
 # HyperLogLog with 2^14 registers: 16 KiB per column and a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -32,17 +31,15 @@ _SKETCH_ERROR = 3.5
 # Sketches are merged in two stages, so that no task receives one from every split of the input.
 _SPLITS_PER_MERGE = 1_000
 
-# The chance per column that a sampled share misses its tolerance.
-_SAMPLE_RISK = 1e-9
+_CELL_HASH = f"xxhash64({', '.join(SLOT_TYPES)})"
 
 
 def approx_distinct(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Per column, the exact ``n_present`` and a ``distinct_estimate``. No value is shuffled."""
     # A task that builds more than 128 sketches at once falls back to sorting its cells.
     cells = Cells(df, columns, columns_per_scan=COLUMNS_PER_SCAN)
-    hashed = f"xxhash64({', '.join(SLOT_TYPES)})"
     estimated = aggregate(
-        _partial_sketches(cells, f"hll_sketch_agg({hashed}, {_REGISTER_BITS})"),
+        _partial_sketches(cells, f"hll_sketch_agg({_CELL_HASH}, {_REGISTER_BITS})"),
         ["column_id"],
         n_present="sum(cnt)",
         estimate="least(hll_sketch_estimate(hll_union_agg(sketch)), sum(cnt))",
@@ -99,21 +96,28 @@ def heavy_hitters(
     return frequent.selectExpr("column_name", "text AS value", "n_present", "cnt")
 
 
-def drop_screen(df: DataFrame, tolerance: float = 0.02, seed: int = 0) -> DataFrame:
+def drop_screen(df: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """Per column, the shares of all rows that are missing and that hold the commonest value.
 
-    Both are within ``tolerance`` of the truth. Rows are drawn uniformly from the whole table, so
-    its order does not matter, and as many as the Dvoretzky-Kiefer-Wolfowitz inequality asks for:
-    about 107,000 at the default, whatever the table's size. A smaller table is counted exactly.
+    Every row is read and no value is shuffled. The first share is exact. The second comes from a
+    frequent-items sketch, which is within ``tolerance`` of the truth for any size and row order.
     """
+    # A sketch may leave out a value whose count is below twice its error.
+    tracked = ceil(2 * _SKETCH_ERROR / tolerance)
+    cells = Cells(df, columns_per_scan=COLUMNS_PER_SCAN)
+    commonest = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), 1)"
+    sketched = aggregate(
+        _partial_sketches(cells, f"approx_top_k_accumulate({_CELL_HASH}, {tracked})"),
+        ["column_id"],
+        n_present="sum(cnt)",
+        mode_count=f"get({commonest}, 0).count",
+    )
     n_rows = df.count()
-    needed = ceil(2 * log(2 / _SAMPLE_RISK) / tolerance**2)
-    drawn = df.sample(fraction=needed / n_rows, seed=seed) if n_rows > needed else df
-    return column_profile(drawn).selectExpr(
+    return cells.named(cells.column_ids().join(sketched, "column_id", "left")).selectExpr(
         "column_name",
         f"bigint({n_rows}) AS n_rows",
-        "n_missing / greatest(n_missing + n_present, 1) AS missing_share",
-        "mode_count / greatest(n_missing + n_present, 1) AS mode_share",
+        f"({n_rows} - nvl(n_present, 0)) / {max(n_rows, 1)} AS missing_share",
+        f"least(nvl(mode_count, 0), n_present) / {max(n_rows, 1)} AS mode_share",
     )
 
 

@@ -7,15 +7,17 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colsift.frames import aggregate, known_columns
-from colsift.functions.sqltext import is_in, literal, quoted
+from colsift.frames import aggregate, known_columns, local_frame, select_columns, union_all
+from colsift.functions.sqltext import is_in, quoted
 from colsift.operators.categories import text_counts
 from colsift.operators.profile import column_ranges
 from colsift.sources.numbered import NumberedParts
-from colsift.sources.parquet import materialized
 
 logger = logging.getLogger(__name__)
 
+CHANGES_PER_SNAPSHOT = 32
+
+_CONTENTS = ("columns", "values", "deliveries")
 _STATE_SCHEMA = (
     "column_name string, dtype string, value string, cnt bigint, n_missing bigint,"
     " min_value double, max_value double, content string"
@@ -30,16 +32,22 @@ _MERGES = {
 
 
 class ProfileStore:
-    """The profile of all deliveries merged so far, as versions below ``path``.
+    """The profile of all deliveries merged so far, as numbered changes below ``path``.
+
+    A change holds what its deliveries add to three tables, ``content=columns``, ``content=values``
+    and ``content=deliveries``, and is published by one rename. So a merge writes in proportion to
+    its delivery, one that stops leaves no trace, and counts and receipts cannot disagree.
 
-    A version holds three tables, ``content=columns``, ``content=values`` and
-    ``content=deliveries``, which are published by one rename. So a merge that stops leaves the
-    previous version in force, and counts and the record of merged deliveries cannot disagree.
-    One writer at a time is assumed.
+    Readers add up the changes since the last snapshot, which is taken after every
+    ``changes_per_snapshot`` of them. One writer at a time is assumed.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._versions = NumberedParts(spark, path, _STATE_SCHEMA, counter="version")
+    def __init__(
+        self, spark: SparkSession, path: str, changes_per_snapshot: int = CHANGES_PER_SNAPSHOT
+    ) -> None:
+        self.changes_per_snapshot = changes_per_snapshot
+        self._changes = NumberedParts(spark, f"{path}/changes", _STATE_SCHEMA, "version")
+        self._snapshots = NumberedParts(spark, f"{path}/snapshots", _STATE_SCHEMA, "version")
 
     def deliveries(self) -> list[str]:
         """The names of the merged deliveries."""
@@ -67,47 +75,48 @@ class ProfileStore:
         """Merge ``df`` under the name ``delivery`` unless that is known; say whether it was new."""
         if delivery in self.deliveries():
             return False
-        self._commit(_summaries(df, by=[]), delivery)
+        self._commit(df, [delivery])
         return True
 
     def merge_each(self, df: DataFrame, by: str, columns: Iterable[str] | None = None) -> list[str]:
         """Merge every delivery in ``df`` that is new, each named by its value of the column ``by``.
 
-        One scan summarises them all; then each is committed as a version of its own. Returns the
-        names of those merged.
+        They are summarised and committed together. Returns the names of those merged.
         """
-        kept = (quoted(name) for name in known_columns(df, columns) if name != by)
-        named = df.selectExpr(f"coalesce(string({quoted(by)}), 'null') AS _delivery", *kept)
-        new = named.where(f"NOT {is_in('_delivery', self.deliveries())}")
-        summaries = _summaries(new, by=["_delivery"]).hint("rebalance")
-        stored = materialized(summaries.sortWithinPartitions("_delivery"), "deliveries")
-        names = sorted(name for (name,) in stored.select("_delivery").distinct().collect())
-        for name in names:
-            self._commit(stored.where(f"_delivery = {literal(name)}"), name)
+        delivery = f"coalesce(string({quoted(by)}), 'null')"
+        offered = {name for (name,) in df.selectExpr(delivery).distinct().collect()}
+        if names := sorted(offered.difference(self.deliveries())):
+            kept = [name for name in known_columns(df, columns) if name != by]
+            self._commit(select_columns(df.where(is_in(delivery, names)), kept), names)
         return names
 
-    def _commit(self, summary: DataFrame, delivery: str) -> None:
-        """Add to known values, insert new ones and record the delivery, all in one new version."""
-        versions = self._versions.numbers()
-        receipt = summary.sparkSession.sql(
-            f"SELECT 'deliveries' AS content, {literal(delivery)} AS value"
-        )
-        rows = self._versions.read(versions[-1:])
-        for addition in (summary, receipt):
-            rows = rows.unionByName(addition, allowMissingColumns=True)
-        version = max(versions, default=0) + 1
-        if not self._versions.commit(version, aggregate(rows, _MERGE_KEYS, **_MERGES), ["content"]):
+    def _commit(self, df: DataFrame, deliveries: list[str]) -> None:
+        receipts = (("deliveries", name) for name in deliveries)
+        receipts = local_frame(df.sparkSession, receipts, "content string, value string")
+        change = _summary(df).unionByName(receipts.coalesce(1), allowMissingColumns=True)
+        version = self._recent_versions().stop
+        if not self._changes.commit(version, change, ["content"]):
             raise RuntimeError(f"version {version} was written by another run; merge again")
-        logger.info("merged delivery %s as version %d", delivery, version)
+        logger.info("merged %s as version %d", ", ".join(deliveries), version)
+        if len(self._recent_versions()) >= self.changes_per_snapshot:
+            self._snapshots.commit(version, self._table(*_CONTENTS), ["content"])
+
+    def _recent_versions(self) -> range:
+        """The changes that no snapshot covers."""
+        covered, last = self._snapshots.numbers(), self._changes.last_number()
+        return range(covered[-1] + 1 if covered else 0, 0 if last is None else last + 1)
 
     def _table(self, *contents: str) -> DataFrame:
-        return self._versions.latest().where(is_in("content", contents))
+        """The last snapshot with the later changes added: known values grow and new ones join."""
+        recent = self._recent_versions()
+        snapshot = self._snapshots.read([recent.start - 1] if recent.start else [])
+        rows = union_all([snapshot, *(self._changes.read([version]) for version in recent)])
+        return aggregate(rows.where(is_in("content", contents)), _MERGE_KEYS, **_MERGES)
 
 
-def _summaries(df: DataFrame, by: list[str]) -> DataFrame:
+def _summary(df: DataFrame) -> DataFrame:
     """The mergeable statistics and the value counts of ``df``, in the layout of the store."""
-    columns = column_ranges(df, by=by).selectExpr(
-        *by,
+    columns = column_ranges(df).selectExpr(
         "'columns' AS content",
         "column_name",
         "dtype",
@@ -116,6 +125,5 @@ def _summaries(df: DataFrame, by: list[str]) -> DataFrame:
         "min_value",
         "max_value",
     )
-    texts = [name for name, dtype in df.dtypes if dtype == "string" and name not in by]
-    values = text_counts(df, texts, by).selectExpr("*", "'values' AS content")
+    values = text_counts(df).selectExpr("*", "'values' AS content")
     return columns.unionByName(values, allowMissingColumns=True)

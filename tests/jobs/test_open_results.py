@@ -43,6 +43,18 @@ def test_estimates_are_exact_where_the_kind_hinges_on_them(runs, job):
         else:
             assert 50 < row["unique_estimate"] <= row["n_present"]
             assert row["unique_estimate"] == pytest.approx(exact["n_distinct"], rel=0.1)
+        for n_unique in (row["unique_estimate"], exact["n_distinct"]):
+            assert row["suggested_kind"] == bureau_kind(row["column_name"], n_unique, row["n_present"])
+
+
+def bureau_kind(name, n_unique, n_present):
+    if n_unique <= 1 or n_unique >= 0.98 * n_present:
+        return "drop"
+    if name.startswith("dat_"):
+        return "datetime"
+    if name.startswith(("cnt_", "amt_")) and n_unique > 20 and n_unique / n_present > 0.1:
+        return "continuous"
+    return "high_card_cat" if n_unique >= 50 or n_unique / n_present >= 0.2 else "categorical"
 
 
 @pytest.mark.parametrize("job", [gates.gate_null_evidence])

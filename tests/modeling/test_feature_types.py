@@ -77,3 +77,11 @@ def test_kept_constants_are_in_two_lists_and_an_absent_target_is_ignored(edges):
 def test_an_identifier_word_must_stand_alone():
     names = ["id", "user_id", "user id", "User-ID", "account_no", "id2", "valid", "SSN."]
     assert list(filter(is_id_name, names)) == ["id", "user id", "User-ID", "SSN."]
+
+
+def test_estimates_near_a_threshold_are_recounted(spark):
+    sizes = {"just_continuous": 10_001, "a_tenth": 10_000, "at_965": 96_500, "at_98": 98_000}
+    df = spark.range(100_000).selectExpr(*(f"id % {size} AS {name}" for name, size in sizes.items()))
+    types = infer_feature_types(df, approximate=True)
+    assert (types.continuous, types.id_like_or_constant) == (["at_965", "just_continuous"], ["at_98"])
+    assert by_column(types.summary, "n_unique") == sizes

@@ -39,4 +39,4 @@ def test_too_few_counters_for_the_guarantee_are_refused(spark):
 def test_the_screen_of_a_sorted_table_keeps_its_tolerance(spark):
     df = spark.range(1_000_000).selectExpr("if(id < 300000, NULL, greatest(id, 700000)) AS x")
     screened = by_column(estimates.drop_screen(df), "n_rows", "missing_share", "mode_share")
-    assert screened["x"] == pytest.approx((1_000_000, 0.3, 0.4), abs=0.02)
+    assert screened["x"] == (1_000_000, 0.3, pytest.approx(0.4, abs=0.02))

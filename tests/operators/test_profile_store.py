@@ -33,3 +33,15 @@ def test_a_stopped_or_repeated_merge_loses_and_doubles_nothing(spark, tmp_path,
         ("grade", 5, 1, None, None, 2, 3),
         ("rate", 5, 2, -1.0, 7.0, None, None),
     ]
+
+
+def test_a_merge_writes_only_its_delivery_and_snapshots_change_nothing(spark, tmp_path):
+    store = ProfileStore(spark, str(tmp_path), changes_per_snapshot=3)
+    store.merge(spark.range(5_000).selectExpr("string(id) AS name"), "extract")
+    for day in range(1, 4):
+        store.merge(table(spark, {"name string": ["7", f"new {day}"]}), f"day {day}")
+    changes = spark.read.parquet(f"{tmp_path}/changes").groupBy("version").count()
+    assert sorted_rows(changes) == [(0, 5_002), (1, 4), (2, 4), (3, 4)]
+    assert [path.name for path in (tmp_path / "snapshots").iterdir()] == ["version=0000000002"]
+    assert store.deliveries() == ["day 1", "day 2", "day 3", "extract"]
+    assert sorted_rows(store.profile()) == [("name", 5_006, 0, None, None, 5_003, 4)]
