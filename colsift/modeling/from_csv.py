@@ -7,15 +7,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from colsift.frames import known_columns
 from colsift.functions.sqltext import literal
 from colsift.modeling.logistic import LogisticModel, evaluate, fit_on_inferred_features
+from colsift.operators.field_sketch import sketch_fields
 from colsift.operators.fields import blank_missing_marks
-from colsift.plans.csv_plans import ONE_SHOT, CsvVariant
-from colsift.plans.reduce import Reduction, reduce_csv
-from colsift.quality.gates import GateLog, gate
+from colsift.plans.csv_plans import ONE_SHOT, CsvVariant, derive_csv_plan
+from colsift.plans.reduce import Reduction, write_reduction
+from colsift.quality.gates import GateLog, report
 from colsift.quality.rules import NonNull, Outcome, RowCount
 from colsift.sources.csv import CsvInput
 
+_LOADER = "training_csv"
+_OFFENDS = "_breaks_the_gate"
+
 
 @dataclass(frozen=True)
 class CsvModelRun:
@@ -50,7 +55,7 @@ def model_from_csv(
     *,
     mandatory: Sequence[str] = (),
     variant: CsvVariant = ONE_SHOT,
-    multiline: bool | None = None,
+    multiline: bool = False,
 ) -> CsvModelRun:
     """Gate, type and reduce the CSV at ``path``, then infer features and fit ``target`` on it.
 
@@ -58,15 +63,21 @@ def model_from_csv(
     dropped, however rare its ones. Below ``output`` land ``gates``, ``reduced`` and ``model``.
     """
     source = CsvInput(spark, path, multiline=multiline)
+    fields = blank_missing_marks(source.rows(), variant.marks).apply()
+    non_null = NonNull(known_columns(fields, [*mandatory, target]))
+    # One more field, filled in the offending rows, lets the profiling scan measure the gate.
+    flagged = fields.selectExpr("*", f"if({non_null.offends}, '1', NULL) AS {_OFFENDS}")
+    sketches = sketch_fields(flagged, variant.marks)
+    flags = sketches.pop(_OFFENDS)
     with GateLog(spark, f"{output}/gates"):
-        checks = [NonNull([*mandatory, target]), RowCount.above(0)]
-        fields = blank_missing_marks(source.rows(), variant.marks).apply()
-        outcomes = gate(fields, "training_csv", checks)
+        outcomes = [
+            report(non_null.judge(fields, _LOADER, 1, flags.without(()).n_cells)),
+            report(RowCount.above(0).judge(fields, _LOADER, 2, flags.n_cells)),
+        ]
 
     keeping_target = variant.with_rules(protected=(*variant.rules.protected, target))
-    reduction = reduce_csv(
-        spark, path, f"{output}/reduced", variant=keeping_target, multiline=source.multiline
-    )
+    plan = derive_csv_plan(source, keeping_target, sketches)
+    reduction = write_reduction(source.rows(), plan, f"{output}/reduced")
     model = fit_on_inferred_features(reduction.data, target)
     model.save(spark, f"{output}/model")
     return CsvModelRun(target, outcomes, reduction, model)

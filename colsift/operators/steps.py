@@ -17,6 +17,7 @@ from colsift.functions import conversions as convert
 from colsift.functions.sqltext import literal, quoted
 from colsift.operators.cells import Cells
 from colsift.operators.profile import column_profile, column_ranges
+from colsift.sources.parquet import write_parquet
 
 # A column is dropped when this share of its cells is missing, or one value covers this share.
 DROP_MISSING_SHARE = 0.98
@@ -30,6 +31,12 @@ class Step:
     report: DataFrame
     apply: Callable[[], DataFrame]
 
+    def run(self, output: str | None = None) -> DataFrame:
+        """The report, after writing the changed table to the folder ``output`` if one is given."""
+        if output:
+            write_parquet(self.apply(), output)
+        return self.report
+
 
 def reaches_share(part: str, whole: str, threshold: float | None) -> str:
     """SQL for ``part / whole >= threshold``; false for an empty whole or a rule switched off."""

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colsift.frames import aggregate, local_frame
+from colsift.frames import aggregate, local_frame, select_columns
+from colsift.functions.conversions import OTHER
 from colsift.functions.forms import NUMERIC_KINDS, parsed_as
-from colsift.functions.sqltext import literal, quoted
-from colsift.plans.csv_plans import VARIANTS, CsvVariant, profile_csv
+from colsift.functions.sqltext import is_in, literal, quoted
+from colsift.operators.fields import field_cells
+from colsift.plans.csv_plans import VARIANTS, CsvVariant, derive_csv_plans
 from colsift.plans.plan import ColumnPlan
 from colsift.sources.csv import CsvInput
 from colsift.sources.parquet import materialized
 
+# The decisions of all variants on one field.
+type Field = Sequence[ColumnPlan]
+
 
 def compare_variants(source: CsvInput, variants: Mapping[str, CsvVariant] = VARIANTS) -> DataFrame:
     """The fields and cells of a CSV on which the ``variants`` of the reduction disagree.
@@ -25,18 +31,18 @@ def compare_variants(source: CsvInput, variants: Mapping[str, CsvVariant] = VARI
     value that each variant stores for it and the number of cells that hold it. Only variants that
     keep a field take part in comparing its cells.
 
-    The CSV is scanned once. The plans are then applied side by side to its distinct texts, so no
-    outputs have to be written and joined.
+    No outputs are written and joined. The plans are applied side by side to the distinct texts of
+    those fields that they convert in different ways.
     """
-    profile = profile_csv(source, list(variants.values()))
-    fields = list(zip(*profile.plans))
+    fields = list(zip(*derive_csv_plans(source, list(variants.values()))))
     outcome_names = [quoted(f"{variant}_outcome") for variant in variants]
     outcomes = local_frame(
         source.spark,
         ([field[0].name, *(decision.outcome for decision in field)] for field in fields),
         ", ".join(f"{name} string" for name in ["column_name", *outcome_names]),
     )
-    disputed = materialized(_disputed_texts(profile.counts, fields, list(variants)), "disputed")
+    contested = [field for field in fields if _is_contested(field)]
+    disputed = materialized(_disputed_texts(source, contested, list(variants)), "disputed")
 
     totals = aggregate(disputed, ["column_name"], n_cells="sum(n_cells)")
     columns = (
@@ -50,34 +56,59 @@ def compare_variants(source: CsvInput, variants: Mapping[str, CsvVariant] = VARI
     return columns.unionByName(cells, allowMissingColumns=True)
 
 
-def _disputed_texts(
-    counts: DataFrame, fields: Sequence[Sequence[ColumnPlan]], variants: Sequence[str]
-) -> DataFrame:
-    """The texts that the variants store differently; each field has one decision per variant."""
-    cases = (f"WHEN {literal(field[0].name)} THEN {_dispute(field)}" for field in fields)
-    disputed = counts.selectExpr("*", f"explode(CASE column_name {' '.join(cases)} END) AS stored")
-    return disputed.selectExpr(
-        "column_name",
-        "text AS source_text",
-        *(f"stored[{at}] AS {quoted(f'{variant}_value')}" for at, variant in enumerate(variants)),
-        "cnt AS n_cells",
-    )
-
+def _is_contested(field: Field) -> bool:
+    return len({decision.stored("string") for decision in field if not decision.dropped}) > 1
 
-def _dispute(decisions: Sequence[ColumnPlan]) -> str:
-    """SQL for an array that holds a text's stored values if they differ, and otherwise nothing."""
-    values = [None if decision.dropped else _stored_text(decision) for decision in decisions]
-    first, *others = dict.fromkeys(filter(None, values)) or [None]
-    is_numeric = any(decision.kind in NUMERIC_KINDS for decision in decisions)
-    agree = " AND ".join(_same(first, other, is_numeric) for other in others) or "true"
-    return f"if({agree}, NULL, array(array({', '.join(v or 'string(NULL)' for v in values)})))"
 
+def _disputed_texts(source: CsvInput, fields: Sequence[Field], variants: Sequence[str]) -> DataFrame:
+    """The texts of ``fields`` that the variants store differently."""
+    cells = field_cells(select_columns(source.rows(), [field[0].name for field in fields]))
+    counts = cells.named(cells.counts().where("cnt > 0"))
+    # A plan keeps at most ``top_k`` values of a field.
+    texts = counts.join(F.broadcast(_keepers(source, fields)), ["column_name", "text"], "left")
+    places = range(len(variants))
+    values = texts.selectExpr("*", *(f"{_stored_text(fields, at)} AS value{at}" for at in places))
 
-def _stored_text(decision: ColumnPlan) -> str:
-    return f"string({replace(decision, name='text').stored('string')})"
+    def among(chosen: Sequence[bool]) -> str:
+        return is_in("column_name", (field[0].name for field, is_one in zip(fields, chosen) if is_one))
 
-
-def _same(left: str, right: str, is_numeric: bool) -> str:
+    is_numeric = among([any(d.kind in NUMERIC_KINDS for d in field) for field in fields])
+    differences = (
+        f"{among([not field[a].dropped and not field[b].dropped for field in fields])}"
+        f" AND {_same(f'value{a}', f'value{b}', is_numeric)} IS NOT TRUE"
+        for a, b in combinations(places, 2)
+    )
+    stored = ", ".join(f"value{at} AS {quoted(f'{name}_value')}" for at, name in enumerate(variants))
+    # As a filter, the test would be pushed down with a copy of the conversions for every mention.
+    disputed = f"inline(if({' OR '.join(differences) or 'false'}, array(struct({stored})), NULL))"
+    return values.selectExpr("column_name", "text AS source_text", disputed, "cnt AS n_cells")
+
+
+def _keepers(source: CsvInput, fields: Sequence[Field]) -> DataFrame:
+    """Per field and text, the variants in which it is a kept category."""
+    keepers: dict[tuple[str, str], list[int]] = {}
+    for field in fields:
+        for at, decision in enumerate(field):
+            for text in decision.kept:
+                keepers.setdefault((decision.name, text), []).append(at)
+    rows = ((*key, places) for key, places in keepers.items())
+    return local_frame(source.spark, rows, "column_name string, text string, keepers array<int>")
+
+
+def _stored_text(fields: Sequence[Field], at: int) -> str:
+    """SQL for what variant ``at`` stores for a text, with one branch per way of converting."""
+    names_by_way: dict[str, list[str]] = {}
+    for decision in (field[at] for field in fields if not field[at].dropped):
+        if decision.outcome == "category":
+            way = f"if(array_contains(keepers, {at}), text, {literal(OTHER)})"
+        else:
+            way = f"string({replace(decision, name='text').stored('string')})"
+        names_by_way.setdefault(way, []).append(decision.name)
+    cases = (f"WHEN {is_in('column_name', names)} THEN {way}" for way, names in names_by_way.items())
+    return f"CASE {' '.join(cases)} END" if names_by_way else "string(NULL)"
+
+
+def _same(left: str, right: str, is_numeric: str) -> str:
     """In a numeric field, the integer 1, the float 1.0 and the text 1.00 are the same value."""
     as_numbers = f"{parsed_as(left, 'number')} = {parsed_as(right, 'number')}"
-    return f"({left} <=> {right} OR {as_numbers if is_numeric else 'false'})"
+    return f"({left} <=> {right} OR {is_numeric} AND {as_numbers})"

@@ -1,8 +1,8 @@
 """Deriving the reduction plan of a raw CSV, which has to be typed first.
 
-Parsing CSV is the expensive part, so the input is scanned once, into a stored table of each
-field's distinct texts and their counts. Kinds, typed statistics and kept categories all come from
-that table, where a text is matched and parsed once however often it occurs.
+A first scan sketches every field and shuffles none of their values; it settles kinds, gaps and
+ranges. A second one counts the texts of just those fields that can still be a boolean, a category
+or near-constant. Keys, timestamps, amounts and free text are never shuffled or stored.
 """
 
 from __future__ import annotations
@@ -10,22 +10,33 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from math import inf
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from colsift.actions import concurrently
-from colsift.frames import aggregate, known_columns
+from colsift.frames import aggregate, known_columns, local_frame, select_columns
 from colsift.functions import forms
 from colsift.functions.forms import EMPTY_ONLY, KIND_TYPES, MISSING_MARKS
-from colsift.functions.sqltext import is_in, looked_up
+from colsift.functions.sqltext import is_in
 from colsift.operators.cells import SLOT_TYPES, Cells
-from colsift.operators.fields import MAX_TRACKED_VALUES, field_cells, type_hints, with_forms
+from colsift.operators.field_sketch import FieldSketch, sketch_fields
+from colsift.operators.fields import MAX_TRACKED_VALUES, field_cells, type_hints
 from colsift.plans.derive import evidence_measures, outcome_rule, with_kept_values
 from colsift.plans.plan import ReductionPlan
 from colsift.plans.rules import ReductionRules
 from colsift.sources.csv import CsvInput
 from colsift.sources.parquet import materialized
 
+# True and false in every mix of cases, with 1 and 0.
+_BOOLEAN_TEXTS = 50
+_FACTS_SCHEMA = """column_name string, position int, dtype string, head_share double,
+    n_rows bigint, n_present bigint, n_missing bigint, n_marks bigint,
+    min_whole bigint, max_whole bigint, min_double double, max_double double,
+    all_whole boolean, all_float32 boolean"""
+# What is known of a field whose texts were not worth counting.
+_UNCOUNTED = {"n_distinct": 0, "mode_count": 0, "all_boolean": False}
+
 
 @dataclass(frozen=True)
 class CsvVariant:
@@ -66,73 +77,99 @@ TOLERANT = CsvVariant(ReductionRules(null_is_distinct=True), marks=EMPTY_ONLY, h
 VARIANTS = {"two_pass": TWO_PASS, "one_shot": ONE_SHOT, "tolerant": TOLERANT}
 
 
-@dataclass(frozen=True)
-class CsvProfile:
-    """What one scan of a CSV yields.
+def derive_csv_plan(
+    source: CsvInput,
+    variant: CsvVariant = ONE_SHOT,
+    sketches: dict[str, FieldSketch] | None = None,
+) -> ReductionPlan:
+    """Type and profile ``source`` and decide on each field. The plan applies to its raw rows.
 
-    Attributes:
-        counts: ``column_name``, ``text`` and ``cnt`` of each distinct raw text, null included.
-        plans: One plan per variant, to be applied to the raw rows.
+    Passing the fields' ``sketches``, made with the variant's marks, saves the first scan.
     """
-
-    counts: DataFrame
-    plans: list[ReductionPlan]
-
-
-def derive_csv_plan(source: CsvInput, variant: CsvVariant = ONE_SHOT) -> ReductionPlan:
-    """Type and profile ``source`` and decide on each field. The plan applies to its raw rows."""
-    return profile_csv(source, [variant]).plans[0]
-
-
-def profile_csv(source: CsvInput, variants: Sequence[CsvVariant]) -> CsvProfile:
-    """Count the texts of ``source`` and derive the plans of all ``variants`` from those counts."""
-    cells = field_cells(source.rows())
-    known_columns(cells.df, (name for variant in variants for name in variant.rules.protected))
+    return derive_csv_plans(source, [variant], sketches)[0]
+
+
+def derive_csv_plans(
+    source: CsvInput,
+    variants: Sequence[CsvVariant],
+    sketches: dict[str, FieldSketch] | None = None,
+) -> list[ReductionPlan]:
+    """:func:`derive_csv_plan` for several ``variants``, which share the scans."""
+    raw = source.rows()
+    known_columns(raw, (name for variant in variants for name in variant.rules.protected))
+    marks = sorted({mark for variant in variants for mark in variant.marks})
     # Single tasks read the first rows while the full scan is under way.
-    counts, *heads = concurrently(
+    sketches, *heads = concurrently(
         source.spark,
-        lambda: materialized(cells.counts(), "field-counts"),
+        sketches.copy if sketches else partial(sketch_fields, raw, marks),
         *(partial(_head_hints, source, variant) for variant in variants),
     )
-    plans = (partial(_plan, cells, counts, *settings) for settings in zip(variants, heads))
-    texts = cells.named(counts).where("cnt > 0").selectExpr("column_name", "text", "cnt")
-    return CsvProfile(texts, concurrently(source.spark, *plans))
+    typings = [_Typing(variant, sketches, head) for variant, head in zip(variants, heads)]
+    undecided = [name for name in sketches if any(typing.needs_counts(name) for typing in typings)]
+    cells = field_cells(select_columns(raw, undecided).where(str(bool(undecided))))
+    counts = materialized(cells.counts(), "field-counts")
+    return concurrently(source.spark, *(partial(_plan, t, cells, counts) for t in typings))
 
 
-def _head_hints(source: CsvInput, variant: CsvVariant) -> list[Row]:
+def _head_hints(source: CsvInput, variant: CsvVariant) -> dict[str, Row]:
     if variant.head_rows is None:
-        return []
-    return type_hints(source.head(variant.head_rows), variant.marks).collect()
-
-
-def _kinds_of_all_rows(cells: Cells, counts: DataFrame, marks: Sequence[str]) -> list[Row]:
-    kinds = aggregate(with_forms(counts, marks), ["column_id"], kind=forms.kind_of_group("form"))
-    return cells.named(kinds).collect()
-
-
-def _plan(cells: Cells, counts: DataFrame, variant: CsvVariant, head: list[Row]) -> ReductionPlan:
-    rules = variant.rules
-    typing = head or _kinds_of_all_rows(cells, counts, variant.marks)
-    kinds = {field.column_name: field.kind for field in typing}
-    distinct_share = None
-    if head and variant.categories_from_head:
-        shares = {field.column_name: field.n_distinct / max(field.n_sampled, 1) for field in head}
-        distinct_share = looked_up("column_name", shares)
-
+        return {}
+    hints = type_hints(source.head(variant.head_rows), variant.marks)
+    return {field.column_name: field for field in hints.collect()}
+
+
+class _Typing:
+    """The fields as one variant sees them before any text is counted."""
+
+    def __init__(
+        self, variant: CsvVariant, sketches: Mapping[str, FieldSketch], head: Mapping[str, Row]
+    ) -> None:
+        self.variant = variant
+        self.n_rows = max((sketch.n_cells for sketch in sketches.values()), default=0)
+        self._filled = {name: sketch.without(variant.marks) for name, sketch in sketches.items()}
+        self.kinds = {n: head[n].kind if head else cells.kind() for n, cells in self._filled.items()}
+        sampled = head.items() if variant.categories_from_head else ()
+        self.head_shares = {n: field.n_distinct / max(field.n_sampled, 1) for n, field in sampled}
+
+    def needs_counts(self, name: str) -> bool:
+        """Whether the field can still be near-constant, a boolean or a category."""
+        rules, kind = self.variant.rules, self.kinds[name]
+        values = self._filled[name].fitting(kind)
+        is_tested = rules.drop_mode_share and (kind == "text" or rules.drops_constant_numbers)
+        if is_tested and values.most_in_one_value() / max(values.n_cells, 1) >= rules.drop_mode_share:
+            return True
+        most_values = rules.max_distinct_share * self.n_rows
+        if name in self.head_shares:
+            most_values = self.n_rows * (self.head_shares[name] <= rules.max_distinct_share)
+        most_values = max(min(most_values, rules.max_categories or inf), _BOOLEAN_TEXTS)
+        return kind == "text" and values.fewest_values() <= most_values
+
+    def facts(self, spark: SparkSession) -> DataFrame:
+        """One row per field of all the evidence that the sketches give."""
+        rows = []
+        for position, (name, kind) in enumerate(self.kinds.items(), start=1):
+            filled = self._filled[name]
+            values = filled.fitting(kind)
+            field = (name, position, KIND_TYPES[kind], self.head_shares.get(name))
+            gaps = (self.n_rows - values.n_cells, self.n_rows - filled.n_cells)
+            rows.append((*field, self.n_rows, values.n_cells, *gaps, *values.number_facts().values()))
+        return local_frame(spark, rows, _FACTS_SCHEMA)
+
+
+def _plan(typing: _Typing, cells: Cells, counts: DataFrame) -> ReductionPlan:
+    variant, rules, kinds = typing.variant, typing.variant.rules, typing.kinds
+    measures = {name: sql for name, sql in evidence_measures(rules).items() if name in _UNCOUNTED}
     typed = _typed_counts(cells, counts, kinds, variant.marks)
-    evidence = cells.per_column(typed, n_marks="sum(n_marks)", **evidence_measures(rules))
-    dtypes = {name: KIND_TYPES[kind] for name, kind in kinds.items()}
+    counted = cells.named(aggregate(typed, ["column_id"], **measures)).drop("dtype", "position")
+    evidence = typing.facts(counts.sparkSession).join(counted, "column_name", "left")
     n_missing = "n_missing" if variant.misfits_are_missing else "n_marks"
-    decided = evidence.selectExpr(
-        "* EXCEPT (dtype)", f"{looked_up('column_name', dtypes)} AS dtype"
-    ).selectExpr(
-        "column_name", "position", f"{outcome_rule(rules, n_missing, distinct_share)} AS outcome"
-    )
-    text_fields = [name for name, kind in kinds.items() if kind == "text"]
-    texts = cells.named(counts).where(
-        f"{is_in('column_name', text_fields)} AND NOT {is_in('text', variant.marks)}"
+    outcome = outcome_rule(rules, n_missing, "head_share" if typing.head_shares else None)
+    decided = evidence.fillna(_UNCOUNTED).selectExpr(
+        "column_name", "position", f"{outcome} AS outcome"
     )
-    return ReductionPlan(
+    text_fields = cells.is_one_of(name for name, kind in kinds.items() if kind == "text")
+    texts = cells.named(counts.where(f"{text_fields} AND NOT {is_in('text', variant.marks)}"))
+    columns = (
         replace(
             column,
             outcome=kinds[column.name] if column.outcome == "unchanged" else column.outcome,
@@ -141,6 +178,7 @@ def _plan(cells: Cells, counts: DataFrame, variant: CsvVariant, head: list[Row])
         )
         for column in ReductionPlan.from_table(with_kept_values(decided, texts, rules))
     )
+    return ReductionPlan(columns, typing.n_rows)
 
 
 def _typed_counts(
@@ -160,10 +198,7 @@ def _typed_counts(
         f"{as_kind('number')} AS real",
         f"if({' OR '.join(is_readable)}, text, NULL) AS text",
         "cnt",
-        f"if({forms.without_marks('text', marks)} IS NULL, cnt, 0) AS n_marks",
     )
     is_numeric = cells.is_one_of(name for name in kinds if kinds[name] in forms.NUMERIC_KINDS)
-    merged = aggregate(
-        values.where(is_numeric), ["column_id", *SLOT_TYPES], cnt="sum(cnt)", n_marks="sum(n_marks)"
-    )
+    merged = aggregate(values.where(is_numeric), ["column_id", *SLOT_TYPES], cnt="sum(cnt)")
     return merged.unionByName(values.where(f"NOT {is_numeric}"))

@@ -26,7 +26,7 @@ def derive_plan(
 def plan_table(
     df: DataFrame, rules: ReductionRules = DEFAULT_RULES, screen: bool | None = None
 ) -> DataFrame:
-    """The plan as ``column_name``, ``position``, ``outcome``, ``dropped`` and ``kept``.
+    """The plan as ``column_name``, ``position``, ``n_rows``, ``outcome``, ``dropped`` and ``kept``.
 
     Counting values means shuffling the distinct ones, so it is left out where the counts decide
     nothing. A column with very many values can be neither near-constant nor a category; ``screen``
@@ -49,7 +49,7 @@ def plan_table(
 
     opaque = [name for name, dtype in df.dtypes if not has_cells(dtype)]
     outcome = f"if({is_in('column_name', opaque)}, 'unchanged', {outcome_rule(rules)})"
-    decided = evidence.selectExpr("column_name", "position", f"{outcome} AS outcome")
+    decided = evidence.selectExpr("column_name", "position", "n_rows", f"{outcome} AS outcome")
     return with_kept_values(decided, counted.named(counts.where("text IS NOT NULL")), rules)
 
 

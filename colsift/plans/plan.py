@@ -102,9 +102,11 @@ class ReductionPlan:
     """The decisions for a table's columns, in table order.
 
     Its size is bounded by the number of columns times ``top_k``, whatever the number of rows.
+    A plan that was just derived knows the ``n_profiled`` rows behind it; a stored one does not.
     """
 
-    def __init__(self, columns: Iterable[ColumnPlan]) -> None:
+    def __init__(self, columns: Iterable[ColumnPlan], n_profiled: int | None = None) -> None:
+        self.n_profiled = n_profiled
         listed = list(columns)
         self._columns = {column.name: column for column in listed}
         if len(self._columns) < len(listed):
@@ -129,7 +131,7 @@ class ReductionPlan:
     def from_table(cls, table: DataFrame) -> ReductionPlan:
         """The plan held by a table of ``PLAN_SCHEMA``, in which ``kind`` and ``marks`` may lack."""
         rows = sorted((row.asDict() for row in table.collect()), key=lambda row: row["position"])
-        return cls(
+        columns = (
             ColumnPlan(
                 row["column_name"],
                 row["outcome"],
@@ -139,6 +141,7 @@ class ReductionPlan:
             )
             for row in rows
         )
+        return cls(columns, rows[0].get("n_rows") if rows else None)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ReductionPlan:

@@ -19,23 +19,49 @@ from colsift.plans.derive import derive_plan
 from colsift.plans.plan import DROP_OUTCOMES, ReductionPlan
 from colsift.plans.rules import DEFAULT_RULES, ReductionRules
 from colsift.sources.csv import CsvInput
+from colsift.sources.folders import write_json_once
 from colsift.sources.parquet import write_parquet
 
 logger = logging.getLogger(__name__)
 
+# Reports lie inside the folders that they describe, under names that Parquet readers skip.
+OUTCOMES_FILE = "_outcomes.json"
+SUMMARY_FILE = "_summary.json"
+
 
 @dataclass(frozen=True)
 class Reduction:
-    """A finished reduction: its ``plan``, and the ``data`` at ``path`` as written."""
+    """A finished reduction: its ``plan``, and the ``n_rows`` of ``data`` at ``path`` as written."""
 
     plan: ReductionPlan
     data: DataFrame
     path: str
+    n_rows: int
+
+    @classmethod
+    def verified(
+        cls, plan: ReductionPlan, data: DataFrame, path: str, n_source: int | None = None
+    ) -> Self:
+        """Check ``data`` against the source's row count, if known, and store and log the summary."""
+        n_rows = data.count()
+        if n_source not in (None, n_rows):
+            raise RuntimeError(f"{path} holds {n_rows} rows, but its source has {n_source}")
+        facts = {
+            "rows": n_rows,
+            "files": len(data.inputFiles()),
+            "columns_before": len(plan),
+            "columns_after": sum(not column.dropped for column in plan),
+            "outcomes": {outcome: plan.names(outcome) for outcome in plan.outcome_counts()},
+        }
+        write_json_once(data.sparkSession, f"{path}/{SUMMARY_FILE}", facts)
+        reduction = cls(plan, data, path, n_rows)
+        logger.info(reduction.summary())
+        return reduction
 
     def summary(self) -> str:
         """Rows, columns and files written, and what became of which column."""
         lines = [
-            f"wrote {self.data.count():,} rows and {len(self.data.columns)} columns"
+            f"wrote {self.n_rows:,} rows and {len(self.data.columns)} columns"
             f" in {len(self.data.inputFiles())} files to {self.path}"
         ]
         groups = {f"dropped as {reason}": [reason] for reason in DROP_OUTCOMES}
@@ -46,12 +72,6 @@ class Reduction:
             lines.append(f"{title} ({len(names)}): {', '.join(names)}")
         return "\n".join(lines)
 
-    def logged(self) -> Self:
-        """Log the :meth:`summary` if anyone listens, since it takes a count of the written rows."""
-        if logger.isEnabledFor(logging.INFO):
-            logger.info(self.summary())
-        return self
-
     def column_report(self) -> DataFrame:
         """Per source column, its outcome and what the written data holds; null if dropped.
 
@@ -96,7 +116,7 @@ def reduce_table(
     Earlier output is replaced, and the plan is stored beside it as ``<output>.plan``.
     """
     chosen = select_columns(df, columns)
-    return _store_and_write(chosen, derive_plan(chosen, rules), output, rows_per_file)
+    return write_reduction(chosen, derive_plan(chosen, rules), output, rows_per_file)
 
 
 def reduce_csv(
@@ -107,16 +127,15 @@ def reduce_csv(
     columns: Iterable[str] | None = None,
     variant: CsvVariant = ONE_SHOT,
     rows_per_file: int | None = None,
-    multiline: bool | None = None,
+    multiline: bool = False,
 ) -> Reduction:
     """Type and reduce ``columns`` of the header CSV at ``path`` into the Parquet folder ``output``.
 
-    The CSV is scanned twice: to plan and to write. ``variant`` carries the thresholds; see
-    :class:`CsvInput` for ``multiline``. Earlier output is replaced, and the plan is stored beside
-    it as ``<output>.plan``.
+    ``variant`` carries the thresholds; see :class:`CsvInput` for ``multiline``. Earlier output is
+    replaced, and the plan is stored beside it as ``<output>.plan``.
     """
     source = CsvInput(spark, path, columns, multiline)
-    return _store_and_write(source.rows(), derive_csv_plan(source, variant), output, rows_per_file)
+    return write_reduction(source.rows(), derive_csv_plan(source, variant), output, rows_per_file)
 
 
 def apply_stored_plan(
@@ -130,12 +149,20 @@ def apply_stored_plan(
     """Reduce ``df`` into ``output`` by the plan stored at ``plan_path``, without profiling it."""
     plan = ReductionPlan.load(df.sparkSession, plan_path)
     written = write_parquet(plan.apply(df, lost_count=lost_count), output, rows_per_file)
-    return Reduction(plan, written, output).logged()
+    return Reduction.verified(plan, written, output)
 
 
-def _store_and_write(
-    df: DataFrame, plan: ReductionPlan, output: str, rows_per_file: int | None
+def write_reduction(
+    df: DataFrame, plan: ReductionPlan, output: str, rows_per_file: int | None = None
 ) -> Reduction:
-    plan.save(df.sparkSession, plan_path_for(output))
+    """Store a ``plan`` that was derived from ``df``, and write, verify and report the reduction.
+
+    The columns per outcome are stored with the plan before any data is written. The summary is
+    stored with the data, and only once that holds as many rows as were profiled.
+    """
+    spark, plan_path = df.sparkSession, plan_path_for(output)
+    plan.save(spark, plan_path)
+    write_json_once(spark, f"{plan_path}/{OUTCOMES_FILE}", plan.outcome_counts())
     logger.info("columns per outcome: %s", plan.outcome_counts())
-    return Reduction(plan, write_parquet(plan.apply(df), output, rows_per_file), output).logged()
+    written = write_parquet(plan.apply(df), output, rows_per_file)
+    return Reduction.verified(plan, written, output, plan.n_profiled)

@@ -75,10 +75,7 @@ class ResumableReduction:
     def finish(self) -> Reduction:
         """Write whatever is outstanding and check that the output has every source row."""
         self.write()
-        data = self._parts.read()
-        if (n_written := data.count()) != self._ends[-1]:
-            raise RuntimeError(f"{self.output} holds {n_written} rows, not {self._ends[-1]}")
-        return Reduction(self.plan, data, self.output).logged()
+        return Reduction.verified(self.plan, self._parts.read(), self.output, self._ends[-1])
 
     def _parts_by_size(self) -> int:
         n_cores = self._source.sparkSession.sparkContext.defaultParallelism

@@ -65,5 +65,7 @@ class ReductionRules:
 
 
 DEFAULT_RULES = ReductionRules()
+# Every number that is kept is stored exactly.
+LOSSLESS_RULES = ReductionRules(promote_whole_floats=True, lossless_floats=True)
 # Every column stays, and text stays text: for data whose readers rely on its columns.
 NARROWING_RULES = ReductionRules(booleans="off").without_drops()

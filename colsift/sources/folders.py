@@ -5,9 +5,11 @@ Publishing relies on an atomic rename of a folder, as Spark's streaming checkpoi
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from functools import cache
 
 from pyspark.sql import SparkSession
@@ -20,7 +22,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = _single_machine_root()
     return f"{root.rstrip('/')}/colsift-{context.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
@@ -46,6 +48,17 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def write_json_once(spark: SparkSession, path: str, content: object) -> None:
+    """Write a small JSON file at ``path``, whole, unless one is there."""
+
+    def write(pending: str) -> None:
+        file_system, location = _resolve(spark, pending)
+        with closing(file_system.create(location, False)) as file:
+            file.write(bytearray(json.dumps(content, indent=2).encode()))
+
+    publish_once(spark, path, write)
+
+
 def publish_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> bool:
     """Make what ``write`` produces appear at ``path`` whole, unless it is there already.
 

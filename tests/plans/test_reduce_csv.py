@@ -1,18 +1,21 @@
 from __future__ import annotations
 
 import csv
+import json
 import logging
 from dataclasses import replace
 from datetime import date
 from itertools import zip_longest
+from unittest.mock import Mock
 
 import pytest
 
+from colsift.plans import csv_plans
 from colsift.plans.comparison import compare_variants
-from colsift.plans.csv_plans import VARIANTS, profile_csv
-from colsift.plans.reduce import apply_stored_plan, plan_path_for, reduce_csv
+from colsift.plans.csv_plans import TWO_PASS, VARIANTS, derive_csv_plan, derive_csv_plans
+from colsift.plans.reduce import apply_stored_plan, plan_path_for, reduce_csv, write_reduction
 from colsift.sources.csv import CsvInput
-from tests.support.frames import sorted_rows
+from tests.support.frames import executed_plan, scanned_columns, sorted_rows
 
 # Per field of a CSV of 1,000 rows that is made up for the test: its texts, and its outcome in the
 # two-pass, one-shot and tolerant variant when a head is 500 rows.
@@ -43,7 +46,7 @@ def csv_path(tmp_path_factory):
 
 
 def test_each_variant_decides_in_its_own_way(spark, csv_path):
-    plans = profile_csv(CsvInput(spark, csv_path), list(SHORT_HEADED.values())).plans
+    plans = derive_csv_plans(CsvInput(spark, csv_path), list(SHORT_HEADED.values()))
     for name, (_, *outcomes) in FIELDS.items():
         assert [plan[name].outcome for plan in plans] == outcomes, name
 
@@ -73,3 +76,63 @@ def test_a_csv_is_written_reported_and_can_be_reduced_again_by_its_plan(
     raw = CsvInput(spark, csv_path).rows()
     again = apply_stored_plan(raw, plan_path_for(output), f"{tmp_path}/again")
     assert sorted_rows(again.data) == sorted_rows(data)
+
+
+def test_reports_are_stored_whatever_the_log_level(spark, csv_path, tmp_path):
+    reduce_csv(spark, csv_path, f"{tmp_path}/out", columns=["key", "sparse"], rows_per_file=600)
+    before = json.loads((tmp_path / "out.plan" / "_outcomes.json").read_text())
+    assert before == {"near_constant": 1, "smallint": 1}
+    assert json.loads((tmp_path / "out" / "_summary.json").read_text()) == {
+        "rows": 1000,
+        "files": 2,
+        "columns_before": 2,
+        "columns_after": 1,
+        "outcomes": {"near_constant": ["sparse"], "smallint": ["key"]},
+    }
+
+
+def test_rows_that_go_missing_after_the_profile_are_noticed(spark, csv_path, tmp_path):
+    source = CsvInput(spark, csv_path, ["key"])
+    with pytest.raises(RuntimeError, match="holds 999 rows, but its source has 1000"):
+        write_reduction(source.rows().where("key != '7'"), derive_csv_plan(source), f"{tmp_path}/o")
+    assert not (tmp_path / "o" / "_summary.json").exists()
+
+
+@pytest.mark.parametrize("variant", VARIANTS)
+def test_a_stray_quote_costs_no_row(spark, tmp_path, variant):
+    lines = [f"{number},{'"open' if number == 10 else 'fine'}" for number in range(1_000)]
+    (tmp_path / "in.csv").write_text("\n".join(["key,note", *lines]))
+    done = reduce_csv(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", variant=SHORT_HEADED[variant])
+    assert sorted_rows(done.data, "key") == list(zip(range(1_000)))
+
+
+def test_keys_times_and_free_text_are_not_counted(spark, tmp_path, monkeypatch):
+    fields = {
+        "loan_ref": "'L' || id",
+        "booked_at": "string(timestamp_seconds(id))",
+        "amount": "id % 977",
+        "remarks": "'note ' || id % 2000",
+        "grade": "char(65 + id % 5)",
+        "policy": "if(id = 3, 2, 1)",
+    }
+    loans = spark.range(20_000).selectExpr(*(f"{sql} AS {name}" for name, sql in fields.items()))
+    loans.write.csv(f"{tmp_path}/in", header=True)
+    monkeypatch.setattr(csv_plans, "materialized", Mock(wraps=csv_plans.materialized))
+    plans = derive_csv_plans(CsvInput(spark, f"{tmp_path}/in"), list(VARIANTS.values()))
+    [((counts, _), _)] = csv_plans.materialized.call_args_list
+    assert scanned_columns(executed_plan(counts)) == ["grade", "policy"]
+    outcomes = ["text", "timestamp", "smallint", "text", "category", "near_constant"]
+    assert [column.outcome for column in plans[1]] == outcomes
+
+
+def test_one_csv_of_1400_fields_is_reduced_and_compared(spark, tmp_path):
+    fields = {f"{name}_{n}": FIELDS[name] for n in range(350) for name in list(FIELDS)[:4]}
+    with (tmp_path / "in.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([fields, *zip_longest(*(f[0] for f in fields.values()))])
+    variant = replace(TWO_PASS, head_rows=500)
+    done = reduce_csv(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", variant=variant)
+    assert [column.outcome for column in done.plan] == [field[1] for field in fields.values()]
+    assert (done.n_rows, done.data.columns) == (1_000, list(fields))
+    compared = compare_variants(CsvInput(spark, f"{tmp_path}/in.csv"), SHORT_HEADED)
+    disputed = compared.where("scope = 'cell'").groupBy("source_text").sum("n_cells")
+    assert sorted_rows(disputed) == [("2.5", 350), ("NA", 333 * 350), (None, 350)]
