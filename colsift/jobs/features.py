@@ -6,18 +6,21 @@ without it, and ``training_rows`` is a narrow training set.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from colsift.frames import union_all
-from colsift.functions.sqltext import literal
+from colsift.frames import columns_of_type, select_columns, union_all
+from colsift.functions.sqltext import literal, quoted
 from colsift.jobs.tables import read_table
 from colsift.modeling import feature_types
 from colsift.modeling.design import HOT, SCALED, fit_design
 from colsift.modeling.dummies import dummy_matrix
-from colsift.modeling.feature_types import FeatureRules, classify_columns
+from colsift.modeling.feature_types import FeatureRules, classify_columns, column_kinds
 from colsift.modeling.levels import fit_levels
 from colsift.modeling.reduction_effect import kinds_around_reduction
 from colsift.modeling.scaling import fit_scales, standardize
+from colsift.plans.derive import derive_plan
 from colsift.plans.reduce import reduce_table
 from colsift.plans.rules import NARROWING_RULES
 from colsift.sources.folders import scratch_path
@@ -48,7 +51,7 @@ def feature_types_keep_constants(spark: SparkSession, data_dir: str) -> DataFram
 def feature_lists_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bureau columns sorted into the four lists that modelling starts from."""
     bureau = read_table(spark, data_dir, "bureau_wide")
-    return feature_types.feature_lists(classify_columns(bureau, "charge_off_flag"))
+    return feature_types.feature_lists(column_kinds(bureau, "charge_off_flag"))
 
 
 def approx_feature_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +123,27 @@ def charge_off_dummy_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dense_dummy_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    target: str = "charge_off_flag",
+    features: Sequence[str] = (*CREDIT_FEATURES, "branch"),
+) -> DataFrame:
+    """Bucket rare categories and write one float column per drop-first dummy of the ``features``.
+
+    It returns the table as read back, with each account's indicators gathered into ``cells``.
+    """
+    accounts = read_table(spark, data_dir, "credit_accounts", ["account_no", target, *features])
+    texts = columns_of_type(select_columns(accounts, features), "string")
+    plan = derive_plan(select_columns(accounts, texts), NARROWING_RULES)
+    bucketed = plan.apply(accounts, carry=[name for name in accounts.columns if name not in texts])
+    matrix = dummy_matrix(bucketed, target, features, carry=["account_no"], null_level=True)
+    written = matrix.write_dense(folder or scratch_path(spark, "dense-dummies"))
+    cells = f"cast(array({', '.join(map(quoted, written.columns[2:]))}) AS array<float>)"
+    return written.selectExpr("account_no", f"{quoted(target)} AS target", f"{cells} AS cells")
+
+
 def reduced_training_matrix(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

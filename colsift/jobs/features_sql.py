@@ -175,6 +175,30 @@ CHARGE_OFF_DUMMY_MATRIX = f"""
         ON cells.column_name = indicators.column_name AND value IS NOT DISTINCT FROM level
     GROUP BY _account, _flag"""
 
+_BUCKETED_FEATURES = ", ".join(
+    f"if({fact(name, 'low_card')}, {bucketed(name)}, {name}) AS {name}"
+    for name in ("grade", "purpose", "lender", "branch")
+)
+
+DENSE_DUMMY_MATRIX = f"""
+    WITH accounts AS (
+        WITH {profiled("credit_accounts")}
+        SELECT account_no, charge_off_flag, term_months, inquiries, secured, {_BUCKETED_FEATURES}
+        FROM credit_accounts),
+    cells AS (
+        SELECT *, text AS value,
+            if(column_name IN ('term_months', 'inquiries'), 'BIGINT', 'VARCHAR') AS dtype
+        FROM ({unpivoted("accounts", "account_no AS _account, charge_off_flag AS _flag")})),
+    {_levels("['term_months', 'inquiries', 'secured', 'grade', 'purpose', 'lender', 'branch']")}
+    SELECT
+        _account AS account_no,
+        try_cast(_flag AS TINYINT) AS target,
+        coalesce(
+            list((value IS NOT DISTINCT FROM level)::FLOAT ORDER BY slot) FILTER (slot IS NOT NULL),
+            []) AS cells
+    FROM cells LEFT JOIN (FROM levels WHERE code > 0 OR level IS NULL) USING (column_name)
+    GROUP BY _account, _flag"""
+
 REDUCED_TRAINING_MATRIX = f"""
     WITH {profiled("training_rows")},
     reduced AS (

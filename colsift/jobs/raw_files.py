@@ -55,9 +55,12 @@ def csv_late_type_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.late_type_breaks(loans, "row_no", [TOLERANT.head_rows, TWO_PASS.head_rows])
 
 
-def missing_mark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which spelling of missing occurs how often in which loan field."""
-    return fields.blank_missing_marks(_loan_fields(spark, data_dir)).report
+def missing_mark_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Which spelling of missing occurs how often in which loan field.
+
+    Given a ``folder``, the loans are also written there with these marks as nulls.
+    """
+    return fields.blank_missing_marks(read_table(spark, data_dir, "loan_file")).run(folder)
 
 
 def csv_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,11 @@ MARKS = """(
     '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"""
 
 
-def loan_fields(marks: str = MARKS) -> str:
+def loan_fields(marks: str = MARKS, table: str = "loan_file") -> str:
     """``fields``, and their ``raw`` cells with ``_row_no``, ``_nth``, ``value`` and ``form``."""
     keys = "row_no AS _row_no, row_number() OVER (ORDER BY row_no) AS _nth"
     return rf"""
-    fields AS (SELECT column_name FROM (DESCRIBE loan_file) WHERE column_name <> 'row_no'),
+    fields AS (SELECT column_name FROM (DESCRIBE FROM {table}) WHERE column_name <> 'row_no'),
     raw AS (
         SELECT *, if(text IN {marks}, NULL, text) AS value, CASE
             WHEN value IS NULL THEN NULL
@@ -26,7 +26,7 @@ def loan_fields(marks: str = MARKS) -> str:
             WHEN regexp_full_match(value, '\d\d\d\d-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
                 THEN 'timestamp'
             ELSE 'text' END AS form
-        FROM fields LEFT JOIN ({unpivoted("loan_file", keys)}) USING (column_name))"""
+        FROM fields LEFT JOIN ({unpivoted(table, keys)}) USING (column_name))"""
 
 
 def kind(rows: str = "true") -> str:

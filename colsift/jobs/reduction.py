@@ -14,7 +14,7 @@ from colsift.plans.drift import plan_drift
 from colsift.plans.plan import ColumnPlan, ReductionPlan
 from colsift.plans.reports import outcome_report
 from colsift.plans.resume import ResumableReduction
-from colsift.plans.rules import DEFAULT_RULES
+from colsift.plans.rules import DEFAULT_RULES, LOSSLESS_RULES
 from colsift.plans.storage import storage_saving
 from colsift.sources.chunks import write_numbered_chunks
 from colsift.sources.folders import scratch_path
@@ -59,6 +59,16 @@ def reduce_wide_table(spark: SparkSession, data_dir: str, folder: str | None = N
     return reduce.reduce_table(bureau, folder or scratch_path(spark, "bureau")).column_report()
 
 
+def reduce_lossless(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Reduce the extract without changing any kept number, and report what was written of each column.
+
+    Doubles of whole numbers become integers, and the others become floats only where that is exact.
+    """
+    accounts = read_table(spark, data_dir, "credit_accounts")
+    output = folder or scratch_path(spark, "lossless")
+    return reduce.reduce_table(accounts, output, rules=LOSSLESS_RULES).column_report()
+
+
 def reduce_chosen_columns(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

@@ -40,6 +40,18 @@ REDUCTION_REPORT = " UNION ALL ".join(
 
 REDUCE_WIDE_TABLE = f"WITH {planned('bureau_wide')}, {WRITTEN} SELECT * FROM written"
 
+_EXACT_TYPE = f"""(
+    SELECT CASE
+        WHEN bool_and(x = floor(x) AND x >= -pow(2, 63) AND x < pow(2, 63))
+            THEN {integer_type("min(x)", "max(x)")}
+        WHEN coalesce(bool_and(({float32("x")})::DOUBLE = x), true) THEN 'float'
+        ELSE 'unchanged' END
+    FROM (SELECT column_name AS name, try_cast(value AS DOUBLE) AS x FROM counts)
+    WHERE name = profile.column_name)"""
+
+REDUCE_LOSSLESS = f"""
+    WITH {planned("credit_accounts", of_doubles=_EXACT_TYPE)}, {WRITTEN} SELECT * FROM written"""
+
 _CHOSEN_TEXTS = ", ".join(
     f"""CASE {fact(name, "outcome", "plan")}
         WHEN 'boolean' THEN (lower({name}) IN ('true', '1'))::VARCHAR

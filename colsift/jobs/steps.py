@@ -1,6 +1,6 @@
 """Jobs that run one step of the size reduction, or try out its settings.
 
-A step's job returns its report. The changed table is one call away, as ``step.apply()``.
+A step's job returns its report. Given a ``folder``, it also writes the changed table there.
 """
 
 from __future__ import annotations
@@ -14,34 +14,40 @@ from colsift.plans import reports
 BUCKETED_COLUMNS = ("lender", "purpose", "branch", "job_title", "promo_code")
 
 
-def drop_mostly_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_mostly_missing(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Which bureau columns are dropped for being at least 98% missing."""
-    return steps.drop_mostly_missing(read_table(spark, data_dir, "bureau_wide")).report
+    return steps.drop_mostly_missing(read_table(spark, data_dir, "bureau_wide")).run(folder)
 
 
-def drop_near_constant(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_near_constant(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Which columns of the extract are dropped because one value covers 99.5%, by either rule."""
-    return steps.drop_near_constant(read_table(spark, data_dir, "credit_accounts")).report
+    return steps.drop_near_constant(read_table(spark, data_dir, "credit_accounts")).run(folder)
 
 
-def normalize_boolean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_boolean_text(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Which bureau text columns hold only boolean spellings and become real booleans."""
-    return steps.normalize_boolean_text(read_table(spark, data_dir, "bureau_wide")).report
+    return steps.normalize_boolean_text(read_table(spark, data_dir, "bureau_wide")).run(folder)
 
 
-def narrow_integer_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def narrow_integer_types(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The smallest signed and unsigned type for each integer column of the extract."""
-    return steps.narrow_integers(read_table(spark, data_dir, "credit_accounts")).report
+    return steps.narrow_integers(read_table(spark, data_dir, "credit_accounts")).run(folder)
 
 
-def promote_whole_floats(spark: SparkSession, data_dir: str) -> DataFrame:
+def promote_whole_floats(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Which bureau double columns hold only whole numbers, and the integer type that fits them."""
-    return steps.promote_whole_floats(read_table(spark, data_dir, "bureau_wide")).report
+    return steps.promote_whole_floats(read_table(spark, data_dir, "bureau_wide")).run(folder)
 
 
-def narrow_floats(spark: SparkSession, data_dir: str) -> DataFrame:
+def narrow_floats(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """What storing the extract's doubles in 32 bits costs in precision and range."""
-    return steps.narrow_floats(read_table(spark, data_dir, "credit_accounts")).report
+    return steps.narrow_floats(read_table(spark, data_dir, "credit_accounts")).run(folder)
 
 
 def kept_categories(spark: SparkSession, data_dir: str) -> DataFrame:

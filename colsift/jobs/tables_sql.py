@@ -104,7 +104,7 @@ def counted(source: str) -> str:
         GROUP BY column_name, dtype, position)"""
 
 
-def planned(source: str, drops: bool = True) -> str:
+def planned(source: str, drops: bool = True, of_doubles: str = "'float'") -> str:
     """:func:`profiled`, and ``plan`` with each column's ``outcome``."""
     return f"""{profiled(source)},
     plan AS (
@@ -113,7 +113,7 @@ def planned(source: str, drops: bool = True) -> str:
             WHEN {drops} AND n_missing / n_rows >= 0.98 THEN 'mostly_missing'
             WHEN {drops} AND {share("mode_count", "n_present")} >= 0.995 THEN 'near_constant'
             WHEN dtype IN ('BIGINT', 'INTEGER') THEN {integer_type("min_int", "max_int")}
-            WHEN dtype = 'DOUBLE' THEN 'float'
+            WHEN dtype = 'DOUBLE' THEN {of_doubles}
             WHEN dtype = 'VARCHAR' AND all_boolean THEN 'boolean'
             WHEN dtype = 'VARCHAR' AND low_card THEN 'category'
             ELSE 'unchanged' END AS outcome

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +14,17 @@ from colsift.frames import known_columns, local_frame
 from colsift.functions.conversions import to_float32, whole_to_integer
 from colsift.functions.sqltext import count_true, quoted
 from colsift.modeling.levels import Levels, fit_levels
+from colsift.sources.parquet import write_parquet
 
-MAX_DENSE_WIDTH = 4_096
+_LONGEST_NAME = 100
+
+
+class DenseColumn(NamedTuple):
+    """The column ``name`` is 1 where ``feature`` has the value ``level``; None is missing."""
+
+    name: str
+    feature: str
+    level: str | None
 
 
 @dataclass(frozen=True)
@@ -40,19 +52,40 @@ class DummyMatrix:
         indicators = self.levels.table.where("slot IS NOT NULL")
         return numbers.union(indicators.selectExpr(f"slot + {len(self.numbers)}", "name"))
 
-    def dense(self, max_width: int = MAX_DENSE_WIDTH) -> DataFrame:
-        """The rows with one float column per indicator instead of the sparse form."""
-        if self.n_dummies > max_width:
+    def dense_columns(self) -> list[DenseColumn]:
+        """The indicators in matrix order, under names that any reader can tell apart.
+
+        A name holds only ASCII letters, digits and underscores. Where that, or ignoring case,
+        would make names alike, each of them ends in its indicator's number.
+        """
+        indicators = self.levels.table.where("slot IS NOT NULL")
+        rows = sorted(indicators.select("slot", "name", "column_name", "level").collect())
+        plain = [re.sub(r"[^A-Za-z0-9]+", "_", row.name)[:_LONGEST_NAME] for row in rows]
+        uses = Counter(name.lower() for name in [*plain, *self.rows.columns])
+        return [
+            DenseColumn(name if uses[name.lower()] == 1 else f"{name}__{slot}", feature, level)
+            for name, (slot, _, feature, level) in zip(plain, rows)
+        ]
+
+    def dense(self, max_width: int | None = None) -> DataFrame:
+        """The rows with a float for each of the :meth:`dense_columns` instead of the sparse form."""
+        if max_width is not None and self.n_dummies > max_width:
             raise ValueError(f"{self.n_dummies} indicators exceed {max_width}; use the sparse rows")
-        indicators = sorted(self.column_names().collect())[len(self.numbers) :]
-        return self.rows.selectExpr(
-            "* EXCEPT (dummies, matrix)",
+        return self.rows.selectExpr("*", "matrix.indices AS _indices").selectExpr(
+            "* EXCEPT (dummies, matrix, _indices)",
             *(
-                f"float(array_contains(matrix.indices, {index})) AS {quoted(name)}"
-                for index, name in indicators
+                f"float(array_contains(_indices, {index})) AS {quoted(column.name)}"
+                for index, column in enumerate(self.dense_columns(), start=len(self.numbers))
             ),
         )
 
+    def write_dense(self, path: str) -> DataFrame:
+        """Write :meth:`dense` to ``path`` and return it; ``<path>.columns`` explains its columns."""
+        legend = ((at, *column) for at, column in enumerate(self.dense_columns()))
+        schema = "position int, column_name string, feature string, level string"
+        write_parquet(local_frame(self.rows.sparkSession, legend, schema), f"{path}.columns")
+        return write_parquet(self.dense(), path)
+
 
 def dummy_matrix(
     df: DataFrame,

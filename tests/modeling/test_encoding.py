@@ -7,7 +7,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from colsift.modeling import design as design_module
 from colsift.modeling import levels as levels_module
 from colsift.modeling.design import FEATURES, HOT, fit_design
 from colsift.modeling.dummies import dummy_matrix
@@ -108,7 +107,18 @@ def test_a_row_of_dominant_levels_has_no_entries_once_they_are_inverted(spark):
     assert rows(design.transform(new), HOT, "n_unseen") == [([], 1), ([0, 1, 2], 0), ([1, 3], 1)]
 
 
-def test_more_levels_than_a_model_can_hold_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(design_module, "MAX_LEVELS", 5)
+def test_only_the_callers_own_limit_refuses_levels(spark):
+    assert len(fit_design(spark.range(6), [], ["id"], max_levels=6).indicators()) == 6
     with pytest.raises(ValueError, match="bucket the rare ones"):
-        fit_design(spark.range(6), [], ["id"])
+        fit_design(spark.range(6), [], ["id"], max_levels=5)
+
+
+def test_levels_that_look_alike_keep_dense_columns_of_their_own(spark, tmp_path):
+    levels = [" ", "Car", "a.b", "car", "car ", "e\u0301", "\xe9"]
+    df = table(spark, {"y int": range(7), "use string": levels})
+    written = dummy_matrix(df, "y", ["use"]).write_dense(f"{tmp_path}/dense")
+    assert np.array(sorted_rows(written))[:, 1:].tolist() == np.eye(7)[:, 1:].tolist()
+    names = ["use_Car__0", "use_a_b", "use_car__2", "use_car_", "use_e_", "use_"]
+    assert spark.read.parquet(f"{tmp_path}/dense").columns == ["y", *names]
+    legend = sorted_rows(spark.read.parquet(f"{tmp_path}/dense.columns"))
+    assert legend == [(at, names[at], "use", levels[at + 1]) for at in range(6)]
