@@ -21,7 +21,7 @@ _BIT_NUMBERS = np.arange(8, dtype=np.int32)
 
 
 def bits_of(byte_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per byte its eight bits, highest first, and for each the bits before it behind a leading 1."""
+    """Each byte's bits, highest first, and for each bit those before it, behind a leading 1."""
     marked = byte_values.astype(np.int32)[:, None] | 256
     return (marked >> (7 - _BIT_NUMBERS)) & 1, marked >> (8 - _BIT_NUMBERS)
 
@@ -71,7 +71,8 @@ class BitPredictors(NamedTuple):
             n_known += zeros + ones > 0
         # The first gate asks how many orders know their context and how well the longest does.
         confidence = np.minimum(np.log2(zeros + ones + 1), 7).astype(np.int32)
-        return Evidence(inputs, (8 * n_known + confidence, prefixes.ravel()), prefixes.ravel(), bits)
+        gates = (8 * n_known + confidence, prefixes.ravel())
+        return Evidence(inputs, gates, prefixes.ravel(), bits)
 
 
 class GatedMixer:

@@ -36,7 +36,8 @@ class WordBpe:
     """
 
     def __init__(self, path: str | Path | None = None) -> None:
-        tokenizer = Tokenizer.from_file(str(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)))
+        path = path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+        tokenizer = Tokenizer.from_file(str(path))
         tokenizer.no_truncation()
         tokenizer.no_padding()
         by_word = _encode_words(tokenizer, _SPACING_SAMPLE.split()).flatten().to_pylist()
@@ -78,7 +79,9 @@ class WordBpe:
 
         def concatenate(word_ids: pa.ListArray, word_bounds: np.ndarray) -> Columns:
             ids, bounds = word_ids.flatten(), list_bounds(word_ids)[word_bounds]
-            cells = packed(ids.to_numpy().astype("<u4"), bounds) if as_bytes else listed(ids, bounds)
+            cells = listed(ids, bounds)
+            if as_bytes:
+                cells = packed(ids.to_numpy().astype("<u4"), bounds)
             return np.diff(bounds), cells, *(_join_pieces(pieces, cells) if pieces else ())
 
         words = count_words(docs, text_col)

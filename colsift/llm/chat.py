@@ -26,6 +26,7 @@ from colsift.llm.common.columns import text_sql
 
 TURNS_PER_PART = 1024
 
+_KINDS = frozenset(("message", "delta", "edit", "regenerate", "delete"))
 _FORMATTED = """conv_id long, part long, n_turns long, formatted string,
     loss_spans array<struct<start: long, end: long>>"""
 _AUDIT = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
@@ -36,8 +37,9 @@ def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART
     """``conv_id``, ``part``, ``n_turns``, ``formatted`` and ``loss_spans`` of the final messages.
 
     The log is partitioned by conversation, sorted by sequence and folded as it streams by. Every
-    ``turns_per_part`` turns make a part with a row and a task of its own, so an endless conversation
-    overwhelms neither. The spans cover the assistant's texts, in code points, end exclusive.
+    ``turns_per_part`` turns make a part that is folded and returned on its own, so an endless
+    conversation overwhelms no task and no row. The spans cover the assistant's texts, in code
+    points, end exclusive.
 
     Messages are ordered by turn, then message id, nulls last. An event that was delivered twice
     counts once; other ties in ``seq`` go by the remaining columns. A null text or role is empty,
@@ -90,9 +92,6 @@ class _Message:
                 self.pieces, self.streaming, self.deleted = [], False, True
 
 
-_KINDS = frozenset(("message", "delta", "edit", "regenerate", "delete"))
-
-
 def _fold_and_render(events: Iterable[tuple]) -> Iterator[tuple]:
     for (conv_id, part), own in groupby(events, itemgetter(0, 1)):
         messages: dict[tuple, _Message] = {}
@@ -100,8 +99,8 @@ def _fold_and_render(events: Iterable[tuple]) -> Iterator[tuple]:
             if kind in _KINDS:
                 place = (turn is None, turn, message_id is None, message_id)
                 messages.setdefault(place, _Message()).apply(kind, role, text)
-        final = (messages[place] for place in sorted(messages))
-        turns = [(message.role, "".join(message.pieces)) for message in final if not message.deleted]
+        final = (messages[place] for place in sorted(messages) if not messages[place].deleted)
+        turns = [(message.role, "".join(message.pieces)) for message in final]
         yield conv_id, part, len(turns), *render(turns)
 
 

@@ -33,7 +33,7 @@ _CONTROL, _ESCAPABLE, _ESCAPED = map(_controls_with, ("", r"\\*", r"\\+"))
 
 
 def escape(text: str) -> str:
-    r"""Break each control string with a backslash: ``</s>`` becomes ``<\/s>``, and that ``<\\/s>``."""
+    r"""Add a backslash to each control string: ``</s>`` gives ``<\/s>``, that ``<\\/s>``."""
     return _ESCAPABLE.sub(lambda found: found[0][0] + "\\" + found[0][1:], text)
 
 

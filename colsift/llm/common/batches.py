@@ -59,7 +59,7 @@ def with_computed(
 def map_rows(
     df: DataFrame, run: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """The tuples that ``run`` makes of the tuples of each partition, for work that is sequential."""
+    """The tuples that ``run`` makes of the tuples of each partition, for sequential work."""
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def as_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

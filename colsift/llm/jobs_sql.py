@@ -7,7 +7,8 @@ def _words(text: str = "text") -> str:
     """``words``: each document with its list ``w``."""
     return rf"""
     words AS (
-        SELECT *, regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+') AS w FROM documents)"""
+        SELECT *, regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+') AS w
+        FROM documents)"""
 
 
 def _runs(width: int, n_runs: str) -> str:
@@ -17,7 +18,8 @@ def _runs(width: int, n_runs: str) -> str:
         SELECT doc_id, p, run
         FROM (
             SELECT *, string_agg(word, ' ') OVER (
-                PARTITION BY doc_id ORDER BY p ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING) AS run
+                PARTITION BY doc_id ORDER BY p
+                ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING) AS run
             FROM (
                 SELECT doc_id, {n_runs} AS n_runs, unnest(w) AS word, generate_subscripts(w, 1) AS p
                 FROM words))
@@ -46,7 +48,8 @@ NEAR_DUPLICATE_GROUPS = f"""
     WITH RECURSIVE {_words(_LOWERED)}, {_runs(5, "greatest(len(w) - 4, 1)")},
     shingles AS (SELECT DISTINCT doc_id, run FROM runs),
     sizes AS (
-        SELECT doc_id, count(run) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+        SELECT doc_id, count(run) AS n
+        FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
     sized AS (FROM shingles JOIN sizes USING (doc_id)),
     links AS (
         SELECT a.doc_id, b.doc_id AS other
@@ -91,7 +94,8 @@ UNIGRAM_SCORES = f"""
         doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
         (SELECT coalesce(sum(c), 0) FROM counts)::BIGINT AS train_tokens,
         sum(log10((coalesce(c, 0) + 0.1::DOUBLE)
-            / (SELECT coalesce(sum(c), 0) + 0.1::DOUBLE * (count(*) + 1) FROM counts))) AS base_score
+            / (SELECT coalesce(sum(c), 0) + 0.1::DOUBLE * (count(*) + 1) FROM counts)
+        )) AS base_score
     FROM tokens LEFT JOIN counts USING (token)
     GROUP BY doc_id, held_out"""
 

@@ -45,7 +45,8 @@ def with_tokens_and_topic(
     votes = "2 * size(filter(hashes, hash -> getbit(hash, bit) = 1)) > size(hashes)"
     add_bit = f"(topic, bit) -> 2 * topic + int({votes})"
     hashes = "transform(filter(words, word -> length(word) > 6), word -> xxhash64(lower(word)))"
-    topic = f"transform(array({hashes}), hashes -> aggregate(sequence(1, {topic_bits}), 0, {add_bit}))"
+    sides = f"aggregate(sequence(1, {topic_bits}), 0, {add_bit})"
+    topic = f"transform(array({hashes}), hashes -> {sides})"
     words = f"array(regexp_extract_all({text_sql(text_col)}, {literal(WORD)}, 0))"
     both = f"transform({words}, words -> struct(bigint(size(words)), {topic}[0]))"
     others = map(quoted, docs.drop("n_tokens", "topic").columns)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from colsift.frames import aggregate
 from colsift.llm.common.arrays import packed, unpacked
@@ -124,7 +125,7 @@ class BitIndex:
         share_library(spark)
         left = tiled(asked, "query_block", n_query_blocks, "block", n_blocks)
         right = tiled(self.entries, "block", n_blocks, "query_block", n_query_blocks)
-        found = left.cogroup(right).applyInArrow(search_tile, "query_id long, vec_id long, score double")
+        found = left.cogroup(right).applyInArrow(search_tile, from_arrow_schema(_FOUND))
         rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
         return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
@@ -190,7 +191,12 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
 
 
 def _nearest(
-    quantizer: Quantizer, queries: pa.Table, entries: pa.Table, k: int, confidence: float, skip: bool
+    quantizer: Quantizer,
+    queries: pa.Table,
+    entries: pa.Table,
+    k: int,
+    confidence: float,
+    skip_own_id: bool,
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """For each query of a tile: its id, and the ids and cosines of its nearest entries."""
     if not len(queries) or not len(entries):
@@ -205,7 +211,7 @@ def _nearest(
         return (vectors[chosen] * query).sum(axis=1) / (norms[chosen] * _norms(query[None]))
 
     for query_id, query, (estimate, deviation) in zip(queries["id"].to_numpy(), asked, estimates):
-        chosen = np.flatnonzero((ids != query_id) | (not skip))
+        chosen = np.flatnonzero((ids != query_id) | (not skip_own_id))
         if len(chosen) > 2 * k:
             # The likeliest give a cosine that the k nearest must reach.
             likeliest = chosen[np.argpartition(estimate[chosen], -2 * k)[-2 * k :]]

@@ -30,6 +30,7 @@ _BINS_PER_DOUBLING = 16
 _SETTLED_LOG_DETERMINANT = 0.01
 _REWEIGHTED_SHARE = 0.975
 _NORMAL_IQR = 1.349
+_QUARTILES = "approx_percentile({}, array(0.25, 0.5, 0.75), 200)"
 
 
 def chi_square_share(value: float, degrees: int) -> float:
@@ -72,7 +73,7 @@ def fit_mcd(
             the covariance regular where most points agree exactly.
         support: The share of each group that is assumed to be free of outliers.
 
-    An estimate holds the ``centre`` and the upper triangle of the inverse covariance, ``precision``.
+    An estimate holds ``centre`` and ``precision``, the upper triangle of the inverse covariance.
     """
     if not 0.5 <= support < 1 or min(floors) <= 0:
         raise ValueError("the support lies in [0.5, 1) and the floors are positive")
@@ -113,7 +114,7 @@ class _Algebra:
     def starts(self, points: DataFrame, min_points: int) -> DataFrame:
         """Two estimates per group: the classical one, and medians with interquartile ranges."""
         axes = range(len(self.floors))
-        quartiles = {f"q{i}": f"approx_percentile(point[{i}], array(.25, .5, .75), 200)" for i in axes}
+        quartiles = {f"q{i}": _QUARTILES.format(f"point[{i}]") for i in axes}
         averages = {name: f"avg({term})" for name, term in self._moments.items()}
         summary = aggregate(points, ["group"], n="count(*)", **quartiles, **averages)
         robust = {f"m{i}": f"q{i}[1]" for i in axes}
@@ -134,7 +135,8 @@ class _Algebra:
         averages = {name: f"avg({term})" for name, term in self._moments.items()}
         bins = aggregate(binned, [*keys, "bin"], n="count(*)", **averages)
         alike = f"PARTITION BY {', '.join(keys)}"
-        room = f"{literal(support)} * sum(n) OVER ({alike}) - sum(n) OVER ({alike} ORDER BY bin) + n"
+        nearer = f"sum(n) OVER ({alike} ORDER BY bin) - n"
+        room = f"{literal(support)} * sum(n) OVER ({alike}) - ({nearer})"
         taken = bins.selectExpr("*", f"greatest(0, least(n, {room})) AS taken")
         moments = {name: f"sum(taken * {name}) / sum(taken)" for name in self._moments}
         return self._inverted(aggregate(taken, keys, **moments), self._inflation(support))

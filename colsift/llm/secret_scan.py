@@ -41,8 +41,8 @@ STRONG_PATTERNS = {
 WEAK_PATTERNS = {
     "identifier": rf"(?i:user(?:_?name|_?id)?|login|(?:client|app|key|account)_?s?id){_IS}{_VALUE}"
     rf"|://({_URL_PART}):{_URL_PART}@",
-    "password": rf"(?i:pass(?:word|wd|phrase)|(?:\b|_)(?:pass|pwd|pin|auth|key)|secret){_IS}{_VALUE}"
-    rf"|://{_URL_PART}:({_URL_PART})@",
+    "password": r"(?i:pass(?:word|wd|phrase)|(?:\b|_)(?:pass|pwd|pin|auth|key)|secret)"
+    rf"{_IS}{_VALUE}|://{_URL_PART}:({_URL_PART})@",
     "key": r"[A-Za-z0-9+/_-]{32,}={0,2}",
     "endpoint": rf"(?i:host(?:name)?|server){_IS}{_HOST}(?![A-Za-z0-9]*://)"
     rf"|://(?:{_URL_PART}(?::{_URL_PART})?@)?{_HOST}",
@@ -124,7 +124,8 @@ def find_spans(text: str, reach: int = REACH) -> list[Span]:
         is_linked = any(_has_neighbour(others, span, reach) for others in partners)
         return is_linked and not any(_covers(others, span) for others in strong)
 
-    found = (span for (scope, _), spans in parts.items() for span in spans if is_reported(scope, span))
+    scoped = ((scope, span) for (scope, _), spans in parts.items() for span in spans)
+    found = (span for scope, span in scoped if is_reported(scope, span))
     return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 

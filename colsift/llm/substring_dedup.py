@@ -117,7 +117,7 @@ class _ReferenceIndex:
         return windows ^ scrambled(rows).view(np.int64)
 
     def buckets(self, windows: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The bucket of each window of the documents ``rows``, or -1 if no block of theirs has it."""
+        """The bucket of each window of the documents ``rows``, or -1 if their blocks lack it."""
         return pc.index_in(self._bucket_keys(windows, rows), self._keys).fill_null(-1).to_numpy()
 
     def longest_match(self, bucket: int, symbols: np.ndarray) -> int:

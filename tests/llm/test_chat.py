@@ -16,9 +16,10 @@ EVENTS = "conv_id long, seq long, turn long, message_id int, kind string, role s
 
 FRAGMENTS = [*CONTROL_STRINGS, *"[]<>/\\s\n😀", "INST]", "/s>", "[/", "<\\/s>"]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
+roles = st.sampled_from(["user", "assistant", "system"]) | tricky_texts
 
 
-@given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system"]) | tricky_texts, tricky_texts)))
+@given(st.lists(st.tuples(roles, tricky_texts)))
 def test_any_turns_can_be_read_back(turns):
     formatted, spans = render(turns)
     assert list(parse(formatted)) == turns

@@ -26,7 +26,8 @@ def test_copies_chains_and_odd_rows(spark):
     originals = [prose(rng, rng.randint(3, 300)) for _ in range(30)] + [prose(rng, 50_000)]
     texts = [edited(rng, text, rng.randint(0, 6)) for text in originals for _ in range(3)]
     texts += [numbered_words(8 * step, 8 * step + 100) for step in range(12)]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, "ONE", "Élan", "élan", "a b c d", "a b c", "la " * 99, "la " * 5]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, "ONE", "Élan", "élan", "a b c d", "a b c"]
+    texts += ["la " * 99, "la " * 5]
     rows = list(zip(rng.sample(range(-200, 200), len(texts)), texts))
     rows += [rows[0], (rows[3][0], texts[9]), (rows[6][0], None), (None, texts[0])]
     found = similarity_components(documents(spark, rows))

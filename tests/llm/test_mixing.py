@@ -24,7 +24,8 @@ def rows():
     rng = random.Random(15)
     sources = rng.choices(["web", "books", None, "spam"], [6, 2, 1, 1], k=20_000)
     langs = [rng.choices(["en", "fr"], [3 if s == "web" else 1, 1])[0] for s in sources]
-    return [(at, *pair, rng.randrange(3), rng.randrange(200)) for at, pair in enumerate(zip(sources, langs))]
+    pairs = enumerate(zip(sources, langs))
+    return [(at, *pair, rng.randrange(3), rng.randrange(200)) for at, pair in pairs]
 
 
 def shares(drawn, dimension, weight):
@@ -52,9 +53,9 @@ def test_margins_are_met_in_expectation_and_nearly_in_the_sample(spark, rows):
     assert_extras_kept(mixture.draw(docs))
 
 
-@pytest.mark.parametrize("max_cells_in_one_task", [0, 1000])
-def test_probabilities_equal_those_of_textbook_raking(spark, monkeypatch, rows, max_cells_in_one_task):
-    monkeypatch.setattr(mixing, "MAX_BROADCAST_ROWS", max_cells_in_one_task)
+@pytest.mark.parametrize("max_local_cells", [0, 1000])
+def test_probabilities_equal_those_of_textbook_raking(spark, monkeypatch, rows, max_local_cells):
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_ROWS", max_local_cells)
     sources, langs = ["web", "books", None, "spam"], ["en", "fr"]
     tokens = np.zeros((4, 2))
     for _, source, lang, _, n_tokens in rows:
@@ -65,7 +66,7 @@ def test_probabilities_equal_those_of_textbook_raking(spark, monkeypatch, rows,
         fitted *= 0.2 * tokens.sum() * goal / goal.sum() / fitted.sum(axis, keepdims=True)
     docs = documents(spark, rows, SCHEMA)
     drawn = rake(docs, {"source": 0.5, "lang": 0.5}, keep_share=0.2).draw(docs)
-    for source, lang, probability in drawn.select("source", "lang", "probability").distinct().collect():
+    for source, lang, probability in set(sorted_rows(drawn, "source", "lang", "probability")):
         expected = (fitted / tokens)[sources.index(source), langs.index(lang)]
         assert probability == pytest.approx(expected, rel=2e-3)
 
@@ -97,7 +98,7 @@ def test_similar_texts_share_a_topic(spark):
 def test_drawn_documents_are_unchanged(spark):
     rng = random.Random(17)
     texts = [*ODD_TEXTS, prose(rng, 30_000), *(prose(rng, 300) for _ in range(300))]
-    rows = [(at or None, text, rng.choice(["a", None]), "en", "own") for at, text in enumerate(texts)]
+    rows = [(at or None, text, ["a", None][at % 2], "en", "own") for at, text in enumerate(texts)]
     schema = "doc_id long, text string, source string, lang string, topic string"
     docs = documents(spark, rows * 2, schema)
     drawn = Counter(mix_documents(docs).collect())

@@ -34,8 +34,9 @@ def test_recall_against_brute_force_over_many_tiles(spark, monkeypatch, dimensio
     found = sorted_rows(build_index(table).search(table.where("vec_id % 4 = 0")))
     cosines = unit(vectors) @ unit(vectors).T
     np.fill_diagonal(cosines, -2)
-    nearest = {(query, other) for query in range(0, 2000, 4) for other in cosines[query].argsort()[-5:]}
-    assert [row[:2] for row in found] == [(q, rank) for q in range(0, 2000, 4) for rank in range(1, 6)]
+    queries = range(0, 2000, 4)
+    nearest = {(query, other) for query in queries for other in cosines[query].argsort()[-5:]}
+    assert [row[:2] for row in found] == [(q, rank) for q in queries for rank in range(1, 6)]
     assert len(nearest & {(query, other) for query, _, other, _ in found}) >= 0.99 * len(nearest)
     assert all(abs(score - cosines[query, other]) < 1e-12 for query, _, other, score in found)
 

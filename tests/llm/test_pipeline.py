@@ -14,7 +14,7 @@ SECRET = "password=hunter2hunter2"
 
 
 def write_tables(spark, folder, texts, labels):
-    rows = [(doc_id, text, "en", [None, "web"][at % 2], None) for at, (doc_id, text) in enumerate(texts)]
+    rows = [(*row, "en", [None, "web"][at % 2], None) for at, row in enumerate(texts)]
     documents(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     local_frame(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
 

@@ -86,5 +86,6 @@ def test_too_few_documents_meet_the_outright_rules_only(spark):
     schema = "lang string, source string, text string"
     rows = [("en", "web", prose(random.Random(14), n_words)) for n_words in (49, 50)]
     judged = judge_quality(documents(spark, rows, schema))
-    assert sorted_rows(judged, "n_words", "distance", "kept") == [(49, None, False), (50, None, True)]
+    verdicts = sorted_rows(judged, "n_words", "distance", "kept")
+    assert verdicts == [(49, None, False), (50, None, True)]
     assert judge_quality(documents(spark, [], schema)).collect() == []

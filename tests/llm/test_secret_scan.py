@@ -18,8 +18,12 @@ HEX = "0123456789abcdef" * 2
 
 def strong_spans(text):
     """Match generously, leftmost first, and drop what is too short."""
-    assigned = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assigned, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    label = "(?ai)(password|passwd|secret|token|api_?key)"
+    rules = [
+        ("assign", label + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = [
         (kind, *match.span(group))
         for kind, pattern, group, shortest in rules
@@ -38,7 +42,7 @@ def found_parts(text, reach=300):
     [
         (f"id {ACCESS} and {KEY} .", [("access", ACCESS), ("key", KEY)]),
         ("user=ada\npwd=x!7q", [("identifier", "ada"), ("password", "x!7q")]),
-        ("host: db.test:5432; DB_PASS='x!7q'", [("endpoint", "db.test:5432"), ("password", "x!7q")]),
+        ("host: db.test:80; DB_PASS='x!7q'", [("endpoint", "db.test:80"), ("password", "x!7q")]),
         (
             "pg://ada:x!7q@db.test/main",
             [("identifier", "ada"), ("password", "x!7q"), ("endpoint", "db.test")],

@@ -14,6 +14,7 @@ from tests.support.frames import sorted_rows
 # Made up for the tests, to stand for abuse.
 INSULTS = ("Zorblax", "quuxwit!", "“snarfgob”", "BLYGGÖ")
 LABELS = "doc_id long, toxic int"
+LABELLED_TEXTS = "doc_id long, text string, toxic int"
 
 
 def text_of_grade(rng, grade):
@@ -55,11 +56,11 @@ def test_held_out_documents_get_their_grade(spark, graded, highest_label):
 
 def test_odd_rows_and_a_bounded_sample_of_labels(spark, graded):
     rng = random.Random(21)
-    docs = documents(spark, graded, "doc_id long, text string, toxic int")
+    docs = documents(spark, graded, LABELLED_TEXTS)
     model = fit_toxicity(docs, docs, max_labelled=300)
     clean = prose(rng, 50_000)
     texts = [*ODD_TEXTS, clean, clean + " zorblax" * 1500]
-    odd = documents(spark, [(None, text, 7) for text in texts * 2], "doc_id long, text string, toxic int")
+    odd = documents(spark, [(None, text, 7) for text in texts * 2], LABELLED_TEXTS)
     assert [row.severity for row in model.score(odd).collect()[:3]] == [0, 0, 0]
     kept = model.drop_toxic(odd)
     assert [(row.text, row.toxic) for row in kept.collect()] == [(t, 7) for t in texts[:-1] * 2]
