@@ -60,7 +60,7 @@ def reduce_wide_table(spark: SparkSession, data_dir: str, folder: str | None = N
 
 
 def reduce_lossless(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Reduce the extract without changing any kept number, and report what was written of each column.
+    """Reduce the extract without changing any kept number, and report what was written.
 
     Doubles of whole numbers become integers, and the others become floats only where that is exact.
     """

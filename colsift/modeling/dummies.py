@@ -68,7 +68,7 @@ class DummyMatrix:
         ]
 
     def dense(self, max_width: int | None = None) -> DataFrame:
-        """The rows with a float for each of the :meth:`dense_columns` instead of the sparse form."""
+        """The rows with the :meth:`dense_columns`, as floats, instead of the sparse form."""
         if max_width is not None and self.n_dummies > max_width:
             raise ValueError(f"{self.n_dummies} indicators exceed {max_width}; use the sparse rows")
         return self.rows.selectExpr("*", "matrix.indices AS _indices").selectExpr(
@@ -80,7 +80,7 @@ class DummyMatrix:
         )
 
     def write_dense(self, path: str) -> DataFrame:
-        """Write :meth:`dense` to ``path`` and return it; ``<path>.columns`` explains its columns."""
+        """Write :meth:`dense` to ``path`` and return it; ``<path>.columns`` is its legend."""
         legend = ((at, *column) for at, column in enumerate(self.dense_columns()))
         schema = "position int, column_name string, feature string, level string"
         write_parquet(local_frame(self.rows.sparkSession, legend, schema), f"{path}.columns")

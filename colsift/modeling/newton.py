@@ -106,7 +106,9 @@ def _newton_step(
     return step, gradient @ step, bool(np.linalg.cond(corner) < _MAX_CONDITION)
 
 
-def _conjugate_gradients(times: Callable, precondition: Callable, residual: np.ndarray) -> np.ndarray:
+def _conjugate_gradients(
+    times: Callable, precondition: Callable, residual: np.ndarray
+) -> np.ndarray:
     solution, direction = np.zeros(len(residual)), precondition(residual)
     first = left = residual @ direction
     for _ in range(_MAX_INNER_STEPS):
@@ -179,7 +181,7 @@ def _curved(rows: _Rows, weights: np.ndarray, vector: np.ndarray) -> np.ndarray:
 
 
 def _along(rows: _Rows, weights: np.ndarray, step: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The loss's slope at each of the step ``sizes``, and the number of rows that have not settled."""
+    """The loss's slope at each of the step ``sizes``, and how many rows have not settled."""
     margins, changes = rows.times(weights), rows.times(step)
     slopes = [-changes @ _miss(margins + size * changes) for size in sizes]
     return np.r_[slopes, (np.abs(changes) > SETTLED * (1 + np.abs(margins))).sum()]

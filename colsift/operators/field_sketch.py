@@ -42,7 +42,8 @@ class FieldSketch:
 
     def without(self, marks: Sequence[str]) -> FieldSketch:
         """The cells that are neither null nor one of ``marks``."""
-        return FieldSketch([group for group in self.groups if group.form and group.mark not in marks])
+        present = (group for group in self.groups if group.form)
+        return FieldSketch([group for group in present if group.mark not in marks])
 
     def fitting(self, kind: str) -> FieldSketch:
         """The cells that can be read as ``kind``."""
@@ -69,7 +70,7 @@ class FieldSketch:
     def number_facts(self) -> dict[str, object]:
         """The extremes of the numbers, and whether all are whole or fit a 32-bit float."""
         return {
-            name: pick((group[name] for group in self.groups if group[name] is not None), default=None)
+            name: pick({group[name] for group in self.groups} - {None}, default=None)
             for name, pick in (_EXTREMES | dict.fromkeys(_TESTS, min)).items()
         }
 
@@ -104,7 +105,9 @@ def sketch_fields(raw: DataFrame, marks: Sequence[str]) -> dict[str, FieldSketch
         filled="collect_list(struct(bin, cnt, draw))",
         **{name: f"{pick.__name__}({name})" for name, pick in _EXTREMES.items()},
         **{name: f"min({name})" for name in _TESTS},
-    ).selectExpr("* EXCEPT (filled)", "filled.bin AS bins", "filled.cnt AS counts", "filled.draw AS draws")
+    ).selectExpr(
+        "* EXCEPT (filled)", "filled.bin AS bins", "filled.cnt AS counts", "filled.draw AS draws"
+    )
     found = {name: [] for name in raw.columns}
     for group in cells.named(groups).collect():
         found[group.column_name].append(group)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from itertools import combinations
+from itertools import combinations, compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +60,9 @@ def _is_contested(field: Field) -> bool:
     return len({decision.stored("string") for decision in field if not decision.dropped}) > 1
 
 
-def _disputed_texts(source: CsvInput, fields: Sequence[Field], variants: Sequence[str]) -> DataFrame:
+def _disputed_texts(
+    source: CsvInput, fields: Sequence[Field], variants: Sequence[str]
+) -> DataFrame:
     """The texts of ``fields`` that the variants store differently."""
     cells = field_cells(select_columns(source.rows(), [field[0].name for field in fields]))
     counts = cells.named(cells.counts().where("cnt > 0"))
@@ -70,7 +72,7 @@ def _disputed_texts(source: CsvInput, fields: Sequence[Field], variants: Sequenc
     values = texts.selectExpr("*", *(f"{_stored_text(fields, at)} AS value{at}" for at in places))
 
     def among(chosen: Sequence[bool]) -> str:
-        return is_in("column_name", (field[0].name for field, is_one in zip(fields, chosen) if is_one))
+        return is_in("column_name", (field[0].name for field in compress(fields, chosen)))
 
     is_numeric = among([any(d.kind in NUMERIC_KINDS for d in field) for field in fields])
     differences = (
@@ -78,7 +80,7 @@ def _disputed_texts(source: CsvInput, fields: Sequence[Field], variants: Sequenc
         f" AND {_same(f'value{a}', f'value{b}', is_numeric)} IS NOT TRUE"
         for a, b in combinations(places, 2)
     )
-    stored = ", ".join(f"value{at} AS {quoted(f'{name}_value')}" for at, name in enumerate(variants))
+    stored = ", ".join(f"value{at} AS {quoted(f'{variants[at]}_value')}" for at in places)
     # As a filter, the test would be pushed down with a copy of the conversions for every mention.
     disputed = f"inline(if({' OR '.join(differences) or 'false'}, array(struct({stored})), NULL))"
     return values.selectExpr("column_name", "text AS source_text", disputed, "cnt AS n_cells")
@@ -97,15 +99,15 @@ def _keepers(source: CsvInput, fields: Sequence[Field]) -> DataFrame:
 
 def _stored_text(fields: Sequence[Field], at: int) -> str:
     """SQL for what variant ``at`` stores for a text, with one branch per way of converting."""
-    names_by_way: dict[str, list[str]] = {}
+    ways: dict[str, list[str]] = {}
     for decision in (field[at] for field in fields if not field[at].dropped):
         if decision.outcome == "category":
             way = f"if(array_contains(keepers, {at}), text, {literal(OTHER)})"
         else:
             way = f"string({replace(decision, name='text').stored('string')})"
-        names_by_way.setdefault(way, []).append(decision.name)
-    cases = (f"WHEN {is_in('column_name', names)} THEN {way}" for way, names in names_by_way.items())
-    return f"CASE {' '.join(cases)} END" if names_by_way else "string(NULL)"
+        ways.setdefault(way, []).append(decision.name)
+    cases = (f"WHEN {is_in('column_name', names)} THEN {way}" for way, names in ways.items())
+    return f"CASE {' '.join(cases)} END" if ways else "string(NULL)"
 
 
 def _same(left: str, right: str, is_numeric: str) -> str:

@@ -127,7 +127,8 @@ class _Typing:
         self.variant = variant
         self.n_rows = max((sketch.n_cells for sketch in sketches.values()), default=0)
         self._filled = {name: sketch.without(variant.marks) for name, sketch in sketches.items()}
-        self.kinds = {n: head[n].kind if head else cells.kind() for n, cells in self._filled.items()}
+        self.kinds = {name: filled.kind() for name, filled in self._filled.items()}
+        self.kinds |= {name: field.kind for name, field in head.items()}
         sampled = head.items() if variant.categories_from_head else ()
         self.head_shares = {n: field.n_distinct / max(field.n_sampled, 1) for n, field in sampled}
 
@@ -136,7 +137,8 @@ class _Typing:
         rules, kind = self.variant.rules, self.kinds[name]
         values = self._filled[name].fitting(kind)
         is_tested = rules.drop_mode_share and (kind == "text" or rules.drops_constant_numbers)
-        if is_tested and values.most_in_one_value() / max(values.n_cells, 1) >= rules.drop_mode_share:
+        highest_share = values.most_in_one_value() / max(values.n_cells, 1)
+        if is_tested and highest_share >= rules.drop_mode_share:
             return True
         most_values = rules.max_distinct_share * self.n_rows
         if name in self.head_shares:
@@ -152,7 +154,8 @@ class _Typing:
             values = filled.fitting(kind)
             field = (name, position, KIND_TYPES[kind], self.head_shares.get(name))
             gaps = (self.n_rows - values.n_cells, self.n_rows - filled.n_cells)
-            rows.append((*field, self.n_rows, values.n_cells, *gaps, *values.number_facts().values()))
+            numbers = values.number_facts().values()
+            rows.append((*field, self.n_rows, values.n_cells, *gaps, *numbers))
         return local_frame(spark, rows, _FACTS_SCHEMA)
 
 

@@ -42,7 +42,7 @@ class Reduction:
     def verified(
         cls, plan: ReductionPlan, data: DataFrame, path: str, n_source: int | None = None
     ) -> Self:
-        """Check ``data`` against the source's row count, if known, and store and log the summary."""
+        """Check ``data`` against the source's row count, if known; store and log the summary."""
         n_rows = data.count()
         if n_source not in (None, n_rows):
             raise RuntimeError(f"{path} holds {n_rows} rows, but its source has {n_source}")

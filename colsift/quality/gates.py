@@ -45,8 +45,8 @@ class GateLog:
 
     Inside its ``with`` block, all gates report to it. An alert is stored at once and then handed to
     ``notify``, to pass it on by mail or chat; passed rules are stored when the block ends. Alerts
-    that come as a table, such as those of many files, go to ``notify_all`` as a DataFrame or, without
-    it, to ``notify`` one by one. If a notifier raises, that is logged and the job goes on.
+    that come as a table, such as those of many files, go to ``notify_all`` as a DataFrame or,
+    without it, to ``notify`` one by one. If a notifier raises, that is logged and the job goes on.
     """
 
     def __init__(
@@ -133,7 +133,9 @@ def deliver(outcome: Outcome, notify: Notifier | None) -> None:
             logger.exception("could not deliver the alert %r", outcome.subject)
 
 
-def deliver_all(alerts: DataFrame, notify: Notifier | None, notify_all: TableNotifier | None) -> None:
+def deliver_all(
+    alerts: DataFrame, notify: Notifier | None, notify_all: TableNotifier | None
+) -> None:
     """Hand a table of alerts to ``notify_all``, or else to ``notify``, a partition at a time."""
     if notify_all:
         try:

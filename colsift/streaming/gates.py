@@ -158,15 +158,15 @@ class ScatteredFileGates(FileGates):
         """
         last = self._open_files.last_number()
         if last is not None and not self._alerts.has(_closing_part(last)):
-            closed = self._open_files.read([part // 2 for part in self._alerts.numbers() if part % 2])
+            closed_after = [part // 2 for part in self._alerts.numbers() if part % 2]
+            closed = self._open_files.read(closed_after)
             files = self._open_after(last).join(closed, "file_name", "left_anti")
             self._judge(files, _closing_part(last))
         return self
 
     def _take_batch(self, lines: DataFrame, batch_id: int) -> None:
-        progress = aggregate(
-            lines, ["file_name"], n_lines="count(line)", n_due="max(if(line IS NULL, line_no, NULL))"
-        )
+        end_mark = "max(if(line IS NULL, line_no, NULL))"
+        progress = aggregate(lines, ["file_name"], n_lines="count(line)", n_due=end_mark)
         known = self._open_after(self._open_files.last_number(before=batch_id))
         for news in (self._gate.tally(parse_lines(lines.dropna(), self.columns)), progress):
             known = known.unionByName(news, allowMissingColumns=True)

@@ -44,7 +44,8 @@ def test_estimates_are_exact_where_the_kind_hinges_on_them(runs, job):
             assert 50 < row["unique_estimate"] <= row["n_present"]
             assert row["unique_estimate"] == pytest.approx(exact["n_distinct"], rel=0.1)
         for n_unique in (row["unique_estimate"], exact["n_distinct"]):
-            assert row["suggested_kind"] == bureau_kind(row["column_name"], n_unique, row["n_present"])
+            kind = bureau_kind(row["column_name"], n_unique, row["n_present"])
+            assert row["suggested_kind"] == kind
 
 
 def bureau_kind(name, n_unique, n_present):

@@ -81,7 +81,8 @@ def test_an_identifier_word_must_stand_alone():
 
 def test_estimates_near_a_threshold_are_recounted(spark):
     sizes = {"just_continuous": 10_001, "a_tenth": 10_000, "at_965": 96_500, "at_98": 98_000}
-    df = spark.range(100_000).selectExpr(*(f"id % {size} AS {name}" for name, size in sizes.items()))
+    df = spark.range(100_000).selectExpr(*(f"id % {n} AS {name}" for name, n in sizes.items()))
     types = infer_feature_types(df, approximate=True)
-    assert (types.continuous, types.id_like_or_constant) == (["at_965", "just_continuous"], ["at_98"])
+    assert types.continuous == ["at_965", "just_continuous"]
+    assert types.id_like_or_constant == ["at_98"]
     assert by_column(types.summary, "n_unique") == sizes

@@ -62,7 +62,8 @@ def test_files_with_different_headers_are_refused(spark, tmp_path, multiline):
 
 def test_blank_and_repeated_names_are_made_unique(spark, tmp_path):
     (tmp_path / "in.csv").write_text(",a,A\n1,2,3\n")
-    assert CsvInput(spark, str(tmp_path)).rows().first().asDict() == {"_c0": "1", "a1": "2", "A2": "3"}
+    first = CsvInput(spark, str(tmp_path)).rows().first()
+    assert first.asDict() == {"_c0": "1", "a1": "2", "A2": "3"}
 
 
 @pytest.mark.parametrize("split_bytes", [1, csv.SPLIT_BYTES])
