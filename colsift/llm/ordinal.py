@@ -13,8 +13,9 @@ from typing import NamedTuple
 import numpy as np
 
 _MAX_ITERATIONS = 1000
-_GRADIENT_TOLERANCE = 1e-3
 _HISTORY = 20
+# A fit ends when that many iterations together gain less than this share of the first loss.
+_TOLERANCE = 1e-4
 
 
 class SparseRows(NamedTuple):
@@ -73,7 +74,9 @@ def fit_ordinal(features: SparseRows, grades: np.ndarray, penalty: float) -> Ord
 
     at_most = np.cumsum(counts)[:-1]
     even = np.log(at_most / (len(grades) - at_most))
-    best = _minimise(objective, np.r_[np.zeros(n_weights), even[0], np.log(np.diff(even))])
+    start = np.r_[np.zeros(n_weights), even[0], np.log(np.diff(even))]
+    squares = np.bincount(features.columns, features.values**2, n_weights)
+    best = _minimise(objective, start, np.r_[squares + penalty, np.full(n_cuts, len(grades))])
     return OrdinalModel(best[:n_weights], thresholds_of(best), levels)
 
 
@@ -81,14 +84,12 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _minimise(objective: Callable[[np.ndarray], tuple], point: np.ndarray) -> np.ndarray:
-    """Limited-memory BFGS with backtracking."""
+def _minimise(objective: Callable, point: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """Limited-memory BFGS with backtracking, given a rough ``curvature`` for each parameter."""
     value, gradient = objective(point)
-    history = deque(maxlen=_HISTORY)
+    history, values = deque(maxlen=_HISTORY), [value]
     for _ in range(_MAX_ITERATIONS):
-        if np.abs(gradient).max() < _GRADIENT_TOLERANCE:
-            break
-        step = -_inverse_hessian_times(history, gradient)
+        step = -_inverse_hessian_times(history, curvature, gradient)
         step /= max(1, np.abs(step).max() / 10)
         while (trial := objective(point + step))[0] > value + 1e-4 * step @ gradient:
             step /= 2
@@ -96,18 +97,21 @@ def _minimise(objective: Callable[[np.ndarray], tuple], point: np.ndarray) -> np
         point, (value, gradient) = point + step, trial
         if step @ change > 0:
             history.append((step, change))
+        if value >= values[-1] or values[-_HISTORY:][0] - value < _TOLERANCE * values[0]:
+            break
+        values.append(value)
     return point
 
 
-def _inverse_hessian_times(history: deque, vector: np.ndarray) -> np.ndarray:
-    if not history:
-        return vector / np.linalg.norm(vector)
+def _inverse_hessian_times(history: deque, curvature: np.ndarray, vector: np.ndarray) -> np.ndarray:
     shares = []
     for step, change in reversed(history):
         shares.append(step @ vector / (step @ change))
         vector = vector - shares[-1] * change
-    step, change = history[-1]
-    vector = vector * (step @ change) / (change @ change)
+    vector = vector / curvature
+    if history:
+        step, change = history[-1]
+        vector *= (step @ change) / (change @ (change / curvature))
     for (step, change), share in zip(history, reversed(shares)):
         vector = vector + (share - change @ vector / (step @ change)) * step
     return vector

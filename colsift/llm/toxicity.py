@@ -35,6 +35,8 @@ _STEM_BYTES = (4, 6)
 _FOREIGN_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]+"
 _TYPICAL_WORDS = 300
 _DERIVED_GRADES = 3
+# Among many labels even a faint lean is significant, and common words would fill the matrix.
+_MIN_ODDS_RATIO = 3
 
 
 @dataclass(frozen=True)
@@ -86,9 +88,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels`` grades: 0 is clean, and higher grades are worse.
 
-    Labels that only say 0 or 1 are refined: a first fit ranks the toxic documents, which are then
-    cut into three equally large grades. At most ``max_labelled`` labels are used, chosen by a hash of their
-    ids, and at most ``max_terms`` terms; these two bound what is broadcast and collected.
+    Labels that only say 0 or 1 give one threshold. Two more are then placed so that they cut the
+    toxic examples into three equally large grades. At most ``max_labelled`` labels are used, chosen
+    by a hash of their ids, and at most ``max_terms`` terms; these two bound what is broadcast and
+    collected.
 
     Labels with a null id or grade are ignored. A repeated label counts once, with its worst grade,
     and so does a repeated document. Without toxic examples the model calls nothing toxic.
@@ -108,7 +111,7 @@ def fit_toxicity(
     grades = table["grade"].to_numpy()
     regression = fit_ordinal(features, grades, penalty)
     if regression.grades.tolist() == [0, 1]:
-        regression = fit_ordinal(features, _refined(grades, features.times(regression.weights)), penalty)
+        regression = _with_more_grades(regression, features.times(regression.weights)[grades == 1])
     return ToxicityModel(terms, regression)
 
 
@@ -142,7 +145,7 @@ def _toxic_terms(examples: DataFrame, limit: int) -> np.ndarray:
     rate = literal(n_toxic / n_docs)
     log_ratio = f"""toxic * ln(toxic / n / {rate})
         + nvl((n - toxic) * ln((1 - toxic / n) / (1 - {rate})), 0)"""
-    leaning = counts.where(f"term IS NOT NULL AND toxic > n * {rate}")
+    leaning = counts.where(f"toxic * (1 - {rate}) > {_MIN_ODDS_RATIO} * (n - toxic) * {rate}")
     strong = leaning.selectExpr("term", f"{log_ratio} AS evidence").where(f"evidence > {log(n_terms)}")
     best = strong.orderBy(F.desc("evidence"), "term").limit(limit).collect()
     return np.array([row.term for row in best], np.int64)
@@ -192,6 +195,7 @@ def _encode(chosen: np.ndarray, texts: pa.Array) -> Columns:
     return listed(columns.astype(np.int32), bounds), listed(values.astype(np.float32), bounds)
 
 
-def _refined(is_toxic: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    cuts = np.quantile(scores[is_toxic == 1], np.arange(1, _DERIVED_GRADES) / _DERIVED_GRADES)
-    return is_toxic * (1 + np.searchsorted(cuts, scores))
+def _with_more_grades(regression: OrdinalModel, toxic_scores: np.ndarray) -> OrdinalModel:
+    cuts = np.quantile(toxic_scores, np.arange(1, _DERIVED_GRADES) / _DERIVED_GRADES)
+    thresholds = np.maximum.accumulate(np.r_[regression.thresholds, cuts])
+    return OrdinalModel(regression.weights, thresholds, np.arange(_DERIVED_GRADES + 1.0))
