@@ -1 +1,14 @@
-"""Preparing text corpora for training language models."""
+"""Preparing text corpora for training language models. Nothing else in the library needs it.
+
+``substring_dedup``   cut passages that an earlier document already has
+``jaccard_join``      group near-duplicate documents, and keep one of each group
+``quality_outliers``  reject documents that are unlike their language and source
+``toxicity``          grade and drop toxic documents
+``secret_scan``       find and redact credentials
+``mixing``            sample to target shares of sources, languages and topics
+``context_mixing``    score texts in bits per byte; ``unigram`` is its baseline
+``bpe``               encode and decode tokens
+``chat``              rebuild conversations from an event log and render them
+``neighbours``        search embeddings by cosine
+``jobs``              each of these on a whole table
+"""

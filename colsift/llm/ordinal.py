@@ -49,11 +49,11 @@ class OrdinalModel(NamedTuple):
 
 
 def fit_ordinal(features: SparseRows, grades: np.ndarray, penalty: float) -> OrdinalModel:
-    """Minimise the summed negative log likelihood plus ``penalty / 2`` times the squared weights."""
+    """Minimise the negative log likelihood plus ``penalty / 2`` times the squared weights."""
     levels, ranks, counts = np.unique(grades, return_inverse=True, return_counts=True)
     n_weights, n_cuts = features.shape[1], len(levels) - 1
     if n_cuts < 1:
-        return OrdinalModel(np.zeros(n_weights), np.zeros(0), levels if len(levels) else np.zeros(1))
+        return OrdinalModel(np.zeros(n_weights), np.zeros(0), np.r_[levels, 0.0][:1])
 
     # The parameters hold the first threshold and the logarithms of the gaps, which keeps the order.
     def thresholds_of(parameters: np.ndarray) -> np.ndarray:

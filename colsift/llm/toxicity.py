@@ -96,7 +96,7 @@ def fit_toxicity(
     Labels with a null id or grade are ignored. A repeated label counts once, with its worst grade,
     and so does a repeated document. Without toxic examples the model calls nothing toxic.
     """
-    grades = labels.select(id_of(id_col).alias("id"), column(grade_col).cast("double").alias("grade"))
+    grades = labels.select(id_of(id_col), column(grade_col).cast("double")).toDF("id", "grade")
     texts = docs.select(id_of(id_col).alias("id"), text_of(text_col).alias("text"))
     examples = texts.join(F.broadcast(_bounded(grades, max_labelled)), "id")
     terms = _toxic_terms(examples.selectExpr("text", "grade > 0"), max_terms)
@@ -106,8 +106,8 @@ def fit_toxicity(
     once = aggregate(encoded, ["id"], example="max(struct(grade, columns, values))")
     table = once.select("id", "example.*").toArrow().sort_by("id")
     columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
-    entries = rows_of(list_bounds(columns)), columns.flatten().to_numpy(), values.flatten().to_numpy()
-    features = SparseRows(*entries, (len(table), len(terms) + 1))
+    entries = columns.flatten().to_numpy(), values.flatten().to_numpy()
+    features = SparseRows(rows_of(list_bounds(columns)), *entries, (len(table), len(terms) + 1))
     grades = table["grade"].to_numpy()
     regression = fit_ordinal(features, grades, penalty)
     if regression.grades.tolist() == [0, 1]:
@@ -118,7 +118,8 @@ def fit_toxicity(
 def _bounded(grades: DataFrame, limit: int) -> DataFrame:
     """The worst grade of the ``limit`` ids with the smallest hashes."""
     worst = aggregate(grades.dropna(), ["id"], grade="max(grade)")
-    drawn = stored(worst.selectExpr("*", f"pmod(xxhash64(id), {2**53}) / {2**53} AS draw"), "labels")
+    uniform = f"pmod(xxhash64(id), {2**53}) / {2**53}"
+    drawn = stored(worst.selectExpr("*", f"{uniform} AS draw"), "labels")
     # Cutting generously first keeps every task from sending its own smallest hashes.
     likely = drawn.where(f"draw < {literal((2 * limit + 100) / max(drawn.count(), 1))}")
     return stored(likely.orderBy("draw", "id").limit(limit).drop("draw"), "chosen-labels")
@@ -146,7 +147,8 @@ def _toxic_terms(examples: DataFrame, limit: int) -> np.ndarray:
     log_ratio = f"""toxic * ln(toxic / n / {rate})
         + nvl((n - toxic) * ln((1 - toxic / n) / (1 - {rate})), 0)"""
     leaning = counts.where(f"toxic * (1 - {rate}) > {_MIN_ODDS_RATIO} * (n - toxic) * {rate}")
-    strong = leaning.selectExpr("term", f"{log_ratio} AS evidence").where(f"evidence > {log(n_terms)}")
+    weighed = leaning.selectExpr("term", f"{log_ratio} AS evidence")
+    strong = weighed.where(f"evidence > {log(n_terms)}")
     best = strong.orderBy(F.desc("evidence"), "term").limit(limit).collect()
     return np.array([row.term for row in best], np.int64)
 
