@@ -9,12 +9,14 @@ from colsift.plans.csv_plans import ONE_SHOT, TOLERANT, TWO_PASS, CsvVariant
 from colsift.plans.derive import derive_plan
 from colsift.plans.plan import ColumnPlan, ReductionPlan
 from colsift.plans.reduce import apply_stored_plan, reduce_csv, reduce_table
-from colsift.plans.rules import ReductionRules
+from colsift.plans.rules import LOSSLESS_RULES, ReductionRules
+from colsift.quality.deliveries import load_gated_folder
 from colsift.quality.gates import GateLog, assert_non_null, expect_row_count
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
+    "LOSSLESS_RULES",
     "ONE_SHOT",
     "TOLERANT",
     "TWO_PASS",
@@ -33,6 +35,7 @@ __all__ = [
     "expect_row_count",
     "fit_on_inferred_features",
     "infer_feature_types",
+    "load_gated_folder",
     "model_from_csv",
     "reduce_csv",
     "reduce_table",

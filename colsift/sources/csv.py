@@ -72,9 +72,9 @@ class CsvInput:
     def _unsplitting(self) -> SparkSession:
         """A copy of the session that reads each file from its start, so a limit takes its head."""
         session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
-        largest = max([SPLIT_BYTES, *(size for _, size in self._file_sizes)])
+        largest = max([1, *(size for _, size in self._file_sizes)])
         session.conf.set("spark.sql.files.maxPartitionBytes", largest)
-        session.conf.set("spark.sql.files.minPartitionNum", 1)
+        session.conf.set("spark.sql.files.openCostInBytes", largest)
         return session
 
     @cached_property
