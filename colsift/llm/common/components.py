@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from colsift.frames import aggregate
-from colsift.llm.common.steps import stored
+from colsift.llm.common.steps import stored, summary_by
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -25,13 +25,13 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to its own smallest neighbour."""
-    lowest = aggregate(edges, ["node"], lowest="min(root)").withColumnRenamed("node", "root")
+    lowest = summary_by(edges, "node", lowest="min(root)").withColumnRenamed("node", "root")
     return edges.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and all its smaller neighbours to the smallest of them."""
-    lowest = aggregate(edges, ["node"], lowest="min(root)")
+    lowest = summary_by(edges, "node", lowest="min(root)")
     return edges.join(lowest, "node").selectExpr(
         "if(root = lowest, node, root) AS node", "lowest AS root"
     )

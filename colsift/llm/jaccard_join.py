@@ -30,7 +30,7 @@ from colsift.llm.common.batches import Columns, key_groups, map_batches, map_sli
 from colsift.llm.common.columns import column, id_of, private_name, text_of
 from colsift.llm.common.components import component_roots
 from colsift.llm.common.postings import Postings, Repeats, summarize_repeats
-from colsift.llm.common.steps import stored
+from colsift.llm.common.steps import stored, summary_by
 from colsift.llm.common.words import Words
 from colsift.llm.count_tree import CountTree, reaches
 
@@ -40,6 +40,8 @@ THRESHOLD = 0.75
 PART_SETS = 256
 PART_SHINGLES = 2_000_000
 
+_SET_KEY = ["doc_id", "digest"]
+
 
 def similarity_components(
     docs: DataFrame,
@@ -149,21 +151,23 @@ def _roots(sets: DataFrame, threshold: Fraction) -> DataFrame:
     distinct = stored(distinct, "distinct-sets")
     copies = sets.join(distinct, "digest").select("doc_id", "first")
     members = distinct.selectExpr("first AS doc_id", "digest", "size", "explode(cells) AS cell")
-    shared = aggregate(members, ["cell"], n_parts=_n_parts(), n="count(*)").where("n > 1")
-    members = stored(members.join(_hashed(shared.drop("n")), "cell"), "cell-members")
+    shared = summary_by(members, "cell", n_parts=_n_parts(), n="count(*)").where("n > 1")
+    homes = aggregate(
+        members.join(_hashed(shared), "cell"), _SET_KEY, homes="collect_list(struct(cell, n_parts))"
+    )
+    points = sets.selectExpr(*_SET_KEY, "n_shingles AS size", "shingles").join(_hashed(homes), _SET_KEY)
+    points = stored(points, "distinct-sets-in-cells")
 
-    def links(places: DataFrame) -> DataFrame:
-        shingles = sets.select("doc_id", "digest", "shingles")
-        tiles = shingles.join(_hashed(places), ["doc_id", "digest"])
+    def links(tiles: DataFrame) -> DataFrame:
         ordered = tiles.repartition("cell", "tile").sortWithinPartitions("cell", "tile", "label")
         chosen = ordered.select("cell", "tile", "label", "probes", "shingles")
         return map_batches(chosen, partial(_join_tiles, threshold), "a long, b long")
 
-    roots = component_roots(copies.union(links(_overlapping_tiles(members))))
-    split = members.where("n_parts > 1")
-    if split.isEmpty():
+    roots = component_roots(copies.union(links(_overlapping_tiles(points))))
+    in_split_cells = points.where("exists(homes, home -> home.n_parts > 1)")
+    if in_split_cells.isEmpty():
         return roots
-    missed = stored(links(_remaining_tiles(split, roots)), "links-across-tiles")
+    missed = stored(links(_remaining_tiles(in_split_cells, roots)), "links-across-tiles")
     return roots if missed.isEmpty() else component_roots(roots.union(missed))
 
 
@@ -176,38 +180,32 @@ def _n_parts() -> str:
     return f"ceil(greatest(count(*) / {PART_SETS}, sum(size) / {PART_SHINGLES}))"
 
 
-def _overlapping_tiles(members: DataFrame) -> DataFrame:
+def _overlapping_tiles(points: DataFrame) -> DataFrame:
     """A small cell is one tile. A large one is cut twice, crosswise, so big groups hang together."""
     first_cut = "pmod(xxhash64(digest, cell, 0), n_parts)"
     second_cut = "pmod(xxhash64(digest, cell, 1), n_parts) + n_parts"
     tiles = f"explode(if(n_parts = 1, array(0L), array({first_cut}, {second_cut}))) AS tile"
-    return members.selectExpr("doc_id", "digest", "cell", tiles, "doc_id AS label", "true AS probes")
+    members = points.selectExpr("*", "inline(homes)")
+    return members.selectExpr("cell", tiles, "doc_id AS label", "true AS probes", "shingles")
 
 
-def _remaining_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Tiles in which each set outside the largest component of its cell meets all of that cell."""
+def _remaining_tiles(points: DataFrame, roots: DataFrame) -> DataFrame:
+    """Tiles in which each set outside the largest component of a split cell meets all the cell."""
+    members = points.selectExpr(*_SET_KEY, "size", "inline(homes)").where("n_parts > 1")
     labelled = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.selectExpr("* EXCEPT (root)", "coalesce(root, doc_id) AS label")
     components = aggregate(labelled, ["cell", "label"], n="count(*)")
-    largest = aggregate(components, ["cell"], largest="max(struct(n, label)).label")
+    largest = summary_by(components, "cell", largest="max(struct(n, label)).label")
     labelled = stored(labelled.join(_hashed(largest), "cell"), "split-cells")
     outside = "label != largest"
-    outer_parts = aggregate(labelled.where(outside), ["cell"], n_outer=_n_parts())
+    outer_parts = summary_by(labelled.where(outside), "cell", n_outer=_n_parts())
     grid = labelled.join(_hashed(outer_parts), "cell")
-    indexed = grid.selectExpr(
-        "*",
-        "pmod(xxhash64(digest), n_parts) AS part",
-        "explode(sequence(0, n_outer - 1)) AS outer_part",
-        "false AS probes",
-    )
-    probing = grid.where(outside).selectExpr(
-        "*",
-        "explode(sequence(0, n_parts - 1)) AS part",
-        "pmod(xxhash64(digest), n_outer) AS outer_part",
-        "true AS probes",
-    )
-    return indexed.unionByName(probing).selectExpr(
-        "doc_id", "digest", "cell", "outer_part * n_parts + part AS tile", "label", "probes"
+    grid = points.select(*_SET_KEY, "shingles").join(_hashed(grid), _SET_KEY)
+    indexed = "sequence(0, n_outer - 1), i -> i * n_parts + pmod(xxhash64(digest), n_parts)"
+    probed = "sequence(0, n_parts - 1), i -> pmod(xxhash64(digest), n_outer) * n_parts + i"
+    roles = f"stack(2, false, transform({indexed}), true, if({outside}, transform({probed}), NULL))"
+    return grid.selectExpr("*", f"{roles} AS (probes, tiles)").selectExpr(
+        "cell", "explode(tiles) AS tile", "label", "probes", "shingles"
     )
 
 
