@@ -68,10 +68,11 @@ def judge_quality(
     too_repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     measured = with_text_statistics(docs, text_col).drop(text_col, "distance", "kept")
     failed = F.expr(f"n_words < {rules.min_words} OR {too_repetitive}")
-    judged = stored(measured.withColumn("base_failed", failed), "text-statistics")
+    depths = range(len(group_by), -1, -1)
+    groups = {private_name("group"): F.expr(_group_key(group_by[:depth])) for depth in depths}
+    judged = stored(measured.withColumns({"base_failed": failed, **groups}), "text-statistics")
 
     point = f"array({', '.join(FEATURES)})"
-    groups = [_group_key(group_by[:depth]) for depth in range(len(group_by), -1, -1)]
     points = judged.where("NOT base_failed").selectExpr(
         f"explode(array({', '.join(groups)})) AS group", f"{point} AS point"
     )
@@ -79,10 +80,9 @@ def judge_quality(
     estimates = fit_mcd(points, list(FEATURES.values()), rules.support, rules.min_group)
     estimates = broadcast_if_small(estimates, estimates.count())
 
-    key, yardstick = private_name("group"), private_name("estimate")
-    found = [private_name("estimate") for _ in groups]
+    yardstick, found = private_name("estimate"), [private_name("estimate") for _ in groups]
     for group, name in zip(groups, found):
-        judged = judged.join(estimates.toDF(key, name), F.expr(f"{group} = {key}"), "left").drop(key)
+        judged = judged.join(estimates.toDF(group, name), group, "left").drop(group)
     limit = chi_square_quantile(1 - rules.tail, len(FEATURES)) ** 0.5
     distance = f"sqrt(abs({squared_distance(point, yardstick, len(FEATURES))}))"
     return (
