@@ -43,14 +43,19 @@ def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df
 
 
+def hash_joined(narrow: DataFrame) -> DataFrame:
+    """A join side that grows with the corpus: never broadcast, and the wide side is not sorted."""
+    return narrow.hint("shuffle_hash")
+
+
 def summary_by(df: DataFrame, key: str, /, **measures: str) -> DataFrame:
     """The ``measures`` of each ``key``, for joining back to rows in which one key may be hot.
 
     Spark splits a hot key only if both sides come straight from a shuffle. Returning the key as a
     computed column makes the summary, which is small, take a shuffle of its own.
     """
-    grouped = aggregate(df.withColumnRenamed(key, "_key"), ["_key"], **{key: "max(_key)"}, **measures)
-    return grouped.drop("_key")
+    columns = {key: "max(_key)", **measures}
+    return aggregate(df.withColumnRenamed(key, "_key"), ["_key"], **columns).drop("_key")
 
 
 def count_floor(counts: DataFrame, limit: int) -> int:

@@ -1,46 +1,39 @@
 """Exact Jaccard self-join of word shingles, through R-trees over count vectors.
 
-One tree over a corpus would fit no task, so the corpus is first cut into *cells*. With shingles
-ordered from rare to common, two similar sets share one of their first shingles; a set joins the
-cells of those, and most documents join none. Each cell gets a :class:`CountTree`, and the pairs
+One tree over a corpus would fit no task, so the corpus is first cut into cells that keep similar
+documents together, and a large cell into tiles. Each tile gets a :class:`CountTree`, and the pairs
 that survive its bound are verified on the sets themselves.
 
-Only connections matter, so groups of copies stay linear: equal sets enter a cell once, and no pair
-is verified whose ends are already connected. A large cell is searched in overlapping tiles, after
-which whatever lies outside its largest component is held against the whole cell.
+For components only connections matter, so groups of copies stay linear: equal sets enter a cell
+once, and no pair is verified whose ends are already connected. A large cell is first searched in a
+few overlapping tiles; then whatever lies outside its largest component meets the whole cell.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
-from hashlib import blake2b
-from itertools import batched, pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colsift.frames import aggregate
-from colsift.llm.common.arrays import bounds_of, packed, rows_of, run_bounds, unpacked
-from colsift.llm.common.batches import Columns, key_groups, map_batches, map_slices
+from colsift.llm.common.arrays import unpacked
+from colsift.llm.common.batches import Columns, key_groups, map_batches
 from colsift.llm.common.columns import column, id_of, private_name, text_of
 from colsift.llm.common.components import component_roots
-from colsift.llm.common.postings import Postings, Repeats, summarize_repeats
-from colsift.llm.common.steps import stored, summary_by
-from colsift.llm.common.words import Words
+from colsift.llm.common.steps import hash_joined, stored, summary_by
 from colsift.llm.count_tree import CountTree, reaches
+from colsift.llm.shingle_cells import SET_KEY, parts_needed, place_in_cells
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
-# A cell with more sets or shingles than this is split into parts.
-PART_SETS = 256
-PART_SHINGLES = 2_000_000
 
-_SET_KEY = ["doc_id", "digest"]
+_ROWS_PER_BATCH = 10_000
 
 
 def similarity_components(
@@ -61,21 +54,42 @@ def similarity_components(
     links through any of their texts. A row without an id has no links and a null component.
     Other columns are ignored.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold lies in (0, 1] and a shingle has at least one word")
-    exact = Fraction(threshold).limit_denominator(10**6)
-    texts = docs.select(id_of(id_col).alias("doc_id"), text_of(text_col).alias("text"))
-    cells = stored(_cells(texts.where("doc_id IS NOT NULL"), shingle_words, exact), "cells")
-    cells = aggregate(cells, ["doc_id"], cells="collect_set(cell)")
-    placed = texts.join(_hashed(cells), "doc_id", "left")
-    schema = "doc_id long, cells array<long>, n_shingles long, digest string, shingles binary"
-    sets = stored(map_slices(placed, partial(_describe, shingle_words), schema), "shingle-sets")
-    roots = _roots(sets.where("cells IS NOT NULL"), exact).withColumnRenamed("node", "doc_id")
-    return sets.join(roots, "doc_id", "left").selectExpr(
+    bar = _as_fraction(threshold)
+    sizes, copies, points = place_in_cells(_texts(docs, id_col, text_col), shingle_words, bar)
+    connections = partial(_per_tile, search=partial(_merged_labels, bar), schema="a long, b long")
+    roots = component_roots(copies.union(connections(_overlapping_tiles(points))))
+    in_split_cells = points.where("exists(homes, home -> home.n_parts > 1)")
+    if not in_split_cells.isEmpty():
+        missed = stored(connections(_remaining_tiles(in_split_cells, roots)), "missed-links")
+        roots = roots if missed.isEmpty() else component_roots(roots.union(missed))
+    return sizes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id"
     )
 
 
+def similar_pairs(
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The links of :func:`similarity_components`: ``doc_id``, a smaller ``other_id``, ``jaccard``.
+
+    Documents with equal sets are each paired with the first of them, which stands for them all in
+    the other pairs. Every link between different sets is listed, so unlike the components this
+    result grows with the square of a group of near copies.
+    """
+    bar = _as_fraction(threshold)
+    _, copies, points = place_in_cells(_texts(docs, id_col, text_col), shingle_words, bar)
+    members = points.selectExpr("*", "inline(homes)")
+    everyone = members.selectExpr("*", "doc_id AS label", "true AS outside", "n_parts AS n_outer")
+    schema = "doc_id long, other_id long, jaccard double"
+    links = _per_tile(_grid_tiles(everyone), partial(_all_links, bar), schema)
+    return links.union(copies.selectExpr("*", "1D")).distinct()
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     threshold: float = THRESHOLD,
@@ -98,90 +112,16 @@ def drop_near_duplicates(
     return single.drop(rank).union(docs.where(~has_id))
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct shingles of each text, and their bounds."""
-    shingles, bounds = Words(pc.ascii_lower(texts)).windows(width, short_texts=True)
-    for start, end in pairwise(bounds.tolist()):
-        shingles[start:end].sort()
-    distinct = run_bounds(shingles, rows_of(bounds))[:-1]
-    return shingles[distinct], np.searchsorted(distinct, bounds)
-
-
-def _cells(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """``doc_id`` and ``cell``, such that any two linked documents have a cell in common.
-
-    Shingles are ordered by the magnitude of their frequency and by leader, and all shingles of one
-    leader make one cell. The first shingle that linked sets share is followed, in each, by the
-    rest of their overlap.
-    """
-
-    def post(ids: pa.Array, contents: pa.Array) -> Postings:
-        shingles, bounds = _shingle_sets(contents, width)
-        sizes = np.diff(bounds)
-        return Postings(shingles, np.repeat(ids.to_numpy(), sizes), np.repeat(sizes, sizes))
-
-    def pick(repeats: Repeats) -> Columns:
-        magnitude = np.frexp(repeats.frequency - 1)[1]
-        return repeats.doc_id, repeats.tag, magnitude, repeats.leader
+def _as_fraction(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(10**6)
 
-    def early_leaders(doc_id, size, _magnitude, leader, n_shingles) -> Columns:
-        documents, before = run_bounds(doc_id, size), bounds_of(n_shingles)
-        from_here_on = np.repeat(before[documents[1:]], np.diff(documents)) - before[:-1]
-        early = reaches(from_here_on, from_here_on + size, threshold)
-        return doc_id[early], leader[early]
 
-    dtypes = ("i8", "i4", "i1", "i8")
-    return summarize_repeats(texts, post, pick, dtypes, early_leaders, "doc_id long, cell long")
-
-
-def _describe(width: int, ids: pa.Array, texts: pa.Array, cells: pa.Array) -> Columns:
-    """The size of every set, and the digest and shingles of those that lie in a cell."""
-    shingles, bounds = _shingle_sets(texts, width)
-    needed = pc.if_else(cells.is_valid(), packed(shingles, bounds), None)
-    digests = [blob and blake2b(blob, digest_size=16).hexdigest() for blob in needed.to_pylist()]
-    return ids, cells, np.diff(bounds), pa.array(digests, pa.string()), needed
-
-
-def _roots(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The :func:`component_roots` of the documents that lie in cells."""
-    sets = sets.where("n_shingles > 0")
-    distinct = aggregate(
-        sets, ["digest"], first="min(doc_id)", size="min(n_shingles)", cells="min(cells)"
-    )
-    distinct = stored(distinct, "distinct-sets")
-    copies = sets.join(distinct, "digest").select("doc_id", "first")
-    members = distinct.selectExpr("first AS doc_id", "digest", "size", "explode(cells) AS cell")
-    shared = summary_by(members, "cell", n_parts=_n_parts(), n="count(*)").where("n > 1")
-    homes = aggregate(
-        members.join(_hashed(shared), "cell"), _SET_KEY, homes="collect_list(struct(cell, n_parts))"
-    )
-    points = sets.selectExpr(*_SET_KEY, "n_shingles AS size", "shingles").join(_hashed(homes), _SET_KEY)
-    points = stored(points, "distinct-sets-in-cells")
-
-    def links(tiles: DataFrame) -> DataFrame:
-        ordered = tiles.repartition("cell", "tile").sortWithinPartitions("cell", "tile", "label")
-        chosen = ordered.select("cell", "tile", "label", "probes", "shingles")
-        return map_batches(chosen, partial(_join_tiles, threshold), "a long, b long")
-
-    roots = component_roots(copies.union(links(_overlapping_tiles(points))))
-    in_split_cells = points.where("exists(homes, home -> home.n_parts > 1)")
-    if in_split_cells.isEmpty():
-        return roots
-    missed = stored(links(_remaining_tiles(in_split_cells, roots)), "links-across-tiles")
-    return roots if missed.isEmpty() else component_roots(roots.union(missed))
-
-
-def _hashed(narrow: DataFrame) -> DataFrame:
-    """A join side that grows with the corpus: never broadcast, and the wide side is not sorted."""
-    return narrow.hint("shuffle_hash")
-
-
-def _n_parts() -> str:
-    return f"ceil(greatest(count(*) / {PART_SETS}, sum(size) / {PART_SHINGLES}))"
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(id_of(id_col).alias("doc_id"), text_of(text_col).alias("text"))
 
 
 def _overlapping_tiles(points: DataFrame) -> DataFrame:
-    """A small cell is one tile. A large one is cut twice, crosswise, so big groups hang together."""
+    """A small cell is one tile. A large one is cut twice, crosswise, to keep big groups whole."""
     first_cut = "pmod(xxhash64(digest, cell, 0), n_parts)"
     second_cut = "pmod(xxhash64(digest, cell, 1), n_parts) + n_parts"
     tiles = f"explode(if(n_parts = 1, array(0L), array({first_cut}, {second_cut}))) AS tile"
@@ -191,50 +131,76 @@ def _overlapping_tiles(points: DataFrame) -> DataFrame:
 
 def _remaining_tiles(points: DataFrame, roots: DataFrame) -> DataFrame:
     """Tiles in which each set outside the largest component of a split cell meets all the cell."""
-    members = points.selectExpr(*_SET_KEY, "size", "inline(homes)").where("n_parts > 1")
+    members = points.selectExpr(*SET_KEY, "size", "inline(homes)").where("n_parts > 1")
     labelled = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.selectExpr("* EXCEPT (root)", "coalesce(root, doc_id) AS label")
     components = aggregate(labelled, ["cell", "label"], n="count(*)")
     largest = summary_by(components, "cell", largest="max(struct(n, label)).label")
-    labelled = stored(labelled.join(_hashed(largest), "cell"), "split-cells")
-    outside = "label != largest"
-    outer_parts = summary_by(labelled.where(outside), "cell", n_outer=_n_parts())
-    grid = labelled.join(_hashed(outer_parts), "cell")
-    grid = points.select(*_SET_KEY, "shingles").join(_hashed(grid), _SET_KEY)
-    indexed = "sequence(0, n_outer - 1), i -> i * n_parts + pmod(xxhash64(digest), n_parts)"
-    probed = "sequence(0, n_parts - 1), i -> pmod(xxhash64(digest), n_outer) * n_parts + i"
-    roles = f"stack(2, false, transform({indexed}), true, if({outside}, transform({probed}), NULL))"
-    return grid.selectExpr("*", f"{roles} AS (probes, tiles)").selectExpr(
+    sided = labelled.join(hash_joined(largest), "cell")
+    sided = stored(sided.selectExpr("*", "label != largest AS outside"), "split-cells")
+    outer_parts = summary_by(sided.where("outside"), "cell", n_outer=parts_needed())
+    places = sided.join(hash_joined(outer_parts), "cell")
+    return _grid_tiles(points.select(*SET_KEY, "shingles").join(hash_joined(places), SET_KEY))
+
+
+def _grid_tiles(members: DataFrame) -> DataFrame:
+    """A tile for each of a cell's ``n_parts`` with each of the ``n_outer`` of those ``outside``."""
+    held = "transform(sequence(0, n_outer - 1), i -> i * n_parts + pmod(hash(digest), n_parts))"
+    probing = "transform(sequence(0, n_parts - 1), i -> pmod(hash(digest), n_outer) * n_parts + i)"
+    roles = f"stack(2, false, {held}, true, if(outside, {probing}, NULL)) AS (probes, tiles)"
+    return members.selectExpr("*", roles).selectExpr(
         "cell", "explode(tiles) AS tile", "label", "probes", "shingles"
     )
 
 
-def _join_tiles(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    tiles = map(pa.concat_batches, key_groups(batches, "cell", "tile"))
-    for found in batched((_merge_labels(tile, threshold) for tile in tiles), 1024):
-        yield tuple(np.concatenate(found, axis=1))
+class _Tile:
+    """Some sets of one cell, each with a label, and the tree over them."""
+
+    def __init__(self, pieces: list[pa.RecordBatch]) -> None:
+        rows = pa.concat_batches(pieces)
+        shingles, bounds = unpacked(rows["shingles"], "i8")
+        self._sets = [shingles[start:end] for start, end in pairwise(bounds)]
+        self.labels = rows["label"].to_numpy()
+        self.probes = rows["probes"].to_numpy(zero_copy_only=False)
+        self.tree = CountTree(self._sets)
+
+    def verified(self, left: int, right: int, threshold: Fraction) -> float | None:
+        """The similarity of two sets, if it reaches ``threshold``."""
+        overlap = len(np.intersect1d(self._sets[left], self._sets[right], assume_unique=True))
+        sizes = len(self._sets[left]) + len(self._sets[right])
+        return overlap / (sizes - overlap) if reaches(overlap, sizes, threshold) else None
+
+
+def _per_tile(tiles: DataFrame, search: Callable[[_Tile], Iterator], schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        found = map(search, map(_Tile, key_groups(batches, "cell", "tile")))
+        for rows in batched(chain.from_iterable(found), _ROWS_PER_BATCH):
+            yield [np.array(values) for values in zip(*rows)]
+
+    ordered = tiles.repartition("cell", "tile").sortWithinPartitions("cell", "tile", "label")
+    return map_batches(ordered, run, schema)
 
 
-def _merge_labels(tile: pa.RecordBatch, threshold: Fraction) -> np.ndarray:
-    """The labels of a tile that links connect to a smaller label, above that label."""
-    shingles, bounds = unpacked(tile["shingles"], "i8")
-    sets = [shingles[start:end] for start, end in pairwise(bounds)]
-    before = tile["label"].to_numpy()
-    labels, tree = before.copy(), CountTree(sets)
-    waiting = np.ones(len(sets), bool)
-    for probe in np.flatnonzero(tile["probes"].to_numpy(zero_copy_only=False)):
+def _merged_labels(threshold: Fraction, tile: _Tile) -> Iterator[tuple[int, int]]:
+    """Each label that the tile's links connect to smaller ones, and the smallest of these."""
+    labels, waiting = tile.labels.copy(), np.ones(len(tile.labels), bool)
+    for probe in np.flatnonzero(tile.probes):
         waiting[probe] = False
         unconnected = waiting & (labels != labels[probe])
         if not unconnected.any():
             continue
-        candidates = tree.candidates(probe, threshold)
+        candidates = tile.tree.candidates(probe, threshold)
         for other in candidates[unconnected[candidates]]:
             low, high = sorted(labels[[probe, other]])
-            if low != high and _are_similar(sets[probe], sets[other], threshold):
+            if low != high and tile.verified(probe, other, threshold):
                 labels[labels == high] = low
-    return np.stack([before, labels])[:, before != labels]
+    return ((old, new) for old, new in zip(tile.labels, labels) if old != new)
 
 
-def _are_similar(left: np.ndarray, right: np.ndarray, threshold: Fraction) -> bool:
-    overlap = len(np.intersect1d(left, right, assume_unique=True))
-    return reaches(overlap, len(left) + len(right), threshold)
+def _all_links(threshold: Fraction, tile: _Tile) -> Iterator[tuple[int, int, float]]:
+    for probe in np.flatnonzero(tile.probes):
+        earlier = ~tile.probes & (tile.labels < tile.labels[probe])
+        candidates = tile.tree.candidates(probe, threshold)
+        for other in candidates[earlier[candidates]]:
+            if jaccard := tile.verified(probe, other, threshold):
+                yield tile.labels[probe], tile.labels[other], jaccard

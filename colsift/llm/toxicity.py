@@ -157,7 +157,8 @@ class _Terms(Words):
     """Lower-cased runs of letters and digits."""
 
     def __init__(self, texts: pa.Array) -> None:
-        super().__init__(pc.replace_substring_regex(pc.utf8_lower(texts), _FOREIGN_PUNCTUATION, " "))
+        lowered = pc.utf8_lower(texts)
+        super().__init__(pc.replace_substring_regex(lowered, _FOREIGN_PUNCTUATION, " "))
 
     @staticmethod
     def _is_word_byte(data: np.ndarray) -> np.ndarray:
@@ -185,7 +186,8 @@ def _features(texts: pa.Array, chosen: np.ndarray) -> SparseRows:
     columns = pc.index_in(fingerprints, pa.array(chosen)).fill_null(-1).to_numpy()
     width, length = len(chosen) + 1, np.diff(terms.bounds) / _TYPICAL_WORDS
     last = np.flatnonzero(length) * width + len(chosen)
-    cells, counts = np.unique(np.r_[(rows * width + columns)[columns >= 0], last], return_counts=True)
+    hits = (rows * width + columns)[columns >= 0]
+    cells, counts = np.unique(np.r_[hits, last], return_counts=True)
     rows, columns = np.divmod(cells, width)
     amounts = np.where(columns == len(chosen), length[rows], counts)
     return SparseRows(rows, columns, amounts / np.sqrt(length[rows]), (len(texts), width))

@@ -3,16 +3,25 @@ from __future__ import annotations
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from colsift.frames import local_frame
-from colsift.llm import jaccard_join
+from colsift.llm import shingle_cells
 from colsift.llm.common.components import component_roots
 from colsift.llm.count_tree import CountTree
-from colsift.llm.jaccard_join import drop_near_duplicates, similarity_components
-from tests.llm.corpus import ODD_TEXTS, assert_extras_kept, components, documents, edited, prose
+from colsift.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_extras_kept,
+    components,
+    documents,
+    edited,
+    prose,
+    shingles,
+)
 from tests.support.frames import rows as collected
 from tests.support.frames import sorted_rows
 
@@ -43,7 +52,7 @@ def test_the_threshold_itself_links(spark):
 
 @pytest.mark.parametrize(("percent", "width"), [(75, 5), (60, 2)])
 def test_split_cells_lose_no_link(spark, monkeypatch, percent, width):
-    monkeypatch.setattr(jaccard_join, "PART_SETS", 6)
+    monkeypatch.setattr(shingle_cells, "PART_SETS", 6)
     rng = random.Random(percent)
     template = prose(rng, 60)
     texts = [edited(rng, template, rng.randint(1, 20 // width)) for _ in range(120)]
@@ -53,6 +62,21 @@ def test_split_cells_lose_no_link(spark, monkeypatch, percent, width):
     assert Counter(collected(found)) == Counter(components(rows, percent, width))
 
 
+def test_pairs_list_every_link_between_different_sets(spark, monkeypatch):
+    monkeypatch.setattr(shingle_cells, "PART_SETS", 10)
+    rng = random.Random(26)
+    template = prose(rng, 80)
+    texts = [None, "", "", *(edited(rng, template, rng.randint(0, 2)) for _ in range(80))]
+    firsts, expected = {}, []
+    for doc_id, own in enumerate(map(frozenset, map(shingles, texts))):
+        if own and firsts.setdefault(own, doc_id) != doc_id:
+            expected.append((doc_id, firsts[own], 1))
+    for left, right in combinations(firsts, 2):
+        if (jaccard := len(left & right) / len(left | right)) >= 0.75:
+            expected.append((firsts[right], firsts[left], jaccard))
+    assert sorted_rows(similar_pairs(documents(spark, enumerate(texts)))) == sorted(expected)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = numbered_words(0, 100)
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (7, "other"), (8, ""), (9, "")]
