@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colsift.frames import aggregate
@@ -75,10 +75,7 @@ class WordTable:
         """
         common = self._common
         key, codes, rare_values = map(private_name, ("key", "codes", "rare_values"))
-        # Rows that agree in id and text need the same words, so they may share a key.
-        identity = F.struct(
-            F.xxhash64(column(id_col)).alias("id"), F.xxhash64(text_of(text_col)).alias("text")
-        )
+        identity = _identity(docs, id_col, text_col)
 
         def encode(texts: pa.Array) -> Columns:
             words = _split(texts, lower)
@@ -110,14 +107,22 @@ class WordTable:
             strings = words.strings()
             rare = pc.indices_nonzero(pc.invert(pc.is_in(strings, common.value.words)))
             bounds = np.searchsorted(rare.to_numpy().astype(np.int64), words.bounds)
-            return *keys.take(rows_of(bounds)).flatten(), ranks_of(bounds), strings.take(rare)
+            return keys.take(rows_of(bounds)), ranks_of(bounds), strings.take(rare)
 
-        asked = map_slices(texts, ask, "id long, text long, position long, word string")
+        asked = map_slices(texts, ask, f"key {texts.dtypes[0][1]}, position long, word string")
         in_order = "sort_array(collect_set(struct(position, value))).value"
-        # A text's words lie in different tasks here, so gathering before the shuffle only adds bytes.
-        answered = asked.join(self._rare, "word", "left").drop("word").repartition("id", "text")
-        answers = aggregate(answered, ["id", "text"], found=in_order)
-        return stored(answers.selectExpr("struct(id, text) AS key", "found"), "rare-words")
+        # A text's words lie in different tasks here, so gathering them first only adds bytes.
+        answered = asked.join(self._rare, "word", "left").drop("word").repartition("key")
+        return stored(aggregate(answered, ["key"], found=in_order), "rare-words")
+
+
+def _identity(docs: DataFrame, id_col: str, text_col: str) -> Column:
+    """A key that no two different texts share. Every rare word carries it, so the id is best."""
+    ids = column(id_col)
+    n_rows, n_ids = docs.agg(F.count("*"), F.count_distinct(ids)).first()
+    if n_ids == n_rows:
+        return ids
+    return F.array(F.xxhash64(ids, text_of(text_col)), F.xxhash64(F.lit(1), text_of(text_col)))
 
 
 def _split(texts: pa.Array, lower: bool) -> Words:

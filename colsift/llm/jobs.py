@@ -39,7 +39,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its text statistics and whether it is like others of its language and source."""
+    """Per document, its statistics and whether it is like others of its language and source."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang", "source"])
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judge_quality(docs).select("doc_id", *counts, "base_failed", "kept", "distance")
@@ -59,7 +59,7 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the counts and digest of its strong secrets, and all spans as kind:start:end."""
+    """Per document, counts and digest of its strong secrets, and all spans as kind:start:end."""
 
     def of_kinds(*kinds: str) -> str:
         return f"filter(secret_spans, span -> {is_in('span.kind', kinds)})"
@@ -101,11 +101,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = _texts(spark, data_dir)
     training = docs.where(f"NOT ({_HELD_OUT})")
-    keyed = docs.selectExpr("struct(doc_id, xxhash64(text) AS content) AS key", "text")
-    baseline = unigram_scores(keyed, training, id_col="key").dropDuplicates(["key"])
+    keyed = docs.selectExpr("*", "struct(doc_id, xxhash64(text) AS content) AS key")
+    baseline = unigram_scores(keyed, training).drop("doc_id").dropDuplicates(["key"])
     scored = fit_context_mixing(training).score(keyed).join(baseline, "key")
     return scored.selectExpr(
-        "key.doc_id",
+        "doc_id",
         f"coalesce({_HELD_OUT}, true) AS held_out",
         "n_tokens",
         "n_known",
