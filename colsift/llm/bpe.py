@@ -40,7 +40,7 @@ class WordBpe:
         tokenizer = Tokenizer.from_file(str(path))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        by_word = _encode_words(tokenizer, _SPACING_SAMPLE.split()).flatten().to_pylist()
+        by_word, _ = _encode_words(tokenizer, _SPACING_SAMPLE.split())
         whole = tokenizer.encode(_SPACING_SAMPLE, add_special_tokens=False).ids
         if by_word != whole or tokenizer.decoder is not None:
             raise ValueError("the tokenizer must drop white space and have no decoder")
@@ -70,22 +70,25 @@ class WordBpe:
         context = docs.sparkSession.sparkContext
         definition = context.broadcast(self._definition)
         pieces = context.broadcast(self.pieces) if also_decoded else None
+        # While words travel, their ids take only the bytes that the vocabulary needs.
+        narrow = np.min_scalar_type(len(self.pieces) - 1)
 
         def encode_distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             tokenizer = None
             for batch in batches:
                 tokenizer = tokenizer or Tokenizer.from_str(definition.value)
-                yield *batch.columns, _encode_words(tokenizer, batch["word"].to_pylist())
-
-        def concatenate(word_ids: pa.ListArray, word_bounds: np.ndarray) -> Columns:
-            ids, bounds = word_ids.flatten(), list_bounds(word_ids)[word_bounds]
-            cells = listed(ids, bounds)
-            if as_bytes:
-                cells = packed(ids.to_numpy().astype("<u4"), bounds)
+                ids, bounds = _encode_words(tokenizer, batch["word"].to_pylist())
+                yield *batch.columns, packed(np.array(ids, narrow), bounds)
+
+        def concatenate(word_ids: pa.Array, word_bounds: np.ndarray) -> Columns:
+            ids, id_bounds = unpacked(word_ids, narrow)
+            bounds = id_bounds[word_bounds]
+            form, dtype = (packed, "<u4") if as_bytes else (listed, "i4")
+            cells = form(ids.astype(dtype), bounds)
             return np.diff(bounds), cells, *(_join_pieces(pieces, cells) if pieces else ())
 
         words = count_words(docs, text_col)
-        encoded = map_batches(words, encode_distinct, "word string, n long, value array<int>")
+        encoded = map_batches(words, encode_distinct, "word string, n long, value binary")
         schema = f"n_tokens long, ids {'binary' if as_bytes else 'array<int>'}"
         schema += ", decoded string" * also_decoded
         return WordTable(encoded, max_common_words).join_by_position(
@@ -114,7 +117,7 @@ def _join_pieces(pieces: Broadcast, cells: pa.Array) -> Columns:
     return [pc.binary_join(known, " ")]
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[list[int], np.ndarray]:
+    """The ids of all ``words``, and the bounds of each word among them."""
     encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-    return listed(pa.array(encoding.ids, pa.int32()), bounds)
+    return encoding.ids, np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
