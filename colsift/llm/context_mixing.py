@@ -44,6 +44,8 @@ _START_WEIGHTS = (1.0, 0.0, 0.0)
 _ADAPTATION_RATE, _MAX_ADAPTATION = 0.0003, 0.1
 _CHUNKS_AT_ONCE = 40_000
 _GRAMS_AT_ONCE = 4096
+# So many chunks are coded together that their inputs stay in the processor's cache.
+_IN_CACHE = 64
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,9 @@ class ContextMixingModel:
 
         ``bits`` is minus the binary logarithm of the text's probability, with A-Z lower-cased. The
         end of the text is coded as one more byte, so a null or empty text has one byte to pay for.
-        Every row is scored on its own, without a shuffle. Other columns pass through, unless a
-        result column has their name.
+        Every row is scored on its own, without a shuffle, so repeated rows score alike and an empty
+        table gives an empty result. Other columns pass through, unless a result column has their
+        name.
         """
 
         def measure(texts: pa.Array) -> Columns:
@@ -190,7 +193,7 @@ def _coding_cost(stream: _ByteStream, predictors: BitPredictors, mixer: GatedMix
         left = stream.lengths[texts] - _CHUNK_BYTES * steps
         chunks[np.arange(_CHUNK_BYTES) >= left[:, None]] = len(coded.dictionary)
         order = np.argsort(steps, kind="stable")
-        for first, last in pairwise(run_bounds(steps[order])):
+        for first, last in pairwise(run_bounds(steps[order], np.arange(len(order)) // _IN_CACHE)):
             now = order[first:last]
             active = texts[now]
             seen = inputs.take(chunks[now], axis=1).reshape(len(inputs), len(now), -1)

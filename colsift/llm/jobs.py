@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from colsift.frames import occupies_all_cores
 from colsift.functions.sqltext import is_in, literal
 from colsift.jobs.tables import read_table
 from colsift.llm.bpe import WordBpe
@@ -42,7 +43,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its statistics and whether it is like others of its language and source."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang", "source"])
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judge_quality(docs).select("doc_id", *counts, "base_failed", "kept", "distance")
+    return judge_quality(_spread(docs)).select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where(f"NOT ({_HELD_OUT})")
     keyed = docs.selectExpr("*", "struct(doc_id, xxhash64(text) AS content) AS key")
     baseline = unigram_scores(keyed, training).drop("doc_id").dropDuplicates(["key"])
-    scored = fit_context_mixing(training).score(keyed).join(baseline, "key")
+    scored = fit_context_mixing(training).score(_spread(keyed)).join(baseline, "key")
     return scored.selectExpr(
         "doc_id",
         f"coalesce({_HELD_OUT}, true) AS held_out",
@@ -118,3 +119,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents", ["doc_id", "text"])
+
+
+def _spread(docs: DataFrame) -> DataFrame:
+    """``docs``, dealt out before heavy work if their files are too few to occupy the cores."""
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs if occupies_all_cores(docs) else docs.repartition(n_cores)
