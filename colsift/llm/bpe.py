@@ -64,8 +64,9 @@ class WordBpe:
         an array, or with ``as_bytes`` little-endian unsigned 32-bit integers, as trainers map them.
         ``also_decoded`` adds what :meth:`decode` would, without a second Python worker per task.
 
-        Every row is returned, also with a null or repeated id. A null or blank text has no ids.
-        Other columns pass through, unless a result column has their name.
+        Every row is returned, also with a null or repeated id, so an empty table gives an empty
+        result. A null or blank text has no ids, and none is too long. Other columns pass through,
+        unless a result column has their name.
         """
         context = docs.sparkSession.sparkContext
         definition = context.broadcast(self._definition)

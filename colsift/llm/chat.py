@@ -44,6 +44,7 @@ def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART
     Messages are ordered by turn, then message id, nulls last. An event that was delivered twice
     counts once; other ties in ``seq`` go by the remaining columns. A null text or role is empty,
     null conversation ids make one conversation, and unknown kinds and other columns are ignored.
+    No text is cut, however long, and an empty log gives no rows.
     """
     if turns_per_part < 1:
         raise ValueError("a part holds at least one turn")

@@ -50,9 +50,9 @@ def similarity_components(
     by 64-bit fingerprints; a shorter text is one shingle. Documents link when their Jaccard
     similarity is ``threshold`` or more, and a component bears the smallest id that links reach.
 
-    A null or wordless text has no shingles and no links. Rows that share an id are one node, which
-    links through any of their texts. A row without an id has no links and a null component.
-    Other columns are ignored.
+    A text of any length counts whole; a null or wordless one has no shingles and no links. Rows
+    that share an id are one node, which links through any of their texts. A row without an id has
+    no links and a null component. Other columns are ignored, and an empty table gives no rows.
     """
     bar = _as_fraction(threshold)
     sizes, copies, points = place_in_cells(_texts(docs, id_col, text_col), shingle_words, bar)

@@ -141,7 +141,8 @@ def mix_documents(
     """The rows of ``docs`` that are drawn by :func:`rake`, unchanged.
 
     Tokens and ``topic`` are those of :func:`with_tokens_and_topic`; columns of ``docs`` with these
-    names pass through untouched. A text without words has the probability of its combination.
+    names pass through untouched. A null, empty or very long text has the probability of its
+    combination. Repeated rows stay or go together, and an empty table gives an empty result.
     """
     row, luck = private_name("row"), private_name("luck")
     wrapped = docs.selectExpr(

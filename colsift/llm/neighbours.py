@@ -95,7 +95,8 @@ class BitIndex:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` nearest.
 
         The score is the exact cosine in double precision, and ties go to the smaller id. Queries
-        are screened like the rows of :func:`build_index`. Other columns are ignored.
+        are screened like the rows of :func:`build_index`. With fewer than ``k`` candidates all are
+        returned, and with none, no row. Other columns are ignored.
         """
         if k < 1:
             raise ValueError("at least one neighbour must be asked for")

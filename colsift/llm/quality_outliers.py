@@ -61,9 +61,10 @@ def judge_quality(
     the next coarser one: its language, then the corpus. If even that is too small, the distance is
     null and only the outright rules apply.
 
-    Every row is returned. A null or empty text fails outright, and a null language or source is a
-    group like any other. Equal statistic vectors count once, so copies cannot shift an estimate.
-    Other columns pass through, unless a result column has their name.
+    Every row is returned, so an empty table gives an empty result. A null or empty text fails
+    outright, and no text is too long. A null language or source is a group like any other. Equal
+    statistic vectors count once and share their verdict, so copies cannot shift an estimate. Other
+    columns pass through, unless a result column has their name.
     """
     too_repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     measured = with_text_statistics(docs, text_col).drop(text_col, "distance", "kept")

@@ -78,8 +78,8 @@ def scan_secrets(docs: DataFrame, reach: int = REACH, *, text_col: str = "text")
     """``docs`` plus ``secret_spans``: kind, start and end, by start and then as in :data:`KINDS`.
 
     The parts of a credential may lie ``reach`` characters apart. Every row is scanned whole and on
-    its own; a null or empty text has no spans. Other columns pass through, unless the result
-    column has their name.
+    its own, however long or often repeated, and an empty table gives an empty result. A null or
+    empty text has no spans. Other columns pass through, unless the result column has their name.
     """
 
     def scan(texts: pa.Array) -> Columns:

@@ -47,9 +47,10 @@ def remove_repeated_passages(
     end exclusive. The kept text retains its layout. Passages are judged on the input, not on what
     is left of it, and words are compared unchanged, by 64-bit fingerprints.
 
-    Every row is returned. A null text counts as empty, and repeats within a document stay. Rows
-    that share an id are not earlier than one another; a row without an id neither loses nor
-    supplies a passage. Other columns pass through, unless a result column has their name.
+    Every row is returned, so an empty table gives an empty result. A text of any length is parsed
+    whole, a null one counts as empty, and repeats within a document stay. Rows that share an id are
+    not earlier than one another; a row without an id neither loses nor supplies a passage. Other
+    columns pass through, unless a result column has their name.
     """
     if min_words < 1:
         raise ValueError("a passage has at least one word")

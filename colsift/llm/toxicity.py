@@ -52,8 +52,9 @@ class ToxicityModel:
         """``docs`` plus ``severity``, ``toxic_probability`` and ``toxic`` for each whole text.
 
         The severity is the expected grade. A text is toxic if its probability of a grade above 0
-        reaches ``reject_from``. Every row is scored on its own; a null or wordless text scores 0.
-        Other columns pass through, unless a result column has their name.
+        reaches ``reject_from``. Every row is scored on its own, so repeated rows score alike and
+        an empty table gives an empty result. A null or wordless text scores 0, and a long one needs
+        more toxic terms. Other columns pass through, unless a result column has their name.
         """
 
         def grade(texts: pa.Array) -> Columns:
