@@ -8,7 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colsift.frames import aggregate, estimated_bytes, known_columns
+from colsift.frames import aggregate, estimated_bytes, known_columns, select_columns
 from colsift.functions.sqltext import quoted
 from colsift.operators.cells import COLUMNS_PER_SCAN, SLOT_TYPES, Cells, label_of
 
@@ -27,6 +27,7 @@ _SCREEN_MARGIN = 1.25
 TRACKED_VALUES = 10_000
 # The frequent-items sketch overcounts by at most this many cells in every ``tracked``.
 _SKETCH_ERROR = 3.5
+MODE_TOLERANCE = 0.02
 
 # Sketches are merged in two stages, so that no task receives one from every split of the input.
 _SPLITS_PER_MERGE = 1_000
@@ -64,6 +65,13 @@ def possibly_few_valued(df: DataFrame, columns: Iterable[str], at_most: float) -
     return [row.column_name for row in estimates if row.distinct_estimate <= limit]
 
 
+def possibly_dominated(df: DataFrame, columns: Iterable[str], share: float) -> list[str]:
+    """``columns`` without those in which a sketch shows no value to fill ``share`` of the cells."""
+    screened = drop_screen(select_columns(df, columns), MODE_TOLERANCE).collect()
+    least = share - MODE_TOLERANCE
+    return [c.column_name for c in screened if c.mode_share >= least * (1 - c.missing_share)]
+
+
 def heavy_hitters(
     df: DataFrame, columns: Iterable[str], one_in: int = 1_000, tracked: int = TRACKED_VALUES
 ) -> DataFrame:
@@ -96,7 +104,7 @@ def heavy_hitters(
     return frequent.selectExpr("column_name", "text AS value", "n_present", "cnt")
 
 
-def drop_screen(df: DataFrame, tolerance: float = 0.02) -> DataFrame:
+def drop_screen(df: DataFrame, tolerance: float = MODE_TOLERANCE) -> DataFrame:
     """Per column, the shares of all rows that are missing and that hold the commonest value.
 
     Every row is read and no value is shuffled. The first share is exact. The second comes from a

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from colsift.frames import columns_of_type, known_columns
+from colsift.frames import columns_of_type, known_columns, select_columns
 from colsift.functions import conversions as convert
 from colsift.functions.sqltext import is_in, literal
 from colsift.operators.categories import kept_lists
 from colsift.operators.cells import Cells, has_cells
-from colsift.operators.estimates import is_worth_screening, possibly_few_valued
+from colsift.operators.estimates import is_worth_screening, possibly_dominated, possibly_few_valued
 from colsift.operators.profile import COUNT_MEASURES, RANGE_MEASURES
 from colsift.operators.steps import reaches_share
 from colsift.plans.plan import DROP_OUTCOMES, ReductionPlan
@@ -29,16 +29,15 @@ def plan_table(
     """The plan as ``column_name``, ``position``, ``n_rows``, ``outcome``, ``dropped`` and ``kept``.
 
     Counting values means shuffling the distinct ones, so it is left out where the counts decide
-    nothing. A column with very many values can be neither near-constant nor a category; ``screen``
-    finds such columns with a sketch first. The plan is the same. By default it is on for large
-    inputs.
+    nothing. With ``screen``, a sketch first finds the columns that can be neither near-constant
+    nor a category. The plan is the same. By default it is on for large inputs.
     """
     known_columns(df, rules.protected)
     to_count = df.columns if rules.drops_constant_numbers else columns_of_type(df, "string")
     if screen is None:
         screen = is_worth_screening(df)
     if screen:
-        to_count = _few_valued(df, to_count, rules)
+        to_count = _worth_counting(df, to_count, rules)
 
     counted = Cells(df, to_count)
     counts = counted.counts()
@@ -111,10 +110,15 @@ def with_kept_values(decided: DataFrame, counts: DataFrame, rules: ReductionRule
     )
 
 
-def _few_valued(df: DataFrame, columns: list[str], rules: ReductionRules) -> list[str]:
-    """Those of ``columns`` that may, by their distinct estimate, be near-constant or a category.
+def _worth_counting(df: DataFrame, columns: list[str], rules: ReductionRules) -> list[str]:
+    """Those of ``columns`` that may, by a sketch, be near-constant or a category.
 
-    A column whose commonest value has the share s holds at most (1 - s) * rows + 1 values.
+    Text is judged by its distinct estimate: a column whose commonest value has the share s holds at
+    most (1 - s) * rows + 1 values. Any other column needs such a value to be counted at all.
     """
+    texts = columns_of_type(select_columns(df, columns), "string")
     share = max(rules.max_distinct_share, 1 - (rules.drop_mode_share or 1))
-    return possibly_few_valued(df, columns, share * df.count() + 1)
+    chosen = possibly_few_valued(df, texts, share * df.count() + 1)
+    if others := sorted(set(columns) - set(texts)):
+        chosen += possibly_dominated(df, others, rules.drop_mode_share)
+    return chosen

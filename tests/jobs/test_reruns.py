@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from colsift.jobs.reduction import reduce_resume_after_stop
+from colsift.jobs.steps import drop_near_constant
 from colsift.jobs.streams import stream_apply_frozen_plan, stream_click_gates
+from colsift.jobs.tables import read_table
 from tests.support.compare import assert_same_rows
 
 
@@ -20,3 +22,11 @@ def test_a_second_run_writes_nothing_and_returns_the_same(spark, sample_root, tm
     (first, files), (second, files_after) = run(), run()
     assert_same_rows(second, first)
     assert files_after == files
+
+
+def test_a_step_job_writes_its_changed_table_again_in_place(spark, sample_root, tmp_path):
+    for _ in range(2):
+        report = drop_near_constant(spark, str(sample_root / "sf0.001"), f"{tmp_path}/job")
+    written = spark.read.parquet(f"{tmp_path}/job")
+    assert written.count() == read_table(spark, f"{sample_root}/sf0.001", "credit_accounts").count()
+    assert set(written.columns) < {row.column_name for row in report.collect()}
