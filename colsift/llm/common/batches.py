@@ -19,6 +19,7 @@ from colsift.llm.common.arrays import list_bounds, run_bounds, unpacked
 from colsift.llm.common.columns import column
 
 SLICE_BYTES = 4 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 type Columns = Sequence[pa.Array | np.ndarray]
 
@@ -93,7 +94,7 @@ def map_batches(
         # A worker outlives its task, and should not sit on that task's memory.
         pa.default_memory_pool().release_unused()
 
-    share_library(df.sparkSession)
+    prepare_workers(df.sparkSession)
     return df.mapInArrow(as_batches, schema)
 
 
@@ -110,8 +111,14 @@ def key_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[list[p
         yield [piece for _, piece in group]
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let Python workers import this library from where it lies, if they have it nowhere else."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library from where it lies, and get one slice at a time.
+
+    Spark's own batches of texts are many times larger, and are held on both sides. A size that the
+    session's owner has chosen stays.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     environment = spark.sparkContext.environment
     folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[3])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))

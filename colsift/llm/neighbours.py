@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from colsift.frames import aggregate
 from colsift.llm.common.arrays import packed, unpacked
-from colsift.llm.common.batches import Columns, map_slices, share_library, with_computed
+from colsift.llm.common.batches import Columns, map_slices, prepare_workers, with_computed
 from colsift.llm.common.columns import column, id_of
 from colsift.llm.common.steps import stored
 
@@ -123,7 +123,7 @@ class BitIndex:
             columns = [np.concatenate(parts) for parts in zip(*found)]
             return pa.table(columns, schema=_FOUND) if columns else _FOUND.empty_table()
 
-        share_library(spark)
+        prepare_workers(spark)
         left = tiled(asked, "query_block", n_query_blocks, "block", n_blocks)
         right = tiled(self.entries, "block", n_blocks, "query_block", n_query_blocks)
         found = left.cogroup(right).applyInArrow(search_tile, from_arrow_schema(_FOUND))
