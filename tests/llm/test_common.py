@@ -67,11 +67,9 @@ def test_the_count_floor_keeps_its_limit_among_ties(spark):
 
 
 def test_a_step_lies_in_the_shared_folder_and_leaves_the_settings_alone(spark, tmp_path):
-    spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
-    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
-    try:
-        step = stored(spark.range(3), "numbers")
-    finally:
-        spark.conf.unset("spark.checkpoint.dir")
-    assert all(str(tmp_path) in file for file in step.inputFiles())
-    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    step = stored(session.range(3), "numbers")
+    assert {str(tmp_path) in file for file in step.inputFiles()} == {True}
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
