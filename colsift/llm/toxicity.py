@@ -35,8 +35,10 @@ _STEM_BYTES = (4, 6)
 _FOREIGN_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]+"
 _TYPICAL_WORDS = 300
 _DERIVED_GRADES = 3
+_MIN_LIKELIHOOD_RATIO = 1000
 # Among many labels even a faint lean is significant, and common words would fill the matrix.
 _MIN_ODDS_RATIO = 3
+_ALWAYS_CLEAN = OrdinalModel(weights=np.zeros(1), thresholds=np.zeros(0), grades=np.zeros(1))
 
 
 @dataclass(frozen=True)
@@ -95,12 +97,15 @@ def fit_toxicity(
     collected.
 
     Labels with a null id or grade are ignored. A repeated label counts once, with its worst grade,
-    and so does a repeated document. Without toxic examples the model calls nothing toxic.
+    and so does a repeated document. If no term tells toxic examples from clean ones, as when one
+    kind is missing, the model calls nothing toxic.
     """
     grades = labels.select(id_of(id_col), column(grade_col).cast("double")).toDF("id", "grade")
     texts = docs.select(id_of(id_col).alias("id"), text_of(text_col).alias("text"))
     examples = texts.join(F.broadcast(_bounded(grades, max_labelled)), "id")
     terms = _toxic_terms(examples.selectExpr("text", "grade > 0"), max_terms)
+    if not len(terms):
+        return ToxicityModel(terms, _ALWAYS_CLEAN)
 
     schema = "columns array<int>, values array<float>"
     encoded = with_computed(examples, [F.col("text")], partial(_encode, terms), schema, ["text"])
@@ -127,7 +132,7 @@ def _bounded(grades: DataFrame, limit: int) -> DataFrame:
 
 
 def _toxic_terms(examples: DataFrame, limit: int) -> np.ndarray:
-    """The terms whose lean towards toxic documents is beyond chance, given how many are tried."""
+    """The terms whose lean towards toxic documents is least likely to be chance."""
 
     def count(texts: pa.Array, toxic: pa.Array) -> Columns:
         rows, terms = _Terms(texts).occurrences()
@@ -141,7 +146,7 @@ def _toxic_terms(examples: DataFrame, limit: int) -> np.ndarray:
 
     counted = map_slices(examples, count, "term long, n long, toxic long")
     counts = stored(aggregate(counted, ["term"], n="sum(n)", toxic="sum(toxic)"), "term-counts")
-    n_terms, n_docs, n_toxic = counts.selectExpr("count(*)", "max(n)", "max(toxic)").first()
+    n_docs, n_toxic = counts.selectExpr("max(n)", "max(toxic)").first()
     if not n_toxic or n_toxic == n_docs:
         return np.zeros(0, np.int64)
     rate = literal(n_toxic / n_docs)
@@ -149,7 +154,7 @@ def _toxic_terms(examples: DataFrame, limit: int) -> np.ndarray:
         + nvl((n - toxic) * ln((1 - toxic / n) / (1 - {rate})), 0)"""
     leaning = counts.where(f"toxic * (1 - {rate}) > {_MIN_ODDS_RATIO} * (n - toxic) * {rate}")
     weighed = leaning.selectExpr("term", f"{log_ratio} AS evidence")
-    strong = weighed.where(f"evidence > {log(n_terms)}")
+    strong = weighed.where(f"evidence > {log(_MIN_LIKELIHOOD_RATIO)}")
     best = strong.orderBy(F.desc("evidence"), "term").limit(limit).collect()
     return np.array([row.term for row in best], np.int64)
 

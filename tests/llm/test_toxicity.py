@@ -67,8 +67,8 @@ def test_odd_rows_and_a_bounded_sample_of_labels(spark, graded):
     assert_extras_kept(kept)
 
 
-@pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]])
-def test_without_toxic_examples_nothing_is_toxic(spark, labels):
+@pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)], [(2, 1)]])
+def test_without_both_kinds_of_example_nothing_is_toxic(spark, labels):
     docs = documents(spark, enumerate(["fine", None, INSULTS[0]]))
     model = fit_toxicity(docs, local_frame(spark, labels, LABELS))
     assert sorted_rows(model.score(docs), "severity", "toxic") == [(0, False)] * 3
