@@ -6,7 +6,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
-from math import ceil
+from math import ceil, inf
 from typing import Literal
 
 import numpy as np
@@ -152,13 +152,15 @@ def fit_logistic(
     any labelled row all weights are zero, and the fit is reported as not converged.
     """
     training = labelled(df, target)
-    n_rows = training.count()
+    n_rows, n_ones = training.selectExpr("count(1)", f"count_if({_label(target)} = 1)").first()
     parts = [SCALED, HOT] if solver == "newton" else []
     matrix = _stored_matrix(training, n_rows, design, [*keys, target, *parts])
     examples = matrix.selectExpr(f"{_label(target)} AS {_LABEL}", *(parts or [FEATURES]))
     width = len(design.column_names()) or 1
     if not n_rows:
         solution = newton.Solution(np.zeros(1 + width), 0, False)
+    elif n_ones in (0, n_rows):
+        solution = newton.Solution(np.r_[inf if n_ones else -inf, np.zeros(width)], 0, True)
     elif solver == "newton":
         solution = newton.minimise(examples, width, penalty, max_iterations)
     else:

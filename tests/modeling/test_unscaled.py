@@ -57,3 +57,10 @@ def test_sentinels_in_an_amount_that_is_nearly_always_zero(spark, monkeypatch, d
 def test_a_fit_that_is_stopped_on_the_way_says_so(spark):
     df = table(spark, {"x double": [1.0, 2.0, 3.0, 1e9], "y int": [0, 1, 0, 1]})
     assert not fit_on_dummies(df, "y", ["x"], [], max_iterations=2).report.converged
+
+
+@pytest.mark.parametrize(("labels", "numbers"), [([1, 1], ["x"]), ([0, 0, 0, 1], [])])
+def test_one_class_or_no_feature_gives_the_base_rate(spark, labels, numbers):
+    model = fit_on_dummies(table(spark, {"y int": labels, "x int": [1, 2]}), "y", numbers, [])
+    assert model.fitted.first().probability == pytest.approx(np.mean(labels))
+    assert model.report.converged
