@@ -33,6 +33,10 @@ PART_SHINGLES = 2_000_000
 
 SET_KEY = ["doc_id", "digest"]
 
+_SET_SCHEMA = """doc_id long, cells array<struct<cell: long, tail: long>>, size long, digest string,
+    shingles binary"""
+_SIZE_CLASS_RATIO = 1.1
+
 
 class ShingleCells(NamedTuple):
     """A corpus as sets of shingles.
@@ -54,15 +58,16 @@ def place_in_cells(texts: DataFrame, width: int, threshold: Fraction) -> Shingle
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold lies in (0, 1] and a shingle has at least one word")
     cells = stored(_cells(texts.where("doc_id IS NOT NULL"), width, threshold), "cells")
-    cells = aggregate(cells, ["doc_id"], cells="collect_set(cell)")
+    cells = aggregate(cells.repartition("doc_id"), ["doc_id", "cell"], tail="max(tail)")
+    cells = aggregate(cells, ["doc_id"], cells="collect_list(struct(cell, tail))")
     placed = texts.join(hash_joined(cells), "doc_id", "left")
-    schema = "doc_id long, cells array<long>, size long, digest string, shingles binary"
-    every_set = stored(map_slices(placed, partial(_describe, width), schema), "shingle-sets")
+    every_set = stored(map_slices(placed, partial(_describe, width), _SET_SCHEMA), "shingle-sets")
 
     sets = every_set.where("cells IS NOT NULL AND size > 0")
     firsts = aggregate(sets, ["digest"], first="min(doc_id)", size="min(size)", cells="min(cells)")
     firsts = stored(firsts, "distinct-sets")
-    members = firsts.selectExpr("first AS doc_id", "digest", "size", "explode(cells) AS cell")
+    members = firsts.selectExpr("first AS doc_id", "digest", "size", "inline(cells)")
+    members = stored(_with_possible_partner(members, threshold), "cell-members")
     shared = summary_by(members, "cell", n_parts=parts_needed(), n="count(*)").where("n > 1")
     members = members.join(hash_joined(shared), "cell")
     homes = aggregate(members, SET_KEY, homes="collect_list(struct(cell, n_parts))")
@@ -89,7 +94,10 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cells(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """``doc_id`` and ``cell``. Shingles go by the magnitude of their count, then by leader."""
+    """``doc_id``, ``cell`` and ``tail``: how many shingles the set has from that cell's on.
+
+    Shingles go by the magnitude of their count, then by leader.
+    """
 
     def post(ids: pa.Array, contents: pa.Array) -> Postings:
         shingles, bounds = _shingle_sets(contents, width)
@@ -105,10 +113,25 @@ def _cells(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         documents, before = run_bounds(doc_id, size), bounds_of(n_shingles)
         from_here_on = np.repeat(before[documents[1:]], np.diff(documents)) - before[:-1]
         early = reaches(from_here_on, from_here_on + size, threshold)
-        return doc_id[early], leader[early]
+        return doc_id[early], leader[early], from_here_on[early]
+
+    dtypes, schema = ("i8", "i4", "i1", "i8"), "doc_id long, cell long, tail long"
+    return summarize_repeats(texts, post, pick, dtypes, early_leaders, schema)
 
-    dtypes = ("i8", "i4", "i1", "i8")
-    return summarize_repeats(texts, post, pick, dtypes, early_leaders, "doc_id long, cell long")
+
+def _with_possible_partner(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members whose ``tail`` is overlap enough for a set of some size that their cell holds.
+
+    This empties the cell of a template whose pages have too much of their own to be linked.
+    """
+    classed = members.selectExpr("*", f"floor(log({_SIZE_CLASS_RATIO}, size)) AS class")
+    smallest = aggregate(classed, ["cell", "class"], size="min(size)")
+    sizes = summary_by(smallest, "cell", sizes="collect_list(size)")
+    above, below = threshold.as_integer_ratio()
+    large_enough = f"(other * {_SIZE_CLASS_RATIO} + 1) * {below} >= size * {above}"
+    small_enough = f"tail * {below} >= (size + other - tail) * {above}"
+    joined = members.join(hash_joined(sizes), "cell")
+    return joined.where(f"exists(sizes, other -> {large_enough} AND {small_enough})").drop("sizes")
 
 
 def _describe(width: int, ids: pa.Array, texts: pa.Array, cells: pa.Array) -> Columns:

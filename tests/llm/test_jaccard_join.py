@@ -62,6 +62,19 @@ def test_split_cells_lose_no_link(spark, monkeypatch, percent, width):
     assert Counter(collected(found)) == Counter(components(rows, percent, width))
 
 
+def test_pages_of_one_template_are_compared_only_if_they_can_link(spark):
+    def page(number, n_own_words):
+        own = numbered_words(1000 * number, 1000 * number + n_own_words)
+        return number, f"{numbered_words(0, 104)} {own}"
+
+    # Two pages link if they have at most 33 words of their own between them.
+    rows = [page(1, 14), page(2, 19), *(page(number, 20) for number in range(3, 300))]
+    docs = documents(spark, [*rows, (300, numbered_words(0, 20))]).select("doc_id", "text")
+    points = shingle_cells.place_in_cells(docs, 5, Fraction(3, 4)).points
+    assert {row.doc_id for row in points.collect()} - {300} == {1, 2}
+    assert collected(similarity_components(docs).where("doc_id != component_id")) == [(2, 119, 1)]
+
+
 def test_pairs_list_every_link_between_different_sets(spark, monkeypatch):
     monkeypatch.setattr(shingle_cells, "PART_SETS", 10)
     rng = random.Random(26)
