@@ -83,6 +83,8 @@ class CsvInput:
         names = self._reader(self._unsplitting).csv(self.path, header=False).first() or [None]
         if all(names) and len({name.lower() for name in names}) == len(names):
             return StructType([StructField(name, StringType()) for name in names]), False
+        if len(self._file_sizes) > 1:
+            self._require_equal_first_lines()
         return self._reader(self._unsplitting).csv(self.path).schema, True
 
     @cached_property
@@ -97,6 +99,16 @@ class CsvInput:
         schema, is_renamed = self._header
         return self._reader(session).csv(self.path, schema, enforceSchema=is_renamed)
 
+    def _require_equal_first_lines(self) -> None:
+        """Spark cannot hold a header against names that it made up, so that takes a scan."""
+        lines = self.spark.read.text(self.path).where("_metadata.file_block_start = 0")
+        numbered = lines.where("trim(value) != ''").selectExpr(
+            f"{_FILE} AS file", "value", "monotonically_increasing_id() AS read_order"
+        )
+        headers = aggregate(numbered, ["file"], header="min_by(value, read_order)")
+        if headers.select("header").distinct().count() > 1:
+            raise ValueError(f"the files at {self.path} have different headers")
+
     def _require_paired_quotes(self) -> None:
         lines = self.spark.read.text(self.path).where("""contains(value, '"')""")
         edges = f"""regexp_count(replace(value, '""'), {literal(_EDGE_QUOTE)})"""

@@ -64,6 +64,11 @@ def test_blank_and_repeated_names_are_made_unique(spark, tmp_path):
     (tmp_path / "in.csv").write_text(",a,A\n1,2,3\n")
     first = CsvInput(spark, str(tmp_path)).rows().first()
     assert first.asDict() == {"_c0": "1", "a1": "2", "A2": "3"}
+    (tmp_path / "same.csv").write_text(",a,A\r\n4,5,6\r\n")
+    assert CsvInput(spark, str(tmp_path)).rows().count() == 2
+    (tmp_path / "other.csv").write_text("a,,A\n7,8,9\n")
+    with pytest.raises(ValueError, match="different headers"):
+        CsvInput(spark, str(tmp_path)).rows()
 
 
 @pytest.mark.parametrize("split_bytes", [1, csv.SPLIT_BYTES])
