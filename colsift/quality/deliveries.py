@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from colsift.frames import local_frame
 from colsift.quality.gates import GateLog
 from colsift.quality.groups import GroupGate
 from colsift.quality.rules import NonNull, RowCount
-from colsift.sources.lines import parse_lines, parse_rows, read_lines
+from colsift.sources.lines import LINE_SCHEMA, parse_lines, parse_rows, read_lines
 from colsift.sources.parquet import materialized
 
 
@@ -30,8 +32,11 @@ def file_gate(columns: Sequence[str], row_count: RowCount) -> GroupGate:
 def load_gated_folder(
     path: str, columns: Sequence[str], row_count: RowCount, log: GateLog
 ) -> GatedFiles:
-    """:func:`load_gated_files` for the header CSV files at ``path``."""
-    lines = materialized(read_lines(log.spark, path), "delivered-lines")
+    """:func:`load_gated_files` for the header CSV files at ``path``, also those of no bytes."""
+    # A line 0 is no row, but it lets a file without any line be judged.
+    names = (unquote(file.rpartition("/")[2]) for file in log.spark.read.text(path).inputFiles())
+    line_zero = local_frame(log.spark, ((name, 0, "") for name in names), LINE_SCHEMA)
+    lines = materialized(read_lines(log.spark, path).union(line_zero), "delivered-lines")
     return load_gated_files(lines, columns, row_count, log)
 
 

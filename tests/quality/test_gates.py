@@ -108,6 +108,15 @@ def test_each_delivered_file_is_gated_on_its_own(spark, tmp_path, log):
     ]
 
 
+def test_a_file_of_no_bytes_raises_its_alert(tmp_path, log):
+    (tmp_path / "drop").mkdir()
+    for name, content in {"a+b c%41.csv": "c1\nx\n", "cut off.csv": ""}.items():
+        (tmp_path / "drop" / name).write_text(content)
+    loaded = load_gated_folder(f"{tmp_path}/drop", ["c1"], RowCount(1), log)
+    n_alerts = dict(rows(loaded.verdicts, "file_name", "n_alerts"))
+    assert n_alerts == {"a+b c%41.csv": 0, "cut off.csv": 1}
+
+
 def test_alerts_of_other_threads_are_stored_at_once_and_delivered(spark, log):
     log.notify = Mock()
     loader = expect_row_count(4)(lambda: spark.range(3))
