@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from colsift.frames import select_columns
-from colsift.functions.sqltext import quoted
+from colsift.functions.sqltext import literal, quoted
 from colsift.operators.ordering import number_rows, range_index
 from colsift.sources.folders import publish_replacing
 from colsift.sources.parquet import compact_writer
@@ -18,6 +18,9 @@ CHUNK_ROWS = 5_000
 # A run is the stretch of whole chunks that one task sorts and writes.
 _ROWS_PER_RUN = 2_000_000
 _MAX_RUNS = 100_000
+# Spark counts the files that a task writes to a folder in three digits; more would not sort.
+_CHUNKS_PER_FOLDER = 1_000
+_FILE_COUNTER = r"\.c(\d{3})\."
 
 
 def write_numbered_chunks(
@@ -25,8 +28,8 @@ def write_numbered_chunks(
 ) -> DataFrame:
     """Write ``df`` by ascending ``key`` (unique, never null) as files of ``chunk_rows`` rows.
 
-    File *n* lies in ``<path>/chunk_no=<n>``, padded so that paths sort in chunk order. Returns the
-    rows as written, with ``chunk_no``.
+    The folder ``<path>/first_chunk=<n>`` holds up to 1,000 files from chunk *n* on, and all paths
+    sort in chunk order. Returns the rows as written, with the ``chunk_no`` of their file.
 
     Only the keys are numbered to find where runs start. The full rows are shuffled once.
     """
@@ -41,14 +44,17 @@ def write_numbered_chunks(
     bounds = [start.key for start in sorted(run_starts)]
 
     in_run = f"row_number() OVER (PARTITION BY _run ORDER BY {quoted(key)}) - 1"
-    chunk_no = f"(bigint(_run) * {run_rows} + {in_run}) div {chunk_rows}"
+    in_earlier_folders = f"({in_run}) div {_CHUNKS_PER_FOLDER * chunk_rows} * {_CHUNKS_PER_FOLDER}"
+    first_chunk = f"bigint(_run) * {run_rows // chunk_rows} + {in_earlier_folders}"
     chunks = (
         df.selectExpr("*", f"{range_index(quoted(key), bounds)} AS _run")
         .repartitionById(len(bounds) + 1, "_run")
-        .selectExpr("* EXCEPT (_run)", f"lpad({chunk_no}, 12, '0') AS chunk_no")
-        .sortWithinPartitions("chunk_no", quoted(key))
+        .selectExpr("* EXCEPT (_run)", f"lpad({first_chunk}, 12, '0') AS first_chunk")
+        .sortWithinPartitions("first_chunk", quoted(key))
     )
-    writer = compact_writer(chunks, chunk_rows).partitionBy("chunk_no")
+    writer = compact_writer(chunks, chunk_rows).partitionBy("first_chunk")
     publish_replacing(spark, path, writer.parquet)
-    schema = StructType([*df.schema.fields, StructField("chunk_no", LongType())])
-    return spark.read.schema(schema).parquet(path)
+    schema = StructType([*df.schema.fields, StructField("first_chunk", LongType())])
+    in_folder = f"int(regexp_extract(_metadata.file_name, {literal(_FILE_COUNTER)}))"
+    written = spark.read.schema(schema).parquet(path)
+    return written.selectExpr("* EXCEPT (first_chunk)", f"first_chunk + {in_folder} AS chunk_no")

@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 
+from colsift.sources import chunks
 from colsift.sources.chunks import write_numbered_chunks
 from colsift.sources.folders import publish_once, publish_replacing, scratch_path
 from colsift.sources.numbered import NumberedParts
@@ -70,6 +71,17 @@ def test_chunks_hold_consecutive_keys_in_path_order(spark, tmp_path):
     assert sorted_rows(written) == [(key, str(key), at // 5) for at, key in enumerate(sorted(keys))]
 
 
+def test_chunks_share_folders_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(chunks, "_MAX_RUNS", 2)
+    monkeypatch.setattr(chunks, "_CHUNKS_PER_FOLDER", 12)
+    written = write_numbered_chunks(spark.range(59), "id", f"{tmp_path}/chunks", chunk_rows=2)
+    folders = sorted(tmp_path.glob("chunks/first_chunk=*"))
+    assert [len(list(folder.glob("*.parquet"))) for folder in folders] == [12, 3, 12, 3]
+    files = [pq.ParquetFile(file).read() for file in sorted(tmp_path.rglob("*.parquet"))]
+    assert [key for file in files for key in file["id"].to_pylist()] == list(range(59))
+    assert sorted_rows(written) == [(key, key // 2) for key in range(59)]
+
+
 def test_scratch_space_on_a_cluster_is_the_shared_folder_or_an_error():
     cluster = Mock(**{"sparkContext.master": "yarn", "conf.get.return_value": "hdfs:///shared/"})
     assert scratch_path(cluster, "job").startswith("hdfs:///shared/colsift-")
