@@ -26,6 +26,7 @@ from colsift.llm.common.words import Words
 from colsift.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 
 MAX_LABELLED = 200_000
+MAX_COPIES = 20
 MAX_TERMS = 5_000
 PENALTY = 0.1
 REJECT_FROM = 0.5
@@ -33,6 +34,7 @@ REJECT_FROM = 0.5
 # Besides each word, its first bytes are terms, so that inflections share their evidence.
 _STEM_BYTES = (4, 6)
 _FOREIGN_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]+"
+_SHINGLE_WORDS = 5
 _TYPICAL_WORDS = 300
 _DERIVED_GRADES = 3
 _MIN_LIKELIHOOD_RATIO = 1000
@@ -84,6 +86,7 @@ def fit_toxicity(
     grade_col: str = "toxic",
     *,
     max_labelled: int = MAX_LABELLED,
+    max_copies: int = MAX_COPIES,
     max_terms: int = MAX_TERMS,
     penalty: float = PENALTY,
     id_col: str = "doc_id",
@@ -94,7 +97,8 @@ def fit_toxicity(
     Labels that only say 0 or 1 give one threshold. Two more are then placed so that they cut the
     toxic examples into three equally large grades. At most ``max_labelled`` labels are used, chosen
     by a hash of their ids, and at most ``max_terms`` terms; these two bound what is broadcast and
-    collected.
+    collected. Of the exact and near copies of a text, about ``max_copies`` per grade are used, as
+    a flood of one toxic text would otherwise make its ordinary words look toxic.
 
     Labels with a null id or grade are ignored. A repeated label counts once, with its worst grade,
     and so does a repeated document. If no term tells toxic examples from clean ones, as when one
@@ -102,7 +106,8 @@ def fit_toxicity(
     """
     grades = labels.select(id_of(id_col), column(grade_col).cast("double")).toDF("id", "grade")
     texts = docs.select(id_of(id_col).alias("id"), text_of(text_col).alias("text"))
-    examples = texts.join(F.broadcast(_bounded(grades, max_labelled)), "id")
+    labelled = texts.join(F.broadcast(_bounded(grades, max_labelled)), "id")
+    examples = texts.join(F.broadcast(_with_few_copies(labelled, max_copies)), "id")
     terms = _toxic_terms(examples.selectExpr("text", "grade > 0"), max_terms)
     if not len(terms):
         return ToxicityModel(terms, _ALWAYS_CLEAN)
@@ -131,6 +136,24 @@ def _bounded(grades: DataFrame, limit: int) -> DataFrame:
     return stored(likely.orderBy("draw", "id").limit(limit).drop("draw"), "chosen-labels")
 
 
+def _with_few_copies(labelled: DataFrame, limit: int) -> DataFrame:
+    """``id`` and ``grade`` of the first ``limit`` texts that share a grade and a least shingle.
+
+    Two texts have the same least shingle with a probability equal to their Jaccard similarity.
+    """
+
+    def least_shingle(texts: pa.Array) -> Columns:
+        shingles, bounds = Words(texts).windows(_SHINGLE_WORDS, short_texts=True)
+        least = np.full(len(texts), np.iinfo(np.int64).max)
+        np.minimum.at(least, rows_of(bounds), shingles)
+        return [least]
+
+    signed = with_computed(labelled, [F.col("text")], least_shingle, "least long", ["text"])
+    place = "row_number() OVER (PARTITION BY least, grade ORDER BY id) AS place"
+    firsts = signed.selectExpr("id", "grade", place).where(f"place <= {limit}")
+    return stored(firsts.drop("place").distinct(), "examples")
+
+
 def _toxic_terms(examples: DataFrame, limit: int) -> np.ndarray:
     """The terms whose lean towards toxic documents is least likely to be chance."""
 

@@ -8,7 +8,7 @@ import pytest
 from colsift.frames import local_frame
 from colsift.llm.ordinal import SparseRows, fit_ordinal
 from colsift.llm.toxicity import fit_toxicity
-from tests.llm.corpus import ODD_TEXTS, assert_extras_kept, documents, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, assert_extras_kept, documents, edited, prose, words_of
 from tests.support.frames import sorted_rows
 
 # Made up for the tests, to stand for abuse.
@@ -67,6 +67,19 @@ def test_odd_rows_and_a_bounded_sample_of_labels(spark, graded):
     assert_extras_kept(kept)
 
 
+def test_a_flood_of_one_toxic_text_does_not_taint_its_ordinary_words(spark, graded):
+    rng = random.Random(27)
+    greeting = " good morning to you all"
+    polite = [(at, text + greeting * (at % 3 == 0), grade) for at, text, grade in graded]
+    rant = text_of_grade(rng, 2) + greeting
+    flood = [(at, edited(rng, rant, at % 2), 2) for at in range(1000, 1400)]
+    docs = documents(spark, polite + flood, LABELLED_TEXTS)
+    asked = documents(spark, enumerate([greeting * 20, "unseen " * 100, rant]))
+    greetings, neutral, toxic = sorted(fit_toxicity(docs, docs).score(asked).collect())
+    assert greetings.severity == pytest.approx(neutral.severity)
+    assert toxic.toxic and not greetings.toxic
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)], [(2, 1)]])
 def test_without_both_kinds_of_example_nothing_is_toxic(spark, labels):
     docs = documents(spark, enumerate(["fine", None, INSULTS[0]]))
