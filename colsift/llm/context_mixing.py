@@ -46,6 +46,8 @@ _CHUNKS_AT_ONCE = 40_000
 _GRAMS_AT_ONCE = 4096
 # So many chunks are coded together that their inputs stay in the processor's cache.
 _IN_CACHE = 64
+# So many bits share one logarithm: the product of their odds stays within double precision.
+_BITS_PER_LOG = 16
 
 
 @dataclass(frozen=True)
@@ -64,12 +66,11 @@ class ContextMixingModel:
         table gives an empty result. Other columns pass through, unless a result column has their
         name.
         """
+        opinions = _Opinions(self)
 
         def measure(texts: pa.Array) -> Columns:
-            predictors = self.predictors.value
-            mixer = GatedMixer(predictors.max_order, self.mixer_parameters)
-            stream = _ByteStream(texts, predictors.max_order)
-            bits = _coding_cost(stream, predictors, mixer)
+            stream = _ByteStream(texts, self.predictors.value.max_order)
+            bits = _coding_cost(stream, opinions)
             return stream.lengths, bits, bits / stream.lengths
 
         schema = "n_bytes long, bits double, bits_per_byte double"
@@ -92,8 +93,9 @@ def fit_context_mixing(
         raise ValueError("the order lies between 1 and 6, and the table has 8 to 28 bits")
 
     def count(texts: pa.Array) -> Columns:
-        parts = [pc.value_counts(grams) for grams in _ByteStream(texts, max_order).all_grams()]
-        return pa.concat_arrays(parts).flatten()
+        pieces = _ByteStream(texts, max_order).all_grams()
+        tallies = (np.unique(grams, return_counts=True) for grams in pieces)
+        return [np.concatenate(field) for field in zip(*tallies)]
 
     counted = map_slices(docs.select(text_of(text_col)), count, "gram long, n long")
     grams = stored(aggregate(counted, ["gram"], n="sum(n)"), "byte-grams")
@@ -178,7 +180,31 @@ class _ByteStream:
             yield grams[grams >> 8 * self._max_order != ord(_START)]
 
 
-def _coding_cost(stream: _ByteStream, predictors: BitPredictors, mixer: GatedMixer) -> np.ndarray:
+class _Opinions:
+    """The inputs of the last mixer. Most grams of a slice were in the one before, which is kept."""
+
+    def __init__(self, model: ContextMixingModel) -> None:
+        self._model = model
+        self._grams = pa.array([], pa.int64())
+        self._inputs = np.zeros((len(_START_WEIGHTS), 1, 8), np.float32)
+
+    def of(self, grams: pa.Array) -> np.ndarray:
+        """The inputs by gram and bit, as log odds of the true bit; then those of a blank gram."""
+        predictors = self._model.predictors.value
+        mixer = GatedMixer(predictors.max_order, self._model.mixer_parameters)
+        places = pc.index_in(grams, self._grams).fill_null(-1).to_numpy()
+        self._grams, self._inputs = grams, self._inputs.take(np.append(places, -1), axis=1)
+        new = np.flatnonzero(places < 0)
+        for at in range(0, len(new), _GRAMS_AT_ONCE):
+            some = new[at : at + _GRAMS_AT_ONCE]
+            evidence = predictors.evidence(grams.to_numpy()[some])
+            (first, second), refined = mixer.logits(evidence)
+            of_one = np.stack([refined, first - second, evidence.inputs[0]])
+            self._inputs[:, some] = (of_one * (2 * evidence.bits - 1)).reshape(-1, len(some), 8)
+        return self._inputs
+
+
+def _coding_cost(stream: _ByteStream, opinions: _Opinions) -> np.ndarray:
     """The bits of each text. The texts advance side by side, each by one chunk per step."""
     chunk_bounds = bounds_of(-(-stream.lengths // _CHUNK_BYTES))
     all_texts, all_steps = rows_of(chunk_bounds), ranks_of(chunk_bounds)
@@ -188,7 +214,7 @@ def _coding_cost(stream: _ByteStream, predictors: BitPredictors, mixer: GatedMix
         texts, steps = all_texts[at : at + _CHUNKS_AT_ONCE], all_steps[at : at + _CHUNKS_AT_ONCE]
         starts = stream.starts[texts] + _CHUNK_BYTES * steps
         coded = pc.dictionary_encode(stream.grams(starts[0], starts[-1] + _CHUNK_BYTES))
-        inputs = _signed_inputs(coded.dictionary.to_numpy(), predictors, mixer)
+        inputs = opinions.of(coded.dictionary)
         chunks = sliding_window_view(coded.indices.to_numpy(), _CHUNK_BYTES)[starts - starts[0]]
         left = stream.lengths[texts] - _CHUNK_BYTES * steps
         chunks[np.arange(_CHUNK_BYTES) >= left[:, None]] = len(coded.dictionary)
@@ -203,17 +229,6 @@ def _coding_cost(stream: _ByteStream, predictors: BitPredictors, mixer: GatedMix
     return nats / log(2) - 8 * (_CHUNK_BYTES * np.diff(chunk_bounds) - stream.lengths)
 
 
-def _signed_inputs(grams: np.ndarray, predictors: BitPredictors, mixer: GatedMixer) -> np.ndarray:
-    """The last mixer's inputs by gram and bit, as log odds of the true bit; then a blank gram."""
-    inputs = np.zeros((len(_START_WEIGHTS), 8 * (len(grams) + 1)), np.float32)
-    for at in range(0, len(grams), _GRAMS_AT_ONCE):
-        evidence = predictors.evidence(grams[at : at + _GRAMS_AT_ONCE])
-        (first, second), refined = mixer.logits(evidence)
-        opinions = np.stack([refined, first - second, evidence.inputs[0]])
-        inputs[:, 8 * at : 8 * at + len(refined)] = opinions * (2 * evidence.bits - 1)
-    return inputs.reshape(len(inputs), -1, 8)
-
-
 def _code_and_adapt(inputs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cost in nats of one chunk of each text, and the weights for its next chunk."""
     against = np.einsum("itb,it->tb", inputs, -weights)
@@ -221,4 +236,5 @@ def _code_and_adapt(inputs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray
     surprise = odds + 1
     gradient = np.einsum("itb,tb->it", inputs, np.divide(odds, surprise, out=odds))
     step = np.clip(_ADAPTATION_RATE * gradient, -_MAX_ADAPTATION, _MAX_ADAPTATION)
-    return np.log(surprise, out=surprise).sum(axis=1), weights + step
+    joint = surprise.reshape(len(surprise), _BITS_PER_LOG, -1).prod(axis=1, dtype=np.float64)
+    return np.log(joint).sum(axis=1), weights + step
