@@ -137,7 +137,7 @@ def _bounded(grades: DataFrame, limit: int) -> DataFrame:
 
 
 def _with_few_copies(labelled: DataFrame, limit: int) -> DataFrame:
-    """``id`` and ``grade`` of the first ``limit`` texts that share a grade and a least shingle.
+    """``id`` and ``grade`` of about ``limit`` of the texts that share a grade and least shingle.
 
     Two texts have the same least shingle with a probability equal to their Jaccard similarity.
     """
@@ -149,9 +149,11 @@ def _with_few_copies(labelled: DataFrame, limit: int) -> DataFrame:
         return [least]
 
     signed = with_computed(labelled, [F.col("text")], least_shingle, "least long", ["text"])
-    place = "row_number() OVER (PARTITION BY least, grade ORDER BY id) AS place"
-    firsts = signed.selectExpr("id", "grade", place).where(f"place <= {limit}")
-    return stored(firsts.drop("place").distinct(), "examples")
+    signed = stored(signed.distinct(), "least-shingles")
+    floods = aggregate(signed, ["least", "grade"], n="count(*)").where(f"n > {limit}")
+    counted = signed.join(F.broadcast(floods), ["least", "grade"], "left")
+    drawn = counted.where(f"n IS NULL OR pmod(xxhash64(least, id), n) < {limit}")
+    return stored(drawn.select("id", "grade").distinct(), "examples")
 
 
 def _toxic_terms(examples: DataFrame, limit: int) -> np.ndarray:
