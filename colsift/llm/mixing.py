@@ -61,13 +61,15 @@ class Mixture:
         dimensions: The columns that were raked.
         cells: ``cell``, the hash of a combination of their levels, and its ``probability``.
         n_cells: The number of combinations.
-        error: The largest relative miss of a target margin.
+        error: The largest relative miss of a target margin, once the shortfall is passed on.
+        shortfall: Per dimension, the tokens that its levels lack for their target shares.
     """
 
     dimensions: Sequence[str]
     cells: DataFrame
     n_cells: int
     error: float
+    shortfall: Mapping[str, float]
 
     def draw(self, docs: DataFrame, seed: int = 0, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
         """``docs`` plus ``probability`` and ``sampled``, which replace columns of those names.
@@ -97,9 +99,10 @@ def rake(
 ) -> Mixture:
     """Probabilities under which ``keep_share`` of the tokens are drawn, in the target shares.
 
-    No document is drawn twice, so probabilities stop at 1, and fewer tokens are drawn if a level is
-    too small for its share. Targets that contradict each other end after ``max_sweeps`` with a
-    warning and the :attr:`Mixture.error` that is left.
+    No document is drawn twice, so a level that is too small for its share is taken whole and the
+    other levels make up for it, with a warning and a :attr:`Mixture.shortfall`. Fewer tokens are
+    aimed at only if the levels that have a weight hold too few. Targets that contradict each other
+    end after ``max_sweeps`` with a warning and the :attr:`Mixture.error` that is left.
 
     A null level is a level like any other, and one without a weight is not drawn. Weights of absent
     levels are ignored. Null or negative token counts are 0, and repeated rows count again.
@@ -115,7 +118,12 @@ def rake(
     cells = aggregate(levels, ["cell", *(f"level{i}" for i in axes)], tokens="sum(tokens)")
     cells = stored(cells, "mixture-cells")
     table = _Table(cells.count())
-    cells = table.with_goals(cells, list(targets.values()), keep_share)
+    cells = table.with_weights(cells, list(targets.values()))
+    cells, lacking = table.with_goals(cells, axes, keep_share)
+    shortfall = dict(zip(targets, lacking))
+    for name, tokens in shortfall.items():
+        if tokens:
+            logger.warning("levels of %s are taken whole, %.1f tokens short in all", name, tokens)
 
     misses = (f"nvl(abs(try_divide(margin{i}, goal{i}) - 1), 0)" for i in axes)
     largest_miss = f"nvl(max(greatest(0, {', '.join(misses)})), 0)"
@@ -126,7 +134,7 @@ def rake(
     else:
         logger.warning("the targets cannot all be met; one is missed by %.1f%%", 100 * error)
     rates = cells.selectExpr("cell", "least(factor, 1) AS probability")
-    return Mixture(list(targets), rates, table.n_cells, error)
+    return Mixture(list(targets), rates, table.n_cells, error, shortfall)
 
 
 def mix_documents(
@@ -172,31 +180,66 @@ class _Table:
     def sweeps_per_step(self) -> int:
         return _SWEEPS_IN_ONE_TASK if self.is_small else 1
 
-    def with_goals(self, cells: DataFrame, targets: Sequence[Target], share: float) -> DataFrame:
-        """``cells`` plus the tokens that each of its levels is to get, and a first ``factor``."""
+    def with_weights(self, cells: DataFrame, targets: Sequence[Target]) -> DataFrame:
+        """``cells`` plus each level's weight, its ``supply`` of tokens, and their ``part`` of it.
+
+        A cell is ``wanted`` if all its levels have a weight, and only such cells supply tokens. A
+        cell stands for its part of each level, so that sums over levels need no grouping.
+        """
+        axes = range(len(targets))
         for i, target in enumerate(targets):
             weight = f"if(margin{i} > 0, {self._weight(target, i)}, 0) AS weight{i}"
-            cells = self._with_margin(cells, i, "tokens").selectExpr("*", weight)
-        # A cell stands for its part of each level, so that sums over levels need no grouping.
-        per_axis = (
-            f"""array(sum(weight{i} * try_divide(tokens, margin{i})),
-                min(try_divide(margin{i}, weight{i})))"""
-            for i in range(len(targets))
-        )
-        n_tokens, *axes = cells.selectExpr("nvl(sum(tokens), 0)", *per_axis).first()
-        budget = min(share * n_tokens, *((total or 0) * (least or 0) for total, least in axes))
-        goals = (
-            f"weight{i} * {literal(budget / total if total else 0.0)} AS goal{i}"
-            for i, (total, _) in enumerate(axes)
-        )
-        return cells.selectExpr("*", *goals, f"{literal(float(share))} AS factor")
+            part = f"nvl(try_divide(tokens, margin{i}), 0) AS part{i}"
+            cells = self._with_margin(cells, i, "tokens").selectExpr("*", weight, part)
+        cells = cells.withColumn("wanted", F.expr(" AND ".join(f"weight{i} > 0" for i in axes)))
+        for i in axes:
+            cells = self._with_margin(cells, i, "if(wanted, tokens, 0)")
+            cells = cells.withColumnRenamed(f"margin{i}", f"supply{i}")
+        return stored(cells, "weighted-cells")
+
+    def with_goals(
+        self, cells: DataFrame, axes: range, share: float
+    ) -> tuple[DataFrame, Sequence[float]]:
+        """``cells`` plus each level's goal and a first ``factor``, and each axis's shortfall."""
+
+        def totals(*amounts: str) -> Sequence[float]:
+            return cells.selectExpr(*(f"nvl(sum({amount}), 0)" for amount in amounts)).first()
+
+        weights = (f"weight{i} * part{i}" for i in axes)
+        n_tokens, supply, *weights = totals("tokens", "if(wanted, tokens, 0)", *weights)
+        budget = share * n_tokens
+        if supply < budget:
+            logger.warning("the levels with a weight hold only %.0f of %.0f tokens", supply, budget)
+        goals, exhausted, shortfall = [], [], []
+        for i, weight in zip(axes, weights):
+            rate, n_whole = budget / weight if weight else 0.0, 0
+            lack = f"greatest(weight{i} * {literal(rate)} - supply{i}, 0) * part{i}"
+            # What whole levels lack raises the goals of the others, which may exhaust more of them.
+            while True:
+                whole = f"supply{i} <= weight{i} * {literal(rate)}"
+                n_found, taken, open_weight, lacking = totals(
+                    f"int({whole})",
+                    f"if({whole} AND wanted, tokens, 0)",
+                    f"if({whole}, 0, weight{i} * part{i})",
+                    lack,
+                )
+                if n_found <= n_whole or not open_weight:
+                    break
+                rate, n_whole = max(rate, (budget - taken) / open_weight), n_found
+            goals.append(f"least(supply{i}, weight{i} * {literal(rate)}) AS goal{i}")
+            exhausted.append(whole)
+            shortfall.append(round(lacking, 1))
+        is_whole = f"wanted AND ({' OR '.join(exhausted)}) AS whole"
+        factor = f"if(whole, 1, {literal(float(share))}) AS factor"
+        return cells.selectExpr("*", *goals, is_whole).selectExpr("*", factor), shortfall
 
     def swept(self, cells: DataFrame, axes: range) -> DataFrame:
-        """Scale the cells to the goals of each axis in turn, then measure all margins."""
+        """Scale all but the whole cells to each axis's goals in turn, then measure all margins."""
         drawn = "tokens * least(factor, 1)"
         for i in self.sweeps_per_step * list(axes):
             scaled = f"least(factor * nvl(try_divide(goal{i}, margin{i}), 0), {_MAX_FACTOR})"
-            cells = self._with_margin(cells, i, drawn).withColumn("factor", F.expr(scaled))
+            factor = F.expr(f"if(whole, 1, {scaled})")
+            cells = self._with_margin(cells, i, drawn).withColumn("factor", factor)
         for i in axes:
             cells = self._with_margin(cells, i, drawn)
         return stored(cells, "raked-cells")

@@ -71,10 +71,36 @@ def test_probabilities_equal_those_of_textbook_raking(spark, monkeypatch, rows,
         assert probability == pytest.approx(expected, rel=2e-3)
 
 
-def test_a_small_level_limits_the_budget(spark):
-    docs = documents(spark, [(1, "big", "en", 0, 900), (2, "small", "en", 0, 100)], SCHEMA)
-    drawn = rake(docs, {"source": 0.0}, keep_share=0.9).draw(docs)
-    assert [p for _, p in sorted_rows(drawn, "doc_id", "probability")] == pytest.approx([1 / 9, 1])
+def test_small_levels_are_taken_whole_and_the_others_make_up_for_them(spark):
+    rows = [(1, "big", "en", 0, 900), (2, "small", "en", 0, 100), (3, "middle", "en", 0, 500)]
+    docs = documents(spark, rows, SCHEMA)
+    mixture = rake(docs, {"source": 0.0}, keep_share=0.9)
+    drawn = sorted_rows(mixture.draw(docs), "doc_id", "probability")
+    assert [p for _, p in drawn] == pytest.approx([750 / 900, 1, 1])
+    assert mixture.shortfall == {"source": 350}
+
+
+@pytest.mark.parametrize("max_local_cells", [0, 1000])
+def test_a_level_of_one_document_keeps_the_budget(
+    spark, monkeypatch, caplog, rows, max_local_cells
+):
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_ROWS", max_local_cells)
+    docs = documents(spark, [*rows, (-1, "web", None, 0, 100)], SCHEMA)
+    mixture = rake(docs)
+    drawn = sorted_rows(mixture.draw(docs), "doc_id", "n_tokens", "probability")
+    _, n_tokens, probabilities = zip(*drawn)
+    assert np.average(probabilities, weights=n_tokens) == pytest.approx(0.5, rel=1e-3)
+    assert probabilities[0] == 1 and mixture.error < 1e-3
+    assert [name for name, tokens in mixture.shortfall.items() if tokens] == ["lang"]
+    assert "levels of lang are taken whole" in caplog.text
+
+
+def test_levels_without_a_weight_never_fill_the_budget(spark, caplog):
+    rows = [(1, "web", "en", 0, 100), (2, "web", "fr", 0, 10), (3, "spam", "fr", 0, 890)]
+    docs = documents(spark, rows, SCHEMA)
+    drawn = rake(docs, {"source": {"web": 1}, "lang": 0.7}).draw(docs)
+    assert sorted_rows(drawn, "doc_id", "probability") == [(1, 1), (2, 1), (3, 0)]
+    assert "only 110 of 500 tokens" in caplog.text
 
 
 def test_contradicting_targets_are_reported(spark, caplog):
