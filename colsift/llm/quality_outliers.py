@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colsift.functions.sqltext import literal, quoted
-from colsift.llm.common.columns import private_name
+from colsift.llm.common.columns import private_name, text_of
 from colsift.llm.common.steps import broadcast_if_small, stored
 from colsift.llm.robust_scatter import SUPPORT, chi_square_quantile, fit_mcd, squared_distance
 from colsift.llm.text_statistics import with_text_statistics
@@ -62,12 +62,15 @@ def judge_quality(
     null and only the outright rules apply.
 
     Every row is returned, so an empty table gives an empty result. A null or empty text fails
-    outright, and no text is too long. A null language or source is a group like any other. Equal
-    statistic vectors count once and share their verdict, so copies cannot shift an estimate. Other
-    columns pass through, unless a result column has their name.
+    outright, and no text is too long. A null language or source is a group like any other. Copies
+    of a text count once in a group, so they cannot shift its estimate; different texts all count,
+    even with equal statistics. Other columns pass through, unless a result column has their name.
     """
     too_repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
-    measured = with_text_statistics(docs, text_col).drop(text_col, "distance", "kept")
+    content = private_name("content")
+    measured = with_text_statistics(docs, text_col)
+    measured = measured.withColumn(content, F.xxhash64(text_of(text_col)))
+    measured = measured.drop(text_col, "distance", "kept")
     failed = F.expr(f"n_words < {rules.min_words} OR {too_repetitive}")
     depths = range(len(group_by), -1, -1)
     groups = {private_name("group"): F.expr(_group_key(group_by[:depth])) for depth in depths}
@@ -75,9 +78,9 @@ def judge_quality(
 
     point = f"array({', '.join(FEATURES)})"
     points = judged.where("NOT base_failed").selectExpr(
-        f"explode(array({', '.join(groups)})) AS group", f"{point} AS point"
+        f"explode(array({', '.join(groups)})) AS group", f"{point} AS point", content
     )
-    points = stored(points.distinct(), "quality-points")
+    points = stored(points.distinct().drop(content), "quality-points")
     estimates = fit_mcd(points, list(FEATURES.values()), rules.support, rules.min_group)
     estimates = broadcast_if_small(estimates, estimates.count())
 
@@ -90,7 +93,7 @@ def judge_quality(
         judged.withColumn(yardstick, F.coalesce(*found))
         .withColumn("distance", F.expr(distance))
         .withColumn("kept", F.expr(f"NOT base_failed AND nvl(distance <= {literal(limit)}, true)"))
-        .drop(yardstick, *found)
+        .drop(content, yardstick, *found)
     )
 
 

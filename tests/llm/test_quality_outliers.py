@@ -82,6 +82,18 @@ def test_each_source_is_its_own_yardstick(spark, monkeypatch, max_broadcast_rows
     assert_extras_kept(judged)
 
 
+def test_different_texts_with_equal_statistics_all_count(spark):
+    rng = random.Random(26)
+    # Made up for the test: sound texts that differ in word order only, and junk full of symbols.
+    vocabularies = [words_of(prose(rng, 100 + at)) for at in range(20)]
+    sound = [" ".join(rng.sample(words, len(words))) for words in vocabularies * 25]
+    junk = [" | ".join(words_of(prose(rng, 100 + at))) for at in range(50)]
+    rows = [("en", "web", text, text not in junk) for text in sound + junk]
+    schema = "lang string, source string, text string, sound boolean"
+    verdicts = sorted_rows(judge_quality(documents(spark, rows, schema)), "sound", "kept")
+    assert Counter(verdicts) == {(True, True): 500, (False, False): 50}
+
+
 def test_too_few_documents_meet_the_outright_rules_only(spark):
     schema = "lang string, source string, text string"
     rows = [("en", "web", prose(random.Random(14), n_words)) for n_words in (49, 50)]
