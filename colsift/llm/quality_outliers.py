@@ -19,12 +19,13 @@ from colsift.llm.robust_scatter import SUPPORT, chi_square_quantile, fit_mcd, sq
 from colsift.llm.text_statistics import with_text_statistics
 
 # The transformed statistics, each with a deviation that is never suspect. Length is left out, as a
-# long text is not a bad one.
+# long text is not a bad one. The asinh of a share's odds is a smoothed logit: close to the share
+# while that is small, but unbounded, so that repetition alone can reject a document.
 FEATURES = {
     "ln(greatest(word_chars, 1) / greatest(n_words, 1))": 0.05,
     "log1p(n_symbols / greatest(n_words, 1))": 0.03,
-    "log1p(n_dup_lines / greatest(n_lines, 1))": 0.12,
-    "log1p(n_repeat_words / greatest(n_words, 1))": 0.12,
+    "asinh(n_dup_lines / greatest(n_lines - n_dup_lines, 1))": 0.12,
+    "asinh(n_repeat_words / greatest(n_words - n_repeat_words, 1))": 0.12,
 }
 
 

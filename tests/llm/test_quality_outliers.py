@@ -94,6 +94,19 @@ def test_different_texts_with_equal_statistics_all_count(spark):
     assert Counter(verdicts) == {(True, True): 500, (False, False): 50}
 
 
+def test_repetition_alone_rejects_a_document(spark):
+    rng = random.Random(27)
+    sound = [prose(rng, 200) for _ in range(80)]
+    # Made up for the test: a page mostly of one short line, and one with 48% of repeated words.
+    menu = "\nclick\n".join(f"{prose(rng, 25).replace('\n', ' ')}\nshare" for _ in range(20))
+    passage = prose(rng, 48).replace("\n", " ")
+    echo = f"{passage} {prose(rng, 104)} {passage}"
+    rows = [(at, "en", "web", text) for at, text in enumerate([menu, echo, *sound])]
+    docs = documents(spark, rows, "doc_id long, lang string, source string, text string")
+    verdicts = sorted_rows(judge_quality(docs), "doc_id", "base_failed", "kept")
+    assert verdicts == [(at, False, at >= 2) for at in range(len(rows))]
+
+
 def test_too_few_documents_meet_the_outright_rules_only(spark):
     schema = "lang string, source string, text string"
     rows = [("en", "web", prose(random.Random(14), n_words)) for n_words in (49, 50)]
