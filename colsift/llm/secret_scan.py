@@ -28,9 +28,10 @@ REACH = 300
 PLACEHOLDER = "[REDACTED]"
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
-_VALUE = r"""([^\s"',;&]{3,128})"""
+_VALUE = r"""([^\s"',;&]{3,})"""
 _HOST = r"([A-Za-z0-9][A-Za-z0-9.-]{1,252}[A-Za-z0-9](?::[0-9]{2,5})?)"
-_URL_PART = r"[^\s:/@]{1,128}"
+# A part ends at the next "://" at the latest, so the search stays linear without a length limit.
+_URL_PART = r"[^\s:/@]+"
 
 # The span is a pattern's last group that took part, or else the whole match.
 STRONG_PATTERNS = {
@@ -58,6 +59,8 @@ COMPLEMENTS = {
 REDACTED_KINDS = frozenset(KINDS) - {"endpoint"}
 
 _MIN_ASSIGNED = 6
+# A value runs on over separators such as "|", and may so take in its own complement.
+_NESTING = {"identifier": "password", "password": "identifier"}
 _PATTERNS = {kind: re.compile(p, re.ASCII) for kind, p in (STRONG_PATTERNS | WEAK_PATTERNS).items()}
 # Keys and endpoints do not confirm each other, so a text without any other part has no span.
 _ANY_PART = "|".join(_PATTERNS[kind].pattern for kind in KINDS if kind not in ("key", "endpoint"))
@@ -122,6 +125,7 @@ def find_spans(text: str, reach: int = REACH) -> list[Span]:
         partners = (parts.get((scope, kind), ()) for kind in COMPLEMENTS[span.kind])
         strong = (parts.get((scope, kind), ()) for kind in STRONG_PATTERNS)
         is_linked = any(_has_neighbour(others, span, reach) for others in partners)
+        is_linked = is_linked or _is_nested(parts.get((scope, _NESTING.get(span.kind)), ()), span)
         return is_linked and not any(_covers(others, span) for others in strong)
 
     scoped = ((scope, span) for (scope, _), spans in parts.items() for span in spans)
@@ -154,6 +158,15 @@ def _has_neighbour(ordered: Sequence[Span], span: Span, reach: int) -> bool:
     )
 
 
+def _is_nested(ordered: Sequence[Span], span: Span) -> bool:
+    """Whether ``span`` begins inside one of the disjoint, ``ordered`` spans, or one inside it."""
+    before = bisect_left(ordered, span.start, key=attrgetter("start")) - 1
+    after = bisect_right(ordered, span.start, key=attrgetter("start"))
+    return (before >= 0 and span.start < ordered[before].end) or (
+        after < len(ordered) and ordered[after].start < span.end
+    )
+
+
 def _covers(ordered: Sequence[Span], span: Span) -> bool:
     at = bisect_right(ordered, span.start, key=attrgetter("start")) - 1
     return at >= 0 and ordered[at].end >= span.end

@@ -14,6 +14,7 @@ from tests.support.frames import rows
 ACCESS = "AKIA" + "MADEUP0123456789"
 KEY = "madeUpKey0/" * 4
 HEX = "0123456789abcdef" * 2
+LONG = "madeUp!7q." * 100
 
 
 def strong_spans(text):
@@ -70,6 +71,20 @@ def test_weak_parts_alone_or_apart_are_not_reported(text):
     assert found_parts(text) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "left"),
+    [
+        ("user=ada pwd={} end", "user=[REDACTED] pwd=[REDACTED] end"),
+        ("auth={} login=ada", "auth=[REDACTED] login=[REDACTED]"),
+        ("https://ada:{}@db.test", "https://[REDACTED]:[REDACTED]@db.test"),
+        ("https://{}:x!7q@db.test", "https://[REDACTED]:[REDACTED]@db.test"),
+        ("pwd={}|user=ada end", "pwd=[REDACTED] end"),
+    ],
+)
+def test_long_values_are_redacted_to_their_end(spark, text, left):
+    assert redact_secrets(documents(spark, [(1, text.format(LONG))])).first().text == left
+
+
 def test_the_reach_is_inclusive():
     assert len(found_parts("user=ada" + " " * 296 + "pwd=x!7q")) == 2
 
