@@ -60,7 +60,10 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, counts and digest of its strong secrets, and all spans as kind:start:end."""
+    """Per document, counts and digest of its strong secrets, and all spans as kind:start:end.
+
+    The span of an assignment runs from its label to the end of its value.
+    """
 
     def of_kinds(*kinds: str) -> str:
         return f"filter(secret_spans, span -> {is_in('span.kind', kinds)})"
@@ -69,7 +72,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         one = "concat_ws(':', span.kind, string(span.start), string(span.end))"
         return f"array_join(transform({spans}, span -> {one}), ',')"
 
-    return scan_secrets(_texts(spark, data_dir)).selectExpr(
+    return scan_secrets(_texts(spark, data_dir), with_labels=True).selectExpr(
         "doc_id",
         *(f"bigint(size({of_kinds(kind)})) AS n_{kind}" for kind in STRONG_PATTERNS),
         f"sha2({spelled(of_kinds(*STRONG_PATTERNS))}, 256) AS base_sha256",

@@ -77,18 +77,22 @@ class Span(NamedTuple):
     end: int
 
 
-def scan_secrets(docs: DataFrame, reach: int = REACH, *, text_col: str = "text") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, reach: int = REACH, *, text_col: str = "text", with_labels: bool = False
+) -> DataFrame:
     """``docs`` plus ``secret_spans``: kind, start and end, by start and then as in :data:`KINDS`.
 
     The parts of a credential may lie ``reach`` characters apart. Every row is scanned whole and on
     its own, however long or often repeated, and an empty table gives an empty result. A null or
     empty text has no spans. Other columns pass through, unless the result column has their name.
+
+    An ``assign`` span is the assigned value or, ``with_labels``, the whole of ``token = value``.
     """
 
     def scan(texts: pa.Array) -> Columns:
         spans = [[] for _ in range(len(texts))]
         for row, text in _suspects(texts):
-            spans[row] = find_spans(text, reach)
+            spans[row] = find_spans(text, reach, with_labels=with_labels)
         return [pa.array(spans, _SPANS)]
 
     schema = "secret_spans array<struct<kind: string, start: long, end: long>>"
@@ -112,11 +116,15 @@ def redact_secrets(
     return marked.withColumn(text_col, F.coalesce(changed, column(text_col))).drop(changed)
 
 
-def find_spans(text: str, reach: int = REACH) -> list[Span]:
-    """The strong spans of one text, and the weak ones that are linked and add to them."""
+def find_spans(text: str, reach: int = REACH, *, with_labels: bool = False) -> list[Span]:
+    """The strong spans of one text, and the weak ones that are linked and add to them.
+
+    ``with_labels``, a strong span is its whole match. Links are always judged between values.
+    """
     breaks = [found.end() for found in _SCOPE_BREAK.finditer(text)]
     parts: dict[tuple[int, str], list[Span]] = defaultdict(list)
-    for span in _candidates(text):
+    match_starts = dict(_candidates(text))
+    for span in match_starts:
         parts[bisect_right(breaks, span.start), span.kind].append(span)
 
     def is_reported(scope: int, span: Span) -> bool:
@@ -128,8 +136,12 @@ def find_spans(text: str, reach: int = REACH) -> list[Span]:
         is_linked = is_linked or _is_nested(parts.get((scope, _NESTING.get(span.kind)), ()), span)
         return is_linked and not any(_covers(others, span) for others in strong)
 
+    def as_reported(span: Span) -> Span:
+        is_whole = with_labels and span.kind in STRONG_PATTERNS
+        return span._replace(start=match_starts[span]) if is_whole else span
+
     scoped = ((scope, span) for (scope, _), spans in parts.items() for span in spans)
-    found = (span for scope, span in scoped if is_reported(scope, span))
+    found = (as_reported(span) for scope, span in scoped if is_reported(scope, span))
     return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
@@ -139,14 +151,15 @@ def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
     return zip(rows.to_pylist(), texts.take(rows).to_pylist())
 
 
-def _candidates(text: str) -> Iterator[Span]:
+def _candidates(text: str) -> Iterator[tuple[Span, int]]:
+    """The spans of all kinds, each with the start of its match."""
     for kind, pattern in _PATTERNS.items():
         for match in pattern.finditer(text):
             value = match[match.lastindex or 0]
             if kind == "assign" and len(value) < _MIN_ASSIGNED or value.startswith(PLACEHOLDER):
                 continue
             if kind != "key" or all(letters.search(value) for letters in _CHARACTER_CLASSES):
-                yield Span(kind, *match.span(match.lastindex or 0))
+                yield Span(kind, *match.span(match.lastindex or 0)), match.start()
 
 
 def _has_neighbour(ordered: Sequence[Span], span: Span, reach: int) -> bool:

@@ -89,6 +89,14 @@ def test_the_reach_is_inclusive():
     assert len(found_parts("user=ada" + " " * 296 + "pwd=x!7q")) == 2
 
 
+def test_labels_widen_assignments_and_change_their_order_but_no_link():
+    nested = "user=token=hunter22 pwd=x!7q"
+    assert find_spans(nested)[:2] == [("identifier", 5, 19), ("assign", 11, 19)]
+    assert find_spans(nested, with_labels=True)[:2] == [("assign", 5, 19), ("identifier", 5, 19)]
+    apart = "user=ada" + " " * 298 + "token=hunter22"
+    assert find_spans(apart, with_labels=True) == [("assign", 306, 320)]
+
+
 def test_spark_finds_the_same_spans_and_all_strong_ones(spark):
     rng = random.Random(22)
     pieces = ["token", "PassWD", "api_key", "ſecret", "user", "pwd", "host", "://", "@", "AKIA"]
