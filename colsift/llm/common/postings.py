@@ -8,19 +8,26 @@ document and answered from a broadcast, so no bucket grows with a boilerplate pa
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from colsift.frames import aggregate
+from colsift.frames import aggregate, union_all
 from colsift.llm.common.arrays import run_bounds
 from colsift.llm.common.batches import Columns, map_slices
 from colsift.llm.common.exchange import Exchange
 from colsift.llm.common.steps import count_floor, stored
 
 MAX_HOT_FINGERPRINTS = 1_000_000
+# More postings than this are shuffled in passes, each of which scans the texts again. A third of
+# the postings is about as large as the compressed texts, so further passes would save little disk.
+PASS_POSTINGS = 10_000_000
+_MAX_PASSES = 3
 _HOT_IN_SLICE = 4
 _SIEVE_MASK = 2**22 - 1
 
@@ -73,9 +80,55 @@ def summarize_repeats(
         summarize: Takes the distinct records of some whole documents, sorted, field by field,
             and as a last argument how often each was picked.
     """
-    spark = texts.sparkSession
     found, n_postings = _hot_fingerprints(texts, post)
-    hot = spark.sparkContext.broadcast(found)
+    hot = texts.sparkSession.sparkContext.broadcast(found)
+    return _summaries(texts, post, pick, picked_dtypes, summarize, schema, hot, n_postings)
+
+
+def distinct_picks(
+    texts: DataFrame,
+    post: Poster,
+    pick: Callable[[Repeats], Sequence[np.ndarray]],
+    picked_dtypes: Sequence[str],
+    schema: str,
+) -> DataFrame:
+    """The distinct records that ``pick`` chooses, stored; see :func:`summarize_repeats`.
+
+    No record depends on a document's other fingerprints, so these are dealt over several passes.
+    Each pass releases its shuffle files before the next one begins.
+    """
+    found, n_postings = _hot_fingerprints(texts, post)
+    hot = texts.sparkSession.sparkContext.broadcast(found)
+    n_passes = min(max(ceil(n_postings / PASS_POSTINGS), 1), _MAX_PASSES)
+
+    def post_share(number: int, ids: pa.Array, contents: pa.Array) -> Postings:
+        postings = post(ids, contents)
+        own = np.flatnonzero(postings.fingerprint % n_passes == number)
+        return Postings(*(field[own] for field in postings))
+
+    def run_pass(poster: Poster) -> DataFrame:
+        size = ceil(n_postings / n_passes)
+        picks = _summaries(texts, poster, pick, picked_dtypes, lambda *f: f[:-1], schema, hot, size)
+        return stored(picks, "picked-repeats")
+
+    if n_passes == 1:
+        return run_pass(post)
+    shares = [run_pass(partial(post_share, number)) for number in range(n_passes)]
+    return stored(union_all(shares).distinct(), "all-repeats")
+
+
+def _summaries(
+    texts: DataFrame,
+    post: Poster,
+    pick: Callable[[Repeats], Sequence[np.ndarray]],
+    picked_dtypes: Sequence[str],
+    summarize: Callable[..., Columns],
+    schema: str,
+    hot: Broadcast[_HotFingerprints],
+    n_postings: int,
+) -> DataFrame:
+    """The two shuffles of about ``n_postings`` postings: by fingerprint, and back by document."""
+    spark = texts.sparkSession
     by_fingerprint = Exchange.sized(spark, ("i8", "i8", "i4"), n_postings)
     by_document = Exchange.sized(spark, picked_dtypes, n_postings)
 

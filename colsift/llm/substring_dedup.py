@@ -24,8 +24,8 @@ from colsift.frames import aggregate
 from colsift.llm.common.arrays import list_bounds, ranks_of, rows_of, run_bounds, scrambled
 from colsift.llm.common.batches import Columns, map_slices, with_computed
 from colsift.llm.common.columns import id_of, private_name, text_of
-from colsift.llm.common.postings import Postings, Repeats, summarize_repeats
-from colsift.llm.common.steps import stored
+from colsift.llm.common.postings import Postings, Repeats, distinct_picks
+from colsift.llm.common.steps import hash_joined, stored
 from colsift.llm.common.words import Words
 
 MIN_WORDS = 13
@@ -84,10 +84,9 @@ def _reference_blocks(texts: DataFrame, width: int) -> DataFrame:
         return ids.take(rows[exists]), numbers.flatten().filter(exists), blocks
 
     schema = "doc_id long, source long, number int"
-    needs = summarize_repeats(texts, post, pick, ("i8", "i8", "i4"), lambda *f: f[:-1], schema)
-    needs = stored(needs, "needed-blocks")
+    needs = distinct_picks(texts, post, pick, ("i8", "i8", "i4"), schema)
     wanted = aggregate(needs, ["source"], numbers="collect_set(number)")
-    sources = texts.withColumnRenamed("doc_id", "source").join(wanted, "source")
+    sources = texts.withColumnRenamed("doc_id", "source").join(hash_joined(wanted), "source")
     blocks = map_slices(sources, cut, "source long, number int, block binary")
     fetched = needs.join(stored(blocks, "reference-blocks"), ["source", "number"])
     return aggregate(fetched, ["doc_id"], blocks="collect_set(string(block))")

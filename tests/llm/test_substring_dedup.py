@@ -54,6 +54,25 @@ def test_windows_across_factor_boundaries_are_found(spark, monkeypatch, max_hot)
     assert_matches_brute_force(spark, list(zip(rng.sample(range(60), 60), texts)), 7)
 
 
+def test_a_large_corpus_shuffles_a_third_of_its_windows_at_a_time(spark, monkeypatch):
+    shuffled, reduce = [], exchange.Exchange.reduce
+
+    def counting(self, packets, compute, schema):
+        shuffled.append(packets.selectExpr("sum(length(f0)) div 8").first()[0])
+        return reduce(self, packets, compute, schema)
+
+    monkeypatch.setattr(exchange.Exchange, "reduce", counting)
+    monkeypatch.setattr(postings, "PASS_POSTINGS", 1000)
+    rng = random.Random(3)
+    passage = prose(rng, 13)
+    texts = [f"{prose(rng, 100)} {passage} {prose(rng, 100)}" for _ in range(40)]
+    texts += [edited(rng, text, 10) for text in texts[:10]] + texts[:5]
+    assert_matches_brute_force(spark, list(zip(rng.sample(range(55), 55), texts)), 13)
+    n_windows = sum(len(words_of(text)) - 12 for text in texts)
+    assert sum(shuffled[0::2]) == n_windows
+    assert max(shuffled) < 0.4 * n_windows
+
+
 def test_spans_and_layout_of_what_is_kept(spark):
     rows = [(1, "a b c d", "old"), (2, "Title\n\nb c\td then\nmore a b c", "old")]
     docs = documents(spark, rows, "number int, body string, KEPT_TEXT string")
